@@ -29,12 +29,15 @@ _SERIES = ("station", "measure", "yardstick")
 # What each component should read given the other two, and when that is well determined.
 _EXPECTED = {
     "glo_avg": ("dif_avg + dir_avg * mu", "true"),
-    "dir_avg": ("(glo_avg - dif_avg) / mu", "dir_avg * mu > greatest(dif_avg, 0)"),
+    "dir_avg": ("try_divide(glo_avg - dif_avg, mu)", "dir_avg * mu > greatest(dif_avg, 0)"),
     "dif_avg": ("glo_avg - dir_avg * mu", "dir_avg * mu < dif_avg / 4"),
 }
 
+# Neighbours are comparable under the same sky: both in unobstructed sun, or both overcast.
+_SAME_SKY = "(least(dir_avg_a, dir_avg_b) > 600 OR greatest(dir_avg_a, dir_avg_b, 0) < 10)"
 
-def _median_log_ratio(measured: str, expected: str, usable: str = "true") -> str:
+
+def _median_log_ratio(measured: str, expected: str, usable: str) -> str:
     """An aggregate over a day's minutes; the median shrugs off spikes and passing shadows."""
     bright = f"{usable} AND {measured} > {DAYLIGHT} AND {expected} > {DAYLIGHT}"
     ratio = f"IF({bright}, ln({measured} / ({expected})), NULL)"
@@ -52,7 +55,7 @@ def daily_ratios(solar: DataFrame, sites: StagedTable, limits: Limits) -> DataFr
 
     shared = shared_minutes(minutes, nearby_pairs(solar, sites), SOLAR_MEANS)
     pairs = shared.groupBy("station_a", "station_b", *day).agg(
-        *exprs(*(f"{_median_log_ratio(f'{m}_a', f'{m}_b')} AS {m}" for m in SOLAR_MEANS))
+        *exprs(*(f"{_median_log_ratio(f'{m}_a', f'{m}_b', _SAME_SKY)} AS {m}" for m in SOLAR_MEANS))
     )
     both_ways = pairs.unpivot(["station_a", "station_b", "day"], list(SOLAR_MEANS), "measure", "a_to_b")
     both_ways = both_ways.selectExpr(

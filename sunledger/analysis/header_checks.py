@@ -23,10 +23,12 @@ from sunledger.functions import text
 from sunledger.functions.sql import EARLIER_ROWS, constant, exprs, over
 from sunledger.header_layout import SECTIONS, Line
 from sunledger.operators.archive_reading import Archives
-from sunledger.operators.templates import split_templates
+from sunledger.operators.templates import template_lines
 
 _FILE = ("source", "file_name")
 _QUANTITIES = "*U0001"
+# Quantity codes from here on are weather, for which a header names no instrument.
+_FIRST_WEATHER_CODE = 21
 
 _RULES_TYPE = """map<string, struct<rank: int, n_fixed: int, n_repeated: int, lines: array<struct<
     width: int,
@@ -120,7 +122,7 @@ def _missing_sections(files: DataFrame, sections: DataFrame) -> DataFrame:
 
 
 def _reference_faults(sections: DataFrame) -> DataFrame:
-    """Each quantity and instrument must be declared once, and each declared quantity assigned."""
+    """Each quantity and instrument must be declared once, and each radiation quantity assigned."""
     listed_codes = sections.where(f"section = '{_QUANTITIES}' AND section_line > 1 AND NOT is_repeat")
     listed_codes = listed_codes.selectExpr("*", f"explode({text.tokens('line')}) AS token")
 
@@ -143,8 +145,9 @@ def _reference_faults(sections: DataFrame) -> DataFrame:
     )
     return _findings(
         codes,
-        """CASE WHEN declared = 0 THEN 'not_declared' WHEN declared > 1 THEN 'declared_twice'
-                WHEN used = 0 AND field = 'quantity' THEN 'not_assigned' END""",
+        f"""CASE WHEN declared = 0 THEN 'not_declared' WHEN declared > 1 THEN 'declared_twice'
+                 WHEN used = 0 AND field = 'quantity' AND code < {_FIRST_WEATHER_CODE}
+                 THEN 'not_assigned' END""",
         section=f"""CASE WHEN declared = 0 THEN '{ASSIGNMENTS}'
                          WHEN field = 'quantity' THEN '{_QUANTITIES}' ELSE '{INSTRUMENTS}' END""",
         field="field",
@@ -159,8 +162,7 @@ def check_headers(archives: Archives, templates: DataFrame) -> DataFrame:
     submitted = archives.lines.where("body_no IS NULL").selectExpr(
         "'submitted' AS source", "file_name", "line_no", "position", "line"
     )
-    edited = split_templates(templates).selectExpr("template_name", "posexplode(lines) AS (index, line)")
-    edited = edited.selectExpr("'template'", "template_name", "index + 1L", "index + 1L", "line")
+    edited = template_lines(templates).selectExpr("'template'", "file_name", "line_no", "line_no", "line")
     sections = with_sections(submitted.union(edited), _FILE)
     files = archives.files.selectExpr("'submitted' AS source", "file_name").union(
         templates.selectExpr("'template'", "file_name")

@@ -147,7 +147,8 @@ def paired_body(archives: Archives) -> DataFrame:
 
 def _printed_number(field: Field) -> str:
     line = "line" if field in FIRST_LINE.fields else "second_line"
-    return f"{'double' if field.decimal else 'bigint'}(substr({line}, {field.start}, {field.width}))"
+    sql_type = "DOUBLE" if field.decimal else "BIGINT"
+    return f"try_cast(substr({line}, {field.start}, {field.width}) AS {sql_type})"
 
 
 def sound_records(paired: DataFrame) -> DataFrame:

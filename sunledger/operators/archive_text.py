@@ -14,7 +14,7 @@ from sunledger.operators.templates import header_lines
 from sunledger.sources.named_files import by_file, write_pieces
 
 
-def archive_pieces(jobs: DataFrame, minutes: DataFrame) -> DataFrame:
+def archive_pieces(jobs: DataFrame, minutes: DataFrame, suffix: str = "") -> DataFrame:
     """The jobs' archives as ordered pieces of text: (file_name, piece_no, text).
 
     ``minutes`` holds the measured minutes of these jobs and no others. Only they are shuffled: the
@@ -22,12 +22,12 @@ def archive_pieces(jobs: DataFrame, minutes: DataFrame) -> DataFrame:
     most 44,642 pieces, so no task gets more than its share.
     """
     records = with_record_lines(minutes).selectExpr(
-        f"{ARCHIVE_NAME} AS file_name",
+        f"{ARCHIVE_NAME} || '{suffix}' AS file_name",
         f"bigint({MINUTE_OF_MONTH}) AS piece_no",
         r"concat(first_line, '\n', second_line, '\n') AS text",
     )
     header_and_end = jobs.selectExpr(
-        "file_name",
+        f"file_name || '{suffix}' AS file_name",
         rf"stack(2, -1L, array_join(header, '\n') || '\n', {MONTH_MINUTES}, '') AS (piece_no, text)",
     )
     pieces = by_file(records.union(header_and_end)).selectExpr(
@@ -39,9 +39,15 @@ def archive_pieces(jobs: DataFrame, minutes: DataFrame) -> DataFrame:
     )
 
 
-def write_archives(jobs: DataFrame, minutes: DataFrame, folder: str) -> DataFrame:
-    """Write each job's archive under its file_name; return (file_name, n_bytes) of each."""
-    return write_pieces(archive_pieces(jobs, minutes), folder)
+def write_archives(
+    jobs: DataFrame, minutes: DataFrame, folder: str, compressed: bool = False
+) -> DataFrame:
+    """Write each job's archive under its file_name, plus ``.gz`` if it is ``compressed``.
+
+    Returns (file_name, n_bytes) of each file.
+    """
+    pieces = archive_pieces(jobs, minutes, ".gz" if compressed else "")
+    return write_pieces(pieces, folder, compressed)
 
 
 def body_lines(jobs: DataFrame, minutes: DataFrame) -> DataFrame:

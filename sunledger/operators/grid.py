@@ -7,12 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sunledger.functions.clock import MINUTE_OF_DAY, MONTH_MINUTES, MONTH_START, plus_minutes
+from sunledger.functions.sql import exprs
 from sunledger.layout import MEASURES, MONTH_KEY
-from sunledger.operators.feeds import ParsedFeeds, names_all
+from sunledger.operators.feeds import ParsedFeeds, describe_feed_files, names_all
 from sunledger.operators.jobs import requested_jobs, rows_of_jobs
+from sunledger.operators.ordering import first_lines
 from sunledger.operators.readings import MINUTE_KEY, merge_feeds
 from sunledger.workspace import stage, task_count
 
+# CSV columns that the grid states itself; a feed's own version never overrides them.
+GRID_COLUMNS = ("timestamp", "acronym", "year", "day", "min")
+
 
 def minute_grid(months: DataFrame) -> DataFrame:
     """Rows of (station, ts) for every minute of each station-month: 1,440 a day in any zone."""
@@ -51,6 +56,18 @@ def requested_months_with_both_files(requests: DataFrame, feeds: ParsedFeeds) ->
     return stage(months).rows
 
 
+def new_weather_columns(feed_lines: DataFrame) -> DataFrame:
+    """Per station-month with both files, the sorted ``new_columns`` that only its MD file brings."""
+    headers = describe_feed_files(first_lines(feed_lines)).groupBy(*MONTH_KEY).agg(
+        *exprs(
+            "max(columns) FILTER (WHERE feed = 'SD') AS solar",
+            "max(columns) FILTER (WHERE feed = 'MD') AS weather",
+        )
+    )
+    new_columns = f"sort_array(array_except(weather, solar || array{GRID_COLUMNS})) AS new_columns"
+    return headers.dropna().selectExpr(*MONTH_KEY, new_columns)
+
+
 def merge_feed_files(
     jobs: DataFrame, rows: DataFrame, columns: Sequence[str] = MEASURES, from_solar: Sequence[str] = ()
 ) -> DataFrame:
@@ -62,4 +79,5 @@ def merge_feed_files(
     renamed = {column: f"{column}_sd" for column in from_solar}
     sources = {name: "feed = 'SD'" for name in renamed.values()}
     sources |= {column: f"feed = {supplying_feed(column)}" for column in columns}
-    return merge_feeds(rows_of_jobs(rows, jobs, "sd_named").withColumnsRenamed(renamed), sources)
+    own_rows = rows_of_jobs(rows.where("feed IN ('SD', 'MD')"), jobs, "sd_named")
+    return merge_feeds(own_rows.withColumnsRenamed(renamed), sources)

@@ -39,6 +39,12 @@ def split_templates(templates: DataFrame) -> DataFrame:
     )
 
 
+def template_lines(templates: DataFrame) -> DataFrame:
+    """Rows of (file_name, line_no, line) for every template."""
+    lines = split_templates(templates).selectExpr("template_name", "posexplode(lines) AS (index, line)")
+    return lines.selectExpr("template_name AS file_name", "index + 1L AS line_no", "line")
+
+
 def with_template(jobs: DataFrame, templates: DataFrame) -> DataFrame:
     """Add to each station-month template_name, ``template_problem`` and the stamped ``header``.
 

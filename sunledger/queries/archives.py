@@ -31,12 +31,17 @@ def requested_templates(tables: Warehouse) -> DataFrame:
     return tables.templates.join(wanted, "file_name", "semi")
 
 
-def build_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every requested archive from the CSV tree; return the lines of the written files."""
-    tables, site = Warehouse(spark, data_dir), Site.in_scratch(spark)
+def build_in_scratch(tables: Warehouse) -> tuple[Site, build.Build]:
+    """Restore the CSV tree and the templates to a fresh site, and build all requests there."""
+    site = Site.in_scratch(tables.spark)
     restore_feed_tree(tables.feed_lines, site.feeds)
     restore_templates(requested_templates(tables), site.templates)
-    build.build_archives(tables.requests, site)
+    return site, build.build_archives(tables.requests, site)
+
+
+def build_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every requested archive from the CSV tree; return the lines of the written files."""
+    site, _ = build_in_scratch(Warehouse(spark, data_dir))
     return read_archive_lines(spark, site.archives)
 
 
