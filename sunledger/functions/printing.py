@@ -7,11 +7,12 @@ round correctly, but ``format_number`` loses digits of very large values; those
 
 from __future__ import annotations
 
-from sunledger.functions.sql import INFINITY, double, is_finite
+from sunledger.functions.sql import INFINITY, double
 
 _FORMAT_LIMIT = double(1e12)
 _LONG_LIMIT = double(2**63)
 _LIMB = 10**9
+_STEP_BITS = 29
 
 
 def fits_long(value: str) -> str:
@@ -19,39 +20,37 @@ def fits_long(value: str) -> str:
     return f"({value} >= -{_LONG_LIMIT} AND {value} < {_LONG_LIMIT})"
 
 
-def whole_text(value: str) -> str:
-    """The value as a whole number, never ``-0``; null unless it is finite."""
-    return f"""CASE WHEN abs({value}) < {_LONG_LIMIT} THEN string(bigint(rint({value})))
-                    WHEN {is_finite(value)} THEN {_sign(value)} || {_all_digits(f'abs({value})')} END"""
+def archive_text(value: str, is_decimal: str) -> str:
+    """The value with one decimal or as a whole number; null where a missing code is due.
 
-
-def decimal_text(value: str) -> str:
-    """The value with one decimal, or ``inf``, keeping the sign even of zero; null if missing."""
+    A decimal keeps the sign of zero and may be ``inf``. A whole number is never ``-0``.
+    """
     size = f"abs({value})"
     # So few fraction bits are left in a large value that multiplying them by ten is exact.
     tenths = f"bigint(rint(({size} - bigint({size})) * 10))"
     large = f"""CASE WHEN {size} < {_LONG_LIMIT}
                      THEN concat(bigint({size}) + {tenths} DIV 10, '.', {tenths} % 10)
-                     WHEN {is_finite(value)} THEN {_all_digits(size)} || '.0'
-                     WHEN {size} = {INFINITY} THEN 'inf' END"""
-    return f"IF({size} < {_FORMAT_LIMIT}, format_number({value}, '0.0'), {_sign(value)} || {large})"
-
-
-def _sign(value: str) -> str:
-    return f"IF({value} < 0, '-', '')"
+                     WHEN {size} < {INFINITY} THEN {_all_digits(size)} || IF({is_decimal}, '.0', '')
+                     WHEN {size} = {INFINITY} AND {is_decimal} THEN 'inf' END"""
+    return f"""CASE WHEN {value} IS NULL THEN NULL
+                    WHEN NOT {is_decimal} AND {size} < {_LONG_LIMIT} THEN string(bigint(rint({value})))
+                    WHEN {size} < {_FORMAT_LIMIT} THEN format_number({value}, '0.0')
+                    ELSE IF({value} < 0, '-', '') || {large} END"""
 
 
 def _all_digits(size: str) -> str:
-    """A double beyond 64 bits is an integer times a power of 256; multiply it out in base 10^9."""
-    steps = f"int(ceil((log2({size}) - 62) / 8))"
-    seed = f"bigint({size} / power(256, {steps}))"
-    start = f"array({seed} % {_LIMB}, {seed} DIV {_LIMB} % {_LIMB}, {seed} DIV {_LIMB**2})"
-    times_256 = f"""aggregate(
+    """A double beyond 64 bits is an integer times a power of two; multiply it out in base 10^9."""
+    shift = f"(int(ceil(log2({size}))) - 62)"
+    seed = f"bigint({size} / power(2, {shift}))"
+    start = f"transform(array(1L, {_LIMB}, {_LIMB**2}), unit -> {seed} DIV unit % {_LIMB})"
+    factors = f"""array_repeat(1L << {_STEP_BITS}, int({shift} DIV {_STEP_BITS}))
+                  || array(1L << ({shift} % {_STEP_BITS}))"""
+    multiplied = f"""aggregate(
         limbs, named_struct('low', CAST(array() AS ARRAY<BIGINT>), 'carry', 0L),
         (done, limb) -> named_struct(
-            'low', concat(done.low, array((limb * 256 + done.carry) % {_LIMB})),
-            'carry', (limb * 256 + done.carry) DIV {_LIMB}),
+            'low', concat(done.low, array((limb * factor + done.carry) % {_LIMB})),
+            'carry', (limb * factor + done.carry) DIV {_LIMB}),
         done -> concat(done.low, array(done.carry)))"""
-    limbs = f"aggregate(sequence(1, {steps}), {start}, (limbs, step) -> {times_256})"
+    limbs = f"aggregate({factors}, {start}, (limbs, factor) -> {multiplied})"
     digits = f"array_join(transform(reverse({limbs}), limb -> lpad(string(limb), 9, '0')), '')"
     return f"trim(LEADING '0' FROM {digits})"

@@ -35,8 +35,9 @@ def left_stripped(text: str) -> str:
 
 
 def without_final(text: str, character: str) -> str:
-    """The text less one ``character`` at its end, if it has one."""
-    return f"IF(endswith({text}, {literal(character)}), left({text}, length({text}) - 1), {text})"
+    """The text less one ASCII ``character`` at its end. Cutting a byte spares counting characters."""
+    shortened = f"string(left(binary({text}), octet_length({text}) - 1))"
+    return f"IF(endswith({text}, {literal(character)}), {shortened}, {text})"
 
 
 def tokens(text: str) -> str:
@@ -83,6 +84,15 @@ def timestamp(text: str, separators: str = " ") -> str:
     return f"IF({matches(text, pattern)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
 
 
+def formatted_timestamp(text: str, time_format: str) -> str:
+    """A zone-less time in one of Spark's datetime patterns.
+
+    This goes through the CSV parser, the only one for zone-less times that gives null on bad text.
+    """
+    options = f"map('timestampNTZFormat', {literal(time_format)}, 'sep', chr(1))"
+    return f"from_csv({stripped(text)}, 'ts TIMESTAMP_NTZ', {options}).ts"
+
+
 def padded(pattern: str) -> str:
     """A pattern that also accepts white space on both sides."""
     return rf"\s*+(?:{pattern})\s*+"
@@ -92,10 +102,12 @@ def csv_fields(line: str, separator: str) -> str:
     """The unquoted fields of one CSV line, however many there are.
 
     ``from_csv`` needs a fixed schema and separator, while here both differ from file to file.
-    A quote that is never closed runs to the end of the line.
+    The separator is one character other than a letter or digit. A quote that is never closed runs
+    to the end of the line.
     """
     template = literal(f',((?:"{_QUOTED}"?)?[^,]*+)')
-    written = f"regexp_extract_all({separator} || {line}, replace({template}, ',', {separator}), 1)"
+    escaped = rf"'\\' || {separator}"
+    written = f"regexp_extract_all({separator} || {line}, replace({template}, ',', {escaped}), 1)"
     parts = literal(f'(?s)^"({_QUOTED})"?(.*)')
     unquoted = (
         f"""replace(regexp_extract(field, {parts}, 1), '""', '"')"""
@@ -103,4 +115,4 @@ def csv_fields(line: str, separator: str) -> str:
     )
     return f"""IF(contains({line}, '"'),
                   transform({written}, field -> IF(startswith(field, '"'), {unquoted}, field)),
-                  split({line}, {separator}))"""
+                  split({line}, {escaped}))"""

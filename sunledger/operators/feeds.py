@@ -40,24 +40,40 @@ _IS_DATA = f"(NOT {_IS_HEADER} AND startswith({text.left_stripped('line')}, stat
 _MISSING = "|".join(map(re.escape, ("", *MISSING_TOKENS)))
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How CSV files are written that do not follow the usual conventions.
+
+    Without ``separator``, it is a semicolon if the header has one and otherwise a comma. Without
+    ``time_format``, a Spark datetime pattern, times are ``YYYY-MM-DD HH:MM:SS`` with a space or T.
+    """
+
+    separator: str | None = None
+    time_format: str | None = None
+
+
+STANDARD = Dialect()
+
+
 def names_all(named: str, columns: Sequence[str]) -> str:
     """Whether the header described by the bit set ``named`` has all of ``columns``."""
     bits = sum(1 << KNOWN_COLUMNS.index(column) for column in columns)
     return f"(({named} & {bits}) = {bits})"
 
 
-def describe_feed_files(files: DataFrame) -> DataFrame:
+def describe_feed_files(files: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """Drop stray files, and add what a feed file's path and first line say about it.
 
     ``columns`` are the header's names, ``places`` the index of each of ``KNOWN_COLUMNS`` among
     them (-1 if absent), and ``named`` has one bit for each known column that is present.
     """
     known = f"array({listed(map(literal, KNOWN_COLUMNS))})"
+    separator = literal(dialect.separator) if dialect.separator else "IF(contains(header, ';'), ';', ',')"
     return (
         files.selectExpr("*", *feed_name_parts("file_path"))
         .where(f"file_path = {feed_path('feed')}")
         .selectExpr("*", f"{text.stripped('first_line')} AS header")
-        .selectExpr("*", "IF(contains(header, ';'), ';', ',') AS separator")
+        .selectExpr("*", f"{separator} AS separator")
         .selectExpr("*", f"{text.csv_fields('header', 'separator')} AS columns")
         .selectExpr("*", f"transform({known}, name -> int(array_position(columns, name)) - 1) AS places")
         .selectExpr("*", "aggregate(reverse(places), 0, (bits, at) -> bits * 2 + int(at >= 0)) AS named")
@@ -116,10 +132,16 @@ def _is_unreadable(column: str) -> str:
     return f"isnan(numbers[{NUMBER_COLUMNS.index(column)}])"
 
 
-def _typed(lines: DataFrame) -> DataFrame:
+def _time(dialect: Dialect) -> str:
+    if dialect.time_format:
+        return text.formatted_timestamp(_field("timestamp"), dialect.time_format)
+    return text.timestamp(_field("timestamp"), separators=" T")
+
+
+def _typed(lines: DataFrame, dialect: Dialect) -> DataFrame:
     bare = text.without_final("line", "\r")
     split = lines.selectExpr("*", f"{text.csv_fields(bare, 'separator')} AS fields")
-    values = computed_once(split, ts=text.timestamp(_field("timestamp"), " T"), numbers=_numbers())
+    values = computed_once(split, ts=_time(dialect), numbers=_numbers())
     faults = ["size(fields) > size(columns)", *map(_is_unreadable, JUDGED_COLUMNS)]
     return values.selectExpr(
         "*",
@@ -129,13 +151,13 @@ def _typed(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_rows(lines: DataFrame) -> DataFrame:
+def typed_rows(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """The data lines with ts, the number and text columns, and ``is_bad``.
 
     A value is null if its column is absent or its field missing or unreadable. A line is bad if it
     has surplus fields, or an unreadable timestamp or measure.
     """
-    return _typed(data_lines(lines))
+    return _typed(data_lines(lines), dialect)
 
 
 def other_fields(typed: Sequence[str]) -> str:
@@ -160,9 +182,9 @@ def faults(lines: DataFrame) -> DataFrame:
     return typed_rows(lines).where("is_bad").selectExpr("file_path", "line_no", f"inline({found})")
 
 
-def _with_header_rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _with_header_rows(lines: DataFrame, columns: Sequence[str], dialect: Dialect) -> DataFrame:
     """Typed data lines plus a row for each header, so that a file without data is still seen."""
-    return _typed(lines.where(f"{_IS_HEADER} OR {_IS_DATA}")).selectExpr(
+    return _typed(lines.where(f"{_IS_HEADER} OR {_IS_DATA}"), dialect).selectExpr(
         *FILE_KEY, "line_no", *columns, "named", f"{_IS_HEADER} AS is_header", "is_bad"
     )
 
@@ -182,9 +204,9 @@ def _summarise(rows: DataFrame) -> DataFrame:
     )
 
 
-def file_summaries(lines: DataFrame) -> DataFrame:
+def file_summaries(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """Per feed file: named, data_lines, bad_lines and ``problem``, null if the file is readable."""
-    return _summarise(_with_header_rows(lines, ()))
+    return _summarise(_with_header_rows(lines, (), dialect))
 
 
 @dataclass(frozen=True)
@@ -195,8 +217,10 @@ class ParsedFeeds:
     rows: DataFrame
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, columns: Sequence[str] = MEASURES) -> ParsedFeeds:
-        parsed = checkpoint(_with_header_rows(lines, ("ts", *columns)))
+    def from_lines(
+        cls, lines: DataFrame, columns: Sequence[str] = MEASURES, dialect: Dialect = STANDARD
+    ) -> ParsedFeeds:
+        parsed = checkpoint(_with_header_rows(lines, ("ts", *columns), dialect))
         rows = parsed.where("NOT is_header").select(*FILE_KEY, "line_no", "ts", *columns)
         return cls(_summarise(parsed), rows)
 

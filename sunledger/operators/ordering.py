@@ -51,7 +51,7 @@ def with_position(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     blocked = lines.selectExpr("*", f"{LINE_BLOCK} AS block")
     sizes = blocked.groupBy(*block_key).agg(*exprs("count(*) AS n"))
     starts = sizes.selectExpr(*block_key, f"sum(n) {over(keys, 'block')} - n AS earlier")
-    return blocked.join(starts, block_key).selectExpr(
+    return blocked.join(starts.hint("merge"), block_key).selectExpr(
         *lines.columns, f"earlier + row_number() {over(block_key, 'line_no')} AS position"
     )
 
@@ -63,7 +63,7 @@ def with_running_max(lines: DataFrame, keys: Sequence[str], value: str, name: st
     peaks = blocked.groupBy(*block_key).agg(*exprs(f"max({value}) AS peak"))
     carried = peaks.selectExpr(*block_key, f"max(peak) {over(keys, 'block', EARLIER_ROWS)} AS carried")
     in_block = over(block_key, "line_no")
-    return blocked.join(carried, block_key).selectExpr(
+    return blocked.join(carried.hint("merge"), block_key).selectExpr(
         *lines.columns, f"greatest(carried, max({value}) {in_block}) AS {name}"
     )
 

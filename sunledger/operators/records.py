@@ -59,11 +59,10 @@ def printed_values(fields: Sequence[Field]) -> str:
     A loop is three times as fast here as an expression per column, whose generated code is too
     long for the JVM to compile.
     """
-    decimal = listed(str(field.decimal) for field in fields)
-    return f"""transform(array({listed(field.name for field in fields)}), (value, index) ->
-        IF(array({decimal})[index],
-           coalesce({printing.decimal_text('value')}, '{MISSING_DECIMAL}'),
-           coalesce({printing.whole_text('value')}, '{MISSING_WHOLE}')))"""
+    is_decimal = f"array({listed(str(field.decimal) for field in fields)})[index]"
+    code = f"IF({is_decimal}, '{MISSING_DECIMAL}', '{MISSING_WHOLE}')"
+    text = f"coalesce({printing.archive_text('value', is_decimal)}, {code})"
+    return f"transform(array({listed(field.name for field in fields)}), (value, index) -> {text})"
 
 
 def _line(layout: RecordLine) -> str:

@@ -11,6 +11,8 @@ from sunledger.functions.sql import listed
 from sunledger.workspace import StagedTable, stage, task_count
 
 BROADCAST_BYTES = 32 << 20
+# Salts are hashed onto tasks, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 16
 
 
 def lookup(
@@ -38,7 +40,7 @@ def salted_join(
 
     A table row is copied only to the salts that its key occurs with, so rare keys stay cheap.
     """
-    salt = f"pmod(xxhash64({listed(salt_by)}), {task_count(rows.sparkSession)})"
+    salt = f"pmod(xxhash64({listed(salt_by)}), {SALTS_PER_TASK * task_count(rows.sparkSession)})"
     salted = rows.withColumn("salt", F.expr(salt))
     copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from sunledger.functions import text
 from sunledger.functions.names import TEMPLATE_NAME
 from sunledger.layout import BODY_MARKER, HEADER_WIDTH, MONTH_KEY
+from sunledger.operators.columns import computed_once
 from sunledger.operators.skew import lookup
 from sunledger.workspace import StagedTable, stage
 
 SITE_MARKER = "*U0004"
 
-_LINE_END = r"(?:\r\n|\r|\n)"
-
 # Line 2 of a header: station number, month, year and version, with their least widths.
 _STAMP_FIELDS = {"station_number": 3, "string(file_month)": 3, "string(file_year)": 5, "version": 3}
 
@@ -24,13 +23,13 @@ def split_templates(templates: DataFrame) -> DataFrame:
     Lines end at LF, CRLF or CR and are never trimmed. The two numbers are tokens 1 and 4 of line
     2, kept as text; a template is usable if both are integers.
     """
-    body = rf"regexp_replace(template_text, r'{_LINE_END}\z', '')"
-    lines = f"IF(template_text = '', array(), split({body}, r'{_LINE_END}'))"
+    unified = computed_once(templates, text=r"replace(replace(template_text, '\r\n', '\n'), '\r', '\n')")
+    body = text.without_final("text", "\n")
+    split = computed_once(unified, lines=rf"IF(text = '', array(), split({body}, '\n'))")
     return (
-        templates.selectExpr("file_name AS template_name", f"{lines} AS lines")
-        .selectExpr("*", f"explode_outer(array({text.tokens('get(lines, 1)')})) AS stamp")
+        computed_once(split, stamp=text.tokens("get(lines, 1)"))
         .selectExpr(
-            "template_name",
+            "file_name AS template_name",
             "lines",
             f"{text.plain_integer('get(stamp, 0)')} AS station_number",
             f"{text.plain_integer('get(stamp, 3)')} AS version",
@@ -101,14 +100,12 @@ def _section(marker: str) -> str:
 def _with_position(templates: DataFrame) -> DataFrame:
     """Add the ``site`` section and the position in its sixth line, which counts from 90S, 180W."""
     numbers = f"transform(slice({text.tokens('get(site, 5)')}, 1, 3), t -> {text.number('t')})"
-    return (
-        split_templates(templates)
-        .selectExpr("*", f"{_section(SITE_MARKER)} AS site")
-        .selectExpr("*", f"explode(array(array_compact({numbers}))) AS found")
-        .selectExpr("*", "IF(size(found) = 3, found, NULL) AS position")
-        .selectExpr(
-            "*", "position[0] - 90 AS latitude", "position[1] - 180 AS longitude", "position[2] AS altitude"
-        )
+    sectioned = computed_once(split_templates(templates), site=_section(SITE_MARKER))
+    located = computed_once(sectioned, found=f"array_compact({numbers})").selectExpr(
+        "*", "IF(size(found) = 3, found, NULL) AS position"
+    )
+    return located.selectExpr(
+        "*", "position[0] - 90 AS latitude", "position[1] - 180 AS longitude", "position[2] AS altitude"
     )
 
 

@@ -13,6 +13,7 @@ from sunledger.operators.archive_text import write_archives
 from sunledger.operators.jobs import rows_of_jobs
 from sunledger.operators.readings import merge_feeds
 from sunledger.plans.site import Site
+from sunledger.sources.datasets import read_dataset
 from sunledger.sources.folders import Folder
 from sunledger.sources.named_files import list_files
 from sunledger.workspace import stage
@@ -52,8 +53,7 @@ def _ledger_path(site: Site) -> str:
 
 def read_ledger(spark: SparkSession, site: Site) -> DataFrame:
     """The archives that backfills have finished: file_name, n_bytes and the latest run_no."""
-    Folder(spark, _ledger_path(site)).create()
-    entries = spark.read.schema(_LEDGER_SCHEMA).parquet(_ledger_path(site))
+    entries = read_dataset(spark, _ledger_path(site), _LEDGER_SCHEMA)
     return entries.groupBy("file_name").agg(
         *exprs("max_by(n_bytes, run_no) AS n_bytes", "max(run_no) AS run_no")
     )

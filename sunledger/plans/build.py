@@ -11,7 +11,7 @@ from sunledger.functions.sql import exprs
 from sunledger.layout import MONTH_KEY
 from sunledger.operators import jobs as job_rules
 from sunledger.operators.archive_text import write_archives
-from sunledger.operators.feeds import ParsedFeeds, file_summaries
+from sunledger.operators.feeds import STANDARD, Dialect, ParsedFeeds, file_summaries
 from sunledger.operators.grid import merge_feed_files
 from sunledger.operators.readings import kept_rows
 from sunledger.plans.site import Site
@@ -34,12 +34,12 @@ class Build:
     coverage: DataFrame
 
 
-def _read_inputs(requests: DataFrame, site: Site) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _read_inputs(requests: DataFrame, site: Site, dialect: Dialect) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The distinct requests, and the CSV lines and templates that they name. Nothing else is read."""
     spark = requests.sparkSession
     triples = stage(job_rules.distinct_requests(requests)).rows
     jobs = triples.where("file_name IS NOT NULL")
-    lines = read_feed_tree(spark, site.feeds, only=job_rules.feed_paths(jobs))
+    lines = read_feed_tree(spark, site.feeds, only=job_rules.feed_paths(jobs), dialect=dialect)
     templates = read_templates(spark, site.templates, only=job_rules.template_paths(jobs))
     return triples, lines, templates
 
@@ -52,21 +52,23 @@ def _coverage(jobs: DataFrame, rows: DataFrame) -> DataFrame:
     return counted.select("file_name", "sd_minutes", "md_minutes").fillna(0)
 
 
-def validate_requests(requests: DataFrame, site: Site) -> DataFrame:
+def validate_requests(requests: DataFrame, site: Site, dialect: Dialect = STANDARD) -> DataFrame:
     """Tell, without writing an archive, which requests a build would serve and why not the rest."""
-    triples, lines, templates = _read_inputs(requests, site)
-    assessed = job_rules.assess_requests(triples, file_summaries(lines), templates)
+    triples, lines, templates = _read_inputs(requests, site, dialect)
+    assessed = job_rules.assess_requests(triples, file_summaries(lines, dialect), templates)
     return job_rules.request_report(requests, assessed)
 
 
-def build_archives(requests: DataFrame, site: Site, strict: bool = False) -> Build:
+def build_archives(
+    requests: DataFrame, site: Site, dialect: Dialect = STANDARD, strict: bool = False
+) -> Build:
     """Write the archive of every request that can be served, and report the others.
 
     Inputs are judged before anything is written, so a refused job leaves no file. With ``strict``,
     one refusal raises :class:`InputError` and nothing is built.
     """
-    triples, lines, templates = _read_inputs(requests, site)
-    feeds = ParsedFeeds.from_lines(lines)
+    triples, lines, templates = _read_inputs(requests, site, dialect)
+    feeds = ParsedFeeds.from_lines(lines, dialect=dialect)
     assessed = stage(job_rules.assess_requests(triples, feeds.files, templates)).rows
     unserved = assessed.where(f"NOT {_IS_READY}").select(*MONTH_KEY, "status")
     refused = site.report("refused_requests", unserved)
@@ -77,6 +79,8 @@ def build_archives(requests: DataFrame, site: Site, strict: bool = False) -> Bui
     return Build(written, refused, _coverage(ready, feeds.rows))
 
 
-def build_archive(spark: SparkSession, site: Site, station: str, year: int, month: int) -> Build:
+def build_archive(
+    spark: SparkSession, site: Site, station: str, year: int, month: int, dialect: Dialect = STANDARD
+) -> Build:
     """Build one station's archive for one month, or raise :class:`InputError` with the reason."""
-    return build_archives(job_rules.single_request(spark, station, year, month), site, strict=True)
+    return build_archives(job_rules.single_request(spark, station, year, month), site, dialect, strict=True)

@@ -24,7 +24,7 @@ def logger_files_to_archives(
     build = build_archives(requests, site)
     archives = read_archives(listing.sparkSession, site.archives, only=build.written)
     verdicts = check_archives(archives, site)
-    package_archives(archives, verdicts, site)
+    package_archives(verdicts, site)
     described = build.coverage.join(digest_files(build.written, site.archives), "file_name")
     return described.join(verdicts, "file_name").select(
         "file_name", "sd_minutes", "md_minutes", "n_bytes", "sha256", "passed"

@@ -22,8 +22,13 @@ _SKIP_REASON = f"""CASE WHEN station IS NULL THEN 'no_station'
 
 
 def write_catalog(listing: DataFrame, site: Site) -> DataFrame:
-    """Index the raw files of a listing as JSON, in place of an earlier index, and read it back."""
-    return write_json(catalog(listing), f"{site.catalog}/logger_index", mode="overwrite")
+    """Index the raw files of a listing as JSON, in place of an earlier index, and read it back.
+
+    Paths without a usable station do not stop the scan. They stay in the index and are reported.
+    """
+    index = write_json(catalog(listing), f"{site.catalog}/logger_index", mode="overwrite")
+    site.report("bad_logger_paths", index.where("status != 'ok'").select("file_id", "file_path", "status"))
+    return index
 
 
 def _in_feed_order(records: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from sunledger.operators.readings import MINUTE_KEY, kept_rows
 from sunledger.operators.rules import Limits, with_broken_rules
 from sunledger.operators.skew import lookup
 from sunledger.plans.site import Site
-from sunledger.sources.datasets import new_run_folder, replace_partitions, write_parquet
+from sunledger.sources.datasets import new_run_folder, read_dataset, replace_partitions, write_parquet
 from sunledger.sources.named_files import write_lines
 from sunledger.sources.tables import doubles
 from sunledger.sources.trees import read_feed_tree
@@ -38,8 +38,7 @@ def _write_months(rows: DataFrame, site: Site, store: str) -> None:
 
 
 def _read_months(spark: SparkSession, site: Site, store: str) -> DataFrame:
-    schema = f"{_SCHEMAS[store]}, station_folder string"
-    return spark.read.schema(schema).parquet(f"{site.datasets}/{store}")
+    return read_dataset(spark, f"{site.datasets}/{store}", f"{_SCHEMAS[store]}, station_folder string")
 
 
 def _read_delivery(spark: SparkSession, site: Site, feed: str) -> ParsedFeeds:
@@ -68,7 +67,7 @@ def consolidate_feeds(
     )
     path = f"{site.datasets}/feeds"
     replace_partitions(rows, path, ("feed", "station", "file_year"))
-    stored = spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    stored = read_dataset(spark, path, rows.schema).select(rows.columns)
     return stored.where(stored.feed.isin(*feed_types))
 
 

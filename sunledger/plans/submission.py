@@ -8,10 +8,9 @@ from sunledger.functions.names import ARCHIVE_NAME_PATTERN
 from sunledger.functions.text import matches
 from sunledger.operators import archive_reading
 from sunledger.operators.archive_reading import Archives
-from sunledger.operators.skew import lookup
 from sunledger.plans.site import Site
 from sunledger.sources.datasets import new_run_folder, write_parquet
-from sunledger.sources.named_files import digest_files, write_lines
+from sunledger.sources.named_files import compress_files, digest_files
 from sunledger.workspace import checkpoint
 
 _WELL_NAMED = matches("file_name", ARCHIVE_NAME_PATTERN)
@@ -23,7 +22,7 @@ def check_archives(archives: Archives, site: Site) -> DataFrame:
     return archive_reading.verdicts(archives, found)
 
 
-def package_archives(archives: Archives, verdicts: DataFrame, site: Site) -> DataFrame:
+def package_archives(verdicts: DataFrame, site: Site) -> DataFrame:
     """Write a gzip copy of each well-named archive that passed, and report those held back.
 
     Returns a manifest taken from the written files: gz_name, gz_bytes, and n_lines, n_bytes and
@@ -33,9 +32,7 @@ def package_archives(archives: Archives, verdicts: DataFrame, site: Site) -> Dat
     reason = "IF(passed, 'bad_name', 'failed_checks') AS reason"
     site.report("held_back_archives", verdicts.where(f"NOT ({released})").selectExpr("*", reason))
 
-    lines = lookup(archives.lines, verdicts.where(released).select("file_name"), ["file_name"])
-    renamed = lines.selectExpr("file_name || '.gz' AS file_name", "position AS line_no", "line")
-    written = write_lines(renamed, site.uploads, compressed=True)
+    written = compress_files(verdicts.where(released), site.archives, site.uploads)
     return digest_files(written, site.uploads, compressed=True).selectExpr(
         "file_name AS gz_name", "n_lines", "n_bytes", "sha256", "stored_bytes AS gz_bytes"
     )

@@ -81,13 +81,14 @@ BREAKS_RULE = """NOT isnan(value) AND (NOT isnan(lower_limit) AND value < lower_
                                     OR NOT isnan(upper_limit) AND value > upper_limit)"""
 
 # readings: both tables. kept: first copies on the grid. kept_values and good: one row per value.
+# First copies are picked by min(), as DuckDB's shortcut for row_number() drops the sign of -0.0.
 READINGS = f"""
 readings AS (
     SELECT 'SD' AS feed, * FROM solar_readings
     UNION ALL BY NAME SELECT 'MD' AS feed, * FROM weather_readings),
 kept AS (
     SELECT *, count(*) OVER (PARTITION BY feed, station, ts) AS n_copies FROM readings WHERE {IS_ON_GRID}
-    QUALIFY row_number() OVER (PARTITION BY feed, station, ts ORDER BY line_no) = 1),
+    QUALIFY line_no = min(line_no) OVER (PARTITION BY feed, station, ts)),
 kept_solar AS (SELECT * EXCLUDE ({each(WEATHER)}) FROM kept WHERE feed = 'SD'),
 kept_weather AS (SELECT * EXCLUDE ({each(SOLAR)}) FROM kept WHERE feed = 'MD'),
 measured AS (
@@ -206,7 +207,7 @@ readable AS (
 delivered AS (FROM feed_rows SEMI JOIN readable USING (file_path)),
 delivered_kept AS (
     FROM delivered WHERE {IS_ON_GRID}
-    QUALIFY row_number() OVER (PARTITION BY file_path, ts ORDER BY line_no) = 1),
+    QUALIFY line_no = min(line_no) OVER (PARTITION BY file_path, ts)),
 file_pairs AS (
     SELECT {MONTH}, sd.names AS sd_names, md.names AS md_names
     FROM readable sd JOIN readable md USING ({MONTH}) WHERE sd.feed = 'SD' AND md.feed = 'MD'),

@@ -19,12 +19,17 @@ def submitted(spark: SparkSession, data_dir: str) -> Archives:
     return Archives.from_lines(Warehouse(spark, data_dir).submitted_lines)
 
 
+def _as_files(lines: DataFrame) -> tuple[Archives, Site]:
+    """Restore archives to a fresh site and read them from there."""
+    site = Site.in_scratch(lines.sparkSession)
+    restore.restore_archives(lines, site.archives)
+    return read_archives(lines.sparkSession, site.archives), site
+
+
 def check_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the archive files for line length, characters and format; return a verdict for each."""
-    lines, site = Warehouse(spark, data_dir).submitted_lines, Site.in_scratch(spark)
-    restore.restore_archives(lines, site.archives)
-    verdicts = submission.check_archives(read_archives(spark, site.archives), site)
-    return restore.with_source_names(verdicts, lines, "dat")
+    lines = Warehouse(spark, data_dir).submitted_lines
+    return restore.with_source_names(submission.check_archives(*_as_files(lines)), lines, "dat")
 
 
 def archive_line_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,16 +39,14 @@ def archive_line_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def package_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compress the archives that pass the checks; return the manifest of the gzip files."""
-    archives, site = submitted(spark, data_dir), Site.in_scratch(spark)
-    return submission.package_archives(archives, submission.check_archives(archives, site), site)
+    archives, site = _as_files(Warehouse(spark, data_dir).submitted_lines)
+    return submission.package_archives(submission.check_archives(archives, site), site)
 
 
 def parse_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the fixed-width archive files back into a typed minute table."""
-    lines, site = Warehouse(spark, data_dir).submitted_lines, Site.in_scratch(spark)
-    restore.restore_archives(lines, site.archives)
-    records = submission.parse_archives(read_archives(spark, site.archives), site)
-    named = restore.with_source_names(records, lines, "dat")
+    lines = Warehouse(spark, data_dir).submitted_lines
+    named = restore.with_source_names(submission.parse_archives(*_as_files(lines)), lines, "dat")
     return restore.with_source_line_numbers(named, lines, "file_name")
 
 

@@ -1,4 +1,4 @@
-"""Writing Parquet datasets and JSON reports."""
+"""Parquet datasets and JSON reports."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from sunledger.sources.folders import Folder
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
@@ -16,6 +19,12 @@ def new_run_folder(folder: str) -> str:
     return f"{folder}/run={datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def read_dataset(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet dataset with a declared schema; one that nothing has written to yet is empty."""
+    paths = [path] if Folder(spark, path).exists() else []
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def write_json(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write JSON lines and return them read back with the same schema."""
     rows.write.mode(mode).options(**_JSON_OPTIONS).json(path)

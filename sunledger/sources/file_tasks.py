@@ -65,6 +65,11 @@ def _codec(stream: pa.NativeFile, mode: str, compressed: bool):
     return gzip.GzipFile("", mode, _GZIP_LEVEL, stream, mtime=0)
 
 
+def _chunks(source: pa.NativeFile | gzip.GzipFile) -> Iterator[bytes]:
+    while chunk := source.read(_READ_BYTES):
+        yield chunk
+
+
 def _runs(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
     """Join the texts of neighbouring rows that belong to one file."""
     for batch in batches:
@@ -77,7 +82,7 @@ def _runs(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
 
 
 def _replace_file(
-    file_system: fs.FileSystem, path: str, texts: Iterable[pa.Buffer], compressed: bool
+    file_system: fs.FileSystem, path: str, texts: Iterable[pa.Buffer | bytes], compressed: bool
 ) -> int:
     """Write under a hidden name of this attempt's own, then move the whole file into place."""
     folder = posixpath.dirname(path)
@@ -104,10 +109,22 @@ def write_files(batches: Batches, uri: str, compressed: bool) -> Batches:
     yield _batch(written, WRITTEN)
 
 
+def compress_files(batches: Batches, uri: str, target_uri: str) -> Batches:
+    """Stream each named file into a gzip copy below ``target_uri``."""
+    (source_system, source_root), (target_system, target_root) = _connect(uri), _connect(target_uri)
+    for batch in batches:
+        written = []
+        for name in batch["file_name"].to_pylist():
+            with source_system.open_input_file(f"{source_root}/{name}") as source:
+                n_bytes = _replace_file(target_system, f"{target_root}/{name}.gz", _chunks(source), True)
+            written.append((f"{name}.gz", n_bytes))
+        yield _batch(written, WRITTEN)
+
+
 def _digest(file_system: fs.FileSystem, path: str, compressed: bool) -> tuple[int, int, str, int]:
     digest, n_lines, n_bytes = hashlib.sha256(), 0, 0
     with file_system.open_input_file(path) as stream, _codec(stream, "rb", compressed) as source:
-        while chunk := source.read(_READ_BYTES):
+        for chunk in _chunks(source):
             digest.update(chunk)
             n_lines += chunk.count(b"\n")
             n_bytes += len(chunk)

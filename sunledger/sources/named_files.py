@@ -15,6 +15,9 @@ from sunledger.sources import file_tasks
 from sunledger.sources.folders import Folder
 from sunledger.workspace import stage, task_count
 
+# Lines of one file that a task sorts on its own; a full archive has about 90,000.
+TASK_LINES = 250_000
+
 
 def _in_tasks(rows: DataFrame, task: Callable, schema: pa.Schema, **arguments) -> DataFrame:
     result_type = from_arrow_schema(schema, prefer_timestamp_ntz=True)
@@ -45,15 +48,32 @@ def write_pieces(pieces: DataFrame, folder: str, compressed: bool = False) -> Da
     return stage(written).rows
 
 
-def write_lines(lines: DataFrame, folder: str, compressed: bool = False) -> DataFrame:
+def write_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Write rows of (file_name, line_no, line) as LF-terminated files in ``line_no`` order.
 
-    Blocks of lines are sorted and joined in parallel, however large the file. The task that owns
-    a file only copies finished blocks into it.
+    If a file is too long for one task to sort, blocks of lines are first sorted and joined in
+    parallel, and the task that owns the file only copies finished blocks into it.
     """
-    text = r"concat_ws('\n', sort_array(collect_list(struct(line_no, line))).line) || '\n'"
-    blocks = lines.groupBy("file_name", F.expr(f"{LINE_BLOCK} AS piece_no"))
-    return write_pieces(blocks.agg(F.expr(f"{text} AS text")), folder, compressed)
+    if lines.groupBy("file_name").count().where(f"count > {TASK_LINES}").isEmpty():
+        pieces = lines.selectExpr("file_name", "line_no AS piece_no", r"line || '\n' AS text")
+    else:
+        text = r"concat_ws('\n', sort_array(collect_list(struct(line_no, line))).line) || '\n'"
+        blocks = lines.groupBy("file_name", F.expr(f"{LINE_BLOCK} AS piece_no"))
+        pieces = blocks.agg(F.expr(f"{text} AS text"))
+    return write_pieces(pieces, folder)
+
+
+def compress_files(files: DataFrame, folder: str, target_folder: str) -> DataFrame:
+    """Write a gzip copy of each file in ``file_name``; return (file_name, n_bytes) of the copies."""
+    spark = files.sparkSession
+    copies = _in_tasks(
+        by_file(files.select("file_name")),
+        file_tasks.compress_files,
+        file_tasks.WRITTEN,
+        uri=Folder(spark, folder).uri,
+        target_uri=Folder(spark, target_folder).uri,
+    )
+    return stage(copies).rows
 
 
 def digest_files(files: DataFrame, folder: str, compressed: bool = False) -> DataFrame:

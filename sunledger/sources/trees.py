@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from sunledger.functions.names import feed_glob
 from sunledger.functions.sql import literal
 from sunledger.layout import FEED_FOLDERS
 from sunledger.operators.archive_reading import Archives
-from sunledger.operators.feeds import describe_feed_files
+from sunledger.operators.feeds import STANDARD, Dialect, describe_feed_files
 from sunledger.operators.skew import lookup
 from sunledger.sources.folders import Folder
 from sunledger.sources.named_files import list_files
@@ -24,9 +25,10 @@ def read_feed_tree(
     root: str,
     feeds: Sequence[str] = tuple(FEED_FOLDERS),
     only: DataFrame | None = None,
+    dialect: Dialect = STANDARD,
 ) -> DataFrame:
     """The lines of the monthly CSV files of ``feeds``, each bound to its own file's header."""
-    return read_lines(spark, root, feed_glob(*feeds), only, describe_feed_files)
+    return read_lines(spark, root, feed_glob(*feeds), only, partial(describe_feed_files, dialect=dialect))
 
 
 def read_templates(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:

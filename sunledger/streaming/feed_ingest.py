@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sunledger.functions.names import feed_glob
 from sunledger.layout import FEED_MEASURES, MEASURES
 from sunledger.operators.feeds import ParsedFeeds
+from sunledger.sources.datasets import read_dataset
 from sunledger.sources.folders import Folder
 from sunledger.sources.tables import doubles
 from sunledger.sources.text_files import NAMED_FILES, relative_path
@@ -56,5 +57,4 @@ class FeedIngest:
 
     def read(self) -> DataFrame:
         """The data lines of all files loaded so far."""
-        Folder(self.spark, f"{self.folder}/rows").create()
-        return self.spark.read.schema(_ROW_SCHEMA).parquet(f"{self.folder}/rows").drop("batch_id")
+        return read_dataset(self.spark, f"{self.folder}/rows", _ROW_SCHEMA).drop("batch_id")

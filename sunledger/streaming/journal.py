@@ -14,8 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sunledger.sources.datasets import replace_partitions
-from sunledger.sources.folders import Folder
+from sunledger.sources.datasets import read_dataset, replace_partitions
 from sunledger.streaming.runner import start_batches
 from sunledger.workspace import checkpoint
 
@@ -57,7 +56,5 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        spark = self.stream.sparkSession
-        Folder(spark, f"{self.folder}/table").create()
         schema = self.combine(self.summarise(self.stream)).schema
-        return spark.read.schema(schema).parquet(f"{self.folder}/table").drop("part")
+        return read_dataset(self.stream.sparkSession, f"{self.folder}/table", schema).drop("part")

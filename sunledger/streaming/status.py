@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.clock import ON_GRID
 from sunledger.functions.sql import exprs, listed, nan_as_null
-from sunledger.sources.datasets import replace_partitions
-from sunledger.sources.folders import Folder
+from sunledger.sources.datasets import read_dataset, replace_partitions
 from sunledger.streaming.runner import start_batches
 
 LATE_AFTER_HOURS = 24
@@ -49,10 +48,8 @@ class StatusBoard:
 
     def read(self) -> DataFrame:
         """The latest logged row of each station and feed."""
-        spark = self.stream.sparkSession
-        Folder(spark, f"{self.folder}/changes").create()
         status = station_status(self.stream)
         schema = status.selectExpr("*", "0L AS batch_id").schema
-        log = spark.read.schema(schema).parquet(f"{self.folder}/changes")
+        log = read_dataset(status.sparkSession, f"{self.folder}/changes", schema)
         latest = exprs(f"max_by(struct({listed(status.columns)}), batch_id) AS latest")
         return log.groupBy("station", "feed").agg(*latest).select("latest.*")
