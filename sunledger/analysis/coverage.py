@@ -15,11 +15,6 @@ from sunledger.operators.intervals import merge_across_months
 from sunledger.operators.readings import first_copies, without_off_grid_times
 from sunledger.operators.rules import Limits
 
-# The minutes of a month as bit sets of 64. They merge by OR before a shuffle, so distinct minutes
-# are counted exactly on a 64th of the rows.
-_WORD = f"{clock.MINUTE_OF_MONTH} >> 6"
-_BIT = f"1L << ({clock.MINUTE_OF_MONTH} & 63)"
-
 
 def _as_bits(conditions: Iterable[str]) -> str:
     return " + ".join(f"IF({condition}, {1 << at}, 0)" for at, condition in enumerate(conditions))
@@ -116,8 +111,8 @@ def loss_ledger(rows: DataFrame) -> DataFrame:
         "other_month": f"NOT {clock.IN_FILE_MONTH}",
         "off_minute": f"{clock.IN_FILE_MONTH} AND NOT {clock.WHOLE_MINUTE}",
     }
-    words = rows.groupBy(*FILE_KEY, *exprs(f"{_WORD} AS word")).agg(
-        *exprs("count(*) AS n_rows", f"bit_or(IF({clock.ON_GRID}, {_BIT}, 0)) AS minutes"),
+    words = rows.groupBy(*FILE_KEY, *exprs(f"{clock.MINUTE_WORD} AS word")).agg(
+        *exprs("count(*) AS n_rows", f"bit_or(IF({clock.ON_GRID}, {clock.MINUTE_BIT}, 0)) AS minutes"),
         *exprs(*(f"count_if({condition}) AS {name}" for name, condition in losses.items())),
     )
     files = words.groupBy(*FILE_KEY).agg(
@@ -134,8 +129,8 @@ def minutes_covered(solar: DataFrame) -> DataFrame:
     A month has few enough minutes for bit sets to be as compact as a sketch, so the figure has no
     error. No minute belongs to two station-years, which lets the subtotals simply add up.
     """
-    words = solar.where(clock.ON_GRID).groupBy(*MONTH_KEY, *exprs(f"{_WORD} AS word")).agg(
-        *exprs("count(*) AS n", f"bit_count(bit_or({_BIT})) AS minutes")
+    words = solar.where(clock.ON_GRID).groupBy(*MONTH_KEY, *exprs(f"{clock.MINUTE_WORD} AS word")).agg(
+        *exprs("count(*) AS n", f"bit_count(bit_or({clock.MINUTE_BIT})) AS minutes")
     )
     totals = words.cube("station", "file_year").agg(
         *exprs("int(grouping_id()) AS level", "sum(n) AS n_rows", "sum(minutes) AS approx_minutes")

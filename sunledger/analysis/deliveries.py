@@ -32,7 +32,7 @@ def duplicate_conflicts(solar: DataFrame) -> DataFrame:
     repeated = first_copies(rows, SOLAR).where("n_copies > 1")
     firsts = repeated.selectExpr(*key, "n_copies", f"struct({listed(SOLAR)}) AS first")
     values = per_measure(
-        lookup(rows, firsts, key),
+        lookup(rows, firsts, key).where(f"first != struct({listed(SOLAR)})"),
         [*key, "n_copies", "line_no"],
         SOLAR,
         first_value=lambda measure: f"first.{measure}",
@@ -50,22 +50,20 @@ def duplicate_conflicts(solar: DataFrame) -> DataFrame:
 
 def misfiled_readings(rows: DataFrame) -> DataFrame:
     """Whole-minute rows of either feed that sit in another month's file, and if they fill a gap."""
-    minute_key = ["feed", *MINUTE_KEY]
-    misfiled = rows.where(f"{clock.WHOLE_MINUTE} AND NOT {clock.IN_FILE_MONTH}")
-    sought = stage(misfiled.select(*minute_key).distinct())
-    found = lookup(rows.where(clock.IN_FILE_MONTH), sought, minute_key).select(*minute_key).distinct()
-    files = rows.select(*FILE_KEY).distinct()
-    statuses = (
-        sought.rows.selectExpr("*", "year(ts) AS file_year", "month(ts) AS file_month")
-        .join(found.selectExpr("*", "true AS is_present"), minute_key, "left")
-        .join(files.selectExpr("*", "true AS has_file"), list(FILE_KEY), "left")
-        .selectExpr(
-            *minute_key,
-            """CASE WHEN is_present THEN 'already_present'
-                    WHEN has_file THEN 'fills_gap' ELSE 'no_file' END AS status""",
-        )
+    words = rows.groupBy(*FILE_KEY, *exprs(f"coalesce({clock.MINUTE_WORD}, 0) AS word")).agg(
+        *exprs(f"bit_or(IF({clock.ON_GRID}, {clock.MINUTE_BIT}, 0)) AS minutes")
+    )
+    files = words.groupBy("feed", "station", *exprs(f"{clock.FIRST_DAY} AS proper_month")).agg(
+        *exprs("map_from_entries(collect_list(struct(word, minutes))) AS present")
+    )
+    misfiled = rows.where(f"{clock.WHOLE_MINUTE} AND NOT {clock.IN_FILE_MONTH}").selectExpr(
+        *FILE_KEY, "line_no", "ts", f"trunc({clock.OBS_DATE}, 'MM') AS proper_month"
     )
-    return lookup(misfiled, statuses, minute_key).select(*FILE_KEY, "line_no", "ts", "status")
+    status = f"""CASE WHEN present IS NULL THEN 'no_file'
+                      WHEN (present[{clock.MINUTE_WORD}] & {clock.MINUTE_BIT}) != 0 THEN 'already_present'
+                      ELSE 'fills_gap' END"""
+    located = lookup(misfiled, files, ["feed", "station", "proper_month"], how="left")
+    return located.selectExpr(*FILE_KEY, "line_no", "ts", f"{status} AS status")
 
 
 def timing_profile(rows: DataFrame) -> DataFrame:

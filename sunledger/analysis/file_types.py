@@ -7,10 +7,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from sunledger.functions.sql import exprs
-from sunledger.functions.text import number
+from sunledger.functions.text import NUMBER
 from sunledger.operators.catalog import UNKNOWN_FEED
 from sunledger.operators.columns import computed_once
-from sunledger.operators.loggers import HAS_TIME, bare
+from sunledger.operators.loggers import HAS_TIME, fields_like
 from sunledger.operators.skew import lookup
 from sunledger.workspace import checkpoint
 
@@ -27,8 +27,7 @@ TEST_FILE_STEP = 5
 
 def content_features(lines: DataFrame) -> DataFrame:
     """Per file_id and feed, the numbers in an average timed line: in all, and in each band."""
-    values = f"array_compact(transform(split(line, ','), field -> {number(bare('field'))}))"
-    timed = computed_once(lines.where(HAS_TIME), values=values)
+    timed = computed_once(lines.where(HAS_TIME), values=f"CAST({fields_like(NUMBER)} AS ARRAY<DOUBLE>)")
     bands = (
         f"avg(size(filter(values, value -> value >= {low} AND value < {high}))) AS {name}"
         for name, (low, high) in VALUE_BANDS.items()

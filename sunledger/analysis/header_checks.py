@@ -84,7 +84,8 @@ def _line_faults(sections: DataFrame) -> DataFrame:
         slot.name AS field,
         CASE WHEN NOT CASE slot.pattern {fits} END THEN 'bad_format'
              WHEN slot.low IS NULL THEN NULL
-             WHEN double({found}) < slot.low OR double({found}) > slot.high THEN 'out_of_range' END AS problem,
+             WHEN double({found}) < slot.low OR double({found}) > slot.high
+             THEN 'out_of_range' END AS problem,
         {found} AS found))"""
     illegal = f"regexp_substr(line, '{text.NOT_PRINTABLE_ASCII}')"
     whole_line_faults = f"""array(
@@ -127,7 +128,9 @@ def _reference_faults(sections: DataFrame) -> DataFrame:
     listed_codes = listed_codes.selectExpr("*", f"explode({text.tokens('line')}) AS token")
 
     def mentions(rows: DataFrame, field: str, code: str, declares: bool) -> DataFrame:
-        return rows.selectExpr(*_FILE, "line_no", f"'{field}' AS field", f"{code} AS code", f"{declares} AS declares")
+        return rows.selectExpr(
+            *_FILE, "line_no", f"'{field}' AS field", f"{code} AS code", f"{declares} AS declares"
+        )
 
     assigned = assignments(sections, _FILE)
     all_mentions = [

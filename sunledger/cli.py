@@ -13,19 +13,37 @@ from sunledger.errors import InputError, require_none
 from sunledger.layout import FEED_FOLDERS
 from sunledger.operators import templates
 from sunledger.operators.feeds import Dialect
-from sunledger.operators.rules import Limits
 from sunledger.plans import backfill, build, chain, intake, stores, submission
 from sunledger.plans.site import Site
 from sunledger.queries.archives import stored_jobs
 from sunledger.queries.listing import all_queries
 from sunledger.session import get_session
 from sunledger.sources.datasets import write_parquet
+from sunledger.sources.restore import restore_feed_tree, restore_templates
 from sunledger.sources.tables import Warehouse
 from sunledger.sources.trees import list_logger_files, read_archives, read_templates
+from sunledger.streaming.archive_refresh import ArchiveRefresh
 from sunledger.streaming.feed_ingest import FeedIngest
+from sunledger.streaming.readings import clean_weather, hourly_quality, joined_feeds
+from sunledger.streaming.runner import Inbox
+from sunledger.streaming.sessions import SessionTable
+from sunledger.streaming.status import StatusBoard
 
 ROWS_SHOWN = 50
 
+# Each streaming job, from the invocation, the inbox and a folder of the job's own.
+STREAMS = {
+    "feeds": lambda call, inbox, folder: FeedIngest(call.spark, call.site.feeds, folder),
+    "weather": lambda call, inbox, folder: clean_weather(inbox.weather, folder),
+    "minutes": lambda call, inbox, folder: joined_feeds(inbox.both, folder),
+    "quality": lambda call, inbox, folder: hourly_quality(inbox.solar, call.tables.limits, folder),
+    "sessions": lambda call, inbox, folder: SessionTable(inbox.solar, folder),
+    "status": lambda call, inbox, folder: StatusBoard(inbox.both, folder),
+    "archives": lambda call, inbox, folder: ArchiveRefresh(
+        inbox.both, call.tables.requests, call.tables.templates, call.site, folder
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Invocation:
@@ -76,9 +94,8 @@ def _catalog(call: Invocation) -> DataFrame:
 def _format(call: Invocation) -> DataFrame:
     """Turn raw logger files into monthly CSV feeds."""
     tables, args = call.tables, call.args
-    limits = Limits.from_rules(tables.rules)
     return intake.format_logger_files(
-        _catalog(call), tables.aliases, limits, call.site, args.station, args.require_headers
+        _catalog(call), tables.aliases, tables.limits, call.site, args.station, args.require_headers
     )
 
 
@@ -114,8 +131,9 @@ def _parse(call: Invocation) -> DataFrame:
 def _chain(call: Invocation) -> DataFrame:
     """Run catalog, format, build-requests, check and package in a row."""
     tables = call.tables
-    limits = Limits.from_rules(tables.rules)
-    return chain.logger_files_to_archives(call.listing, tables.aliases, limits, tables.requests, call.site)
+    return chain.logger_files_to_archives(
+        call.listing, tables.aliases, tables.limits, tables.requests, call.site
+    )
 
 
 def _export(call: Invocation) -> DataFrame:
@@ -135,6 +153,24 @@ def _refresh_late(call: Invocation) -> DataFrame:
     return backfill.refresh_late_months(stored_jobs(call.tables), call.tables.readings, call.site)
 
 
+def _restore(call: Invocation) -> DataFrame:
+    """Write the CSV tree and the templates that the warehouse holds as tables into the site."""
+    restore_templates(call.tables.templates, call.site.templates)
+    return restore_feed_tree(call.tables.feed_lines, call.site.feeds)
+
+
+def _prequalify(call: Invocation) -> DataFrame:
+    """Split the stored readings by the quality rules into a valid dataset and a quarantine."""
+    _, invalid = stores.prequalify_readings(call.tables.readings, call.tables.rules, call.site)
+    return invalid.groupBy("feed", "reason").count()
+
+
+def _load_stores(call: Invocation) -> None:
+    """Fill the solar store and the weather table from the stored readings."""
+    stores.load_solar_store(call.tables.solar, call.site)
+    stores.load_weather_minutes(call.tables.weather, call.site)
+
+
 def _merge_solar(call: Invocation) -> None:
     """Replace the solar store's months by those in the CSV tree."""
     stores.merge_redelivered_months(call.spark, call.site)
@@ -145,10 +181,11 @@ def _upsert_weather(call: Invocation) -> None:
     stores.upsert_weather_minutes(call.spark, call.site)
 
 
-def _ingest(call: Invocation) -> None:
-    """Load the CSV files that are new since the last run, once or continuously."""
-    ingest = FeedIngest(call.spark, call.site.feeds, f"{call.site.datasets}/ingested_feeds")
-    ingest.start(call.args.every).awaitTermination()
+def _follow(call: Invocation) -> None:
+    """Run a streaming job from its saved progress, until it has caught up or continuously."""
+    name, site = call.args.name, call.site
+    job = STREAMS[name](call, Inbox(call.spark, site.inbox), f"{site.datasets}/live/{name}")
+    job.start(call.args.every).awaitTermination()
 
 
 def _query(call: Invocation) -> DataFrame:
@@ -192,11 +229,17 @@ def _parser() -> argparse.ArgumentParser:
     command("parse", _parse)
     command("chain", _chain)
     command("export", _export)
-    command("backfill", _backfill).add_argument("--stop-after", type=int, metavar="N", help="archives to write")
+    backfilling = command("backfill", _backfill)
+    backfilling.add_argument("--stop-after", type=int, metavar="N", help="write at most this many archives")
     command("refresh-late", _refresh_late)
+    command("restore", _restore)
+    command("prequalify", _prequalify)
+    command("load-stores", _load_stores)
     command("merge-solar", _merge_solar)
     command("upsert-weather", _upsert_weather)
-    command("ingest", _ingest).add_argument("--every", help="keep running, such as '5 minutes'")
+    follow = command("follow", _follow)
+    follow.add_argument("name", choices=list(STREAMS))
+    follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--output", help="new folder for the whole result, as Parquet")

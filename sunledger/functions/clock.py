@@ -27,6 +27,11 @@ HOUR_START = f"(CAST({OBS_DATE} AS TIMESTAMP_NTZ) + hour(ts) * INTERVAL 1 HOUR)"
 MINUTE_OF_DAY = "(hour(ts) * 60 + minute(ts))"
 MINUTE_OF_MONTH = f"((day(ts) - 1) * {MINUTES_PER_DAY} + {MINUTE_OF_DAY})"
 
+# A month's minutes as bit sets of 64: the set that ts belongs to, and its bit there. Sets merge by
+# OR before a shuffle, so distinct minutes are found exactly on a 64th of the rows.
+MINUTE_WORD = f"({MINUTE_OF_MONTH} >> 6)"
+MINUTE_BIT = f"(1L << ({MINUTE_OF_MONTH} & 63))"
+
 
 def plus_minutes(ts: str, minutes: str | int) -> str:
     return f"({ts} + ({minutes}) * INTERVAL 1 MINUTE)"

@@ -30,14 +30,14 @@ def feed_glob(*feeds: str) -> str:
     return f"*_{{{','.join(feeds)}}}_formatado.csv"
 
 
-def feed_name_parts(path: str) -> list[str]:
+def feed_name_parts(path: str) -> dict[str, str]:
     """Columns feed, station, file_year and file_month, as a monthly CSV's name gives them."""
     station, year, month, feed = (
         f"regexp_extract({path}, r'{_FEED_NAME}', {group})" for group in (1, 2, 3, 4)
     )
-    return [
-        f"{feed} AS feed",
-        f"{station} AS station",
-        f"try_cast({year} AS INT) AS file_year",
-        f"try_cast({month} AS INT) AS file_month",
-    ]
+    return {
+        "feed": feed,
+        "station": station,
+        "file_year": f"try_cast({year} AS INT)",
+        "file_month": f"try_cast({month} AS INT)",
+    }

@@ -157,7 +157,8 @@ def sound_records(paired: DataFrame) -> DataFrame:
     Missing codes become null. So does ts, if the header month has no such day and minute.
     """
     day, minute = map(_printed_number, FIRST_LINE.fields[:2])
-    possible = f"{day} BETWEEN 1 AND day(last_day(header_month)) AND {minute} BETWEEN 0 AND {MINUTES_PER_DAY - 1}"
+    possible = f"""{day} BETWEEN 1 AND day(last_day(header_month))
+                   AND {minute} BETWEEN 0 AND {MINUTES_PER_DAY - 1}"""
     ts = plus_minutes("CAST(header_month AS TIMESTAMP_NTZ)", f"({day} - 1) * {MINUTES_PER_DAY} + {minute}")
     return paired.where(f"in_record AND {_IS_FIRST}").selectExpr(
         "file_name",

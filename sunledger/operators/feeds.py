@@ -67,15 +67,15 @@ def describe_feed_files(files: DataFrame, dialect: Dialect = STANDARD) -> DataFr
     ``columns`` are the header's names, ``places`` the index of each of ``KNOWN_COLUMNS`` among
     them (-1 if absent), and ``named`` has one bit for each known column that is present.
     """
-    known = f"array({listed(map(literal, KNOWN_COLUMNS))})"
     separator = literal(dialect.separator) if dialect.separator else "IF(contains(header, ';'), ';', ',')"
+    places = f"transform(array{KNOWN_COLUMNS}, name -> int(array_position(columns, name)) - 1)"
     return (
-        files.selectExpr("*", *feed_name_parts("file_path"))
+        computed_once(files, **feed_name_parts("file_path"))
         .where(f"file_path = {feed_path('feed')}")
         .selectExpr("*", f"{text.stripped('first_line')} AS header")
         .selectExpr("*", f"{separator} AS separator")
         .selectExpr("*", f"{text.csv_fields('header', 'separator')} AS columns")
-        .selectExpr("*", f"transform({known}, name -> int(array_position(columns, name)) - 1) AS places")
+        .selectExpr("*", f"{places} AS places")
         .selectExpr("*", "aggregate(reverse(places), 0, (bits, at) -> bits * 2 + int(at >= 0)) AS named")
     )
 

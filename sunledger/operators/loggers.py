@@ -20,19 +20,24 @@ from sunledger.workspace import stage
 _MISSING = "(?i:nan)?"
 
 
-def bare(field: str) -> str:
+def _bare(field: str) -> str:
     """A field without the white space and double quotes around it."""
     return text.stripped(field, also='"')
 
 
-def field_time(field: str) -> str:
-    return text.timestamp(bare(field))
+def _field_time(field: str) -> str:
+    return text.timestamp(_bare(field))
 
 
-# Whether some field of ``line`` is a time; no header is needed to tell.
-_TIME_FIELD = rf'(?:^|,)[\s"]*+({text.DATE} {text.TIME_OF_DAY})[\s"]*+(?=,|\z)'
+def fields_like(pattern: str) -> str:
+    """The bare fields of ``line`` that fit the pattern, found without knowing the header."""
+    whole_field = rf'(?:^|,)[\s"]*+({pattern})[\s"]*+(?=,|\z)'
+    return f"regexp_extract_all(line, {literal(whole_field)}, 1)"
+
+
+# Whether some field of ``line`` is a real time.
 HAS_TIME = (
-    f"exists(regexp_extract_all(line, {literal(_TIME_FIELD)}, 1),"
+    f"exists({fields_like(f'{text.DATE} {text.TIME_OF_DAY}')},"
     " field -> try_cast(field AS TIMESTAMP_NTZ) IS NOT NULL)"
 )
 
@@ -40,7 +45,7 @@ HAS_TIME = (
 def _cells(lines: DataFrame) -> DataFrame:
     """One row per field of ``line``, with its ``place`` from 0 and its text as a raw_name."""
     fields = lines.selectExpr("*", "posexplode(split(lower(line), ',')) AS (place, field)")
-    return fields.selectExpr(*lines.columns, "place", f"{bare('field')} AS raw_name")
+    return fields.selectExpr(*lines.columns, "place", f"{_bare('field')} AS raw_name")
 
 
 def header_cells(lines: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -76,12 +81,12 @@ def header_layouts(lines: DataFrame, aliases: DataFrame) -> DataFrame:
 def _timed(laid_out: DataFrame) -> DataFrame:
     """The lines that hold a time at their ``time_place``, with ``fields`` and ts."""
     split = computed_once(laid_out, fields="split(line, ',')")
-    return computed_once(split, ts=field_time("get(fields, time_place)")).where("ts IS NOT NULL")
+    return computed_once(split, ts=_field_time("get(fields, time_place)")).where("ts IS NOT NULL")
 
 
 def _with_measures(timed: DataFrame) -> DataFrame:
     """Add the measures at ``places``. In the array ``numbers``, NaN marks a garbled field."""
-    fields = f"transform(places, place -> {bare('get(fields, place)')})"
+    fields = f"transform(places, place -> {_bare('get(fields, place)')})"
     read = computed_once(timed, numbers=f"transform({fields}, field -> {text.reading('field', _MISSING)})")
     return read.selectExpr(
         "*", *(f"{nan_as_null(f'numbers[{at}]')} AS {name}" for at, name in enumerate(MEASURES))
@@ -153,7 +158,7 @@ def recover_records(files: DataFrame, lines: DataFrame, layouts: DataFrame) -> D
     fields = orphans.selectExpr("*", "split(line, ',') AS fields").selectExpr(
         "*", "size(fields) AS n_fields", "posexplode(fields) AS (time_place, field)"
     )
-    times = fields.selectExpr("*", f"{field_time('field')} AS ts").where("ts IS NOT NULL")
+    times = fields.selectExpr("*", f"{_field_time('field')} AS ts").where("ts IS NOT NULL")
     best = lookup(times, donors, shape, salt_by=["file_id", "line_no"]).groupBy("file_id", "line_no").agg(
         *exprs("min_by(struct(donor_file_id, station, ts, fields, places), donor_file_id) AS best")
     )
@@ -172,7 +177,7 @@ def unmapped_columns(files: DataFrame, lines: DataFrame, aliases: DataFrame) ->
     timed = _timed(lookup(lines, layouts, ["file_id"]).where("line_no > header_no"))
     named = lookup(timed, columns.drop("station"), ["file_id"])
     values = named.groupBy("raw_name").agg(
-        *exprs(f"count({text.number(bare('get(fields, place)'))}) AS n_values")
+        *exprs(f"count({text.number(_bare('get(fields, place)'))}) AS n_values")
     )
     reach = columns.groupBy("raw_name").agg(
         *exprs("count(*) AS n_files", "count(DISTINCT station) AS n_stations")

@@ -13,6 +13,7 @@ from sunledger.workspace import StagedTable, stage, task_count
 BROADCAST_BYTES = 32 << 20
 # Salts are hashed onto tasks, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 16
+SPLITS_PER_CORE = 4
 
 
 def lookup(
@@ -47,12 +48,12 @@ def salted_join(
 
 
 def on_all_cores(lines: DataFrame) -> DataFrame:
-    """Spread a freshly read line table before parsing it, if it has fewer splits than cores.
+    """Spread a freshly read line table evenly before parsing it, unless it has many splits.
 
-    Text compresses so well that one Parquet split can hold seconds of parsing. A table of any
-    real size has enough splits and is left where it is.
+    Splits are equal in compressed bytes, so one of repetitive text holds many times its share of
+    the lines. With several splits for each core that evens out, and the table stays where it is.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    if lines.rdd.getNumPartitions() >= SPLITS_PER_CORE * cores:
         return lines
     return lines.repartition(cores, *(name for name in lines.columns if name != "line"))

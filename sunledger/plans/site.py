@@ -20,6 +20,7 @@ class Site:
     templates: str
     archives: str
     uploads: str
+    inbox: str
     datasets: str
     reports: str
     quarantine: str

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.analysis import coverage, deliveries
-from sunledger.operators.rules import Limits
 from sunledger.sources.tables import Warehouse
 
 
 def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station-month and measure, how much of the archive would be real data."""
     tables = Warehouse(spark, data_dir)
-    return coverage.monthly_completeness(tables.readings, Limits.from_rules(tables.rules))
+    return coverage.monthly_completeness(tables.readings, tables.limits)
 
 
 def daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ classed AS (
         ELSE 'kept' END AS fate
     FROM readings)
 SELECT feed, {MONTH}, count(*) AS n_rows,
-       {each(("no_time", "other_month", "off_minute", "repeated", "kept"), "count(*) FILTER (fate = '{0}') AS {0}")}
+       {each(("no_time", "other_month", "off_minute", "repeated", "kept"),
+             "count(*) FILTER (fate = '{0}') AS {0}")}
 FROM classed GROUP BY ALL"""
 
 APPROX_MINUTES_COVERED = f"""
@@ -57,10 +58,12 @@ GROUP BY CUBE (station, file_year) HAVING count(*) > 0"""
 
 DUPLICATE_CONFLICTS = f"""
 WITH long AS (
-    FROM (SELECT {MONTH}, ts, line_no, {each(SOLAR, NO_NAN + " AS {0}")} FROM solar_readings WHERE ts IS NOT NULL)
+    FROM (SELECT {MONTH}, ts, line_no, {each(SOLAR, NO_NAN + " AS {0}")}
+          FROM solar_readings WHERE ts IS NOT NULL)
     UNPIVOT INCLUDE NULLS (value FOR measure IN ({each(SOLAR)}))),
 compared AS (
-    SELECT *, count(*) OVER copies AS n_copies, first_value(value) OVER (copies ORDER BY line_no) AS first_value
+    SELECT *, count(*) OVER copies AS n_copies,
+           first_value(value) OVER (copies ORDER BY line_no) AS first_value
     FROM long WINDOW copies AS (PARTITION BY {MONTH}, ts, measure))
 SELECT {MONTH}, ts, measure, n_copies, first_value, line_no AS other_line_no, value AS other_value,
        first_value IS NULL AS value_lost
@@ -79,7 +82,8 @@ FROM readings r WHERE {sql.IS_WHOLE_MINUTE} AND NOT {sql.IS_IN_MONTH}"""
 FEED_TIMING_PROFILE = f"""
 WITH {READINGS},
 steps AS (
-    SELECT *, floor((epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY feed, {MONTH} ORDER BY ts))) / 1e6)::BIGINT AS step
+    SELECT *, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY feed, {MONTH} ORDER BY ts)))
+              // 1000000 AS step
     FROM (SELECT DISTINCT feed, {MONTH}, ts FROM readings WHERE ts IS NOT NULL)),
 usual AS (
     SELECT feed, {MONTH}, first(step ORDER BY n DESC, step) AS usual_step, max(step) AS longest_step
@@ -87,7 +91,8 @@ usual AS (
     GROUP BY ALL)
 SELECT feed, {MONTH}, count(DISTINCT ts) AS n_times, usual_step, longest_step,
        count(*) FILTER (ts < previous) AS backward_jumps
-FROM (SELECT *, lag(ts IGNORE NULLS) OVER (PARTITION BY feed, {MONTH} ORDER BY line_no) AS previous FROM readings)
+FROM (SELECT *, lag(ts IGNORE NULLS) OVER (PARTITION BY feed, {MONTH} ORDER BY line_no) AS previous
+      FROM readings)
 LEFT JOIN usual USING (feed, {MONTH}) GROUP BY ALL"""
 
 DELIVERY_DELAYS = f"""

@@ -9,7 +9,6 @@ from sunledger.layout import MEASURES
 from sunledger.operators import catalog as paths
 from sunledger.operators import logger_copies, loggers
 from sunledger.operators.catalog import catalog
-from sunledger.operators.rules import Limits
 from sunledger.operators.skew import on_all_cores
 from sunledger.plans import chain, intake
 from sunledger.plans.site import Site
@@ -37,7 +36,7 @@ def format_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, site = Warehouse(spark, data_dir), Site.in_scratch(spark)
     listing = restore_logger_files(tables.logger_files, tables.logger_lines, site.raw)
     index = intake.write_catalog(listing, site)
-    intake.format_logger_files(index, tables.aliases, Limits.from_rules(tables.rules), site)
+    intake.format_logger_files(index, tables.aliases, tables.limits, site)
     return rows_in_tree(spark, site)
 
 
@@ -46,8 +45,7 @@ def logger_files_to_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, site = Warehouse(spark, data_dir), Site.in_scratch(spark)
     listing = restore_logger_files(tables.logger_files, tables.logger_lines, site.raw)
     restore_templates(requested_templates(tables), site.templates)
-    limits = Limits.from_rules(tables.rules)
-    return chain.logger_files_to_archives(listing, tables.aliases, limits, tables.requests, site)
+    return chain.logger_files_to_archives(listing, tables.aliases, tables.limits, tables.requests, site)
 
 
 def normalize_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +98,7 @@ def overlapping_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def logger_file_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw files grouped by shared reading lines, which traces a misplaced file to its station."""
     tables = Warehouse(spark, data_dir)
-    return logger_copies.file_families(catalog(tables.logger_files), tables.logger_lines)
+    return logger_copies.file_families(catalog(tables.logger_files), on_all_cores(tables.logger_lines))
 
 
 def classify_untyped_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,7 +150,8 @@ DUPLICATE_LOGGER_FILES = r"""
 WITH texts AS (
     SELECT file_id, list(regexp_replace(line, '\r$', '') ORDER BY line_no) AS lines
     FROM logger_lines GROUP BY file_id)
-SELECT file_id, first(file_id) OVER (PARTITION BY lines ORDER BY modified_at NULLS LAST, file_id) AS keep_file_id,
+SELECT file_id,
+       first(file_id) OVER (PARTITION BY lines ORDER BY modified_at NULLS LAST, file_id) AS keep_file_id,
        count(*) OVER (PARTITION BY lines) AS n_copies, len(lines) AS n_lines
 FROM texts JOIN logger_files USING (file_id) QUALIFY n_copies > 1"""
 

@@ -18,7 +18,7 @@ from sunledger.workspace import StagedTable
 def located_solar(spark: SparkSession, data_dir: str) -> tuple[DataFrame, StagedTable, Limits]:
     """The solar readings, the station positions and the quality limits of a warehouse."""
     tables = Warehouse(spark, data_dir)
-    return tables.solar, positions(tables.templates), Limits.from_rules(tables.rules)
+    return tables.solar, positions(tables.templates), tables.limits
 
 
 def prequalify_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolated jumps in temperature, humidity and pressure that pass the range rules."""
     tables = Warehouse(spark, data_dir)
-    return series.weather_spikes(tables.weather, Limits.from_rules(tables.rules))
+    return series.weather_spikes(tables.weather, tables.limits)
 
 
 def detect_clock_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

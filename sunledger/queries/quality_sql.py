@@ -62,7 +62,8 @@ STUCK_SENSORS = f"""
 WITH {READINGS}
 SELECT station, measure, min(ts) AS first_minute, max(ts) AS last_minute, count(*) AS n_minutes,
        value AS reading
-FROM (SELECT *, ts - to_minutes(row_number() OVER (PARTITION BY station, measure, value + 0 ORDER BY ts)) AS run
+FROM (SELECT *, row_number() OVER (PARTITION BY station, measure, value + 0 ORDER BY ts) AS place,
+             ts - to_minutes(place) AS run
       FROM kept_values WHERE measure IN {SOLAR_MEANS} AND isfinite(value))
 GROUP BY station, measure, value, run HAVING count(*) >= 10"""
 
@@ -71,6 +72,7 @@ WITH {READINGS}
 SELECT station, measure, ts, value AS reading, lag(value) OVER series AS previous_reading,
        lead(value) OVER series AS next_reading
 FROM good WHERE feed = 'MD' WINDOW series AS (PARTITION BY station, measure ORDER BY ts)
-QUALIFY date_diff('minute', lag(ts) OVER series, ts) <= 10 AND date_diff('minute', ts, lead(ts) OVER series) <= 10
+QUALIFY date_diff('minute', lag(ts) OVER series, ts) <= 10
+    AND date_diff('minute', ts, lead(ts) OVER series) <= 10
     AND (value - previous_reading > 5 AND value - next_reading > 5
          OR previous_reading - value > 5 AND next_reading - value > 5)"""

@@ -12,7 +12,7 @@ from sunledger.sources.tables import Warehouse
 
 def _solar_and_limits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Limits]:
     tables = Warehouse(spark, data_dir)
-    return tables.solar, Limits.from_rules(tables.rules)
+    return tables.solar, tables.limits
 
 
 def hourly_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def daily_irradiation(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly means that uneven gaps over the day do not bias, next to the plain means."""
     tables = Warehouse(spark, data_dir)
-    return statistics.monthly_means(tables.readings, Limits.from_rules(tables.rules))
+    return statistics.monthly_means(tables.readings, tables.limits)
 
 
 def solar_with_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def diffuse_gap_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def longwave_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, how long-wave radiation follows air temperature and humidity."""
     tables = Warehouse(spark, data_dir)
-    return models.longwave_regression(tables.readings, Limits.from_rules(tables.rules))
+    return models.longwave_regression(tables.readings, tables.limits)
 
 
 def sky_condition_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

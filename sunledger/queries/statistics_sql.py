@@ -32,7 +32,8 @@ WITH {READINGS},
 matched AS (
     SELECT s.station, s.ts, glo_avg, CASE WHEN w.ts >= s.ts - INTERVAL 10 MINUTES THEN w.ts END AS weather_ts
     FROM kept_solar s ASOF LEFT JOIN kept_weather w ON s.station = w.station AND s.ts >= w.ts)
-SELECT m.station, m.ts, {each(["glo_avg"], NO_NAN)} AS glo_avg, weather_ts, {each(WEATHER, NO_NAN + " AS {0}")}
+SELECT m.station, m.ts, {each(["glo_avg"], NO_NAN)} AS glo_avg, weather_ts,
+       {each(WEATHER, NO_NAN + " AS {0}")}
 FROM matched m LEFT JOIN kept_weather w ON w.station = m.station AND w.ts = weather_ts"""
 
 INTERPOLATE_SHORT_GAPS = f"""

@@ -12,7 +12,6 @@ from sunledger.operators import archive_text, feeds, grid, jobs, loggers, record
 from sunledger.operators.catalog import catalog, compare_station_rules, placed
 from sunledger.operators.feeds import FILE_KEY, ParsedFeeds, with_headers
 from sunledger.operators.readings import MINUTE_KEY, first_copies, kept_rows, merge_feeds
-from sunledger.operators.rules import Limits
 from sunledger.plans import intake, stores
 from sunledger.plans.site import Site
 from sunledger.queries.archives import build_in_scratch, stored_jobs
@@ -109,8 +108,8 @@ def normalize_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_valid_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each of those records, whether it goes into a CSV feed, or the reasons why not."""
-    limits = Limits.from_rules(Warehouse(spark, data_dir).rules)
+    """For each logger record of a known station and feed, whether it is valid or why not."""
+    limits = Warehouse(spark, data_dir).limits
     judged = loggers.with_rejection(_placed_records(spark, data_dir), limits)
     return judged.selectExpr("file_id", "line_no", "reason IS NULL AS is_valid", "reason")
 
@@ -188,7 +187,7 @@ def month_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That grid with its year, day of the year and minute of the day."""
+    """The grid of the requested months with its year, day of the year and minute of the day."""
     return grid.with_calendar_fields(month_minute_grid(spark, data_dir))
 
 
@@ -236,7 +235,7 @@ def round_half_even(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_int_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same, with -999 for a missing value."""
+    """The rounded whole-number measures of each stored minute, with -999 for a missing value."""
     minutes = _measured_minutes(spark, data_dir).drop(*DECIMAL_MEASURES)
     return records.round_whole_measures(minutes, MISSING_WHOLE)
 
@@ -289,17 +288,17 @@ def order_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concat_header_body(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those archives whole, as a table of lines: the header, then the body."""
+    """The archives that stored readings can serve as a table of lines: the header, then the body."""
     return archive_text.archive_lines(*_jobs_and_minutes(spark, data_dir))
 
 
 def write_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write those archives as files; return each file's lines, bytes and digest."""
+    """Write the archives that stored readings can serve; return each file's lines, bytes and digest."""
     return _written_archives(spark, data_dir, compressed=False)
 
 
 def write_archive_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write them straight to gzip files; return lines, bytes and digest of the text inside."""
+    """Write the archives of the stored readings straight to gzip files, and describe the text inside."""
     return _written_archives(spark, data_dir, compressed=True)
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.operators.rules import Limits
 from sunledger.plans.site import Site
 from sunledger.sources.named_files import digest_files, list_files
 from sunledger.sources.restore import restore_feed_tree, with_feed_line_numbers
@@ -15,6 +14,7 @@ from sunledger.streaming.archive_refresh import ArchiveRefresh
 from sunledger.streaming.feed_ingest import FeedIngest
 from sunledger.streaming.replay import DELIVERIES, replay
 from sunledger.streaming.runner import Inbox
+from sunledger.streaming.sessions import SessionTable
 from sunledger.streaming.status import StatusBoard
 from sunledger.workspace import scratch_folder
 
@@ -54,7 +54,7 @@ def stream_join_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming solar readings by station and hour, with an alert where many break the rules."""
     tables, inbox, folder = _prepare(spark, data_dir)
-    table = readings.hourly_quality(inbox.solar, Limits.from_rules(tables.rules), folder)
+    table = readings.hourly_quality(inbox.solar, tables.limits, folder)
     replay(inbox, table.start, solar_readings=tables.solar)
     return table.read()
 
@@ -62,7 +62,7 @@ def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's periods of uninterrupted reporting, with gaps closed by late readings."""
     tables, inbox, folder = _prepare(spark, data_dir)
-    table = readings.reporting_sessions(inbox.solar, folder)
+    table = SessionTable(inbox.solar, folder)
     replay(inbox, table.start, solar_readings=tables.solar)
     return table.read()
 
@@ -78,8 +78,8 @@ def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_archive_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the requested archives current while both feeds stream in; describe the final folder."""
     tables, inbox, folder = _prepare(spark, data_dir)
-    site = Site.under(folder)
-    job = ArchiveRefresh(inbox.both, tables.requests, tables.templates, site)
+    site = Site.in_scratch(spark)
+    job = ArchiveRefresh(inbox.both, tables.requests, tables.templates, site, folder)
     replay(inbox, job.start, solar_readings=tables.solar, weather_readings=tables.weather)
     present = list_files(spark, site.archives).selectExpr("location AS file_name")
     return digest_files(present.where("endswith(file_name, '.dat')"), site.archives).drop("stored_bytes")

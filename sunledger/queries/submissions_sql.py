@@ -43,15 +43,18 @@ def checked(lines: str) -> str:
         FROM judged WHERE misfit IS NOT NULL OR (place = n_lines AND (marker IS NULL OR kind = 1))),
     verdicts AS (
         SELECT file_name, n_lines,
-               {each(("length", "character", "format"), "count(*) FILTER (check_name = '{0}') AS {0}_errors")},
+               count(*) FILTER (check_name = 'length') AS length_errors,
+               count(*) FILTER (check_name = 'character') AS character_errors,
+               count(*) FILTER (check_name = 'format') AS format_errors,
                count(check_name) = 0 AS passed
         FROM (SELECT DISTINCT file_name, n_lines FROM numbered) LEFT JOIN violations USING (file_name)
         GROUP BY file_name, n_lines)"""
 
 
 _VALUES = (
-    f"""nullif(TRY_CAST(substr({"a" if field in FIRST_LINE.fields else "b"}.line, {field.start}, {field.width})
-                        AS {"DOUBLE" if field.decimal else "BIGINT"}), {field.missing_code}) AS {field.name}"""
+    f"""nullif(TRY_CAST(
+            substr({"a" if field in FIRST_LINE.fields else "b"}.line, {field.start}, {field.width})
+            AS {"DOUBLE" if field.decimal else "BIGINT"}), {field.missing_code}) AS {field.name}"""
     for field in MEASURE_FIELDS
 )
 
@@ -64,7 +67,8 @@ header_months AS (
     WHERE m BETWEEN 1 AND 12 AND y BETWEEN 1000 AND 9999),
 sound AS (FROM judged WHERE kind > 0 AND misfit IS NULL AND NOT wrong_length),
 records AS (
-    SELECT a.file_name, a.line_no, TRY_CAST(a.line[1:3] AS INTEGER) AS d, TRY_CAST(a.line[4:8] AS INTEGER) AS m,
+    SELECT a.file_name, a.line_no,
+           TRY_CAST(a.line[1:3] AS INTEGER) AS d, TRY_CAST(a.line[4:8] AS INTEGER) AS m,
            CASE WHEN d BETWEEN 1 AND day(last_day(header_month)) AND m BETWEEN 0 AND 1439
                 THEN header_month + to_days(d - 1) + to_minutes(m) END AS ts,
            {each(_VALUES)}
@@ -120,9 +124,11 @@ GROUP BY file_name, measure"""
 
 UNSAFE_ARCHIVE_VALUES = f"""
 WITH {READINGS},
-fields(measure, width, code) AS (VALUES {each(str((f.name, f.width, f.missing_code)) for f in MEASURE_FIELDS)})
+fields(measure, width, code) AS (
+    VALUES {each(str((field.name, field.width, field.missing_code)) for field in MEASURE_FIELDS)})
 SELECT station, ts, measure, value AS reading, {_PRINTED} AS printed,
-       CASE WHEN length(printed) > width THEN 'too_wide' WHEN printed = code THEN 'looks_missing' END AS problem
+       CASE WHEN length(printed) > width THEN 'too_wide'
+            WHEN printed = code THEN 'looks_missing' END AS problem
 FROM kept_values JOIN fields USING (measure) WHERE isfinite(value) AND problem IS NOT NULL"""
 
 SUBMISSION_BACKLOG = f"""
@@ -153,7 +159,8 @@ STATION_SITES = f"""
 WITH {TEMPLATES},
 angles AS (
     SELECT template_name, generate_subscripts(tokens, 1) AS place, unnest(tokens) AS token
-    FROM (SELECT template_name, regexp_extract_all(string_agg(line, ' ' ORDER BY place), '[^[:space:]]+') AS tokens
+    FROM (SELECT template_name,
+                 regexp_extract_all(string_agg(line, ' ' ORDER BY place), '[^[:space:]]+') AS tokens
           FROM site_lines WHERE place >= 8 GROUP BY template_name)),
 points AS (
     SELECT a.template_name, {sql.integer("a.token")} AS azimuth, {sql.integer("e.token")} AS elevation
@@ -176,7 +183,8 @@ opened AS (
 instruments AS (
     SELECT a.file_name, {sql.integer(sql.strip("a.line[76:80]"))}::INTEGER AS instrument_number,
            trim(a.line[48:65], ' ') AS serial, {sql.number(sql.token("b.line", 4))} AS sensitivity
-    FROM opened a LEFT JOIN opened b ON a.file_name = b.file_name AND b.place = a.place + 4 AND a.star = b.star
+    FROM opened a
+    LEFT JOIN opened b ON a.file_name = b.file_name AND b.place = a.place + 4 AND a.star = b.star
     WHERE a.star = a.instruments_at AND (a.place - a.star) % 10 = 2
     QUALIFY row_number() OVER (PARTITION BY a.file_name, instrument_number ORDER BY a.place) = 1),
 assigned AS (

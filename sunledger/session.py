@@ -6,6 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Parsing text costs far more than opening a file, so tasks should be balanced by bytes.
+    "spark.sql.files.openCostInBytes": "65536",
+    # Minute rows compress so well that a megabyte of shuffle data is too much work to merge.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -15,7 +23,7 @@ def get_session(
     The jobs need no setting of their own: all times are zone-less, so results do not depend on
     the session's time zone. On a cluster, set ``spark.checkpoint.dir`` to a shared folder.
     """
-    builder = SparkSession.builder.appName("sunledger").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("sunledger")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()

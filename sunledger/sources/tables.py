@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.layout import SOLAR, WEATHER
 from sunledger.operators.readings import both_feeds
+from sunledger.operators.rules import Limits
 
 
 def doubles(names: tuple[str, ...]) -> str:
@@ -98,3 +99,8 @@ class Warehouse:
     def rules(self) -> DataFrame:
         """Lower and upper limits of the measures."""
         return self._read("quality_rules")
+
+    @property
+    def limits(self) -> Limits:
+        """The tightest limits of each measure under those rules."""
+        return Limits.from_rules(self.rules)

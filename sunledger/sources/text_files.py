@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunledger.functions.sql import exprs, listed, literal, over
 from sunledger.functions.text import without_final
@@ -21,6 +22,8 @@ NAMED_FILES = 50_000
 # Up to this many top-level entries are listed on their own instead of the whole tree.
 LISTED_BRANCHES = 32
 
+_CR_ONLY_AS_LF = r"IF(contains(value, '\n'), value, replace(value, '\r', '\n'))"
+
 Describe = Callable[[DataFrame], DataFrame]
 
 
@@ -90,11 +93,13 @@ def read_lines(
     glob: str = "*",
     only: DataFrame | None = None,
     describe: Describe | None = None,
+    accept_cr_only: bool = False,
 ) -> DataFrame:
     """Rows of (file_path, line_no, line) for the files below ``folder`` whose name fits ``glob``.
 
-    Lines end at LF alone, so a CR stays visible. Paths are relative to the folder. As everywhere
-    in Spark, names that start with a dot or an underscore are hidden.
+    Lines end at LF alone, so a CR stays visible; with ``accept_cr_only``, a file of ordinary size
+    that has no LF at all is split at CR. Paths are relative to the folder. As everywhere in Spark,
+    names that start with a dot or an underscore are hidden.
 
     ``only`` restricts the read to the distinct paths in its ``file_path`` column; paths that do
     not exist give no rows. ``describe`` is as in :func:`with_file_facts`, but costs no join for
@@ -103,7 +108,10 @@ def read_lines(
     paths = None if only is None else _few_paths(only)
     files = _scan(spark, folder, glob, paths, wholetext=True)
     is_large = f"file_size > {WHOLE_FILE_BYTES}"
-    lines = _lines_of_whole_files(files.where(f"NOT {is_large}"), describe)
+    whole = files.where(f"NOT {is_large}")
+    if accept_cr_only:
+        whole = whole.withColumn("value", F.expr(_CR_ONLY_AS_LF))
+    lines = _lines_of_whole_files(whole, describe)
     if not files.where(is_large).select("file_path").isEmpty():
         splits = _scan(spark, folder, glob, paths, lineSep="\n").where(is_large)
         lines = lines.unionByName(_lines_of_split_files(splits, describe))

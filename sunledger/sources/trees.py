@@ -28,7 +28,8 @@ def read_feed_tree(
     dialect: Dialect = STANDARD,
 ) -> DataFrame:
     """The lines of the monthly CSV files of ``feeds``, each bound to its own file's header."""
-    return read_lines(spark, root, feed_glob(*feeds), only, partial(describe_feed_files, dialect=dialect))
+    describe = partial(describe_feed_files, dialect=dialect)
+    return read_lines(spark, root, feed_glob(*feeds), only, describe, accept_cr_only=True)
 
 
 def read_templates(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
@@ -71,5 +72,5 @@ def list_logger_files(spark: SparkSession, root: str, spread_levels: int = 3) ->
 def read_logger_lines(files: DataFrame, root: str) -> DataFrame:
     """Rows of (file_id, line_no, line) for the listed ``files``, found by their location."""
     wanted = stage(files.selectExpr("location AS file_path", "file_id"))
-    lines = read_lines(files.sparkSession, root, only=wanted.rows)
+    lines = read_lines(files.sparkSession, root, only=wanted.rows, accept_cr_only=True)
     return lookup(lines, wanted, ["file_path"]).select("file_id", "line_no", "line")

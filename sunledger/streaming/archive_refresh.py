@@ -18,6 +18,9 @@ from sunledger.streaming.journal import record_batch
 from sunledger.streaming.runner import start_batches
 from sunledger.workspace import checkpoint, stage
 
+# Years a century apart compete for one archive name, so they share a part of the journal.
+_NAME_MONTH = "file_year % 100 * 100 + file_month"
+
 
 @dataclass(frozen=True)
 class ArchiveRefresh:
@@ -31,29 +34,17 @@ class ArchiveRefresh:
     requests: DataFrame
     templates: DataFrame
     site: Site
-
-    @property
-    def folder(self) -> str:
-        return f"{self.site.datasets}/archive_refresh"
-
-    def _files_seen(self, touched: DataFrame, batch_id: int) -> DataFrame:
-        """All files so far. Which job owns an archive name can depend on another century's."""
-        path = f"{self.folder}/files"
-        touched.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        schema = touched.selectExpr("*", "0L AS batch_id").schema
-        return touched.sparkSession.read.schema(schema).parquet(path)
+    folder: str
 
     def refresh(self, batch: DataFrame, batch_id: int) -> None:
         wanted = without_off_grid_times(rows_of_jobs(batch, requested_jobs(self.requests)))
         firsts = first_copies(wanted, MEASURES, (*FILE_KEY, "ts")).drop("n_copies")
-        summary = checkpoint(firsts.selectExpr("*", "file_year * 100 + file_month AS part"))
+        summary = checkpoint(firsts.selectExpr("*", f"{_NAME_MONTH} AS part"))
         history = record_batch(summary, batch_id, f"{self.folder}/journal")
-        if history is None:
-            return
-        files = self._files_seen(summary.select(*FILE_KEY).distinct(), batch_id)
-        jobs = jobs_from_stored_files(self.requests, files, self.templates)
-        touched = jobs.join(files.where(f"batch_id = {batch_id}"), list(MONTH_KEY), "semi")
-        build_from_rows(stage(touched).rows, history, self.site)
+        if history is not None:
+            jobs = jobs_from_stored_files(self.requests, history, self.templates)
+            touched = jobs.join(summary.select(*MONTH_KEY).distinct(), list(MONTH_KEY))
+            build_from_rows(stage(touched).rows, history, self.site)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         Folder(self.stream.sparkSession, self.site.archives).create()

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from sunledger.operators.readings import both_feeds
 from sunledger.sources.folders import Folder
@@ -41,7 +41,7 @@ class Inbox:
         return both_feeds(self.solar, self.weather)
 
 
-def watch(spark: SparkSession):
+def watch(spark: SparkSession) -> DataStreamReader:
     """A stream reader that also takes files that arrive with an old modification time."""
     return spark.readStream.option("maxFileAge", "36500d")
 
@@ -51,6 +51,7 @@ def start_batches(
     handle_batch: Callable[[DataFrame, int], None],
     folder: str,
     every: str | None = None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
     """Hand each micro-batch to ``handle_batch``, keeping progress below ``folder``.
 
@@ -58,5 +59,5 @@ def start_batches(
     caught up. A batch that was interrupted is handed over again under the same id.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
     return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()

@@ -26,7 +26,9 @@ def station_status(rows: DataFrame) -> DataFrame:
             f"max(IF({ON_GRID}, struct(ts, -line_no AS precedence, {reading} AS reading), NULL)) AS newest",
         )
     )
-    return totals.selectExpr("* EXCEPT (newest)", "newest.ts AS latest_ts", "newest.reading AS latest_reading")
+    return totals.selectExpr(
+        "* EXCEPT (newest)", "newest.ts AS latest_ts", "newest.reading AS latest_reading"
+    )
 
 
 @dataclass(frozen=True)

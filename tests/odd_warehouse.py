@@ -59,7 +59,8 @@ def _readings(rng: random.Random, measures: Sequence[str], steps: dict[str, int]
     for (station, step), start in itertools.product(steps.items(), STRETCHES):
         for ts in _times(rng, start, step):
             row = reading(station, ts, 0, **_values(rng, measures))
-            row["received_at"] += rng.choice([timedelta(0)] * 9 + [timedelta(days=900), timedelta(seconds=-400.5)])
+            delays = [timedelta(days=900), timedelta(seconds=-400.5)]
+            row["received_at"] += rng.choice([timedelta(0)] * 9 + delays)
             wrong_times = [None, ts + timedelta(seconds=30), ts + timedelta(microseconds=1), *STRETCHES[:2]]
             row["ts"] = rng.choice([*wrong_times, datetime(2000, 1, 1), *[ts] * 90])
             rows.append(row)
@@ -81,13 +82,18 @@ def _csv_rows(rng: random.Random, station: str, header: str, start: datetime) ->
 
     def field(name: str, ts: datetime) -> str:
         if name in MEASURES:
-            odd = ["", "NA", "#N/A N/A", "-1.#IND", "None", '""', '"1.5"', " 2.5 ", "+.5", "3.", "1E2", "-0.04"]
+            odd = ["", "NA", "#N/A N/A", "-1.#IND", "None", '""']
+            odd += ['"1.5"', " 2.5 ", "+.5", "3.", "1E2", "-0.04"]
             return rng.choice(odd) if rng.random() < 0.15 else str(_plain_value(rng, name))
         return rng.choice(
             {
                 "acronym": [station] * 8 + [f"\t{station}", f"{station}X"],
-                "timestamp": [str(ts)] * 20 + [ts.isoformat(), f' {ts} ', f'"{ts}"', "", "NaN", f"{ts:%F %R}:30"],
-                "note": ["", "NA", '"a, ""b""; c"', "cúpula", '"never closed, oh', 'say "so"', f'"{"xy" * 9000}"'],
+                "timestamp": [
+                    *[str(ts)] * 20, ts.isoformat(), f" {ts} ", f'"{ts}"', "", "NaN", f"{ts:%F %R}:30"
+                ],
+                "note": [
+                    "", "NA", '"a, ""b""; c"', "cúpula", '"never closed, oh', 'say "so"', f'"{"xy" * 9000}"'
+                ],
             }.get(name.strip('"'), ["1", "07", "oops", ""])
         )
 
@@ -127,8 +133,9 @@ def _feed_lines(rng: random.Random) -> list[tuple]:
         **{(station, 2018, 11, "SD"): [SD_HEADER] for station in ("NUL", "NOT")},
         **{(station, 2018, 11, "MD"): [MD_HEADER] for station in ("NUL", "NOT")},
     }
-    strays = ["", "AAA", "../up.csv", "/abs.csv", feed_path("AAA", 2018, 13, "SD"), feed_path("aaa", 2018, 1, "SD")]
-    strays += [feed_path("AAA", 2018, 9, "SD").replace("_SD_", "_MD_"), feed_path("AAA", 2018, 9, "SD") + "\n"]
+    september = feed_path("AAA", 2018, 9, "SD")
+    strays = ["", "AAA", "../up.csv", "/abs.csv", september.replace("_SD_", "_MD_"), f"{september}\n"]
+    strays += [feed_path("AAA", 2018, 13, "SD"), feed_path("aaa", 2018, 1, "SD")]
     rows = [row for path in strays for row in _numbered(path, [SD_HEADER, "AAA,nonsense"])]
     for key, lines in files.items():
         rows += _numbered(feed_path(*key), lines, *((5, 700) if key[0] == "BBB" else (1, 1)))
@@ -160,7 +167,7 @@ def _templates() -> list[tuple]:
         edited("header_a b.txt", {23: " 179.8 170.0 5"}),
         ("header_emp.txt", ""),
         ("header_one.txt", "\n"),
-        ("header_bom.txt", "﻿*U0001\n1 2 3 4\x0b\n \n*U0100\n\n"),
+        ("header_bom.txt", "\ufeff*U0001\n1 2 3 4\x0b\n\u2028\n*U0100\n\n"),
         ("../_header*:.gz", "*U0100"),
     ]
 
@@ -171,7 +178,8 @@ def _submitted_lines(rng: random.Random, solar: list[dict]) -> list[tuple]:
     clean = [line for ts in _times(rng, STRETCHES[3]) for line in record(ts, _values(rng, MEASURES, 0))]
     first, second = clean[:2]
     damaged = [
-        first + " ", second, first, second + "\r", first[:20] + "x" + first[21:], second, first, "\t" + second[1:],
+        first + " ", second, first, second + "\r",
+        first[:20] + "x" + first[21:], second, first, "\t" + second[1:],
         first[:-1], second[:30] + "é" + second[31:], "", "😀" * 74, second, first,
         " 31" + first[3:], second, "  1 1440" + first[8:], second, " -1   -0" + first[8:], second,
         " 1 " + first[3:], second, *clean[2:9],
@@ -188,7 +196,7 @@ def _submitted_lines(rng: random.Random, solar: list[dict]) -> list[tuple]:
         "bbb0220.dat": stamped(1920, 2) + clean,
         "bbb1218.dat": stamped(2018, 10)[:-1] + ["*U0100\r", *clean[:4]],
         "ccc1118.dat": ["*U0100", *clean[:4]],
-        "ccc1218.dat": ["﻿*U0001", "1 13 2018", "x" * 81],
+        "ccc1218.dat": ["\ufeff*U0001", "1 13 2018", "x" * 81],
         "_odd/../name*.gz": stamped(2018, 11) + clean[:2],
     }
     gapped = ("aaa1218.dat", "bbb1118.dat")
@@ -203,7 +211,8 @@ def _logger_tables(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     def records(start: datetime, n_values: int) -> list[str]:
         odd = ["", "NAN", '"nan"', "INF", "ERR", "1e999", "-9999", ' "4.5" ', "1,2"]
         return [
-            ",".join([f'"{ts}"', *(rng.choice(odd + [f"{rng.uniform(1, 50):.2f}"] * 90) for _ in range(n_values))])
+            f'"{ts}",'
+            + ",".join(rng.choice(odd + [f"{rng.uniform(1, 50):.2f}"] * 90) for _ in range(n_values))
             for ts in _times(rng, start)
         ]
 
@@ -212,7 +221,10 @@ def _logger_tables(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     solar, weather = records(STRETCHES[0], 6), records(STRETCHES[0], 3)
     odd_times = ["2018-11-01 00:00:30,1,1,1", "2000-01-01 00:00:00,1,1,1", "2018-02-30 00:00:00,1,1,1"]
     files = {
-        **{f"/d/coleta/AAA/2018/A_RAD_{at}.dat": solar_header + solar[at : at + 12] for at in range(0, 70, 10)},
+        **{
+            f"/d/coleta/AAA/2018/A_RAD_{at}.dat": solar_header + solar[at : at + 12]
+            for at in range(0, 70, 10)
+        },
         "/d/HISTORICO/./aaa//1999/0018/x/../A_RAD_AMB.dat": weather_header + weather + weather_header,
         "/d/coleta/AAA/reset_AMB.dat": weather_header + odd_times + ["2018-11-01T00:01:00,1,1,1"],
         "/d/garimpo/bbb/copy_RAD.dat": [f"{line.removesuffix('\r')}\r" for line in solar_header + solar[:12]],
@@ -220,7 +232,9 @@ def _logger_tables(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
         "/d/garimpo/bbb/copy.txt": solar_header + solar[:12],
         "/d/garimpo/bbb/swapped_RAD.dat": solar_header + solar[11::-1],
         "/d/coleta_manual/aaa/headless_RAD.dat": solar[20:30] + weather[:3] + ["", "1,2018-11-01 00:00:00"],
-        "/d/coleta/aaa/late_header_AMB.dat": weather[:2] + ["x,timestamp", "2018-11-02 00:00:00,2018-11-03 00:00:00"],
+        "/d/coleta/aaa/late_header_AMB.dat": [
+            *weather[:2], "x,timestamp", "2018-11-02 00:00:00,2018-11-03 00:00:00"
+        ],
         "/d/coleta/aaa/untyped.dat": weather_header + records(STRETCHES[3], 3),
         "/d/coleta/aaa/empty_RAD.dat": [],
         "/d/coleta/historico/aaa/x_RAD.dat": solar_header + solar[60:],
@@ -235,7 +249,7 @@ def _logger_tables(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     lines = [
         row
         for file_id, path, _ in listing
-        for row in _numbered(file_id, files[path], *((2, 3000) if "copy" in path and "./" in path else (1, 1)))
+        for row in _numbered(file_id, files[path], *((2, 3000) if "./bbb" in path else (1, 1)))
     ]
     return listing, lines + _numbered(999, solar_header + solar[:12])
 
@@ -244,7 +258,8 @@ def odd_tables() -> dict[str, list]:
     rng = random.Random(7)
     solar = _readings(rng, SOLAR, dict.fromkeys(["AAA", "BBB", "CCC", "a b", ""], 1))
     listing, logger_lines = _logger_tables(rng)
-    aliases = {"timestamp": "timestamp", "time utc": "timestamp", "ghi": "glo_avg", "airt": "tp_sfc", "pressão": "press"}
+    aliases = dict.fromkeys(["timestamp", "time utc"], "timestamp")
+    aliases |= {"ghi": "glo_avg", "airt": "tp_sfc", "pressão": "press"}
     rules = [(f"{measure}_range", measure, -20.0, 1500.0) for measure in MEASURES]
     rules += [
         ("Open", "glo_avg", math.nan, math.nan),

@@ -45,4 +45,5 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = _in_order(actual), _in_order(expected.cast(types))
     for name in actual.column_names:
         wrong = np.flatnonzero(~_equal_values(name, actual[name], expected[name]))[:1]
-        assert not wrong.size, f"{name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
+        examples = (table.take(wrong).to_pylist() for table in (actual, expected))
+        assert not wrong.size, "{}: {} != {}".format(name, *examples)

@@ -147,6 +147,7 @@ def stamped(year: int, month: int, **options) -> list[str]:
 
 def archive_bytes(year: int, month: int, minutes: Mapping[datetime, Mapping]) -> bytes:
     """The whole archive of a month, under the default template."""
-    times = (datetime(year, month, 1) + at * MINUTE for at in range(calendar.monthrange(year, month)[1] * 1440))
+    _, days = calendar.monthrange(year, month)
+    times = (datetime(year, month, 1) + at * MINUTE for at in range(days * 1440))
     body = [line for ts in times for line in record(ts, minutes.get(ts, {}))]
     return "".join(line + "\n" for line in stamped(year, month) + body).encode()

@@ -17,7 +17,9 @@ from tests.support import archive_bytes, reading, request, rows_of, table, templ
 
 MONTHS = (1, 2, 3)
 FRESH = {
-    f"kxt{month:02}20.dat": archive_bytes(2020, month, {datetime(2020, month, 9): {"glo_avg": month, "press": 9}})
+    f"kxt{month:02}20.dat": archive_bytes(
+        2020, month, {datetime(2020, month, 9): {"glo_avg": month, "press": 9}}
+    )
     for month in MONTHS
 }
 
@@ -30,7 +32,7 @@ def stored(spark):
     solar.append(reading("KXT", datetime(2020, 2, 9), 6, glo_avg=77))
     weather = [reading("KXT", datetime(2020, month, 9), 1, press=9) for month in MONTHS]
     rows = both_feeds(table(spark, "solar_readings", solar), table(spark, "weather_readings", weather))
-    requests = table(spark, "archive_requests", [request(month, "KXT", 2020, month) for month in (*MONTHS, 4)])
+    requests = table(spark, "archive_requests", [request(month, "KXT", 2020, month) for month in range(1, 5)])
     jobs = jobs_from_stored_files(requests, rows, table(spark, "header_templates", [template("KXT")]))
     return stage(jobs).rows, rows
 

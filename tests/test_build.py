@@ -52,7 +52,8 @@ def _deliver_april_and_may(site):
     ]
     april_weather = [MD_HEADER, f"KXT,{NOON},30,55,968.5", f"KXT,{NOON.replace(minute=5)},31,56,969.5"]
     _deliver(site, "KXT", 2020, 4, april_solar, april_weather)
-    _deliver(site, "KXT", 2020, 5, weather=["acronym;press;timestamp;humid_sfc;tp_sfc", f"KXT;900;{MAY_DAY};NA;9"])
+    may_weather = ["acronym;press;timestamp;humid_sfc;tp_sfc", f"KXT;900;{MAY_DAY};NA;9"]
+    _deliver(site, "KXT", 2020, 5, weather=may_weather)
     april = {
         NOON: {"tp_sfc": 21.25, "humid_sfc": 55, "press": 968.5},
         NOON.replace(minute=5): dict.fromkeys(SOLAR, 5.5) | {"humid_sfc": 56, "press": 969.5},

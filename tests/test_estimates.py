@@ -33,7 +33,8 @@ def data_dir(request, warehouses) -> str:
 
 @pytest.fixture(scope="module")
 def sites(spark):
-    return positions(table(spark, "header_templates", [template(s, position=(0, 0)) for s in ("AAA", "BBB", "CCC")]))
+    templates = [template(station, position=(0, 0)) for station in ("AAA", "BBB", "CCC")]
+    return positions(table(spark, "header_templates", templates))
 
 
 def _clipped(values: list[float]) -> tuple:
@@ -51,14 +52,21 @@ def test_night_offsets_equal_clipping_in_exact_arithmetic(spark, data_dir):
     nights = run_sql(quality_sql.NIGHT_VALUES, data_dir).to_pylist()
     assert len(found) == len(nights) > 0
     for night in nights:
-        assert found[tuple(night[name] for name in MONTH_KEY)] == pytest.approx(_clipped(night["readings"]), abs=1e-9)
+        month = tuple(night[name] for name in MONTH_KEY)
+        assert found[month] == pytest.approx(_clipped(night["readings"]), abs=1e-9)
 
 
 def test_clipping_keeps_equal_values_and_ties_and_has_no_limit_on_passes(spark, sites):
-    nights = {"AAA": [0.1] * 30, "BBB": [0.1] * 9 + [0.7], "CCC": [0.0, 1.0] * 20 + [10.0**k for k in range(2, 60)]}
-    rows = [reading(s, MIDNIGHT + at * MINUTE, at, glo_avg=v) for s in nights for at, v in enumerate(nights[s])]
+    ever_larger = [10.0**power for power in range(2, 60)]
+    nights = {"AAA": [0.1] * 30, "BBB": [0.1] * 9 + [0.7], "CCC": [0.0, 1.0] * 20 + ever_larger}
+    rows = [
+        reading(station, MIDNIGHT + at * MINUTE, at, glo_avg=value)
+        for station, values in nights.items()
+        for at, value in enumerate(values)
+    ]
     offsets = physics.night_offsets(table(spark, "solar_readings", rows), sites, NO_LIMITS)
-    assert rows_of(offsets, "station", "n_left", "n_rounds") == [("AAA", 30, 0), ("BBB", 10, 0), ("CCC", 40, 58)]
+    expected = [("AAA", 30, 0), ("BBB", 10, 0), ("CCC", 40, 58)]
+    assert rows_of(offsets, "station", "n_left", "n_rounds") == expected
 
 
 def test_quantile_estimates_are_within_half_a_percent_of_their_rank(spark, data_dir):
@@ -69,7 +77,8 @@ def test_quantile_estimates_are_within_half_a_percent_of_their_rank(spark, data_
         row, values = found[one["station"], one["measure"]], one["readings"]
         assert row.n_values == len(values)
         for name, share in QUANTILES.items():
-            low, high = (min(int((share + slack) * len(values)), len(values) - 1) for slack in (-0.005, 0.005))
+            ranks = (int((share + slack) * len(values)) for slack in (-0.005, 0.005))
+            low, high = (min(rank, len(values) - 1) for rank in ranks)
             assert values[low] <= row[name] <= values[high]
 
 
@@ -106,7 +115,10 @@ def test_the_longwave_fit_is_null_when_it_is_not_unique(spark):
         table(
             spark,
             "weather_readings",
-            [reading(*time, **dict(zip(("tp_sfc", "humid_sfc"), weather[time[0]](time[2])))) for time in times],
+            [
+                reading(station, ts, at, **dict(zip(("tp_sfc", "humid_sfc"), weather[station](at))))
+                for station, ts, at in times
+            ],
         ),
     )
     assert rows_of(models.longwave_regression(rows, NO_LIMITS)) == [(s, 30, *[None] * 4) for s in weather]
@@ -127,7 +139,8 @@ def test_diffuse_estimates_cover_the_right_minutes(spark, warehouses, data_dir):
 
 @pytest.mark.parametrize(("hours", "predicted"), [((12,), None), ((12, 13), pytest.approx(80.0))])
 def test_diffuse_estimates_from_no_or_one_training_minute(spark, sites, hours, predicted):
-    rows = [reading("AAA", MIDNIGHT.replace(hour=h), h, glo_avg=500.0, dir_avg=450.0, dif_avg=80.0) for h in hours]
+    values = {"glo_avg": 500.0, "dir_avg": 450.0, "dif_avg": 80.0}
+    rows = [reading("AAA", MIDNIGHT.replace(hour=hour), hour, **values) for hour in hours]
     found = models.estimate_diffuse(table(spark, "solar_readings", rows), sites, NO_LIMITS)
     assert rows_of(found, "role", "predicted") == [("test", predicted)]
 

@@ -43,6 +43,13 @@ def test_lines_end_at_lf_only_and_paths_come_back_as_they_are(spark, tmp_path):
     ]
 
 
+def test_feed_files_may_use_any_line_end(spark, site):
+    for month, end in enumerate(("\n", "\r\n", "\r"), 1):
+        write_text(site.feeds, feed_path("KXT", 2020, month, "MD"), [MD_HEADER, "", "KXT,,1,2,3"], end)
+    rows = feeds.typed_rows(read_feed_tree(spark, site.feeds))
+    assert rows_of(rows, "line_no", "press", "is_bad") == [(3, 3.0, False)] * 3
+
+
 @pytest.mark.usefixtures("small_splits")
 def test_a_large_file_is_split_over_tasks_and_keeps_its_numbers_and_header(spark, site):
     large = [f"KXT,2020-04-01 00:00:00,{line_no},1,2\r" for line_no in range(2, 400)]
@@ -60,8 +67,10 @@ def test_only_the_wanted_files_give_rows(spark, tmp_path, monkeypatch, limits):
     for name in ("a/it's ${x}.txt", "a/2.txt", "b/3.txt"):
         write_text(tmp_path, name, ["text"])
     wanted = spark.createDataFrame([("a/it's ${x}.txt",), ("c/absent.txt",)], "file_path string")
-    assert rows_of(text_files.read_lines(spark, str(tmp_path), only=wanted), "file_path") == [("a/it's ${x}.txt",)]
-    assert rows_of(text_files.read_texts(spark, str(tmp_path), only=wanted)) == [("a/it's ${x}.txt", "text\n")]
+    lines = text_files.read_lines(spark, str(tmp_path), only=wanted)
+    assert rows_of(lines, "file_path") == [("a/it's ${x}.txt",)]
+    texts = text_files.read_texts(spark, str(tmp_path), only=wanted)
+    assert rows_of(texts) == [("a/it's ${x}.txt", "text\n")]
 
 
 def test_unwanted_files_are_not_opened(spark, tmp_path):

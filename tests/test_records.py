@@ -34,7 +34,9 @@ def test_ties_and_their_neighbours_round_by_the_exact_binary_value(spark):
 def test_every_magnitude_is_printed_in_full(spark):
     rng = random.Random(1)
     any_bits = [struct.unpack("d", rng.randbytes(8))[0] for _ in range(300)]
-    powers = [sign * 2.0**power + part for power in range(36, 72) for part in (0, 0.25, 0.75) for sign in (1, -1)]
+    powers = [
+        sign * 2.0**power + part for power in range(36, 72) for part in (0, 0.25, 0.75) for sign in (1, -1)
+    ]
     limits = [1e12, 999_999_999_999.96, 1e12 + 0.96, 1e23, math.nextafter(2.0**63, 0), 1.7976931348623157e308]
     _assert_printed_like_python(spark, any_bits + powers + limits)
 
@@ -46,7 +48,8 @@ def test_any_double_is_printed_like_python(spark, values):
 
 
 def test_a_minute_becomes_two_fixed_width_lines(spark):
-    solar = (812.5, 3.25, 805.5, 820.4, 700.49, 0.35, 690, 711.5, 120.5, 1.05, 118, 123, 401.2, 0.45, 400, 402)
+    solar = (812.5, 3.25, 805.5, 820.4, 700.49, 0.35, 690, 711.5)
+    solar += (120.5, 1.05, 118, 123, 401.2, 0.45, 400, 402)
     row = ("KXT", datetime(2020, 4, 2, 12), *map(float, (*solar, 23.45, 55, 968.5)))
     minutes = spark.createDataFrame([row], f"station string, ts timestamp_ntz, {doubles(MEASURES)}")
     assert rows_of(records.record_lines(minutes), "body_line_no", "line") == [

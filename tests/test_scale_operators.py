@@ -36,25 +36,31 @@ def test_a_salted_join_spreads_a_hot_key_over_tasks(spark):
 
 def test_order_within_a_file_is_exact_across_blocks(spark):
     rng = random.Random(3)
-    files = {name: sorted(rng.sample(range(-20_000, 90_000), size)) for name, size in (("a", 300), ("b", 4), ("c", 1))}
+    sizes = {"a": 300, "b": 4, "c": 1}
+    files = {name: sorted(rng.sample(range(-20_000, 90_000), size)) for name, size in sizes.items()}
     values = {(name, line_no): rng.randrange(1000) for name in files for line_no in files[name]}
-    lines = spark.createDataFrame([(*key, value) for key, value in values.items()], "name string, line_no long, value int")
+    rows = [(*key, value) for key, value in values.items()]
+    lines = spark.createDataFrame(rows, "name string, line_no long, value int")
     series = {name: [values[name, line_no] for line_no in numbers] for name, numbers in files.items()}
 
     assert rows_of(ordering.with_position(lines, ["name"]), "name", "line_no", "position") == [
         (name, line_no, place) for name in files for place, line_no in enumerate(files[name], 1)
     ]
-    assert rows_of(ordering.with_running_max(lines, ["name"], "value", "peak"), "name", "line_no", "peak") == [
+    peaks = ordering.with_running_max(lines, ["name"], "value", "peak")
+    assert rows_of(peaks, "name", "line_no", "peak") == [
         (name, *pair) for name in files for pair in zip(files[name], itertools.accumulate(series[name], max))
     ]
     linked = ordering.with_previous(lines, ["name"], "value", "line_no", ordering.LINE_BLOCK).fillna(-1)
-    assert rows_of(linked) == sorted((name, *pair) for name in files for pair in zip(series[name], [-1, *series[name]]))
+    assert rows_of(linked) == sorted(
+        (name, *pair) for name in files for pair in zip(series[name], [-1, *series[name]])
+    )
 
 
 def test_periods_merge_within_and_across_months(spark):
     rng = random.Random(4)
     february = [(datetime(2020, 2, 1), datetime(2020, 2, 29, 23, 59))]
-    points = [START + timedelta(days=days) + rng.randrange(480) * MINUTE for days in (0, 29, 60) for _ in range(90)]
+    month_ends = [START + timedelta(days=days) for days in (0, 29, 60)]
+    points = [evening + rng.randrange(480) * MINUTE for evening in month_ends for _ in range(90)]
     periods = {"points": [(ts, ts) for ts in points], "bridged": february + [(ts, ts) for ts in points]}
 
     expected = []
@@ -78,12 +84,18 @@ def test_intersecting_pairs_of_instants_copies_and_decades(spark):
     rng = random.Random(5)
     lengths = [timedelta(seconds=seconds) for seconds in (0, 1, 59, 900, 960, 15_360, 86_400, 10**9)]
     starts = [START + timedelta(seconds=rng.randrange(0, 300_000, 30)) for _ in range(40)]
-    periods = [(at, at % 2, start, start + rng.choice(lengths)) for at, start in enumerate(rng.choices(starts, k=150))]
-    frame = spark.createDataFrame(periods, "id long, key int, first_time timestamp_ntz, last_time timestamp_ntz")
+    periods = [
+        (at, at % 2, start, start + rng.choice(lengths))
+        for at, start in enumerate(rng.choices(starts, k=150))
+    ]
+    schema = "id long, key int, first_time timestamp_ntz, last_time timestamp_ntz"
+    frame = spark.createDataFrame(periods, schema)
 
     pairs = intervals.intersecting_pairs(frame, ["key"], "id")
     assert rows_of(pairs.selectExpr("least(early.id, late.id) AS a", "greatest(early.id, late.id) AS b")) == [
-        (a[0], b[0]) for a, b in itertools.combinations(periods, 2) if a[1] == b[1] and max(a[2], b[2]) <= min(a[3], b[3])
+        (a.id, b.id)
+        for a, b in itertools.combinations(frame.collect(), 2)
+        if a.key == b.key and max(a.first_time, b.first_time) <= min(a.last_time, b.last_time)
     ]
 
 
@@ -92,7 +104,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, monkeypatch, task_e
     monkeypatch.setattr(components, "TASK_EDGES", task_edges)
     nodes = random.Random(6).sample(range(-(10**15), 10**15), 330)
     chain, star, ring = nodes[:200], nodes[200:300], nodes[300:]
-    edges = [*itertools.pairwise(chain), *((star[0], node) for node in star), *itertools.pairwise(ring + ring[:2])]
+    edges = [*itertools.pairwise(chain), *itertools.pairwise(ring + ring[:2])]
+    edges += [(star[0], node) for node in star]
 
     found = components.connected_components(spark.createDataFrame(edges, "a long, b long"))
     expected = [(node, min(group)) for group in (chain, star, ring) for node in group if node != min(group)]

@@ -30,10 +30,12 @@ def _station(name: str, ahead=0.0, global_gain=1.0, has_tracker: bool = True) ->
     # A textbook solar position that shares no code or constants with the library's.
     year = 2 * np.pi * (ts.dayofyear.to_numpy() - 1) / 365
     declination = 0.006918 - 0.399912 * np.cos(year) + 0.070257 * np.sin(year) - 0.006758 * np.cos(2 * year)
-    equation = 0.428 * np.cos(year) - 7.351 * np.sin(year) - 3.349 * np.cos(2 * year) - 9.362 * np.sin(2 * year)
+    equation = 0.428 * np.cos(year) - 7.351 * np.sin(year)
+    equation -= 3.349 * np.cos(2 * year) + 9.362 * np.sin(2 * year)
     hour_angle = np.radians((DAY % 1 * 1440 - ahead + equation) / 4 + LONGITUDE - 180)
     latitude = np.radians(LATITUDE)
-    mu = (np.sin(latitude) * np.sin(declination) + np.cos(latitude) * np.cos(declination) * np.cos(hour_angle)).clip(0)
+    mu = np.sin(latitude) * np.sin(declination) + np.cos(latitude) * np.cos(declination) * np.cos(hour_angle)
+    mu = mu.clip(0)
 
     sunny = np.random.default_rng(0).random(DAYS * 48).repeat(30) < 0.6
     rng = np.random.default_rng(list(name.encode()))
@@ -42,8 +44,10 @@ def _station(name: str, ahead=0.0, global_gain=1.0, has_tracker: bool = True) ->
     def measured(values: np.ndarray) -> np.ndarray:
         return values * rng.normal(1, 0.01, len(DAY)) + rng.normal(0, 1, len(DAY))
 
-    frame = pd.DataFrame({"station": name, "file_year": ts.year, "file_month": ts.month, "ts": ts.astype(str)})
-    frame["glo_avg"] = np.where(rng.random(len(DAY)) < 0.01, -9999, measured(diffuse + direct * mu) * global_gain)
+    frame = pd.DataFrame({"file_year": ts.year, "file_month": ts.month, "ts": ts.astype(str)})
+    frame["station"] = name
+    total = measured(diffuse + direct * mu) * global_gain
+    frame["glo_avg"] = np.where(rng.random(len(DAY)) < 0.01, -9999, total)
     frame["dir_avg"] = measured(direct) if has_tracker else np.nan
     frame["dif_avg"], frame["lw_calc_avg"] = measured(diffuse), measured(np.full(len(DAY), 380))
     return frame.reset_index(names="line_no").sample(frac=0.97, random_state=1)
@@ -91,7 +95,8 @@ def test_steps_and_drift_in_sensitivity(spark):
     lines = [(name, at, line) for name in headers for at, line in enumerate(headers[name], 1)]
     history = instrument_history(Archives.from_lines(table(spark, "submitted_lines", lines)))
 
-    periods = calibration.sensitivity_periods(calibration.daily_ratios(*_network(spark, stations)), history).toPandas()
+    ratios = calibration.daily_ratios(*_network(spark, stations))
+    periods = calibration.sensitivity_periods(ratios, history).toPandas()
     assert set(periods.query("station not in ('NEW', 'HIT', 'AGE')").finding) == {"stable"}
     confirmed = periods.query("confirmed and yardstick == 'neighbours'").set_index("station")
     assert set(confirmed.measure) == {"glo_avg"}

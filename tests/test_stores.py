@@ -13,11 +13,13 @@ APRIL, MAY, JUNE, JULY = (datetime(2020, month, 1) for month in (4, 5, 6, 7))
 
 
 def _files_of_month(site, month: int) -> dict[str, bytes]:
-    return {name: data for name, data in visible_files(site.datasets).items() if f"file_month={month}" in name}
+    files = visible_files(site.datasets)
+    return {name: data for name, data in files.items() if f"file_month={month}" in name}
 
 
 def _rejected(spark, site) -> list[tuple]:
-    return rows_of(spark.read.json(f"{site.reports}/rejected_feed_files").select("file_month", "problem").distinct())
+    reports = spark.read.json(f"{site.reports}/rejected_feed_files")
+    return rows_of(reports.select("file_month", "problem").distinct())
 
 
 def test_a_delivery_replaces_empties_or_leaves_whole_months(spark, site):
@@ -63,7 +65,8 @@ def test_the_first_upsert_creates_the_table(spark, site):
 
 
 def test_consolidation_keeps_further_columns_and_bad_lines_per_feed(spark, site):
-    write_text(site.feeds, feed_path("KXT", 2020, 4, "MD"), ["acronym,timestamp,press,rain", "KXT,,oops,0.20"])
+    faulty = ["acronym,timestamp,press,rain", "KXT,,oops,0.20"]
+    write_text(site.feeds, feed_path("KXT", 2020, 4, "MD"), faulty)
     write_text(site.feeds, feed_path("KXT", 2020, 4, "WD"), ["acronym,timestamp,ws_avg", f"KXT,{APRIL},3"])
 
     assert rows_of(stores.consolidate_feeds(spark, site, ["MD"]), "feed") == [("MD",)]
@@ -74,14 +77,15 @@ def test_consolidation_keeps_further_columns_and_bad_lines_per_feed(spark, site)
 
 def test_an_export_writes_exact_numbers_and_replaces_only_its_own_files(spark, site):
     weather = [
-        reading("KXT", APRIL.replace(microsecond=900_000), 70, tp_sfc=0.1 + 0.2, humid_sfc=math.inf, press=1e-7),
+        reading("KXT", APRIL + MINUTE / 100, 70, tp_sfc=0.1 + 0.2, humid_sfc=math.inf, press=1e-7),
         reading("KXT", APRIL, 3, tp_sfc=-0.0) | {"ts": None},
         reading("kxt", APRIL, 1),
     ]
     own, other = feed_path("KXT", 2020, 4, "MD"), feed_path("KXT", 2020, 5, "MD")
     for name in (own, other):
         write_text(site.feeds, name, ["earlier"])
-    stores.export_monthly_feeds(both_feeds(table(spark, "solar_readings", []), table(spark, "weather_readings", weather)), site)
+    rows = both_feeds(table(spark, "solar_readings", []), table(spark, "weather_readings", weather))
+    stores.export_monthly_feeds(rows, site)
     text = f"{MD_HEADER}\nKXT,,-0.0,,\nKXT,2020-04-01 00:00:00,0.30000000000000004,,1.0E-7\n"
     assert visible_files(site.feeds) == {own: text.encode(), other: b"earlier\n"}
 
@@ -95,6 +99,7 @@ def test_every_reading_lands_unchanged_in_the_valid_set_or_the_quarantine(spark,
     stores.prequalify_readings(rows, rules, site)
 
     assert rows_of(spark.read.parquet(f"{site.datasets}/valid_readings"), "line_no", "glo_avg") == [(0, 10.0)]
-    assert rows_of(spark.read.parquet(f"{site.quarantine}/readings"), "line_no", "glo_avg", "broken_rules", "reason") == [
+    quarantined = spark.read.parquet(f"{site.quarantine}/readings")
+    assert rows_of(quarantined, "line_no", "glo_avg", "broken_rules", "reason") == [
         (1, 10.5, "b", "broken_rule"), (2, -math.inf, "A,b", "broken_rule"), (3, None, "", "no_time"),
     ]

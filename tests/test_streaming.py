@@ -13,6 +13,7 @@ from sunledger.streaming import readings
 from sunledger.streaming.archive_refresh import ArchiveRefresh
 from sunledger.streaming.feed_ingest import FeedIngest
 from sunledger.streaming.runner import Inbox
+from sunledger.streaming.sessions import SessionTable
 from sunledger.streaming.status import StatusBoard
 from tests.support import (
     MD_HEADER,
@@ -54,7 +55,8 @@ def _crash_then_catch_up(job, handler: str) -> None:
         handle(*arguments)
         raise ConnectionError("stopped before the commit")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="before the commit"):
+    crash = pytest.raises(StreamingQueryException, match="before the commit")
+    with pytest.MonkeyPatch.context() as patch, crash:
         patch.setattr(type(job), handler, handle_and_crash)
         _catch_up(job)
     _catch_up(job)
@@ -63,7 +65,8 @@ def _crash_then_catch_up(job, handler: str) -> None:
 def test_a_late_lower_line_replaces_the_winner_whole(inbox, site):
     live = readings.clean_weather(inbox.weather, site.datasets)
     assert live.read().isEmpty()
-    _land(inbox, weather=[reading("KXT", EVE, 8, press=900.0), reading("KXT", EVE + 5 * MINUTE, 1, press=1.0)])
+    midnight = reading("KXT", EVE + 5 * MINUTE, 1, press=1.0)
+    _land(inbox, weather=[reading("KXT", EVE, 8, press=900.0), midnight])
     _catch_up(live)
     assert rows_of(live.read(), "line_no", "press", "n_copies") == [(1, 1.0, 1), (8, 900.0, 1)]
     next_day = visible_files(f"{site.datasets}/table/part=20200501")
@@ -95,12 +98,12 @@ def test_an_alert_clears_when_good_rows_outweigh_the_bad_one(inbox, site):
 
 
 def test_a_late_reading_merges_two_sessions_across_a_month_end(inbox, site):
-    live = readings.reporting_sessions(inbox.solar, site.datasets)
+    live = SessionTable(inbox.solar, site.datasets)
     _land(inbox, solar=[reading("KXT", EVE + at * MINUTE, at) for at in (0, 20, 31)])
     _catch_up(live)
     assert live.read().count() == 3
     _land(inbox, solar=[reading("KXT", EVE + 10 * MINUTE, line_no) for line_no in (40, 41)])
-    _crash_then_catch_up(live, "update")
+    _crash_then_catch_up(live, "write_sessions")
     alone = EVE + 31 * MINUTE
     assert rows_of(live.read()) == [("KXT", EVE, EVE + 20 * MINUTE, 4), ("KXT", alone, alone, 1)]
 
@@ -111,7 +114,8 @@ def test_an_old_reading_does_not_displace_the_newest_on_the_board(spark, inbox,
     _catch_up(board)
     _land(inbox, solar=[reading("KXT", EVE - MINUTE, 1, glo_avg=1.0, received_at=datetime(2021, 1, 1))])
     _crash_then_catch_up(board, "write_changes")
-    assert rows_of(board.read(), "feed", "n_rows", "n_late", "latest_reading") == [("MD", 1, 0, 9.0), ("SD", 2, 1, 5.0)]
+    shown = rows_of(board.read(), "feed", "n_rows", "n_late", "latest_reading")
+    assert shown == [("MD", 1, 0, 9.0), ("SD", 2, 1, 5.0)]
     assert rows_of(spark.read.parquet(f"{site.datasets}/changes/batch_id=1"), "feed") == [("SD",)]
 
 
@@ -124,13 +128,15 @@ def test_each_feed_file_is_loaded_once_or_quarantined(spark, site):
     write_text(site.feeds, feed_path("KXT", 2020, 7, "WD"), [MD_HEADER, f"KXT,{EVE},7"])
     _crash_then_catch_up(ingest, "load")
     assert rows_of(ingest.read(), "file_month", "tp_sfc") == [(4, 4.0), (5, 5.0)]
-    assert rows_of(spark.read.parquet(f"{site.datasets}/quarantine"), "file_month", "problem") == [(6, "bad_line")]
+    quarantined = spark.read.parquet(f"{site.datasets}/quarantine")
+    assert rows_of(quarantined, "file_month", "problem") == [(6, "bad_line")]
 
 
 def test_only_the_archives_of_touched_months_are_rewritten(spark, inbox, site):
     may = EVE + 5 * MINUTE
     requests = table(spark, "archive_requests", [request(1, "KXT", 2020, 4), request(2, "KXT", 2020, 5)])
-    job = ArchiveRefresh(inbox.both, requests, table(spark, "header_templates", [template("KXT")]), site)
+    templates = table(spark, "header_templates", [template("KXT")])
+    job = ArchiveRefresh(inbox.both, requests, templates, site, site.datasets)
     solar = [reading("KXT", EVE, 1, glo_avg=1.0), reading("KXT", may, 7, glo_avg=7.0)]
     _land(inbox, solar, weather=[reading("KXT", EVE, 1) | {"ts": None}])
     _catch_up(job)

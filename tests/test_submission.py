@@ -34,8 +34,10 @@ def test_only_passing_archives_are_compressed_and_the_rest_reported(spark, site)
     assert {name: gzip.decompress(data) for name, data in uploads.items()} == {"kxt0420.dat.gz": text}
     assert rows_of(manifest, "n_bytes", "gz_bytes") == [(len(text), len(uploads["kxt0420.dat.gz"]))]
     held_back = spark.read.json(f"{site.reports}/held_back_archives")
-    assert rows_of(held_back, "file_name", "reason") == [("draft.dat", "bad_name"), ("kxt0520.dat", "failed_checks")]
-    assert rows_of(spark.read.json(f"{site.reports}/archive_violations"), "line_no", "check_name", "detail") == [
+    reasons = dict(rows_of(held_back, "file_name", "reason"))
+    assert reasons == {"draft.dat": "bad_name", "kxt0520.dat": "failed_checks"}
+    violations = spark.read.json(f"{site.reports}/archive_violations")
+    assert rows_of(violations, "line_no", "check_name", "detail") == [
         (61, "format", 27), (61, "length", 55), (62, "character", 75), (62, "length", 75),
     ]
 
@@ -78,10 +80,15 @@ def test_each_seeded_header_fault_is_found_and_nothing_else(spark):
         "twice": (lines[:16] + lines[12:], [(17, "*", "repeated_section")]),
         "moved": (lines[12:16] + lines[:12] + lines[16:], [(n, "*", "misplaced_section") for n in (5, 8)]),
         "instrument": (replaced(59, "902", "903"), [(59, "instrument_number", "not_declared")]),
-        "quantity": (replaced(59, " 3 ", " 4 "), [(3, "quantity", "not_assigned"), (59, "quantity", "not_declared")]),
+        "quantity": (
+            replaced(59, " 3 ", " 4 "),
+            [(3, "quantity", "not_assigned"), (59, "quantity", "not_declared")],
+        ),
     }
-    templates = table(spark, "header_templates", [(name, "\n".join(text)) for name, (text, _) in cases.items()])
+    texts = [(name, "\n".join(text)) for name, (text, _) in cases.items()]
+    templates = table(spark, "header_templates", texts)
     sent = table(spark, "submitted_lines", [("kxt0420.dat", 5000 * at, line) for at, line in enumerate(GOOD)])
 
-    found = rows_of(check_headers(Archives.from_lines(sent), templates), "file_name", "line_no", "field", "problem")
+    findings = check_headers(Archives.from_lines(sent), templates)
+    found = rows_of(findings, "file_name", "line_no", "field", "problem")
     assert found == sorted((name, *fault) for name, (_, faults) in cases.items() for fault in faults)
