@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from sunledger.analysis.neighbours import nearby_pairs, shared_minutes
 from sunledger.analysis.physics import COMPONENTS, DAYLIGHT, with_sun_height
 from sunledger.functions.clock import OBS_DATE
-from sunledger.functions.sql import exprs, over
+from sunledger.functions.sql import exprs, over, string_array
 from sunledger.layout import SOLAR_MEANS
 from sunledger.operators.rules import Limits, good_minutes
 from sunledger.workspace import StagedTable, checkpoint
@@ -95,7 +95,7 @@ def _exchanges(history: DataFrame) -> DataFrame:
     """
     periods = history.selectExpr(
         "station",
-        f"get(array{SOLAR_MEANS}, dense_rank() {over(['station'], 'quantity')} - 1) AS measure",
+        f"get({string_array(SOLAR_MEANS)}, dense_rank() {over(['station'], 'quantity')} - 1) AS measure",
         f"lag(last_month) {over(['station', 'quantity'], 'period_no')} AS earliest",
         "first_month",
     )

@@ -20,7 +20,7 @@ from sunledger.analysis.instruments import (
     with_sections,
 )
 from sunledger.functions import text
-from sunledger.functions.sql import EARLIER_ROWS, constant, exprs, over
+from sunledger.functions.sql import EARLIER_ROWS, constant, exprs, over, string_array
 from sunledger.header_layout import SECTIONS, Line
 from sunledger.operators.archive_reading import Archives
 from sunledger.operators.templates import template_lines
@@ -117,7 +117,7 @@ def _section_faults(sections: DataFrame) -> DataFrame:
 
 def _missing_sections(files: DataFrame, sections: DataFrame) -> DataFrame:
     required = tuple(marker for marker, section in SECTIONS.items() if section.required)
-    expected = files.selectExpr(*_FILE, f"explode(array{required}) AS section")
+    expected = files.selectExpr(*_FILE, f"explode({string_array(required)}) AS section")
     present = sections.where("section_line = 0 AND NOT is_repeat")
     return _findings(expected.join(present, [*_FILE, "section"], "anti"), "'missing_section'", line_no="0L")
 

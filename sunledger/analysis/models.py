@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -88,6 +91,17 @@ def longwave_regression(rows: DataFrame, limits: Limits) -> DataFrame:
     )
 
 
+def _best_kmeans(points: DataFrame) -> KMeansModel:
+    """The starts run side by side, since each is a long series of short Spark jobs."""
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=SKY_CONDITIONS, seed=seed, initSteps=4, tol=1e-3).fit(points)
+
+    with ThreadPoolExecutor(len(SKY_SEEDS)) as pool:
+        fits = [pool.submit(inheritable_thread_target(points.sparkSession)(fit), seed) for seed in SKY_SEEDS]
+    return min((done.result() for done in fits), key=lambda model: model.summary.trainingCost)
+
+
 def sky_conditions(solar: DataFrame, limits: Limits) -> DataFrame:
     """Cluster all daylight hours by diffuse share and variability; cluster 0 is the clearest."""
     features = ["diffuse_share", "variability"]
@@ -105,8 +119,7 @@ def sky_conditions(solar: DataFrame, limits: Limits) -> DataFrame:
         return hours.selectExpr("*", "int(NULL) AS cluster")
 
     points = VectorAssembler(inputCols=features, outputCol="features").transform(hours)
-    fits = [KMeans(k=SKY_CONDITIONS, seed=seed, initSteps=4, tol=1e-3).fit(points) for seed in SKY_SEEDS]
-    grouped = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
+    grouped = _best_kmeans(points).transform(points)
     centres = grouped.groupBy("prediction").avg(*features).collect()
     clearest_first = listed(str(row.prediction) for row in sorted(centres, key=lambda row: row[1:]))
     cluster = f"int(array_position(array({clearest_first}), prediction)) - 1 AS cluster"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from sunledger.functions.clock import FIRST_DAY, MINUTES_PER_DAY
 from sunledger.functions.names import ARCHIVE_NAME
-from sunledger.functions.sql import any_of, exprs, is_finite, listed
+from sunledger.functions.sql import any_of, exprs, is_finite, listed, string_array
 from sunledger.layout import MEASURE_FIELDS, MEASURES, MONTH_KEY, SOLAR
 from sunledger.operators.archive_reading import Archives, paired_body, sound_records
 from sunledger.operators.columns import computed_once, per_measure
@@ -86,7 +86,8 @@ def reconcile(archives: Archives, solar: DataFrame) -> DataFrame:
     counts = values.groupBy(*MONTH_KEY, "at").agg(
         *exprs(*(f"count_if({condition}) AS {name}" for name, condition in outcomes.items()))
     )
-    return counts.selectExpr(f"{ARCHIVE_NAME} AS file_name", f"array{SOLAR}[at] AS measure", *outcomes)
+    measure = f"{string_array(SOLAR)}[at] AS measure"
+    return counts.selectExpr(f"{ARCHIVE_NAME} AS file_name", measure, *outcomes)
 
 
 def unsafe_values(rows: DataFrame) -> DataFrame:

@@ -39,6 +39,10 @@ def listed(items: Iterable[str]) -> str:
     return ", ".join(items)
 
 
+def string_array(texts: Iterable[str]) -> str:
+    return f"array({listed(map(literal, texts))})"
+
+
 def any_of(conditions: Iterable[str]) -> str:
     return f"({' OR '.join(conditions) or 'false'})"
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 
 from sunledger.functions import text
 from sunledger.functions.names import feed_name_parts, feed_path
-from sunledger.functions.sql import NAN, any_of, exprs, finite, listed, literal, nan_as_null
+from sunledger.functions.sql import NAN, any_of, exprs, finite, listed, literal, nan_as_null, string_array
 from sunledger.layout import DECIMAL_MEASURES, FEED_MEASURES, MEASURES, MONTH_KEY, WIND
 from sunledger.operators.columns import computed_once
-from sunledger.operators.ordering import with_file_facts
+from sunledger.operators.ordering import first_lines
 from sunledger.operators.skew import lookup, on_all_cores
 from sunledger.workspace import checkpoint
 
@@ -68,7 +68,7 @@ def describe_feed_files(files: DataFrame, dialect: Dialect = STANDARD) -> DataFr
     them (-1 if absent), and ``named`` has one bit for each known column that is present.
     """
     separator = literal(dialect.separator) if dialect.separator else "IF(contains(header, ';'), ';', ',')"
-    places = f"transform(array{KNOWN_COLUMNS}, name -> int(array_position(columns, name)) - 1)"
+    places = f"transform({string_array(KNOWN_COLUMNS)}, name -> int(array_position(columns, name)) - 1)"
     return (
         computed_once(files, **feed_name_parts("file_path"))
         .where(f"file_path = {feed_path('feed')}")
@@ -82,7 +82,8 @@ def describe_feed_files(files: DataFrame, dialect: Dialect = STANDARD) -> DataFr
 
 def with_headers(feed_lines: DataFrame) -> DataFrame:
     """Bind a table of (file_path, line_no, line) to its headers, as reading a tree does."""
-    return with_file_facts(on_all_cores(feed_lines), describe_feed_files)
+    files = describe_feed_files(first_lines(feed_lines)).drop("first_line")
+    return lookup(on_all_cores(feed_lines), files, ["file_path"])
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -162,7 +163,7 @@ def typed_rows(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
 
 def other_fields(typed: Sequence[str]) -> str:
     """A map of the fields, as text, of every column of a typed row that is not in ``typed``."""
-    names = f"array_except(columns, array({listed(map(literal, typed))}))"
+    names = f"array_except(columns, {string_array(typed)})"
     values = f"transform({names}, name -> get(fields, int(array_position(columns, name)) - 1))"
     return f"map_from_arrays({names}, {values})"
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sunledger.functions.clock import MINUTE_OF_DAY, MONTH_MINUTES, MONTH_START, plus_minutes
-from sunledger.functions.sql import exprs
+from sunledger.functions.sql import exprs, string_array
 from sunledger.layout import MEASURES, MONTH_KEY
 from sunledger.operators.feeds import ParsedFeeds, describe_feed_files, names_all
 from sunledger.operators.jobs import requested_jobs, rows_of_jobs
@@ -64,7 +64,7 @@ def new_weather_columns(feed_lines: DataFrame) -> DataFrame:
             "max(columns) FILTER (WHERE feed = 'MD') AS weather",
         )
     )
-    new_columns = f"sort_array(array_except(weather, solar || array{GRID_COLUMNS})) AS new_columns"
+    new_columns = f"sort_array(array_except(weather, solar || {string_array(GRID_COLUMNS)})) AS new_columns"
     return headers.dropna().selectExpr(*MONTH_KEY, new_columns)
 
 

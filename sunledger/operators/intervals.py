@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sunledger.functions.clock import minute_number, plus_minutes
 from sunledger.functions.sql import EARLIER_ROWS, exprs, listed, over
+from sunledger.operators.skew import lookup
+from sunledger.workspace import stage, task_count
 
 _MONTH = "trunc(CAST(first_minute AS DATE), 'MM')"
 
 # Cell lengths are 16^level minutes; the top level spans more than the calendar.
 _CELL_LEVELS = 9
-_PAIR_LANES = 16
+LANE_STARTS = 128
 
 
 def _merge(
@@ -63,26 +64,32 @@ def intersecting_pairs(periods: DataFrame, keys: Sequence[str], identity: str) -
     A period runs from first_time to last_time. Two intersect when the later start falls inside the
     other period. Each period is laid over a few cells of about its own length and meets only the
     starts in those cells, so the work follows the number of true pairs, also for periods of years.
-    Lanes share out a cell in which very many periods start.
+    The starts in a crowded cell are dealt into as many lanes as it takes to keep each one short.
     """
+    cell_key = [*keys, "level", "cell"]
     member = f"struct({listed(name for name in periods.columns if name not in keys)})"
     first, last = minute_number("first_time"), minute_number("last_time")
-    covering = (
-        periods.selectExpr("*", f"int(log2({last} - {first} + 1) / 4) AS level")
-        .selectExpr("*", f"explode(sequence({first} >> 4 * level, {last} >> 4 * level)) AS cell")
-        .selectExpr(
-            *keys, "level", "cell", f"{member} AS early",
-            f"explode(sequence(0L, {_PAIR_LANES - 1})) AS lane",
-        )
+    covering = periods.selectExpr("*", f"int(log2({last} - {first} + 1) / 4) AS level").selectExpr(
+        *keys,
+        "level",
+        f"explode(sequence({first} >> 4 * level, {last} >> 4 * level)) AS cell",
+        f"{member} AS early",
     )
-    starting = periods.selectExpr("*", f"explode(sequence(0, {_CELL_LEVELS - 1})) AS level")
-    starting = starting.selectExpr(
-        *keys, "level", f"{first} >> 4 * level AS cell", f"{member} AS late",
-        f"pmod(xxhash64({identity}), {_PAIR_LANES}) AS lane",
+    starting = periods.selectExpr("*", f"explode(sequence(0, {_CELL_LEVELS - 1})) AS level").selectExpr(
+        *keys, "level", f"{first} >> 4 * level AS cell", f"{member} AS late"
     )
-    starts_inside = F.expr(
+    lanes = starting.groupBy(*cell_key).agg(*exprs(f"ceil(count(*) / {LANE_STARTS}) AS lanes"))
+    crowded = stage(lanes.where("lanes > 1"))
+
+    def in_lanes(side: DataFrame, period: str, lane: str) -> DataFrame:
+        laned = lookup(side, crowded, cell_key, "left", salt_by=[period]).fillna(1, "lanes")
+        laned = laned.selectExpr(*cell_key, period, f"{lane} AS lane")
+        return laned.repartition(task_count(side.sparkSession), *cell_key, "lane").hint("merge")
+
+    candidates = in_lanes(covering, "early", "explode(sequence(0, lanes - 1))").join(
+        in_lanes(starting, "late", f"pmod(xxhash64(late.{identity}), lanes)"), [*cell_key, "lane"]
+    )
+    return candidates.select(*keys, "early", "late").where(
         f"""late.first_time BETWEEN early.first_time AND early.last_time
             AND (late.first_time > early.first_time OR late.{identity} > early.{identity})"""
     )
-    candidates = covering.join(starting.hint("merge"), [*keys, "level", "cell", "lane"])
-    return candidates.where(starts_inside).select(*keys, "early", "late")

@@ -6,22 +6,26 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.functions.sql import exprs
+from sunledger.layout import MONTH_KEY
 from sunledger.operators.archive_text import write_archives
 from sunledger.operators.jobs import rows_of_jobs
 from sunledger.operators.readings import merge_feeds
 from sunledger.plans.site import Site
-from sunledger.sources.datasets import read_dataset
+from sunledger.sources.datasets import read_dataset, replace_partitions
 from sunledger.sources.folders import Folder
 from sunledger.sources.named_files import list_files
-from sunledger.workspace import stage
+from sunledger.workspace import scratch_folder, stage
 
-# Archives written between two entries in the ledger, and so the most that a stop can cost.
+# About this many archives are written between two entries in the ledger; a stop costs no more.
 WAVE_SIZE = 100_000
 
 _LEDGER_SCHEMA = "file_name string, n_bytes bigint, run_no int"
+_MONTH_NUMBER = "file_year * 12 + file_month"
 _IS_LATE = "received_at > last_requested_at"
 
 
@@ -59,6 +63,29 @@ def read_ledger(spark: SparkSession, site: Site) -> DataFrame:
     )
 
 
+def _unfinished(jobs: DataFrame, ledger: DataFrame, site: Site) -> DataFrame:
+    present = list_files(jobs.sparkSession, site.archives)
+    present = present.selectExpr("location AS file_name", "stored_bytes AS n_bytes")
+    return stage(jobs.join(ledger.join(present, ["file_name", "n_bytes"]), "file_name", "anti")).rows
+
+
+def _waves(jobs: DataFrame, wave_size: int) -> list[str]:
+    """Conditions that divide the jobs into runs of whole calendar months, oldest first."""
+    months = sorted(jobs.groupBy(*exprs(_MONTH_NUMBER)).count().collect())
+    waves, n_earlier = defaultdict(list), 0
+    for month, n_jobs in months:
+        waves[n_earlier // wave_size].append(month)
+        n_earlier += n_jobs
+    return [f"{_MONTH_NUMBER} BETWEEN {wave[0]} AND {wave[-1]}" for wave in waves.values()]
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """A copy that is partitioned by month, so that a wave need not scan all readings."""
+    path = scratch_folder(rows.sparkSession, "months")
+    replace_partitions(rows, path, ["file_year", "file_month"])
+    return read_dataset(rows.sparkSession, path, rows.schema)
+
+
 def backfill_archives(
     jobs: DataFrame,
     rows: DataFrame,
@@ -73,23 +100,20 @@ def backfill_archives(
     ``stop_after`` ends a run after that many archives, to fit a backfill into a time window.
     """
     spark = jobs.sparkSession
+    Folder(spark, site.archives).create()
     ledger = read_ledger(spark, site)
     last_run = ledger.selectExpr("coalesce(max(run_no), 0)").first()[0]
-    pending = jobs
-    if last_run and Folder(spark, site.archives).exists():
-        present = list_files(spark, site.archives)
-        present = present.selectExpr("location AS file_name", "stored_bytes AS n_bytes")
-        finished = ledger.join(present, ["file_name", "n_bytes"])
-        pending = stage(jobs.join(finished, "file_name", "anti")).rows
-
-    total = pending.count() if stop_after is None else min(pending.count(), stop_after)
-    for done in range(0, total, wave_size):
-        if done:
-            this_run = read_ledger(spark, site).where(f"run_no > {last_run}")
-            pending = stage(pending.join(this_run, "file_name", "anti")).rows
-        oldest = pending.orderBy("file_year", "file_month", "station").select("file_name")
-        wave = stage(oldest.limit(min(wave_size, total - done))).rows
-        written = build_from_rows(pending.join(wave, "file_name", "semi"), rows, site)
+    pending = _unfinished(jobs, ledger, site) if last_run else jobs
+    if stop_after is not None:
+        oldest = pending.select(*MONTH_KEY).orderBy("file_year", "file_month", "station")
+        pending = stage(pending.join(oldest.limit(stop_after), list(MONTH_KEY))).rows
+
+    waves, n_written = _waves(pending, wave_size), 0
+    if len(waves) > 1:
+        rows = _by_month(rows_of_jobs(rows, pending))
+    for in_wave in waves:
+        written = build_from_rows(pending.where(in_wave), rows.where(in_wave), site)
         entries = written.selectExpr("file_name", "n_bytes", f"{last_run + 1} AS run_no")
         entries.write.mode("append").parquet(_ledger_path(site))
-    return total
+        n_written += written.count()
+    return n_written

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.sql import exprs, listed, literal, over
 from sunledger.functions.text import without_final
-from sunledger.operators.ordering import with_file_facts
+from sunledger.operators.ordering import first_lines
 from sunledger.operators.skew import lookup
 from sunledger.sources.folders import Folder
 from sunledger.workspace import checkpoint
@@ -84,7 +84,9 @@ def _lines_of_split_files(splits: DataFrame, describe: Describe | None) -> DataF
     lines = lookup(serial, shifts, split_key, salt_by=["serial"]).selectExpr(
         "file_path", "serial + shift AS line_no", "line"
     )
-    return with_file_facts(lines, describe) if describe else lines
+    if describe is None:
+        return lines
+    return lookup(lines, describe(first_lines(lines.where("line_no = 1"))).drop("first_line"), ["file_path"])
 
 
 def read_lines(
@@ -102,8 +104,8 @@ def read_lines(
     names that start with a dot or an underscore are hidden.
 
     ``only`` restricts the read to the distinct paths in its ``file_path`` column; paths that do
-    not exist give no rows. ``describe`` is as in :func:`with_file_facts`, but costs no join for
-    files of ordinary size.
+    not exist give no rows. ``describe`` gets one row per file with file_path, first_line_no and
+    first_line. It may drop files, and add columns that every line of the file then carries.
     """
     paths = None if only is None else _few_paths(only)
     files = _scan(spark, folder, glob, paths, wholetext=True)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,9 @@ from sunledger.operators.readings import both_feeds
 from sunledger.sources.folders import Folder
 from sunledger.sources.tables import SCHEMAS
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -46,6 +51,25 @@ def watch(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
+@contextmanager
+def one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Start a query with little state inside this block.
+
+    Each batch commits one state store per shuffle partition, far too many on a session tuned for
+    batch jobs. A query copies the setting when it starts, so it can be put back at once.
+    """
+    with _STARTING:
+        configured = spark.conf.get(_PARTITIONS, None)
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            if configured is None:
+                spark.conf.unset(_PARTITIONS)
+            else:
+                spark.conf.set(_PARTITIONS, configured)
+
+
 def start_batches(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],

@@ -13,7 +13,7 @@ from sunledger.functions.sql import exprs
 from sunledger.layout import MONTH_KEY
 from sunledger.operators.intervals import merge_across_months
 from sunledger.sources.datasets import read_dataset
-from sunledger.streaming.runner import start_batches
+from sunledger.streaming.runner import one_state_store_per_core, start_batches
 
 # Minutes of silence that a session survives.
 SESSION_GAP = 10
@@ -48,7 +48,8 @@ class SessionTable:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         pieces = monthly_sessions(self.stream)
-        return start_batches(pieces, self.write_sessions, self.folder, every, output_mode="complete")
+        with one_state_store_per_core(pieces.sparkSession):
+            return start_batches(pieces, self.write_sessions, self.folder, every, output_mode="complete")
 
     def read(self) -> DataFrame:
         """The sessions as of the last finished batch."""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sunledger.functions.clock import ON_GRID
 from sunledger.functions.sql import exprs, listed, nan_as_null
 from sunledger.sources.datasets import read_dataset, replace_partitions
-from sunledger.streaming.runner import start_batches
+from sunledger.streaming.runner import one_state_store_per_core, start_batches
 
 LATE_AFTER_HOURS = 24
 
@@ -46,7 +46,8 @@ class StatusBoard:
         replace_partitions(logged, f"{self.folder}/changes", ["batch_id"])
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        return start_batches(station_status(self.stream), self.write_changes, self.folder, every)
+        with one_state_store_per_core(self.stream.sparkSession):
+            return start_batches(station_status(self.stream), self.write_changes, self.folder, every)
 
     def read(self) -> DataFrame:
         """The latest logged row of each station and feed."""

@@ -57,6 +57,9 @@ def stage(rows: DataFrame) -> StagedTable:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a step whose work is far larger than the bytes shuffled into it."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Tasks for a step whose work is far larger than the bytes shuffled into it.
+
+    That is the number of shuffle partitions if someone has set it, and at least one per core.
+    """
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

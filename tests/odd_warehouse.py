@@ -68,6 +68,9 @@ def _readings(rng: random.Random, measures: Sequence[str], steps: dict[str, int]
         values = dict.fromkeys(measures, stuck)
         rows += [reading("STK", start + at * MINUTE, 0, **values) for at in range(22, 44) if at != 24]
     rows.append(reading("AAA", datetime(1918, 11, 30, 23, 59), 0, **_values(rng, measures)))
+    for ts in (datetime(1, 1, 1), datetime(1000, 2, 28), datetime(9999, 12, 31, 23, 50)):
+        rows.append(reading("BBB", ts, 0, **_values(rng, measures)))
+        rows.append(reading("BBB", STRETCHES[0], 0) | {"ts": ts})
     rows.append(reading("NUL", datetime(2018, 11, 1), 0) | {"ts": None})
     rng.shuffle(rows)
     return [row | {"line_no": 37 * place - 500} for place, row in enumerate(rows)]
@@ -194,6 +197,7 @@ def _submitted_lines(rng: random.Random, solar: list[dict]) -> list[tuple]:
         "aaa0319.dat": doubled,
         "bbb1118.dat": stamped(2018, 11) + damaged,
         "bbb0220.dat": stamped(1920, 2) + clean,
+        "bbb0200.dat": stamped(1000, 2) + clean[:2],
         "bbb1218.dat": stamped(2018, 10)[:-1] + ["*U0100\r", *clean[:4]],
         "ccc1118.dat": ["*U0100", *clean[:4]],
         "ccc1218.dat": ["\ufeff*U0001", "1 13 2018", "x" * 81],
@@ -220,6 +224,7 @@ def _logger_tables(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     weather_header = ["TIMESTAMP,AirT,PRESSÃO,Bateria Ção"]
     solar, weather = records(STRETCHES[0], 6), records(STRETCHES[0], 3)
     odd_times = ["2018-11-01 00:00:30,1,1,1", "2000-01-01 00:00:00,1,1,1", "2018-02-30 00:00:00,1,1,1"]
+    odd_times += ["0000-01-01 00:00:00,1,1,1", "0001-01-01 00:00:00,1,1,1", "9999-12-31 23:59:59,1,1,1"]
     files = {
         **{
             f"/d/coleta/AAA/2018/A_RAD_{at}.dat": solar_header + solar[at : at + 12]
@@ -254,8 +259,8 @@ def _logger_tables(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     return listing, lines + _numbered(999, solar_header + solar[:12])
 
 
-def odd_tables() -> dict[str, list]:
-    rng = random.Random(7)
+def odd_tables(seed: int = 7) -> dict[str, list]:
+    rng = random.Random(seed)
     solar = _readings(rng, SOLAR, dict.fromkeys(["AAA", "BBB", "CCC", "a b", ""], 1))
     listing, logger_lines = _logger_tables(rng)
     aliases = dict.fromkeys(["timestamp", "time utc"], "timestamp")

@@ -80,7 +80,9 @@ def test_periods_merge_within_and_across_months(spark):
     assert rows_of(intervals.merge_across_months(monthly, ["key"], 10, ["n"])) == sorted(expected)
 
 
-def test_intersecting_pairs_of_instants_copies_and_decades(spark):
+@pytest.mark.parametrize("lane_starts", [2, intervals.LANE_STARTS])
+def test_intersecting_pairs_of_instants_copies_and_decades(spark, monkeypatch, lane_starts):
+    monkeypatch.setattr(intervals, "LANE_STARTS", lane_starts)
     rng = random.Random(5)
     lengths = [timedelta(seconds=seconds) for seconds in (0, 1, 59, 900, 960, 15_360, 86_400, 10**9)]
     starts = [START + timedelta(seconds=rng.randrange(0, 300_000, 30)) for _ in range(40)]
