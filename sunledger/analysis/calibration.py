@@ -125,7 +125,7 @@ def sensitivity_periods(ratios: DataFrame, history: DataFrame) -> DataFrame:
     )
     drifts = f"""n_days >= {MIN_TREND_DAYS} AND abs(trend) >= {MIN_CHANGE}
                  AND r2 * (n_days - 2) >= {SIGNIFICANCE**2} * (1 - r2)"""
-    judged = fitted.selectExpr("*", f"IF({drifts}, trend, NULL) AS drift", "trunc(first_day, 'MM') AS month")
+    assessed = fitted.selectExpr("*", f"IF({drifts}, trend, NULL) AS drift", "trunc(first_day, 'MM') AS month")
 
     # A sensor has at most one piece per week and yardstick, so the list of them stays short.
     siblings = f"collect_list(struct(yardstick, first_day, last_day, step, drift)) {over(_SERIES[:2])}"
@@ -133,7 +133,7 @@ def sensitivity_periods(ratios: DataFrame, history: DataFrame) -> DataFrame:
         other.step * step > 0 AND abs(datediff(other.first_day, first_day)) <= {STEP_DAYS}
         OR other.drift * drift > 0 AND other.first_day <= last_day AND other.last_day >= first_day,
         false)"""
-    explained = judged.selectExpr("*", f"{siblings} AS siblings").join(
+    explained = assessed.selectExpr("*", f"{siblings} AS siblings").join(
         _exchanges(history), ["station", "measure", "month"], "left"
     )
     return explained.selectExpr(

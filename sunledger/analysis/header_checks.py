@@ -1,7 +1,7 @@
 """Checking every field of the headers in templates and submitted archives.
 
 Three kinds of fault are found: a field that breaks its format or range, a section that is absent,
-unknown, repeated, misplaced or of the wrong length, and a reference that leads nowhere.
+unknown, repeated, misplaced or of the wrong length, and a code that leads nowhere.
 """
 
 from __future__ import annotations
@@ -122,7 +122,7 @@ def _missing_sections(files: DataFrame, sections: DataFrame) -> DataFrame:
     return _findings(expected.join(present, [*_FILE, "section"], "anti"), "'missing_section'", line_no="0L")
 
 
-def _reference_faults(sections: DataFrame) -> DataFrame:
+def _link_faults(sections: DataFrame) -> DataFrame:
     """Each quantity and instrument must be declared once, and each radiation quantity assigned."""
     listed_codes = sections.where(f"section = '{_QUANTITIES}' AND section_line > 1 AND NOT is_repeat")
     listed_codes = listed_codes.selectExpr("*", f"explode({text.tokens('line')}) AS token")
@@ -174,6 +174,6 @@ def check_headers(archives: Archives, templates: DataFrame) -> DataFrame:
         _line_faults(sections),
         _section_faults(sections),
         _missing_sections(files, sections),
-        _reference_faults(sections),
+        _link_faults(sections),
     ]
     return reduce(DataFrame.union, faults)

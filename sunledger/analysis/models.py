@@ -7,8 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sunledger.analysis.physics import COMPONENTS, DAYLIGHT, with_sun_height
 from sunledger.functions import regression
@@ -33,6 +35,8 @@ SKY_CONDITIONS = 4
 MIN_SKY_MINUTES = 10
 # K-means can settle on a poor grouping, so the best of several starts is kept.
 SKY_SEEDS = (11, 23, 47, 89)
+# Absurd readings that no rule catches are cut here, or squared distances would overflow.
+_FARTHEST = 1e100
 
 
 def _bounded(irradiance: str) -> str:
@@ -118,7 +122,8 @@ def sky_conditions(solar: DataFrame, limits: Limits) -> DataFrame:
     if hours.isEmpty():
         return hours.selectExpr("*", "int(NULL) AS cluster")
 
-    points = VectorAssembler(inputCols=features, outputCol="features").transform(hours)
+    bounded = (f"least(greatest({name}, -{_FARTHEST}), {_FARTHEST})" for name in features)
+    points = hours.withColumn("features", array_to_vector(F.array(*exprs(*bounded))))
     grouped = _best_kmeans(points).transform(points)
     centres = grouped.groupBy("prediction").avg(*features).collect()
     clearest_first = listed(str(row.prediction) for row in sorted(centres, key=lambda row: row[1:]))

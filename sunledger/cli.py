@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
@@ -249,6 +250,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and show the first rows of its result. Bad input gives exit status 1."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("sunledger").setLevel(logging.INFO)
     try:
         result = args.run(Invocation(get_session(), args))
     except InputError as error:

@@ -1,6 +1,6 @@
 """Connected components of a graph with 64-bit node ids.
 
-Large graphs are contracted by alternating large-star and small-star steps (Kiveris and others,
+Large graphs are collapsed by alternating large-star and small-star steps (Kiveris and others,
 "Connected Components in MapReduce and Beyond", 2014). The number of passes grows with the logarithm
 of the longest chain, and no step gathers a node's neighbours in one place.
 """
@@ -14,16 +14,16 @@ from sunledger.functions.sql import exprs
 from sunledger.operators.skew import lookup
 from sunledger.workspace import checkpoint
 
-# Edges that one task contracts in memory, whatever the size of the graph.
+# Edges that one task collapses in memory, whatever the size of the graph.
 TASK_EDGES = 500_000
 
 _EDGE_SCHEMA = "high bigint, low bigint"
 
 
-def _contract_partitions(edges: DataFrame) -> DataFrame:
+def _collapse_partitions(edges: DataFrame) -> DataFrame:
     """Replace the edges of each partition by a star per component that it sees."""
 
-    def contract(batches):
+    def collapse(batches):
         parents: dict[int, int] = {}
 
         def root_of(node: int) -> int:
@@ -39,7 +39,7 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
         columns = [list(parents), [root_of(node) for node in parents]]
         yield pa.record_batch([pa.array(ids, pa.int64()) for ids in columns], names=["high", "low"])
 
-    return edges.mapInArrow(contract, _EDGE_SCHEMA)
+    return edges.mapInArrow(collapse, _EDGE_SCHEMA)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = checkpoint(links.distinct())
     n_tasks = links.count() // TASK_EDGES + 1
-    links = checkpoint(_contract_partitions(links.repartitionByRange(n_tasks, "high", "low")))
+    links = checkpoint(_collapse_partitions(links.repartitionByRange(n_tasks, "high", "low")))
     while n_tasks > 1 and not _is_stars(links):
         links = checkpoint(_small_star(checkpoint(_large_star(links))))
     return links.selectExpr("high AS node", "low AS component")

@@ -32,7 +32,7 @@ NUMBER_COLUMNS = (*MEASURES, *WIND, "rain")
 TEXT_COLUMNS = ("acronym", "day", "note")
 KNOWN_COLUMNS = ("timestamp", *NUMBER_COLUMNS, *TEXT_COLUMNS)
 # A field of these columns that cannot be read makes its line bad.
-JUDGED_COLUMNS = ("timestamp", *MEASURES)
+STRICT_COLUMNS = ("timestamp", *MEASURES)
 
 _BEFORE_ALL_LINES = -(2**63)
 _IS_HEADER = "(line_no = first_line_no)"
@@ -143,7 +143,7 @@ def _typed(lines: DataFrame, dialect: Dialect) -> DataFrame:
     bare = text.without_final("line", "\r")
     split = lines.selectExpr("*", f"{text.csv_fields(bare, 'separator')} AS fields")
     values = computed_once(split, ts=_time(dialect), numbers=_numbers())
-    faults = ["size(fields) > size(columns)", *map(_is_unreadable, JUDGED_COLUMNS)]
+    faults = ["size(fields) > size(columns)", *map(_is_unreadable, STRICT_COLUMNS)]
     return values.selectExpr(
         "*",
         *(f"{nan_as_null(f'numbers[{at}]')} AS {name}" for at, name in enumerate(NUMBER_COLUMNS)),
@@ -176,7 +176,7 @@ def faults(lines: DataFrame) -> DataFrame:
                       '{'bad_timestamp' if column == 'timestamp' else 'bad_number'}' AS problem,
                       {text.stripped(_field(column))} AS field_text),
                NULL)"""
-        for column in JUDGED_COLUMNS
+        for column in STRICT_COLUMNS
     )
     surplus = "struct('*' AS column_name, 'extra_fields' AS problem, string(NULL) AS field_text)"
     found = f"IF(size(fields) > size(columns), array({surplus}), array_compact(array({unreadable})))"

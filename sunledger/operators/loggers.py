@@ -111,7 +111,7 @@ def records(files: DataFrame, lines: DataFrame, layouts: DataFrame) -> DataFrame
 def with_rejection(typed: DataFrame, limits: Limits) -> DataFrame:
     """Add ``reason`` to SD and MD :func:`records`: null if valid, else all faults, comma-joined.
 
-    Only the measures of the file's own feed are judged, and missing values are valid.
+    Only the measures of the file's own feed are assessed, and missing values are valid.
     """
     faults = {"ragged": "ragged"}
     for feed, measures in FEED_MEASURES.items():

@@ -64,7 +64,7 @@ def build_archives(
 ) -> Build:
     """Write the archive of every request that can be served, and report the others.
 
-    Inputs are judged before anything is written, so a refused job leaves no file. With ``strict``,
+    Inputs are assessed before anything is written, so a refused job leaves no file. With ``strict``,
     one refusal raises :class:`InputError` and nothing is built.
     """
     triples, lines, templates = _read_inputs(requests, site, dialect)

@@ -74,8 +74,8 @@ def format_logger_files(
     if require_headers:
         require_none(skipped.where("reason = 'no_header'"), "Logger files without a header")
 
-    judged = loggers.with_rejection(loggers.records(usable, lines, layouts), limits)
+    assessed = loggers.with_rejection(loggers.records(usable, lines, layouts), limits)
     source = ("file_id", "line_no", "station", "feed", "ts", "reason")
-    judged = checkpoint(judged.selectExpr(*source, "IF(reason IS NULL, NULL, line) AS line", *MEASURES))
-    site.set_aside("logger_records", judged.where("reason IS NOT NULL").select(*source, "line"))
-    return write_lines(csv_lines(_in_feed_order(judged.where("reason IS NULL"))), site.feeds)
+    assessed = checkpoint(assessed.selectExpr(*source, "IF(reason IS NULL, NULL, line) AS line", *MEASURES))
+    site.set_aside("logger_records", assessed.where("reason IS NOT NULL").select(*source, "line"))
+    return write_lines(csv_lines(_in_feed_order(assessed.where("reason IS NULL"))), site.feeds)

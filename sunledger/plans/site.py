@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.sources.datasets import new_run_folder, write_json, write_parquet
 from sunledger.workspace import scratch_folder
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Site:
@@ -37,8 +40,16 @@ class Site:
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep findings as JSON lines beside those of earlier runs, and return them as written."""
-        return write_json(rows, new_run_folder(f"{self.reports}/{name}"))
+        folder = new_run_folder(f"{self.reports}/{name}")
+        return _announced(write_json(rows, folder), folder)
 
     def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep refused rows as Parquet beside those of earlier runs, and return them as written."""
-        return write_parquet(rows, new_run_folder(f"{self.quarantine}/{name}"))
+        folder = new_run_folder(f"{self.quarantine}/{name}")
+        return _announced(write_parquet(rows, folder), folder)
+
+
+def _announced(findings: DataFrame, folder: str) -> DataFrame:
+    if _log.isEnabledFor(logging.INFO) and (n_rows := findings.count()):
+        _log.info("%d finding(s) in %s", n_rows, folder)
+    return findings

@@ -50,5 +50,5 @@ def feed_timing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each stored file's readings arrived, to judge when a month is safe to archive."""
+    """How late each stored file's readings arrived, to tell when a month is safe to archive."""
     return deliveries.delivery_delays(Warehouse(spark, data_dir).readings)

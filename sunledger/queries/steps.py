@@ -110,8 +110,8 @@ def normalize_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_valid_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each logger record of a known station and feed, whether it is valid or why not."""
     limits = Warehouse(spark, data_dir).limits
-    judged = loggers.with_rejection(_placed_records(spark, data_dir), limits)
-    return judged.selectExpr("file_id", "line_no", "reason IS NULL AS is_valid", "reason")
+    assessed = loggers.with_rejection(_placed_records(spark, data_dir), limits)
+    return assessed.selectExpr("file_id", "line_no", "reason IS NULL AS is_valid", "reason")
 
 
 def write_monthly_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

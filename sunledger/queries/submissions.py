@@ -90,5 +90,5 @@ def instrument_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_header_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every faulty field, section and reference in the submitted headers and the templates."""
+    """Every faulty field, section and code in the submitted headers and the templates."""
     return header_checks.check_headers(submitted(spark, data_dir), Warehouse(spark, data_dir).templates)

@@ -19,14 +19,14 @@ def _misfit(layout: RecordLine) -> str:
 
 
 def checked(lines: str) -> str:
-    """The tables ``numbered``, ``judged``, ``violations`` and ``verdicts`` for some archive lines."""
+    """The tables ``numbered``, ``assessed``, ``violations`` and ``verdicts`` for some archive lines."""
     return f"""
     numbered AS (
         SELECT *, min(place) FILTER (line = '*U0100') OVER (PARTITION BY file_name) AS marker,
                count(*) OVER (PARTITION BY file_name) AS n_lines
         FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS place
               FROM {lines})),
-    judged AS (
+    assessed AS (
         SELECT *, CASE WHEN place > marker THEN 2 - (place - marker) % 2 ELSE 0 END AS kind,
                CASE kind WHEN 0 THEN length(line) > 80 WHEN 1 THEN length(line) != 54
                          ELSE length(line) != 74 END AS wrong_length,
@@ -34,13 +34,13 @@ def checked(lines: str) -> str:
         FROM numbered),
     violations AS (
         SELECT file_name, line_no, 'length' AS check_name, length(line) AS detail
-        FROM judged WHERE wrong_length
+        FROM assessed WHERE wrong_length
         UNION ALL
         SELECT file_name, line_no, 'character', length(regexp_extract(line, '^[ -~]*')) + 1
-        FROM judged WHERE NOT regexp_full_match(line, '[ -~]*')
+        FROM assessed WHERE NOT regexp_full_match(line, '[ -~]*')
         UNION ALL
         SELECT file_name, line_no, 'format', coalesce(misfit, 0)
-        FROM judged WHERE misfit IS NOT NULL OR (place = n_lines AND (marker IS NULL OR kind = 1))),
+        FROM assessed WHERE misfit IS NOT NULL OR (place = n_lines AND (marker IS NULL OR kind = 1))),
     verdicts AS (
         SELECT file_name, n_lines,
                count(*) FILTER (check_name = 'length') AS length_errors,
@@ -65,7 +65,7 @@ header_months AS (
     FROM (SELECT file_name, {sql.integer(sql.token("line", 2))} AS m, {sql.integer(sql.token("line", 3))} AS y
           FROM numbered WHERE place = 2)
     WHERE m BETWEEN 1 AND 12 AND y BETWEEN 1000 AND 9999),
-sound AS (FROM judged WHERE kind > 0 AND misfit IS NULL AND NOT wrong_length),
+sound AS (FROM assessed WHERE kind > 0 AND misfit IS NULL AND NOT wrong_length),
 records AS (
     SELECT a.file_name, a.line_no,
            TRY_CAST(a.line[1:3] AS INTEGER) AS d, TRY_CAST(a.line[4:8] AS INTEGER) AS m,
@@ -179,7 +179,7 @@ opened AS (
     SELECT *, max(place) FILTER (line LIKE '*%') OVER (PARTITION BY file_name ORDER BY place) AS star,
            min(place) FILTER (line = '*U0008') OVER (PARTITION BY file_name) AS instruments_at,
            min(place) FILTER (line = '*U0009') OVER (PARTITION BY file_name) AS assignments_at
-    FROM judged WHERE kind = 0),
+    FROM assessed WHERE kind = 0),
 instruments AS (
     SELECT a.file_name, {sql.integer(sql.strip("a.line[76:80]"))}::INTEGER AS instrument_number,
            trim(a.line[48:65], ' ') AS serial, {sql.number(sql.token("b.line", 4))} AS sensitivity

@@ -31,9 +31,9 @@ def write_json(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataF
     return rows.sparkSession.read.schema(rows.schema).options(**_JSON_OPTIONS).json(path)
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write a Parquet dataset and return it read back."""
-    rows.write.mode(mode).parquet(path)
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet dataset and return it read back."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -106,7 +106,7 @@ def template_lines(
 ) -> list[str]:
     """A correct header of 60 lines whose first instrument has this serial and sensitivity."""
     contact = [" -1 -1 -1", f"{'A. Tester':38} {'+00 5550-0000':20} XXX", "XXX", "1 Example Road   "]
-    located = f"{position[0] + 90:8.3f}{position[1] + 180:8.3f}  250 XXXXX" if position else "not surveyed"
+    located = f"{position[0] + 90:8.3f}{position[1] + 180:8.3f}  250 XXXXX" if position else "not measured"
     horizon = [(0, 1), (90, 7), (180, 7), (270, 2), *[(-1, -1)] * 7]
     return [
         *("*U0001", f"{number:3}  1 2019  1", "".join(f"{code:10}" for code in (2, 3, 21, *[-1] * 5))),

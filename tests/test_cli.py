@@ -55,8 +55,9 @@ def run(spark, site, tmp_path):
     return lambda *arguments: cli.main([*arguments, "--site", str(tmp_path)])
 
 
-def test_the_chain_leaves_every_stage_on_disk(spark, site, run):
+def test_the_chain_leaves_every_stage_on_disk(spark, site, run, caplog):
     assert run("chain") == 0
+    assert f"1 finding(s) in {site.reports}/refused_requests" in caplog.text
 
     expected = archive_bytes(2020, 4, {LAST_MINUTE: {"glo_avg": 1.5, "press": 950}})
     assert visible_files(site.archives) == {"kxt0420.dat": expected}
