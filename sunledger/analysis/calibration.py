@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame
 
 from sunledger.analysis.neighbours import nearby_pairs, shared_minutes
 from sunledger.analysis.physics import COMPONENTS, DAYLIGHT, with_sun_height
-from sunledger.functions.clock import OBS_DATE
+from sunledger.functions.clock import OBS_DATE, plus_minutes
 from sunledger.functions.sql import exprs, over, string_array
-from sunledger.layout import SOLAR_MEANS
+from sunledger.layout import MONTH_KEY, SOLAR_MEANS
 from sunledger.operators.rules import Limits, good_minutes
 from sunledger.workspace import StagedTable, checkpoint
 
-# Minutes that a daily ratio needs, days compared on each side of a step, and the fewest days
-# that can show a step or a trend.
-MIN_MINUTES, STEP_DAYS, MIN_STEP_DAYS, MIN_TREND_DAYS = 30, 7, 3, 5
+# Ratios are taken between means over this many minutes, and a day needs this many of them.
+SPAN_MINUTES, MIN_SPANS = 10, 3
+# Days compared on each side of a step, and the fewest days that can show a step or a trend.
+STEP_DAYS, MIN_STEP_DAYS, MIN_TREND_DAYS = 7, 3, 5
 # A change counts if it is at least this share of the reading and this many standard errors.
 MIN_CHANGE, SIGNIFICANCE = 0.02, 4
 
@@ -34,28 +35,37 @@ _EXPECTED = {
 }
 
 # Neighbours are comparable under the same sky: both in unobstructed sun, or both overcast.
-_SAME_SKY = "(least(dir_avg_a, dir_avg_b) > 600 OR greatest(dir_avg_a, dir_avg_b, 0) < 10)"
+_SKY = "CASE WHEN min(dir_avg) > 600 THEN 'sunny' WHEN coalesce(max(dir_avg), 0) < 10 THEN 'overcast' END"
 
 
 def _median_log_ratio(measured: str, expected: str, usable: str) -> str:
-    """An aggregate over a day's minutes; the median shrugs off spikes and passing shadows."""
+    """An aggregate over a day's spans; the median shrugs off spikes and passing shadows."""
     bright = f"{usable} AND {measured} > {DAYLIGHT} AND {expected} > {DAYLIGHT}"
     ratio = f"IF({bright}, ln({measured} / ({expected})), NULL)"
-    return f"IF(count({ratio}) >= {MIN_MINUTES}, median({ratio}), NULL)"
+    return f"IF(count({ratio}) >= {MIN_SPANS}, median({ratio}), NULL)"
+
+
+def _span_means(minutes: DataFrame) -> DataFrame:
+    """Means of nearly complete spans, which makes the join between neighbours ten times smaller."""
+    start = plus_minutes("ts", f"-(minute(ts) % {SPAN_MINUTES})")
+    means = (f"IF(count({m}) >= {SPAN_MINUTES - 1}, avg({m}), NULL) AS {m}" for m in SOLAR_MEANS)
+    return minutes.groupBy(*MONTH_KEY, *exprs(f"{start} AS ts")).agg(
+        *exprs(*means, "avg(mu) AS mu", f"{_SKY} AS sky")
+    )
 
 
 def daily_ratios(solar: DataFrame, sites: StagedTable, limits: Limits) -> DataFrame:
     """Rows of (station, measure, yardstick, day, level), level being the logarithm of the ratio."""
-    minutes = checkpoint(good_minutes(solar, limits, SOLAR_MEANS).drop("line_no", "n_copies"))
+    spans = checkpoint(_span_means(with_sun_height(good_minutes(solar, limits, SOLAR_MEANS), sites)))
     day = exprs(f"{OBS_DATE} AS day")
-    own = with_sun_height(minutes, sites).groupBy("station", *day).agg(
+    own = spans.groupBy("station", *day).agg(
         *exprs(*(f"{_median_log_ratio(m, *_EXPECTED[m])} AS {m}" for m in COMPONENTS))
     )
     by_components = own.unpivot(["station", "day"], list(COMPONENTS), "measure", "level")
 
-    shared = shared_minutes(minutes, nearby_pairs(solar, sites), SOLAR_MEANS)
+    shared = shared_minutes(spans, nearby_pairs(spans, sites), (*SOLAR_MEANS, "sky"))
     pairs = shared.groupBy("station_a", "station_b", *day).agg(
-        *exprs(*(f"{_median_log_ratio(f'{m}_a', f'{m}_b', _SAME_SKY)} AS {m}" for m in SOLAR_MEANS))
+        *exprs(*(f"{_median_log_ratio(f'{m}_a', f'{m}_b', 'sky_a = sky_b')} AS {m}" for m in SOLAR_MEANS))
     )
     both_ways = pairs.unpivot(["station_a", "station_b", "day"], list(SOLAR_MEANS), "measure", "a_to_b")
     both_ways = both_ways.selectExpr(
@@ -125,7 +135,9 @@ def sensitivity_periods(ratios: DataFrame, history: DataFrame) -> DataFrame:
     )
     drifts = f"""n_days >= {MIN_TREND_DAYS} AND abs(trend) >= {MIN_CHANGE}
                  AND r2 * (n_days - 2) >= {SIGNIFICANCE**2} * (1 - r2)"""
-    assessed = fitted.selectExpr("*", f"IF({drifts}, trend, NULL) AS drift", "trunc(first_day, 'MM') AS month")
+    assessed = fitted.selectExpr(
+        "*", f"IF({drifts}, trend, NULL) AS drift", "trunc(first_day, 'MM') AS month"
+    )
 
     # A sensor has at most one piece per week and yardstick, so the list of them stays short.
     siblings = f"collect_list(struct(yardstick, first_day, last_day, step, drift)) {over(_SERIES[:2])}"

@@ -7,7 +7,7 @@ of the known columns in its file, so one plan reads any number of different head
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -37,6 +37,7 @@ STRICT_COLUMNS = ("timestamp", *MEASURES)
 _BEFORE_ALL_LINES = -(2**63)
 _IS_HEADER = "(line_no = first_line_no)"
 _IS_DATA = f"(NOT {_IS_HEADER} AND startswith({text.left_stripped('line')}, station))"
+_HAS_SURPLUS = "size(fields) > n_columns"
 _MISSING = "|".join(map(re.escape, ("", *MISSING_TOKENS)))
 
 
@@ -75,7 +76,7 @@ def describe_feed_files(files: DataFrame, dialect: Dialect = STANDARD) -> DataFr
         .selectExpr("*", f"{text.stripped('first_line')} AS header")
         .selectExpr("*", f"{separator} AS separator")
         .selectExpr("*", f"{text.csv_fields('header', 'separator')} AS columns")
-        .selectExpr("*", f"{places} AS places")
+        .selectExpr("*", "size(columns) AS n_columns", f"{places} AS places")
         .selectExpr("*", "aggregate(reverse(places), 0, (bits, at) -> bits * 2 + int(at >= 0)) AS named")
     )
 
@@ -124,7 +125,8 @@ def _numbers() -> str:
     decimal = listed(str(NUMBER_COLUMNS.index(measure)) for measure in DECIMAL_MEASURES)
     is_infinity = f"index IN ({decimal}) AND {text.matches(field, text.padded('-?inf'))}"
     value = text.reading(field, _MISSING, otherwise=f"IF({is_infinity}, double({field}), {NAN})")
-    return f"transform(slice(places, 2, {len(NUMBER_COLUMNS)}), (place, index) -> {value})"
+    places = f"slice(places, 2, {len(NUMBER_COLUMNS)})"
+    return f"transform({places}, (place, index) -> IF(place < 0, NULL, {value}))"
 
 
 def _is_unreadable(column: str) -> str:
@@ -143,12 +145,12 @@ def _typed(lines: DataFrame, dialect: Dialect) -> DataFrame:
     bare = text.without_final("line", "\r")
     split = lines.selectExpr("*", f"{text.csv_fields(bare, 'separator')} AS fields")
     values = computed_once(split, ts=_time(dialect), numbers=_numbers())
-    faults = ["size(fields) > size(columns)", *map(_is_unreadable, STRICT_COLUMNS)]
+    flaws = [_HAS_SURPLUS, *map(_is_unreadable, STRICT_COLUMNS)]
     return values.selectExpr(
         "*",
         *(f"{nan_as_null(f'numbers[{at}]')} AS {name}" for at, name in enumerate(NUMBER_COLUMNS)),
         *(f"IF({_is_given(name)}, {_field(name)}, NULL) AS {name}" for name in TEXT_COLUMNS),
-        f"{any_of(faults)} AS is_bad",
+        f"{any_of(flaws)} AS is_bad",
     )
 
 
@@ -179,7 +181,7 @@ def faults(lines: DataFrame) -> DataFrame:
         for column in STRICT_COLUMNS
     )
     surplus = "struct('*' AS column_name, 'extra_fields' AS problem, string(NULL) AS field_text)"
-    found = f"IF(size(fields) > size(columns), array({surplus}), array_compact(array({unreadable})))"
+    found = f"IF({_HAS_SURPLUS}, array({surplus}), array_compact(array({unreadable})))"
     return typed_rows(lines).where("is_bad").selectExpr("file_path", "line_no", f"inline({found})")
 
 
@@ -248,7 +250,7 @@ def csv_lines(rows: DataFrame) -> DataFrame:
     null and non-finite values become empty fields, and numbers read back to the same double.
     """
 
-    def per_feed(line_of) -> str:
+    def per_feed(line_of: Callable[[Sequence[str]], str]) -> str:
         cases = (f"WHEN '{feed}' THEN {line_of(names)}" for feed, names in FEED_MEASURES.items())
         return f"CASE feed {' '.join(cases)} END AS line"
 

@@ -21,6 +21,7 @@ from sunledger.layout import (
     Field,
     RecordLine,
 )
+from sunledger.operators.columns import computed_once
 
 _FIELDS = FIRST_LINE.fields + SECOND_LINE.fields
 
@@ -79,7 +80,7 @@ def with_time_key(minutes: DataFrame) -> DataFrame:
 
 def with_record_lines(minutes: DataFrame) -> DataFrame:
     """Add first_line and second_line to rows that have ts and the 19 measures."""
-    printed = with_time_key(minutes).selectExpr("*", f"{printed_values(_FIELDS)} AS texts")
+    printed = computed_once(with_time_key(minutes), texts=printed_values(_FIELDS))
     return printed.selectExpr(
         *minutes.columns, f"{_line(FIRST_LINE)} AS first_line", f"{_line(SECOND_LINE)} AS second_line"
     )

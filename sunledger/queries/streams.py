@@ -38,7 +38,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row-per-minute weather table, maintained from a stream with repeats and late rows."""
     tables, inbox, folder = _prepare(spark, data_dir)
-    table = readings.clean_weather(inbox.weather, folder)
+    table = readings.clean_weather(inbox.weather, folder, readings.BY_MONTH)
     replay(inbox, table.start, weather_readings=tables.weather)
     return table.read()
 
@@ -46,7 +46,7 @@ def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_join_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The solar and weather streams combined per station-minute, whichever side arrives first."""
     tables, inbox, folder = _prepare(spark, data_dir)
-    table = readings.joined_feeds(inbox.both, folder)
+    table = readings.joined_feeds(inbox.both, folder, readings.BY_MONTH)
     replay(inbox, table.start, solar_readings=tables.solar, weather_readings=tables.weather)
     return table.read()
 
@@ -54,7 +54,7 @@ def stream_join_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming solar readings by station and hour, with an alert where many break the rules."""
     tables, inbox, folder = _prepare(spark, data_dir)
-    table = readings.hourly_quality(inbox.solar, tables.limits, folder)
+    table = readings.hourly_quality(inbox.solar, tables.limits, folder, readings.BY_MONTH)
     replay(inbox, table.start, solar_readings=tables.solar)
     return table.read()
 

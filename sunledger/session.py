@@ -6,24 +6,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
-    # Parsing text costs far more than opening a file, so tasks should be balanced by bytes.
-    "spark.sql.files.openCostInBytes": "65536",
-    # Minute rows compress so well that a megabyte of shuffle data is too much work to merge.
+# Parsing and printing take far more time per byte than Spark assumes, so tasks get fewer bytes.
+TUNING = {
+    "spark.sql.files.openCostInBytes": "64k",
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.maxPartitionNum": "200000",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
-def get_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs.
 
-    The jobs need no setting of their own: all times are zone-less, so results do not depend on
-    the session's time zone. On a cluster, set ``spark.checkpoint.dir`` to a shared folder.
+    ``TUNING`` fills in what nobody has configured. No result depends on it, or on the session's
+    time zone, so the jobs run in any other session too.
     """
-    builder = SparkSession.builder.appName("sunledger")
+    builder = SparkSession.builder.appName("sunledger").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map=DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

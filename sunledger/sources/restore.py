@@ -15,7 +15,7 @@ from sunledger.operators.ordering import has_holes, with_position
 from sunledger.sources.named_files import write_lines, write_pieces
 
 _PLAIN_NAME = r"[A-Za-z0-9][\w-]{0,99}+"
-_LOGGER_LOCATION = "concat('shelf_', pmod(file_id, 32), '/file_', file_id, '.dat')"
+_LOGGER_LOCATION = "concat('shelf_', pmod(file_id, 40), '/file_', file_id, '.dat')"
 
 
 def _stored_name(extension: str) -> str:

@@ -22,7 +22,7 @@ from sunledger.workspace import checkpoint
 def record_batch(summary: DataFrame, batch_id: int, journal: str) -> DataFrame | None:
     """Journal a batch by its integer column ``part``; return all entries of the parts it has.
 
-    Parts are days, months or station groups, so their list is short. An empty batch gives None.
+    Parts are days or months, so their list is short. An empty batch gives None.
     """
     parts = [row.part for row in summary.select("part").distinct().collect()]
     if not parts:

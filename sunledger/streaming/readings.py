@@ -14,18 +14,18 @@ from sunledger.streaming.journal import LiveTable
 # An hour raises an alert when more than one row in this many breaks a rule.
 ALERT_ONE_IN = 10
 
+# How a table is divided, for its whole life; a batch rewrites each part in which it has a row.
+# Days suit frequent small batches from a large network, months suit batches that span years.
+BY_DAY = "year(ts) * 10000 + month(ts) * 100 + day(ts)"
+BY_MONTH = "year(ts) * 100 + month(ts)"
 
-def _day_part(ts: str) -> str:
-    """The day as a number such as 20240229. A late row costs a rewrite of its own day only."""
-    return f"year({ts}) * 10000 + month({ts}) * 100 + day({ts}) AS part"
 
-
-def clean_weather(weather: DataFrame, folder: str) -> LiveTable:
+def clean_weather(weather: DataFrame, folder: str, part: str = BY_DAY) -> LiveTable:
     """One row per weather minute with n_copies. The lowest line_no wins, whenever it arrives."""
     shown = (*MINUTE_KEY, "line_no", *WEATHER, "n_copies")
 
     def summarise(batch: DataFrame) -> DataFrame:
-        return kept_rows(batch, WEATHER).selectExpr(*shown, _day_part("ts"))
+        return kept_rows(batch, WEATHER).selectExpr(*shown, f"{part} AS part")
 
     def combine(history: DataFrame) -> DataFrame:
         firsts = (f"min_by({measure}, line_no) AS {measure}" for measure in WEATHER)
@@ -36,12 +36,12 @@ def clean_weather(weather: DataFrame, folder: str) -> LiveTable:
     return LiveTable(weather, folder, summarise, combine)
 
 
-def joined_feeds(rows: DataFrame, folder: str) -> LiveTable:
+def joined_feeds(rows: DataFrame, folder: str, part: str = BY_DAY) -> LiveTable:
     """One row per station-minute of either feed, with the kept solar means and weather values."""
 
     def summarise(batch: DataFrame) -> DataFrame:
         kept = kept_rows(batch, SOLAR_MEANS + WEATHER, by=["feed"])
-        return kept.selectExpr("feed", *MINUTE_KEY, "line_no", *SOLAR_MEANS, *WEATHER, _day_part("ts"))
+        return kept.selectExpr("feed", *MINUTE_KEY, "line_no", *SOLAR_MEANS, *WEATHER, f"{part} AS part")
 
     def side(feed: str, name: str, measures: tuple[str, ...]) -> list[str]:
         line_no = f"IF(feed = '{feed}', line_no, NULL)"
@@ -56,12 +56,12 @@ def joined_feeds(rows: DataFrame, folder: str) -> LiveTable:
     return LiveTable(rows, folder, summarise, combine)
 
 
-def hourly_quality(solar: DataFrame, limits: Limits, folder: str) -> LiveTable:
+def hourly_quality(solar: DataFrame, limits: Limits, folder: str, part: str = BY_DAY) -> LiveTable:
     """Per station and hour: all rows with a time, the incomplete and invalid ones, and an alert."""
     incomplete = any_of(f"{measure} IS NULL OR isnan({measure})" for measure in SOLAR)
 
     def summarise(batch: DataFrame) -> DataFrame:
-        hour = exprs(_day_part("ts"), "station", f"{HOUR_START} AS hour_start")
+        hour = exprs(f"{part} AS part", "station", f"{HOUR_START} AS hour_start")
         return batch.where("ts IS NOT NULL").groupBy(*hour).agg(
             *exprs(
                 "count(*) AS n_rows",

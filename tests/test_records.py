@@ -11,18 +11,23 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sunledger.layout import FIRST_LINE, MEASURE_FIELDS, MEASURES, SECOND_LINE
+from sunledger.layout import FIRST_LINE, MEASURES, SECOND_LINE
 from sunledger.operators import records
 from sunledger.sources.tables import doubles
-from tests.support import printed, rows_of
+from tests.support import record, rows_of
+
+NOON = datetime(2020, 4, 2, 12)
 
 
 def _assert_printed_like_python(spark, values):
-    whole, decimal = MEASURE_FIELDS[:2]
+    """Each value once in a whole-number and once in a decimal field, the other fields missing."""
     column = pa.array(values, pa.float64())
-    frame = spark.createDataFrame(pa.table({whole.name: column, decimal.name: column}))
-    texts = frame.selectExpr(f"{records.printed_values([whole, decimal])} AS texts").toArrow()
-    assert texts["texts"].to_pylist() == [[printed(v, False), printed(v, True)] for v in values]
+    frame = spark.createDataFrame(pa.table({"glo_avg": column, "tp_sfc": column}))
+    others = (f"double(NULL) AS {measure}" for measure in MEASURES if measure not in frame.columns)
+    minutes = frame.selectExpr("*", f"TIMESTAMP_NTZ '{NOON}' AS ts", *others)
+    lines = records.with_record_lines(minutes).selectExpr("array(first_line, second_line) AS lines")
+    expected = [record(NOON, {"glo_avg": value, "tp_sfc": value}) for value in values]
+    assert lines.toArrow()["lines"].to_pylist() == expected
 
 
 def test_ties_and_their_neighbours_round_by_the_exact_binary_value(spark):
@@ -50,7 +55,7 @@ def test_any_double_is_printed_like_python(spark, values):
 def test_a_minute_becomes_two_fixed_width_lines(spark):
     solar = (812.5, 3.25, 805.5, 820.4, 700.49, 0.35, 690, 711.5)
     solar += (120.5, 1.05, 118, 123, 401.2, 0.45, 400, 402)
-    row = ("KXT", datetime(2020, 4, 2, 12), *map(float, (*solar, 23.45, 55, 968.5)))
+    row = ("KXT", NOON, *map(float, (*solar, 23.45, 55, 968.5)))
     minutes = spark.createDataFrame([row], f"station string, ts timestamp_ntz, {doubles(MEASURES)}")
     assert rows_of(records.record_lines(minutes), "body_line_no", "line") == [
         (4321, "  2  720    812   3.2  806  820    700   0.3  690  712"),
