@@ -34,7 +34,6 @@ KNOWN_COLUMNS = ("timestamp", *NUMBER_COLUMNS, *TEXT_COLUMNS)
 # A field of these columns that cannot be read makes its line bad.
 STRICT_COLUMNS = ("timestamp", *MEASURES)
 
-_BEFORE_ALL_LINES = -(2**63)
 _IS_HEADER = "(line_no = first_line_no)"
 _IS_DATA = f"(NOT {_IS_HEADER} AND startswith({text.left_stripped('line')}, station))"
 _HAS_SURPLUS = "size(fields) > n_columns"
@@ -243,10 +242,10 @@ class ParsedFeeds:
         return lookup(self.rows, self.rejected_files.select(*FILE_KEY), FILE_KEY, how="anti")
 
 
-def csv_lines(rows: DataFrame) -> DataFrame:
-    """Render SD and MD rows as (file_name, line_no, line) of their monthly CSV files.
+def csv_lines(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Render SD and MD rows as file_name, line and the ``order`` columns of their monthly CSV files.
 
-    Rows keep their ``line_no`` order behind one header line per file. Times are cut to the second,
+    Each file also gets a header line, whose null order puts it first. Times are cut to the second,
     null and non-finite values become empty fields, and numbers read back to the same double.
     """
 
@@ -262,7 +261,5 @@ def csv_lines(rows: DataFrame) -> DataFrame:
         return f"array_join(array(station, substring_index(string(ts), '.', 1), {values}), ',', '')"
 
     file_name = f"{feed_path('feed')} AS file_name"
-    files = rows.select(*FILE_KEY).distinct()
-    return files.selectExpr(file_name, f"{_BEFORE_ALL_LINES} AS line_no", per_feed(header)).union(
-        rows.selectExpr(file_name, "line_no", per_feed(record))
-    )
+    headers = rows.select(*FILE_KEY).distinct().selectExpr(file_name, per_feed(header))
+    return rows.selectExpr(file_name, per_feed(record), *order).unionByName(headers, allowMissingColumns=True)

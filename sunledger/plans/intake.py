@@ -9,12 +9,10 @@ from sunledger.errors import require_none
 from sunledger.layout import MEASURES
 from sunledger.operators import loggers
 from sunledger.operators.catalog import UNKNOWN_FEED, catalog, placed
-from sunledger.operators.feeds import csv_lines
 from sunledger.operators.rules import Limits
 from sunledger.plans.site import Site
 from sunledger.sources.datasets import write_json
-from sunledger.sources.named_files import write_lines
-from sunledger.sources.trees import read_logger_lines
+from sunledger.sources.trees import read_logger_lines, write_feed_tree
 from sunledger.workspace import checkpoint, stage
 
 _SKIP_REASON = f"""CASE WHEN station IS NULL THEN 'no_station'
@@ -31,22 +29,6 @@ def write_catalog(listing: DataFrame, site: Site) -> DataFrame:
     return index
 
 
-def _in_feed_order(records: DataFrame) -> DataFrame:
-    """Assign records to the month of their own time, with a line_no that rises in file order.
-
-    Sorting by range spreads even one overfull month, or one repeated minute, over many tasks.
-    """
-    return records.orderBy("station", "feed", "ts", "file_id", "line_no").selectExpr(
-        "feed",
-        "upper(station) AS station",
-        "year(ts) AS file_year",
-        "month(ts) AS file_month",
-        "monotonically_increasing_id() AS line_no",
-        "ts",
-        *MEASURES,
-    )
-
-
 def format_logger_files(
     files: DataFrame,
     aliases: DataFrame,
@@ -78,4 +60,7 @@ def format_logger_files(
     source = ("file_id", "line_no", "station", "feed", "ts", "reason")
     assessed = checkpoint(assessed.selectExpr(*source, "IF(reason IS NULL, NULL, line) AS line", *MEASURES))
     site.set_aside("logger_records", assessed.where("reason IS NOT NULL").select(*source, "line"))
-    return write_lines(csv_lines(_in_feed_order(assessed.where("reason IS NULL"))), site.feeds)
+    valid = assessed.where("reason IS NULL").withColumns(
+        {"station": F.upper("station"), "file_year": F.year("ts"), "file_month": F.month("ts")}
+    )
+    return write_feed_tree(valid, site.feeds, order=("ts", "file_id", "line_no"))

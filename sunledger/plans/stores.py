@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.functions.names import IS_STATION
-from sunledger.functions.sql import any_of, listed, nan_as_null
+from sunledger.functions.sql import any_of, listed, literal, nan_as_null
 from sunledger.layout import FEED_FOLDERS, FEED_MEASURES, MEASURES, MONTH_KEY, SOLAR, WEATHER, WIND
 from sunledger.operators import feeds
 from sunledger.operators.feeds import FILE_KEY, ParsedFeeds
@@ -16,15 +16,16 @@ from sunledger.operators.rules import Limits, with_broken_rules
 from sunledger.operators.skew import lookup
 from sunledger.plans.site import Site
 from sunledger.sources.datasets import new_run_folder, read_dataset, replace_partitions, write_parquet
-from sunledger.sources.named_files import write_lines
 from sunledger.sources.tables import doubles
-from sunledger.sources.trees import read_feed_tree
-from sunledger.workspace import checkpoint
+from sunledger.sources.trees import read_feed_tree, write_feed_tree
+from sunledger.workspace import checkpoint, stage
 
 # A station-month is the unit of delivery, so it is also the unit in which a store is rewritten.
 # Codes that no CSV file can have share one folder, since not every text can name a folder.
 _PARTITION_KEY = ("file_year", "file_month", "station_folder")
 _STATION_FOLDER = f"IF({IS_STATION}, station, 'other') AS station_folder"
+# An ordinary file is one slice; one that is swollen with repeats is written by many tasks.
+_FILE_SLICE = "line_no DIV 65536"
 
 _MONTH_COLUMNS = "station string, file_year int, file_month int"
 _SCHEMAS = {
@@ -33,14 +34,29 @@ _SCHEMAS = {
 }
 
 
-def _write_months(rows: DataFrame, site: Site, store: str) -> None:
-    replace_partitions(rows.selectExpr("*", _STATION_FOLDER), f"{site.datasets}/{store}", _PARTITION_KEY)
+def _write_months(rows: DataFrame, site: Site, store: str, split_by: str | None = None) -> None:
+    located = rows.selectExpr("*", _STATION_FOLDER)
+    replace_partitions(located, f"{site.datasets}/{store}", _PARTITION_KEY, split_by)
 
 
 def _read_months(spark: SparkSession, site: Site, store: str) -> DataFrame:
     return read_dataset(spark, f"{site.datasets}/{store}", f"{_SCHEMAS[store]}, station_folder string")
 
 
+def _read_touched_months(site: Site, store: str, changes: DataFrame) -> DataFrame:
+    """The stored rows of the station-months in ``changes``.
+
+    A join alone would scan the whole store. Station codes and months are few enough to be named
+    in a filter, with which Spark skips the other partitions.
+    """
+    touched = stage(changes.selectExpr("file_year", "file_month", _STATION_FOLDER).distinct())
+    stored = _read_months(changes.sparkSession, site, store)
+    for key in ("station_folder", "concat(file_year, '-', file_month)"):
+        values = touched.rows.selectExpr(f"collect_set({key})").first()[0]
+        stored = stored.where(f"{key} IN ({listed(map(literal, values)) or 'NULL'})")
+    return lookup(stored, touched, _PARTITION_KEY, salt_by=["ts"])
+
+
 def _read_delivery(spark: SparkSession, site: Site, feed: str) -> ParsedFeeds:
     delivery = ParsedFeeds.from_lines(read_feed_tree(spark, site.feeds, [feed]), FEED_MEASURES[feed])
     site.report("rejected_feed_files", delivery.rejected_files)
@@ -53,7 +69,8 @@ def consolidate_feeds(
     """Gather the CSV tree into one dataset per feed type, ``feeds/feed=SD`` and so on.
 
     Nothing is filtered, rounded or filled. Columns without a type of their own are kept in the map
-    other_fields, and a bad line keeps its text in bad_line. Returns the datasets read back.
+    other_fields, and a bad line keeps its text in bad_line. A rerun replaces each station-year
+    for which the tree has rows. Returns the datasets read back.
     """
     typed = (*MEASURES, *WIND, "note")
     rows = feeds.typed_rows(read_feed_tree(spark, site.feeds, feed_types)).selectExpr(
@@ -66,20 +83,20 @@ def consolidate_feeds(
         "IF(is_bad, line, NULL) AS bad_line",
     )
     path = f"{site.datasets}/feeds"
-    replace_partitions(rows, path, ("feed", "station", "file_year"))
+    replace_partitions(rows, path, ("feed", "station", "file_year"), _FILE_SLICE)
     stored = read_dataset(spark, path, rows.schema).select(rows.columns)
     return stored.where(stored.feed.isin(*feed_types))
 
 
 def export_monthly_feeds(rows: DataFrame, site: Site) -> DataFrame:
     """Write stored rows of both feeds as the CSV tree; return (file_name, n_bytes) of each file."""
-    return write_lines(feeds.csv_lines(rows.where(IS_STATION)), site.feeds)
+    return write_feed_tree(rows.where(IS_STATION), site.feeds)
 
 
 def load_solar_store(solar: DataFrame, site: Site) -> None:
     """Put stored solar readings, unchanged, into the solar store."""
     rows = solar.selectExpr(*MONTH_KEY, "line_no", "ts", *SOLAR, "'stored' AS origin")
-    _write_months(rows, site, "solar")
+    _write_months(rows, site, "solar", _FILE_SLICE)
 
 
 def read_solar_store(spark: SparkSession, site: Site) -> DataFrame:
@@ -97,7 +114,7 @@ def merge_redelivered_months(spark: SparkSession, site: Site) -> None:
     delivery = _read_delivery(spark, site, "SD")
     rows = delivery.readable_rows().drop("feed").selectExpr("*", "'delivered' AS origin")
     emptied = delivery.readable_files.where("data_lines = 0").select(*MONTH_KEY)
-    _write_months(rows.unionByName(emptied, allowMissingColumns=True), site, "solar")
+    _write_months(rows.unionByName(emptied, allowMissingColumns=True), site, "solar", _FILE_SLICE)
 
 
 def _weather_minutes(readings: DataFrame) -> DataFrame:
@@ -123,8 +140,7 @@ def upsert_weather_minutes(spark: SparkSession, site: Site) -> None:
     """
     values = f"struct({listed(WEATHER)})"
     changes = checkpoint(_weather_minutes(_read_delivery(spark, site, "MD").readable_rows()))
-    touched = changes.selectExpr("file_year", "file_month", _STATION_FOLDER).distinct()
-    stored = lookup(_read_months(spark, site, "weather_minutes"), touched, _PARTITION_KEY, salt_by=["ts"])
+    stored = _read_touched_months(site, "weather_minutes", changes)
     both = stored.selectExpr(*MONTH_KEY, "ts", f"{values} AS old").join(
         changes.selectExpr(*MONTH_KEY, "ts", f"{values} AS new"), [*MONTH_KEY, "ts"], "full"
     )

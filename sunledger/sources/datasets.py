@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.sources.folders import Folder
@@ -37,10 +38,17 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], split_by: str | None = None
+) -> None:
     """Replace the partitions that occur in ``rows`` and leave all others as they are.
 
-    Rebalancing gathers a small partition into one file and shares a large one among many tasks.
+    A small partition is gathered into one file. A large one is shared among tasks by the expression
+    ``split_by`` or, without it, by its size in bytes.
     """
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    if split_by:
+        gathered = rows.repartition(*partition_by, F.expr(split_by))
+    else:
+        gathered = rows.hint("rebalance", *partition_by)
+    writer = gathered.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from sunledger.functions.sql import listed
 from sunledger.operators.ordering import LINE_BLOCK
 from sunledger.sources import file_tasks
 from sunledger.sources.folders import Folder
@@ -48,19 +49,24 @@ def write_pieces(pieces: DataFrame, folder: str, compressed: bool = False) -> Da
     return stage(written).rows
 
 
-def write_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Write rows of (file_name, line_no, line) as LF-terminated files in ``line_no`` order.
+def _joined_blocks(lines: DataFrame, order: Sequence[str]) -> DataFrame:
+    if list(order) != ["line_no"]:
+        # Sorting by range spreads even one overfull file, or one repeated minute, over many tasks.
+        lines = lines.orderBy("file_name", *order).withColumn("line_no", F.monotonically_increasing_id())
+    text = r"concat_ws('\n', sort_array(collect_list(struct(line_no, line))).line) || '\n' AS text"
+    return lines.groupBy("file_name", F.expr(f"{LINE_BLOCK} AS piece_no")).agg(F.expr(text))
+
+
+def write_lines(lines: DataFrame, folder: str, order: Sequence[str] = ("line_no",)) -> DataFrame:
+    """Write each ``line`` to its ``file_name``, ended by LF. ``order`` is unique within a file.
 
     If a file is too long for one task to sort, blocks of lines are first sorted and joined in
     parallel, and the task that owns the file only copies finished blocks into it.
     """
-    if lines.groupBy("file_name").count().where(f"count > {TASK_LINES}").isEmpty():
-        pieces = lines.selectExpr("file_name", "line_no AS piece_no", r"line || '\n' AS text")
-    else:
-        text = r"concat_ws('\n', sort_array(collect_list(struct(line_no, line))).line) || '\n'"
-        blocks = lines.groupBy("file_name", F.expr(f"{LINE_BLOCK} AS piece_no"))
-        pieces = blocks.agg(F.expr(f"{text} AS text"))
-    return write_pieces(pieces, folder)
+    if not lines.groupBy("file_name").count().where(f"count > {TASK_LINES}").isEmpty():
+        return write_pieces(_joined_blocks(lines, order), folder)
+    place = f"struct({listed(order)}) AS piece_no"
+    return write_pieces(lines.selectExpr("file_name", place, r"line || '\n' AS text"), folder)
 
 
 def compress_files(files: DataFrame, folder: str, target_folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The network's four kinds of text files, read from their folders."""
+"""The network's four kinds of text files, in their folders."""
 
 from __future__ import annotations
 
@@ -12,10 +12,10 @@ from sunledger.functions.names import feed_glob
 from sunledger.functions.sql import literal
 from sunledger.layout import FEED_FOLDERS
 from sunledger.operators.archive_reading import Archives
-from sunledger.operators.feeds import STANDARD, Dialect, describe_feed_files
+from sunledger.operators.feeds import STANDARD, Dialect, csv_lines, describe_feed_files
 from sunledger.operators.skew import lookup
 from sunledger.sources.folders import Folder
-from sunledger.sources.named_files import list_files
+from sunledger.sources.named_files import list_files, write_lines
 from sunledger.sources.text_files import read_lines, read_texts
 from sunledger.workspace import stage
 
@@ -32,6 +32,11 @@ def read_feed_tree(
     return read_lines(spark, root, feed_glob(*feeds), only, describe, accept_cr_only=True)
 
 
+def write_feed_tree(rows: DataFrame, root: str, order: Sequence[str] = ("line_no",)) -> DataFrame:
+    """Write SD and MD rows into their monthly CSV files; return (file_name, n_bytes) of each."""
+    return write_lines(csv_lines(rows, order), root, order)
+
+
 def read_templates(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
     """Rows of (file_name, template_text). When all are read, empty files are among them."""
     texts = read_texts(spark, folder, "*.txt", only)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from pathlib import Path
 
 from sunledger.operators.readings import both_feeds
 from sunledger.plans import stores
@@ -58,6 +59,15 @@ def test_an_upsert_keeps_undelivered_minutes_and_can_be_repeated(spark, site):
     assert _rejected(spark, site) == [(5, "no_timestamp")]
 
 
+def test_an_upsert_does_not_read_other_months(spark, site):
+    stores.load_weather_minutes(table(spark, "weather_readings", [reading("KXT", MAY, 1)]), site)
+    # Deliberately corrupted, so that reading the month would fail.
+    next(Path(site.datasets).rglob("*.parquet")).write_bytes(b"not Parquet")
+    write_text(site.feeds, feed_path("KXT", 2020, 4, "MD"), [MD_HEADER, f"KXT,{APRIL},1,2,3"])
+    stores.upsert_weather_minutes(spark, site)
+    assert _files_of_month(site, 4)
+
+
 def test_the_first_upsert_creates_the_table(spark, site):
     write_text(site.feeds, feed_path("KXT", 2020, 4, "MD"), [MD_HEADER, f"KXT,{APRIL},1,2,3"])
     stores.upsert_weather_minutes(spark, site)
