@@ -8,12 +8,11 @@ from sunledger.functions import clock
 from sunledger.functions.sql import any_of, exprs, listed, nan_as_null, over
 from sunledger.layout import MEASURES, MONTH_KEY, SOLAR
 from sunledger.operators.columns import per_measure
-from sunledger.operators.feeds import FILE_KEY, ParsedFeeds, describe_feed_files, names_all
+from sunledger.operators.feeds import FILE_KEY, ParsedFeeds, feed_files, names_all, with_headers
 from sunledger.operators.grid import months_with_both_files
-from sunledger.operators.jobs import rows_of_jobs
-from sunledger.operators.ordering import LINE_BLOCK, first_lines, with_previous
+from sunledger.operators.ordering import LINE_BLOCK, with_previous
 from sunledger.operators.readings import MINUTE_KEY, first_copies, kept_rows
-from sunledger.operators.skew import lookup
+from sunledger.operators.skew import lookup, pruned_to
 from sunledger.workspace import stage
 
 
@@ -112,7 +111,7 @@ def delivery_delays(rows: DataFrame) -> DataFrame:
 def header_drift(feed_lines: DataFrame) -> DataFrame:
     """How each CSV file's columns differ from those of its station's previous file of that feed."""
     history = over(["station", "feed"], "file_year, file_month")
-    files = describe_feed_files(first_lines(feed_lines)).selectExpr(
+    files = feed_files(feed_lines).selectExpr(
         "file_path", *FILE_KEY, "array_distinct(columns) AS names"
     )
     linked = files.selectExpr(
@@ -131,6 +130,7 @@ def header_drift(feed_lines: DataFrame) -> DataFrame:
 def redelivery_diff(solar: DataFrame, delivery: ParsedFeeds) -> DataFrame:
     """The minutes that a readable solar file would add to, remove from or change in its month."""
     delivered = delivery.readable_files.where("feed = 'SD'").select(*MONTH_KEY)
+    solar = pruned_to(solar, delivered, MONTH_KEY)
     months = stage(delivered.intersect(solar.select(*MONTH_KEY).distinct()))
 
     def minutes(rows: DataFrame, name: str) -> DataFrame:
@@ -149,11 +149,19 @@ def redelivery_diff(solar: DataFrame, delivery: ParsedFeeds) -> DataFrame:
     )
 
 
-def shadowed_values(feeds: ParsedFeeds) -> DataFrame:
+def _files_that_share_a_measure(feed_lines: DataFrame) -> DataFrame:
+    """The few pairs of SD and MD files worth parsing, with the columns both name as ``shared``."""
+    pair = over(MONTH_KEY)
+    files = feed_files(feed_lines).where("feed IN ('SD', 'MD')")
+    files = files.selectExpr("*", f"IF(count(*) {pair} = 2, bit_and(named) {pair}, 0) AS shared")
+    return files.where(any_of(names_all("shared", [measure]) for measure in MEASURES))
+
+
+def shadowed_values(feed_lines: DataFrame) -> DataFrame:
     """Weather-file values that no archive shows, because the solar file names the same column."""
-    months = months_with_both_files(feeds).selectExpr("*", "sd_named & md_named AS shared")
-    clashing = months.where(any_of(names_all("shared", [measure]) for measure in MEASURES))
-    rows = rows_of_jobs(feeds.rows, clashing, "shared").where(clock.ON_GRID)
+    lines = with_headers(feed_lines, _files_that_share_a_measure(feed_lines))
+    feeds = ParsedFeeds.from_lines(lines, (*MEASURES, "shared"))
+    rows = lookup(feeds.rows.where(clock.ON_GRID), months_with_both_files(feeds), MONTH_KEY, how="semi")
     minutes = rows.groupBy(*MINUTE_KEY, "shared").agg(
         *exprs(
             f"min_by(struct({listed(MEASURES)}), IF(feed = 'SD', line_no, NULL)) AS sd",

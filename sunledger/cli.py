@@ -20,6 +20,7 @@ from sunledger.queries.archives import stored_jobs
 from sunledger.queries.listing import all_queries
 from sunledger.session import get_session
 from sunledger.sources.datasets import write_parquet
+from sunledger.sources.named_files import list_files
 from sunledger.sources.restore import restore_feed_tree, restore_templates
 from sunledger.sources.tables import Warehouse
 from sunledger.sources.trees import list_logger_files, read_archives, read_templates
@@ -110,6 +111,8 @@ def _check(call: Invocation) -> DataFrame:
     """Check the archives for line length, characters and format; fail if any does not pass."""
     verdicts = submission.check_archives(read_archives(call.spark, call.site.archives), call.site)
     require_none(verdicts.where("NOT passed").select("file_name"), f"Failed, see {call.site.reports}")
+    empty = list_files(call.spark, call.site.archives).where("stored_bytes = 0 AND location LIKE '%.dat'")
+    require_none(empty.select("location"), "Empty archives")
     return verdicts
 
 

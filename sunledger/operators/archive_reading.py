@@ -18,6 +18,7 @@ from sunledger.layout import (
     Field,
     RecordLine,
 )
+from sunledger.operators.columns import computed_once
 from sunledger.operators.ordering import with_position
 from sunledger.operators.skew import lookup
 from sunledger.workspace import stage
@@ -160,11 +161,12 @@ def sound_records(paired: DataFrame) -> DataFrame:
     possible = f"""{day} BETWEEN 1 AND day(last_day(header_month))
                    AND {minute} BETWEEN 0 AND {MINUTES_PER_DAY - 1}"""
     ts = plus_minutes("CAST(header_month AS TIMESTAMP_NTZ)", f"({day} - 1) * {MINUTES_PER_DAY} + {minute}")
-    return paired.where(f"in_record AND {_IS_FIRST}").selectExpr(
+    timed = computed_once(paired.where(f"in_record AND {_IS_FIRST}"), ts=f"IF({possible}, {ts}, NULL)")
+    return timed.selectExpr(
         "file_name",
         "line_no",
         "header_month",
-        f"explode(array(IF({possible}, {ts}, NULL))) AS ts",
+        "ts",
         *(f"nullif({_printed_number(f)}, {f.missing_code}) AS {f.name}" for f in MEASURE_FIELDS),
     )
 

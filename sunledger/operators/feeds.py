@@ -80,9 +80,14 @@ def describe_feed_files(files: DataFrame, dialect: Dialect = STANDARD) -> DataFr
     )
 
 
-def with_headers(feed_lines: DataFrame) -> DataFrame:
-    """Bind a table of (file_path, line_no, line) to its headers, as reading a tree does."""
-    files = describe_feed_files(first_lines(feed_lines)).drop("first_line")
+def feed_files(feed_lines: DataFrame) -> DataFrame:
+    """One described row for each feed file in a table of (file_path, line_no, line)."""
+    return describe_feed_files(first_lines(feed_lines)).drop("first_line")
+
+
+def with_headers(feed_lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Bind such a table to its headers, as reading a tree does; ``files`` narrows it to some."""
+    files = feed_files(feed_lines) if files is None else files
     return lookup(on_all_cores(feed_lines), files, ["file_path"])
 
 

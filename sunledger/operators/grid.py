@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from sunledger.functions.clock import MINUTE_OF_DAY, MONTH_MINUTES, MONTH_START, plus_minutes
 from sunledger.functions.sql import exprs, string_array
 from sunledger.layout import MEASURES, MONTH_KEY
-from sunledger.operators.feeds import ParsedFeeds, describe_feed_files, names_all
-from sunledger.operators.jobs import requested_jobs, rows_of_jobs
-from sunledger.operators.ordering import first_lines
+from sunledger.operators.feeds import ParsedFeeds, feed_files, names_all
 from sunledger.operators.readings import MINUTE_KEY, merge_feeds
-from sunledger.workspace import stage, task_count
+from sunledger.operators.skew import lookup
+from sunledger.workspace import task_count
 
 # CSV columns that the grid states itself; a feed's own version never overrides them.
 GRID_COLUMNS = ("timestamp", "acronym", "year", "day", "min")
@@ -39,7 +38,7 @@ def with_calendar_fields(minutes: DataFrame) -> DataFrame:
     )
 
 
-def supplying_feed(column: str) -> str:
+def _supplying_feed(column: str) -> str:
     """SD if the job's solar header names the column, even where it leaves it empty; else MD."""
     return f"IF({names_all('sd_named', [column])}, 'SD', 'MD')"
 
@@ -50,15 +49,9 @@ def months_with_both_files(feeds: ParsedFeeds) -> DataFrame:
     return files.selectExpr(*MONTH_KEY, "SD AS sd_named", "MD AS md_named").dropna()
 
 
-def requested_months_with_both_files(requests: DataFrame, feeds: ParsedFeeds) -> DataFrame:
-    """Those of the :func:`months_with_both_files` that a well-formed request asks for."""
-    months = months_with_both_files(feeds).join(requested_jobs(requests), list(MONTH_KEY), "semi")
-    return stage(months).rows
-
-
 def new_weather_columns(feed_lines: DataFrame) -> DataFrame:
     """Per station-month with both files, the sorted ``new_columns`` that only its MD file brings."""
-    headers = describe_feed_files(first_lines(feed_lines)).groupBy(*MONTH_KEY).agg(
+    headers = feed_files(feed_lines).groupBy(*MONTH_KEY).agg(
         *exprs(
             "max(columns) FILTER (WHERE feed = 'SD') AS solar",
             "max(columns) FILTER (WHERE feed = 'MD') AS weather",
@@ -78,6 +71,6 @@ def merge_feed_files(
     """
     renamed = {column: f"{column}_sd" for column in from_solar}
     sources = {name: "feed = 'SD'" for name in renamed.values()}
-    sources |= {column: f"feed = {supplying_feed(column)}" for column in columns}
-    own_rows = rows_of_jobs(rows.where("feed IN ('SD', 'MD')"), jobs, "sd_named")
+    sources |= {column: f"feed = {_supplying_feed(column)}" for column in columns}
+    own_rows = lookup(rows.where("feed IN ('SD', 'MD')"), jobs.select(*MONTH_KEY, "sd_named"), MONTH_KEY)
     return merge_feeds(own_rows.withColumnsRenamed(renamed), sources)

@@ -8,8 +8,9 @@ from sunledger.functions.names import ARCHIVE_NAME, IS_STATION, TEMPLATE_NAME, f
 from sunledger.functions.sql import exprs, over
 from sunledger.layout import MEASURES, MONTH_KEY
 from sunledger.operators.feeds import names_all
-from sunledger.operators.skew import lookup
+from sunledger.operators.skew import lookup, pruned_to
 from sunledger.operators.templates import with_template
+from sunledger.workspace import stage
 
 READY = "ready"
 
@@ -42,6 +43,11 @@ def requested_jobs(requests: DataFrame) -> DataFrame:
     return distinct_requests(requests.where(_IS_JOB))
 
 
+def among_requested(months: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows of a table with a few rows per station-month whose month is a requested job."""
+    return months.join(requested_jobs(requests), list(MONTH_KEY), "semi")
+
+
 def with_input_paths(jobs: DataFrame) -> DataFrame:
     """Add sd_path and md_path: where in the CSV tree the two inputs of a job belong."""
     return jobs.selectExpr(
@@ -106,10 +112,11 @@ def request_report(requests: DataFrame, assessed: DataFrame) -> DataFrame:
 
 def requested_and_stored(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """The requested jobs for which ``rows`` hold a file of each feed."""
-    stored = rows.groupBy(*MONTH_KEY).agg(
+    jobs = requested_jobs(requests)
+    stored = pruned_to(rows, jobs, MONTH_KEY).groupBy(*MONTH_KEY).agg(
         *exprs("bool_or(feed = 'SD') AND bool_or(feed = 'MD') AS has_both")
     )
-    return requested_jobs(requests).join(stored.where("has_both"), list(MONTH_KEY), "semi")
+    return jobs.join(stored.where("has_both"), list(MONTH_KEY), "semi")
 
 
 def jobs_from_stored_files(requests: DataFrame, rows: DataFrame, templates: DataFrame) -> DataFrame:
@@ -120,4 +127,5 @@ def jobs_from_stored_files(requests: DataFrame, rows: DataFrame, templates: Data
 
 def rows_of_jobs(rows: DataFrame, jobs: DataFrame, *columns: str) -> DataFrame:
     """The readings in the jobs' own files, each with its job's ``columns``."""
-    return lookup(rows, jobs.select(*MONTH_KEY, *columns), MONTH_KEY)
+    wanted = stage(jobs.select(*MONTH_KEY, *columns))
+    return lookup(pruned_to(rows, wanted.rows, MONTH_KEY), wanted, MONTH_KEY)

@@ -53,11 +53,13 @@ def header_cells(lines: DataFrame, aliases: DataFrame) -> DataFrame:
 
     Columns are file_id, header_no, place, raw_name and standard_name, which is null if unmapped.
     """
-    time_names = aliases.where("standard_name = 'timestamp'")
-    first = _cells(lines).join(time_names, "raw_name", "semi").groupBy("file_id").agg(
+    names = stage(aliases)
+    time_names = names.where("standard_name = 'timestamp'")
+    candidates = lookup(_cells(lines), time_names, ["raw_name"], "semi", salt_by=["file_id", "line_no"])
+    first = candidates.groupBy("file_id").agg(
         *exprs("min(line_no) AS header_no", "min_by(line, line_no) AS line")
     )
-    return _cells(first).drop("line").join(aliases, "raw_name", "left")
+    return lookup(_cells(first).drop("line"), names, ["raw_name"], "left", salt_by=["file_id"])
 
 
 def _layouts(cells: DataFrame) -> DataFrame:
@@ -133,11 +135,11 @@ def headerless_files(
     lacking = files.join(layouts, "file_id", "anti")
     if fail:
         require_none(lacking.select("file_path"), "Logger files without a header")
-    lacking = stage(lacking.select("file_id", "file_path", "station", "feed")).rows
-    counts = lookup(lines, lacking.select("file_id"), ["file_id"]).groupBy("file_id").agg(
+    lacking = stage(lacking.select("file_id", "file_path", "station", "feed"))
+    counts = lookup(lines, lacking, ["file_id"], "semi").groupBy("file_id").agg(
         *exprs("count(*) AS n_lines", f"count_if({HAS_TIME}) AS n_timed_lines")
     )
-    counted = lacking.join(counts, "file_id", "left").fillna(0, ["n_lines", "n_timed_lines"])
+    counted = lacking.rows.join(counts, "file_id", "left").fillna(0, ["n_lines", "n_timed_lines"])
     return counted.selectExpr("*", "IF(n_lines = 0, 'empty', 'no_header') AS reason")
 
 
@@ -150,12 +152,12 @@ def recover_records(files: DataFrame, lines: DataFrame, layouts: DataFrame) -> D
     """
     shape = ["station", "n_fields", "time_place"]
     located = files.where("station IS NOT NULL").select("file_id", "station")
-    known = stage(located.join(layouts, "file_id", "left")).rows
-    donors = known.where("header_no IS NOT NULL").groupBy(*shape).agg(
+    known = stage(located.join(layouts, "file_id", "left"))
+    donors = known.rows.where("header_no IS NOT NULL").groupBy(*shape).agg(
         *exprs("min(file_id) AS donor_file_id", "min_by(places, file_id) AS places")
     )
-    orphans = lookup(lines, known.where("header_no IS NULL").select("file_id", "station"), ["file_id"])
-    fields = orphans.selectExpr("*", "split(line, ',') AS fields").selectExpr(
+    orphans = lookup(lines, known.where("header_no IS NULL"), ["file_id"])
+    fields = orphans.selectExpr("file_id", "line_no", "station", "split(line, ',') AS fields").selectExpr(
         "*", "size(fields) AS n_fields", "posexplode(fields) AS (time_place, field)"
     )
     times = fields.selectExpr("*", f"{_field_time('field')} AS ts").where("ts IS NOT NULL")

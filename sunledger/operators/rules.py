@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.sql import any_of, double, exprs, is_finite, listed, literal, nan_as_null
 from sunledger.layout import MEASURES
 from sunledger.operators.readings import kept_rows
+from sunledger.operators.skew import lookup
 
 
 def _with_open_limits(rules: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def with_broken_rules(
         if measure in rows.columns
     )
     values = rows.selectExpr(*keys, "struct(*) AS row", f"inline_outer(array_compact(array({suspects})))")
-    named = values.join(_with_open_limits(rules), "measure", "left").groupBy(*keys).agg(
+    named = lookup(values, _with_open_limits(rules), ["measure"], "left", salt_by=keys).groupBy(*keys).agg(
         *exprs(
             "any_value(row) AS row",
             "collect_list(rule_name) FILTER (WHERE value < lower_limit OR value > upper_limit) AS names",

@@ -1,4 +1,4 @@
-"""Joins and spreads that stay balanced when one key holds a large share of all rows."""
+"""Joining a large table to a smaller one, also when one key holds a large share of all rows."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.sql import listed
+from sunledger.functions.sql import listed, literal
 from sunledger.workspace import StagedTable, stage, task_count
 
 BROADCAST_BYTES = 32 << 20
@@ -47,6 +47,19 @@ def salted_join(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def pruned_to(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows that cannot match the ``table``, by filters that reach the scan of ``rows``.
+
+    A join alone would read everything. Each of ``keys`` must have a small domain, as three-letter
+    codes, years and months do, because its distinct values are listed in the plan.
+    """
+    domains = table.selectExpr(*(f"collect_set({key})" for key in keys)).first()
+    for key, values in zip(keys, domains):
+        texts = (literal(value) if isinstance(value, str) else str(value) for value in sorted(values))
+        rows = rows.where(f"{key} IN ({listed(texts) or 'NULL'})")
+    return rows
+
+
 def on_all_cores(lines: DataFrame) -> DataFrame:
     """Spread a freshly read line table evenly before parsing it, unless it has many splits.
 

@@ -76,11 +76,13 @@ def check_templates(templates: DataFrame) -> DataFrame:
         return f"bigint(size(filter(lines, (line, index) -> index != 1 AND {condition})))"
 
     marker_at = f"array_position(lines, '{BODY_MARKER}')"
+    long_lines = count_lines(f"length(line) > {HEADER_WIDTH}")
+    illegal_lines = count_lines(f"line RLIKE '{text.NOT_PRINTABLE_ASCII}'")
     counted = split_templates(templates).selectExpr(
         "template_name AS file_name",
         "bigint(size(lines)) AS n_lines",
-        f"{count_lines(f'length(line) > {HEADER_WIDTH}')} AS long_lines",
-        f"{count_lines(f'line RLIKE {text.NOT_PRINTABLE_ASCII!r}')} AS illegal_lines",
+        f"{long_lines} AS long_lines",
+        f"{illegal_lines} AS illegal_lines",
         "usable",
         f"{marker_at} > 0 AND {marker_at} = size(lines) AS ends_with_marker",
     )
@@ -124,6 +126,7 @@ def at_positions(rows: DataFrame, sites: StagedTable, salt_by: str = "ts") -> Da
 def station_sites(templates: DataFrame) -> DataFrame:
     """A register of the stations: number, position and the highest point of the horizon."""
     tokens = text.tokens("array_join(slice(site, 8, size(site)), ' ')")
+    # The azimuth is negated so that the greatest pair is the highest point, and on ties the first.
     pairs = """transform(angles, (azimuth, index) ->
                    IF(index % 2 = 0, struct(get(angles, index + 1) AS elevation, -azimuth AS turn), NULL))"""
     horizon = f"filter({pairs}, pair -> pair.elevation IS NOT NULL AND pair.turn BETWEEN -360 AND 0)"

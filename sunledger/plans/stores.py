@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.functions.names import IS_STATION
-from sunledger.functions.sql import any_of, listed, literal, nan_as_null
+from sunledger.functions.sql import any_of, listed, nan_as_null
 from sunledger.layout import FEED_FOLDERS, FEED_MEASURES, MEASURES, MONTH_KEY, SOLAR, WEATHER, WIND
 from sunledger.operators import feeds
 from sunledger.operators.feeds import FILE_KEY, ParsedFeeds
 from sunledger.operators.readings import MINUTE_KEY, kept_rows
 from sunledger.operators.rules import Limits, with_broken_rules
-from sunledger.operators.skew import lookup
+from sunledger.operators.skew import lookup, pruned_to
 from sunledger.plans.site import Site
 from sunledger.sources.datasets import new_run_folder, read_dataset, replace_partitions, write_parquet
 from sunledger.sources.tables import doubles
@@ -44,16 +44,9 @@ def _read_months(spark: SparkSession, site: Site, store: str) -> DataFrame:
 
 
 def _read_touched_months(site: Site, store: str, changes: DataFrame) -> DataFrame:
-    """The stored rows of the station-months in ``changes``.
-
-    A join alone would scan the whole store. Station codes and months are few enough to be named
-    in a filter, with which Spark skips the other partitions.
-    """
+    """The stored rows of the station-months in ``changes``."""
     touched = stage(changes.selectExpr("file_year", "file_month", _STATION_FOLDER).distinct())
-    stored = _read_months(changes.sparkSession, site, store)
-    for key in ("station_folder", "concat(file_year, '-', file_month)"):
-        values = touched.rows.selectExpr(f"collect_set({key})").first()[0]
-        stored = stored.where(f"{key} IN ({listed(map(literal, values)) or 'NULL'})")
+    stored = pruned_to(_read_months(changes.sparkSession, site, store), touched.rows, _PARTITION_KEY)
     return lookup(stored, touched, _PARTITION_KEY, salt_by=["ts"])
 
 
@@ -136,7 +129,7 @@ def read_weather_minutes(spark: SparkSession, site: Site) -> DataFrame:
 def upsert_weather_minutes(spark: SparkSession, site: Site) -> None:
     """Insert or overwrite the minutes of the tree's readable weather files; other minutes stay.
 
-    Only delivered station-months are read and rewritten.
+    Other stations and months are not read, and only delivered station-months are rewritten.
     """
     values = f"struct({listed(WEATHER)})"
     changes = checkpoint(_weather_minutes(_read_delivery(spark, site, "MD").readable_rows()))

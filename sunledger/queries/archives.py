@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.layout import MEASURES, SOLAR
 from sunledger.operators import grid, records
 from sunledger.operators import jobs as job_rules
-from sunledger.operators.feeds import ParsedFeeds, file_summaries, with_headers
+from sunledger.operators.feeds import ParsedFeeds, feed_files, file_summaries, with_headers
 from sunledger.operators.readings import MINUTE_KEY, first_copies, merge_feeds
 from sunledger.operators.templates import header_lines, with_template
 from sunledger.plans import backfill, build
@@ -31,6 +31,11 @@ def requested_templates(tables: Warehouse) -> DataFrame:
     return tables.templates.join(wanted, "file_name", "semi")
 
 
+def _requested_feed_lines(tables: Warehouse) -> DataFrame:
+    files = job_rules.among_requested(feed_files(tables.feed_lines), tables.requests)
+    return with_headers(tables.feed_lines, files)
+
+
 def build_in_scratch(tables: Warehouse) -> tuple[Site, build.Build]:
     """Restore the CSV tree and the templates to a fresh site, and build all requests there."""
     site = Site.in_scratch(tables.spark)
@@ -48,7 +53,7 @@ def build_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each distinct request where its inputs lie, and whether or why not it can be built."""
     tables = Warehouse(spark, data_dir)
-    files = file_summaries(with_headers(tables.feed_lines))
+    files = file_summaries(_requested_feed_lines(tables))
     triples = job_rules.distinct_requests(tables.requests)
     assessed = job_rules.assess_requests(triples, files, tables.templates)
     return job_rules.request_report(tables.requests, assessed)
@@ -64,8 +69,8 @@ def align_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested month's two CSV files on a complete minute grid, neither filled nor rounded."""
     tables = Warehouse(spark, data_dir)
     values, clashing = (*MEASURES, "rain"), ("acronym", "day")
-    feeds = ParsedFeeds.from_lines(with_headers(tables.feed_lines), values + clashing)
-    jobs = grid.requested_months_with_both_files(tables.requests, feeds)
+    feeds = ParsedFeeds.from_lines(_requested_feed_lines(tables), values + clashing)
+    jobs = stage(grid.months_with_both_files(feeds)).rows
     aligned = grid.on_grid(jobs, grid.merge_feed_files(jobs, feeds.rows, values, clashing))
     return grid.with_calendar_fields(aligned).select(
         *MINUTE_KEY, "grid_year", "day_of_year", "minute_of_day", "acronym_sd", "day_sd", *values

@@ -84,5 +84,4 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shadowed_weather_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather values that reach no archive because the solar file names the same column."""
-    lines = with_headers(Warehouse(spark, data_dir).feed_lines)
-    return deliveries.shadowed_values(ParsedFeeds.from_lines(lines))
+    return deliveries.shadowed_values(Warehouse(spark, data_dir).feed_lines)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from sunledger.errors import InputError
+
 
 class Folder:
     """A folder, resolved the way Spark resolves paths: against the default file system."""
@@ -30,6 +32,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def require(self) -> None:
+        if not self.exists():
+            raise InputError(f"No such folder: {self._path.toString()}")
+
     def holds(self, name: str) -> bool:
         return self._file_system.exists(self._new_path(self._path, f"./{name}"))
 

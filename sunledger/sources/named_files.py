@@ -103,8 +103,9 @@ def list_files(spark: SparkSession, folder: str, spread_levels: int = 0) -> Data
     ``location`` is relative to the folder. The subfolders of the first ``spread_levels`` levels
     are dealt out to the executors, which walk them side by side.
     """
-    uri = Folder(spark, folder).uri
-    walk = partial(_in_tasks, task=file_tasks.open_folders, schema=file_tasks.ENTRIES, uri=uri)
+    root = Folder(spark, folder)
+    root.require()
+    walk = partial(_in_tasks, task=file_tasks.open_folders, schema=file_tasks.ENTRIES, uri=root.uri)
     entries = spark.sql(
         "SELECT '' AS location, true AS is_folder, bigint(NULL) AS stored_bytes,"
         " CAST(NULL AS TIMESTAMP_NTZ) AS modified_at"

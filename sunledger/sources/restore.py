@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.names import feed_path
 from sunledger.functions.text import matches
 from sunledger.operators.ordering import has_holes, with_position
+from sunledger.operators.skew import lookup
 from sunledger.sources.named_files import write_lines, write_pieces
 
 _PLAIN_NAME = r"[A-Za-z0-9][\w-]{0,99}+"
@@ -53,7 +54,7 @@ def with_source_names(rows: DataFrame, source: DataFrame, extension: str) -> Dat
     renamed = source.select("file_name").distinct().selectExpr(
         "file_name AS source_name", f"{_stored_name(extension)} AS file_name"
     )
-    restored = rows.join(renamed.where("source_name != file_name"), "file_name", "left")
+    restored = lookup(rows, renamed.where("source_name != file_name"), ["file_name"], "left", rows.columns)
     return restored.withColumn("file_name", F.coalesce("source_name", "file_name")).select(rows.columns)
 
 

@@ -40,11 +40,12 @@ def _few_paths(only: DataFrame) -> list[str] | None:
 
 
 def _start_points(spark: SparkSession, folder: str, paths: list[str] | None) -> list[str]:
-    starts = [folder]
+    root, starts = Folder(spark, folder), [folder]
     branches = {path.partition("/")[0] for path in paths or ()}
     if paths is not None and len(branches) <= LISTED_BRANCHES:
-        root = Folder(spark, folder)
         starts = [f"{folder}/{branch}" for branch in sorted(branches) if root.holds(branch)]
+    else:
+        root.require()
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", start) for start in starts]
 
 

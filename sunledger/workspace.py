@@ -17,6 +17,10 @@ class StagedTable(NamedTuple):
     rows: DataFrame
     n_bytes: int
 
+    def where(self, condition: str) -> StagedTable:
+        """Some of the rows; the size is then an upper bound."""
+        return self._replace(rows=self.rows.where(condition))
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""

@@ -86,6 +86,8 @@ def test_formatting_one_station_leaves_the_others_alone(spark, site, run):
         (["format", "--require-headers"], "headless_RAD.dat"),
         (["build", "KXT", "2020", "04"], "KXT 2020 4 missing_sd"),
         (["check"], "kxt0420.dat"),
+        (["consolidate"], "No such folder"),
+        (["catalog", "--raw-dir", "/no/such/disk"], "No such folder"),
     ],
 )
 def test_bad_input_gives_a_message_and_exit_status_one(site, run, capsys, arguments, message):
@@ -95,6 +97,12 @@ def test_bad_input_gives_a_message_and_exit_status_one(site, run, capsys, argume
     assert not visible_files(site.feeds)
 
 
+def test_an_empty_archive_does_not_pass_the_check(site, run, capsys):
+    write_text(site.archives, "kxt0420.dat", [])
+    assert run("check") == 1
+    assert "Empty archives: kxt0420.dat" in capsys.readouterr().err
+
+
 def test_a_named_query_can_be_saved(spark, run, tmp_path):
     assert run("query", "source_paths", "--output", str(tmp_path / "result")) == 0
     saved = spark.read.parquet(str(tmp_path / "result"))

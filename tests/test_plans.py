@@ -71,3 +71,7 @@ def test_archive_text_is_shuffled_once_on_its_way_to_the_files(spark, warehouses
     pieces = archive_pieces(stored_jobs(tables), merge_feeds(tables.readings))
     plan = plan_of(by_file(pieces).sortWithinPartitions("file_name", "piece_no"))
     assert _shuffles(plan) == 2 and len(re.findall(r"^\(\d+\) Sort", plan, re.MULTILINE)) == 1
+
+
+def test_a_requested_month_is_named_to_the_scan(plan_of):
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(station", plan_of("fill_minute_grid"))
