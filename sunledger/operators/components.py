@@ -1,46 +1,18 @@
-"""Connected components of a graph with 64-bit node ids.
+"""Connected components of a graph whose nodes are of any ordered type.
 
-Large graphs are collapsed by alternating large-star and small-star steps (Kiveris and others,
+The graph is collapsed by alternating large-star and small-star steps (Kiveris and others,
 "Connected Components in MapReduce and Beyond", 2014). The number of passes grows with the logarithm
 of the longest chain, and no step gathers a node's neighbours in one place.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sunledger.functions.sql import exprs
 from sunledger.operators.skew import lookup
 from sunledger.workspace import checkpoint
 
-# Edges that one task collapses in memory, whatever the size of the graph.
-TASK_EDGES = 500_000
-
-_EDGE_SCHEMA = "high bigint, low bigint"
-
-
-def _collapse_partitions(edges: DataFrame) -> DataFrame:
-    """Replace the edges of each partition by a star per component that it sees."""
-
-    def collapse(batches):
-        parents: dict[int, int] = {}
-
-        def root_of(node: int) -> int:
-            while (parent := parents.get(node, node)) != node:
-                parents[node] = node = parents.get(parent, parent)
-            return node
-
-        for batch in batches:
-            for ends in zip(batch["high"].to_pylist(), batch["low"].to_pylist()):
-                low, high = sorted(map(root_of, ends))
-                if low != high:
-                    parents[high] = low
-        columns = [list(parents), [root_of(node) for node in parents]]
-        yield pa.record_batch([pa.array(ids, pa.int64()) for ids in columns], names=["high", "low"])
-
-    return edges.mapInArrow(collapse, _EDGE_SCHEMA)
-
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge from its low end to that node's own lowest neighbour."""
@@ -70,8 +42,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = checkpoint(links.distinct())
-    n_tasks = links.count() // TASK_EDGES + 1
-    links = checkpoint(_collapse_partitions(links.repartitionByRange(n_tasks, "high", "low")))
-    while n_tasks > 1 and not _is_stars(links):
+    while not _is_stars(links):
         links = checkpoint(_small_star(checkpoint(_large_star(links))))
     return links.selectExpr("high AS node", "low AS component")

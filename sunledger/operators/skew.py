@@ -13,6 +13,8 @@ from sunledger.workspace import StagedTable, stage, task_count
 BROADCAST_BYTES = 32 << 20
 # Salts are hashed onto tasks, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 16
+ROWS_PER_SALT = 64
+HOT_KEYS = 4096
 SPLITS_PER_CORE = 4
 
 
@@ -35,16 +37,32 @@ def lookup(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salt_by: Sequence[str]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    salt_by: Sequence[str],
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffle join that deals each key's rows over all tasks by a hash of ``salt_by``.
+    """A shuffle join that deals the rows of each hot key over many tasks by a hash of ``salt_by``.
 
-    A table row is copied only to the salts that its key occurs with, so rare keys stay cheap.
+    ``counts`` has the ``keys`` and their ``n_rows``. Pass it where an earlier aggregate knows them;
+    otherwise the keys of ``rows`` are counted first. Only the table rows of hot keys are copied, and
+    a key that is not among the ``HOT_KEYS`` largest holds less than that fraction of all rows.
     """
-    salt = f"pmod(xxhash64({listed(salt_by)}), {SALTS_PER_TASK * task_count(rows.sparkSession)})"
-    salted = rows.withColumn("salt", F.expr(salt))
-    copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    keys = list(keys)
+    if counts is None:
+        counts = rows.groupBy(keys).agg(F.count("*").alias("n_rows"))
+    most_salts = SALTS_PER_TASK * task_count(rows.sparkSession)
+    hottest = counts.where(f"n_rows > {ROWS_PER_SALT}").orderBy(F.desc("n_rows"), *keys).limit(HOT_KEYS)
+    hot = hottest.selectExpr(*keys, f"least(ceil(n_rows / {ROWS_PER_SALT}), {most_salts}) AS n_salts")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(F.broadcast(hot), keys, "left").withColumn("salt", F.expr(salt)).drop("n_salts")
+
+    dealt = salted(rows, f"pmod(xxhash64({listed(salt_by)}), coalesce(n_salts, 1))")
+    copies = salted(table, "explode(sequence(0, coalesce(n_salts, 1) - 1))")
+    return dealt.join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def pruned_to(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -49,7 +49,8 @@ _READ_BYTES = 1 << 20
 _GZIP_LEVEL = 6
 
 
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
+def connect(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder's address, and the folder's path in it."""
     file_system, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     return file_system, root.rstrip("/")
 
@@ -81,7 +82,7 @@ def _runs(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
             yield name.as_py(), text.as_buffer()
 
 
-def _replace_file(
+def replace_file(
     file_system: fs.FileSystem, path: str, texts: Iterable[pa.Buffer | bytes], compressed: bool
 ) -> int:
     """Write under a hidden name of this attempt's own, then move the whole file into place."""
@@ -101,22 +102,22 @@ def _replace_file(
 
 def write_files(batches: Batches, uri: str, compressed: bool) -> Batches:
     """Stream rows of (file_name, text), sorted by file, into files below ``uri``."""
-    file_system, root = _connect(uri)
+    file_system, root = connect(uri)
     written = []
     for name, runs in groupby(_runs(batches), key=itemgetter(0)):
         texts = map(itemgetter(1), runs)
-        written.append((name, _replace_file(file_system, f"{root}/{name}", texts, compressed)))
+        written.append((name, replace_file(file_system, f"{root}/{name}", texts, compressed)))
     yield _batch(written, WRITTEN)
 
 
 def compress_files(batches: Batches, uri: str, target_uri: str) -> Batches:
     """Stream each named file into a gzip copy below ``target_uri``."""
-    (source_system, source_root), (target_system, target_root) = _connect(uri), _connect(target_uri)
+    (source_system, source_root), (target_system, target_root) = connect(uri), connect(target_uri)
     for batch in batches:
         written = []
         for name in batch["file_name"].to_pylist():
             with source_system.open_input_file(f"{source_root}/{name}") as source:
-                n_bytes = _replace_file(target_system, f"{target_root}/{name}.gz", _chunks(source), True)
+                n_bytes = replace_file(target_system, f"{target_root}/{name}.gz", _chunks(source), True)
             written.append((f"{name}.gz", n_bytes))
         yield _batch(written, WRITTEN)
 
@@ -133,7 +134,7 @@ def _digest(file_system: fs.FileSystem, path: str, compressed: bool) -> tuple[in
 
 def digest_files(batches: Batches, uri: str, compressed: bool) -> Batches:
     """Read each named file as a stream and describe its text."""
-    file_system, root = _connect(uri)
+    file_system, root = connect(uri)
     for batch in batches:
         names = batch["file_name"].to_pylist()
         rows = [(name, *_digest(file_system, f"{root}/{name}", compressed)) for name in names]
@@ -142,7 +143,7 @@ def digest_files(batches: Batches, uri: str, compressed: bool) -> Batches:
 
 def open_folders(batches: Batches, uri: str, recursive: bool) -> Batches:
     """Replace each folder among the entries by what it holds; files pass through."""
-    file_system, root = _connect(uri)
+    file_system, root = connect(uri)
     for batch in batches:
         yield batch.filter(pc.invert(batch["is_folder"])).cast(ENTRIES)
         for folder in batch.filter(batch["is_folder"])["location"].to_pylist():

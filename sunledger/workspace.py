@@ -60,6 +60,14 @@ def stage(rows: DataFrame) -> StagedTable:
     return StagedTable(spark.read.schema(rows.schema).parquet(path), Folder(spark, path).size())
 
 
+def save(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a compressed scratch table, for a large result that several steps read."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a step whose work is far larger than the bytes shuffled into it.
 

@@ -101,9 +101,7 @@ def test_intersecting_pairs_of_instants_copies_and_decades(spark, monkeypatch, l
     ]
 
 
-@pytest.mark.parametrize("task_edges", [50, components.TASK_EDGES])
-def test_components_of_a_long_chain_a_star_and_a_ring(spark, monkeypatch, task_edges):
-    monkeypatch.setattr(components, "TASK_EDGES", task_edges)
+def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     nodes = random.Random(6).sample(range(-(10**15), 10**15), 330)
     chain, star, ring = nodes[:200], nodes[200:300], nodes[300:]
     edges = [*itertools.pairwise(chain), *itertools.pairwise(ring + ring[:2])]
