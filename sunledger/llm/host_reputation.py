@@ -26,10 +26,10 @@ SUFFIXES = (
     "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br",
     "com.cn", "com.mx", "com.tr", "edu.au", "github.io", "gov.br", "gov.uk", "net.au", "org.au", "org.uk",
 )
-# The weakest and the firmest prior, in labelled pages.
-STRENGTHS = (1.0, 1000.0)
-# The strength of a level where no child has two labelled pages to fit it from.
-DEFAULT_STRENGTH = 10.0
+# A dispersion of d is a prior worth 1 / d - 1 labelled pages. These are the least and the most, and
+# that of a level with too few labels to fit it from.
+DISPERSIONS = (0.001, 0.5)
+DEFAULT_DISPERSION = 0.1
 
 _LEVELS = ("suffix", "domain", "host")
 _REPUTATION = ("domain", "suffix", "n_labelled", "n_bad", "bad_rate", "bad_rate_bound")
@@ -73,20 +73,20 @@ def _with_ancestors(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     return sized.selectExpr(*hosts.columns, domain, f"{last_labels('depth')} AS suffix")
 
 
-def _strength(nodes: DataFrame) -> float:
-    """The beta-binomial prior's weight in pages, by the method of moments.
+def _dispersion(nodes: DataFrame) -> float:
+    """The correlation between two pages of one node given its parent's true rate, by the method of moments.
 
-    Two pages of one node agree more than their ``prior`` explains, with correlation 1 / (strength + 1).
-    Each node counts by its pages and not by its pairs of pages, so that a huge one does not decide alone.
+    They also agree because that rate is in ``doubt``, which is taken out. A node counts by its pages and
+    not by its pairs of pages, so that a huge one does not decide alone, and only as far as it has
+    labelled ``siblings`` to be compared with.
     """
-    good = "(n_labelled - n_bad)"
+    good, weight = "(n_labelled - n_bad)", "siblings / (siblings + n_labelled)"
     agreement = f"pow(n_bad - n_labelled * prior, 2) - n_bad * pow(1 - prior, 2) - {good} * pow(prior, 2)"
-    ratio = f"try_divide(sum(({agreement}) / n_labelled), sum((n_labelled - 1) * prior * (1 - prior)))"
-    correlation = nodes.where("n_labelled > 1").selectExpr(ratio).first()[0]
-    if correlation is None:
-        return DEFAULT_STRENGTH
-    weakest, firmest = STRENGTHS
-    return max(weakest, 1 / max(correlation, 1 / (firmest + 1)) - 1)
+    variance = "(n_labelled - 1) * prior * (1 - prior)"
+    excess = f"sum({weight} * (({agreement}) / n_labelled - doubt * {variance}))"
+    ratio = f"try_divide({excess}, sum({weight} * (1 - doubt) * {variance}))"
+    fitted = nodes.where("n_labelled > 1").selectExpr(ratio).first()[0]
+    return DEFAULT_DISPERSION if fitted is None else min(max(fitted, DISPERSIONS[0]), DISPERSIONS[1])
 
 
 def _with_lower_bound(posteriors: DataFrame, confidence: float) -> DataFrame:
@@ -111,7 +111,7 @@ def host_reputation(
 
     It holds the host's ``n_rows``, the posterior's shapes ``alpha`` and ``beta``, its mean ``bad_rate``,
     and ``bad_rate_bound``, which the true rate exceeds with probability ``confidence``. A node's prior
-    leaves out its own pages, so that no page counts twice.
+    leaves out its own pages, so that no page counts twice, and is the weaker the less is known of its parent.
     """
     counts = exprs("count(*) AS n_rows", "count(bad) AS n_labelled", "count_if(bad) AS n_bad")
     hosts = save(_with_ancestors(outcomes.groupBy("host").agg(*counts), suffixes))
@@ -122,12 +122,20 @@ def host_reputation(
         above = _LEVELS[:depth]
         nodes = hosts if level == "host" else hosts.groupBy(*above, level).agg(*sums)
         if parents is None:
-            nodes = nodes.withColumns({"alpha": F.lit(n_bad + 1.0), "beta": F.lit(n_labelled - n_bad + 1.0)})
+            corpus = f"{n_bad} + 1d AS alpha", f"{n_labelled - n_bad} + 1d AS beta", f"{n_labelled}L AS n_above"
+            nodes = nodes.selectExpr("*", *corpus)
         else:
-            shapes = parents.select(*above, "alpha", "beta")
+            shapes = parents.selectExpr(*above, "alpha", "beta", "n_labelled AS n_above")
             nodes = salted_join(nodes, shapes, above, "inner", [level], counts=parents)
-        nodes = save(nodes.withColumn("prior", F.expr("(alpha - n_bad) / (alpha + beta - n_labelled)")))
-        strength = double(_strength(nodes))
+        nodes = save(
+            nodes.selectExpr(
+                "* EXCEPT (n_above)",
+                "n_above - n_labelled AS siblings",
+                "(alpha - n_bad) / (alpha + beta - n_labelled) AS prior",
+                "1 / (alpha + beta - n_labelled + 1) AS doubt",
+            )
+        )
+        strength = f"(1 / (doubt + (1 - doubt) * {double(_dispersion(nodes))}) - 1)"
         parents = nodes.withColumns(
             {
                 "alpha": F.expr(f"{strength} * prior + n_bad"),
