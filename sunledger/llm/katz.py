@@ -24,13 +24,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import zstandard
 from pyarrow import fs
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sunledger.functions.sql import exprs
 from sunledger.llm import packets
+from sunledger.llm.exchange import MESSAGES, Exchange
 from sunledger.llm.katz_shard import PIVOT, WORD, Level, discounted, good_turing_discounts
 from sunledger.llm.vocabulary import BLOCK_BYTES, END, Vocabulary, word_counts
 from sunledger.llm.words import text_blocks
@@ -156,22 +157,18 @@ def _unigram_settings(
 
 def _ngram_counts(texts: DataFrame, model: KatzModel, max_discounted: int) -> DataFrame:
     """The rows of the table ``ngrams``, with the number of n-grams that have each small count."""
-    order = model.settings.order
+    order, exchange = model.settings.order, Exchange.among(model.settings.n_shards)
 
     def count_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Shards derive the shorter n-grams, except the bigrams of pivots that they only have a part of."""
-        vocabulary = model.vocabulary()
+        vocabulary, sender = model.vocabulary(), TaskContext.get().partitionId()
         for column in (batch["text"] for batch in batches):
             for block in text_blocks(column, BLOCK_BYTES):
                 grams, owners = vocabulary.ngrams(column[block], order)
                 longest = packets.summed(np.vstack([grams, np.ones_like(owners)]), order)
                 dealt = longest[:, vocabulary.parts(longest[PIVOT]) > 1]
-                rows = [
-                    {"shard": shard, "length": len(entries) - 1, "packet": packet}
-                    for entries in (longest, packets.summed(dealt[[PIVOT, WORD, -1]], 2))
-                    for shard, packet in packets.scatter(entries, vocabulary.shards(entries[:-1]))
-                ]
-                yield pa.RecordBatch.from_pylist(rows, _PACKETS)
+                for kind, entries in (("longest", longest), ("bigrams", packets.summed(dealt[[PIVOT, WORD, -1]], 2))):
+                    yield exchange.send(kind, entries, vocabulary.shards(entries[:-1]), sender)
 
     def stored_rows(entries: np.ndarray, shard: int, n_copies: int = 1) -> Iterator[pa.RecordBatch]:
         row = {"shard": shard, "length": len(entries) - 1, "packet": packets.pack(entries)}
@@ -181,27 +178,22 @@ def _ngram_counts(texts: DataFrame, model: KatzModel, max_discounted: int) -> Da
             yield pa.RecordBatch.from_pylist([row | {"shard": (shard + step) % model.settings.n_shards}], _NGRAMS)
 
     def merge_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, vocabulary, bigram_packets = key[0].as_py(), model.vocabulary(), []
-
-        def longest() -> Iterator[np.ndarray]:
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                if row["length"] == order:
-                    yield packets.unpack(row["packet"])
-                else:
-                    bigram_packets.append(row["packet"])
-
-        entries = packets.merged(longest(), order, order + 1)
+        shard, vocabulary = key[0].as_py(), model.vocabulary()
+        sums = {"longest": packets.Sums(order, order + 1), "bigrams": packets.Sums(2, 3)}
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            sums[row["kind"]].add(packets.unpack(row["packet"]))
+        entries = sums.pop("longest").total()
         for length in range(order - 1, 1, -1):
             yield from stored_rows(entries, shard)
             entries = packets.summed(np.delete(entries, length, axis=0), length)
         yield from stored_rows(entries[:, vocabulary.parts(entries[PIVOT]) == 1], shard)
-        shared = packets.merged(map(packets.unpack, bigram_packets), 2, 3)
+        shared = sums["bigrams"].total()
         pivots = np.unique(shared[PIVOT])
         for pivot, n_parts in zip(pivots, vocabulary.parts(pivots)):
             yield from stored_rows(shared[:, shared[PIVOT] == pivot], shard, n_parts)
 
-    sent = texts.mapInArrow(count_blocks, from_arrow_schema(_PACKETS))
-    return sent.groupBy("shard").applyInArrow(merge_shard, from_arrow_schema(_NGRAMS))
+    sent = exchange.deliver(texts.mapInArrow(count_blocks, MESSAGES))
+    return sent.groupBy("address").applyInArrow(merge_shard, from_arrow_schema(_NGRAMS))
 
 
 def _with_ngram_settings(settings: Settings, ngrams: DataFrame, max_discounted: int) -> Settings:

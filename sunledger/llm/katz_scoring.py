@@ -1,108 +1,116 @@
 """Scoring whole texts with a stored Katz model.
 
 Each token's n-gram is sent to the shard that holds its history. A task opens that one partition of the
-model, evaluates the backoff recursion per token, and sends back a sum per text. The model never moves,
-and a shard that draws a large share of the tokens is served by several tasks.
+model, evaluates the backoff recursion per token, and sends back a sum per text. The model never moves.
+A shard is served by several tasks if it draws a large share of the tokens, or if there is much to score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sunledger.functions.sql import double, exprs
 from sunledger.llm import packets
+from sunledger.llm.exchange import MESSAGES, Exchange, received
 from sunledger.llm.katz import KatzModel, stored_words, unigram_probability
 from sunledger.llm.katz_shard import WORD, log_probabilities
 from sunledger.llm.vocabulary import BLOCK_BYTES
-from sunledger.llm.words import text_blocks
+from sunledger.llm.words import mix, text_blocks
 
 # Scores travel as whole multiples of this, so that their sums do not depend on the order of adding.
 UNIT = -(2.0**-32)
-# The sums of this many neighbouring texts return in one packet.
-BUCKET_ROWS = 4096
-_TOKENS_AT_ONCE = 1 << 18
+# A task that serves a shard scores the tokens of about this much text at most.
+SERVED_BYTES = 16 << 20
+# The sums of this many neighbouring texts return together.
+_NEIGHBOURS = 64
 
-_MESSAGES = pa.schema({"address": pa.int64(), "lane": pa.int64(), "kind": pa.string(), "packet": pa.binary()})
 _SUMS = ("n_tokens", "n_unknown", "base_units", "units")
 _PARTS = pa.schema(dict.fromkeys(("row", "doc_id", *_SUMS, "word", "n_uses"), pa.int64()))
 
 
-def _messages(kind: str, addressed: Iterable[tuple[int, bytes]], lanes: dict[int, int]) -> pa.RecordBatch:
-    rows = [{"address": to, "lane": lanes.get(to, 0), "kind": kind, "packet": own} for to, own in addressed]
-    return pa.RecordBatch.from_pylist(rows, _MESSAGES)
-
-
-def _ask(batches: Iterable[pa.RecordBatch], model: KatzModel) -> Iterator[pa.RecordBatch]:
-    """Packets of (n-gram, row) for the shards, and the rows' ids, which pass the shards by."""
-    vocabulary, order = model.vocabulary(), model.settings.order
-    for part in (batch[block] for batch in batches for block in text_blocks(batch["text"], BLOCK_BYTES)):
-        rows = part["row"].to_numpy()
-        grams, owners = vocabulary.ngrams(part["text"], order)
-        asked = packets.ordered(np.vstack([grams, rows[owners]]), order)
-        block_key = hash((int(rows[0]), len(owners)))
-        lanes = {shard: block_key % n_lanes for shard, n_lanes in model.settings.lanes}
-        yield _messages("ngrams", packets.scatter(asked, vocabulary.shards(asked[:-1])), lanes)
-
-        named = part.select(["row", "doc_id"]).drop_null()
-        rows, ids = named["row"].to_numpy(), named["doc_id"].to_numpy()
-        halves = np.vstack([rows, ids & 0xFFFFFFFF, ids >> 32])
-        yield _messages("ids", packets.scatter(halves, rows // BUCKET_ROWS), {})
-
-
-def _in_bulk(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    held, n_entries = [], 0
-    for part in parts:
-        held.append(part)
-        n_entries += part.shape[1]
-        if n_entries >= _TOKENS_AT_ONCE:
-            yield np.hstack(held)
-            held, n_entries = [], 0
-    if held:
-        yield np.hstack(held)
-
-
-def _answer(
-    shard: int, batches: Iterable[pa.RecordBatch], model: KatzModel, smoothing: float
-) -> Iterator[pa.RecordBatch]:
-    """Sums per row, and the rare words whose unigram probability a row still lacks."""
-    settings, vocabulary = model.settings, model.vocabulary()
-    levels = {len(grams): level for grams, level in model.levels(shard)}
-    weights, pivot_counts = model.weights(shard), np.append(levels[2].totals, 0)
-    smoothed_total = settings.n_tokens + smoothing * (settings.n_words + 1)
-    for asked in _in_bulk(packets.unpack(packet.as_py()) for batch in batches for packet in batch["packet"]):
-        grams, rows = asked[:-1], asked[-1]
-        scores, needs_unigram = log_probabilities(grams, levels, weights)
-        rare, frequent = needs_unigram & (grams[WORD] < 0), needs_unigram & (grams[WORD] >= 0)
-        scores[frequent] += np.log10(model.unigram(vocabulary.counts(grams[WORD][frequent])))
-        # Every word is the pivot of the next token, and texts begin as often as they end. So a text's
-        # pivots have the same counts as its tokens, and the shard knows those.
-        counts = pivot_counts[levels[2].find_history(grams[:2])]
-        base = np.log10((counts + smoothing) / smoothed_total)
-        units = np.rint(np.minimum([base, scores], 0) / UNIT).astype(np.int64)
-        ones = np.ones_like(rows)
-        sums = packets.summed(np.vstack([rows, ones, counts == 0, units]), 1)
-        lacking = packets.summed(np.vstack([rows[rare], grams[WORD][rare], ones[rare]]), 2)
-        for kind, entries in (("sums", sums), ("rare", lacking)):
-            yield _messages(kind, packets.scatter(entries, entries[0] // BUCKET_ROWS), {})
+class _Scoring(NamedTuple):
+    """One scoring job. Its servers are the shards, then the crowded ones' further lanes, in some ``copies``."""
+
+    model: KatzModel
+    smoothing: float
+    copies: int
+    exchange: Exchange
+
+    def _served(self) -> np.ndarray:
+        """The shard of each server in one copy."""
+        shards, n_lanes = np.array(self.model.settings.lanes, np.int64).reshape(-1, 2).T
+        return np.append(np.arange(self.model.settings.n_shards), np.repeat(shards, n_lanes - 1))
+
+    def _servers(self, sender: int) -> np.ndarray:
+        """The server that one sender asks for each shard."""
+        served = self._served()
+        servers, first_extra = np.arange(self.model.settings.n_shards), self.model.settings.n_shards
+        turn, copy = divmod(sender, self.copies)
+        for shard, n_lanes in self.model.settings.lanes:
+            if lane := turn % n_lanes:
+                servers[shard] = first_extra + lane - 1
+            first_extra += n_lanes - 1
+        return servers + copy * len(served)
+
+    def _by_row(self, kind: str, entries: np.ndarray, sender: int) -> pa.RecordBatch:
+        spread = mix((entries[0] // _NEIGHBOURS).astype(np.uint64)) % self.exchange.n_addresses
+        return self.exchange.send(kind, entries, spread.astype(np.int64), sender)
+
+    def ask(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Entries of (n-gram, row) for the servers, and the rows' ids, which the servers pass on."""
+        vocabulary, order = self.model.vocabulary(), self.model.settings.order
+        sender = TaskContext.get().partitionId()
+        servers = self._servers(sender)
+        for part in (batch[block] for batch in batches for block in text_blocks(batch["text"], BLOCK_BYTES)):
+            grams, owners = vocabulary.ngrams(part["text"], order)
+            asked = packets.ordered(np.vstack([grams, part["row"].to_numpy()[owners]]), order)
+            yield self.exchange.send("ngrams", asked, servers[vocabulary.shards(asked[:-1])], sender)
+            rows, ids = (column.to_numpy() for column in part.select(["row", "doc_id"]).drop_null().columns)
+            yield self._by_row("ids", np.vstack([rows, ids & 0xFFFFFFFF, ids >> 32]), sender)
+
+    def answer(self, kind: str, server: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums per row, and the rare words whose unigram probability a row still lacks."""
+        if kind == "ids":
+            yield from (self._by_row(kind, entries, server) for entries in received(batches))
+            return
+        model, settings, vocabulary = self.model, self.model.settings, self.model.vocabulary()
+        shard = self._served().take(server, mode="wrap")
+        levels = {len(grams): level for grams, level in model.levels(shard)}
+        weights, pivot_counts = model.weights(shard), np.append(levels[2].totals, 0)
+        smoothed_total = settings.n_tokens + self.smoothing * (settings.n_words + 1)
+        for asked in received(batches):
+            grams, rows = asked[:-1], asked[-1]
+            scores, needs_unigram = log_probabilities(grams, levels, weights)
+            rare, frequent = needs_unigram & (grams[WORD] < 0), needs_unigram & (grams[WORD] >= 0)
+            scores[frequent] += np.log10(model.unigram(vocabulary.counts(grams[WORD][frequent])))
+            # Every word is the pivot of the next token, and texts begin as often as they end. So a
+            # text's pivots have the same counts as its tokens, and the shard knows those.
+            counts = pivot_counts[levels[2].find_history(grams[:2])]
+            base = np.log10((counts + self.smoothing) / smoothed_total)
+            units = np.rint(np.minimum([base, scores], 0) / UNIT).astype(np.int64)
+            ones = np.ones_like(rows)
+            yield self._by_row("sums", packets.summed(np.vstack([rows, ones, counts == 0, units]), 1), server)
+            lacking = np.vstack([rows[rare], grams[WORD][rare], ones[rare]])
+            yield self._by_row("rare", packets.summed(lacking, 2), server)
 
 
 def _gather(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The packets of one kind for a bucket of rows, as plain rows."""
+    """The entries of one kind for some rows, summed, as plain rows."""
     kind = key[0].as_py()
-    parts = (packets.unpack(packet.as_py()) for batch in batches for packet in batch["packet"])
     if kind == "sums":
-        columns = dict(zip(("row", *_SUMS), packets.merged(parts, 1, 5)))
+        columns = dict(zip(("row", *_SUMS), packets.merged(received(batches), 1, 5)))
     elif kind == "rare":
-        columns = dict(zip(("row", "word", "n_uses"), packets.merged(parts, 2, 3)))
+        columns = dict(zip(("row", "word", "n_uses"), packets.merged(received(batches), 2, 3)))
     else:
-        rows, low, high = np.hstack(list(parts))
+        rows, low, high = np.hstack(list(received(batches)))
         columns = {"row": rows, "doc_id": high << 32 | low}
     # Row numbers are no words, so they match nothing in the vocabulary and still spread evenly.
     columns.setdefault("word", columns["row"])
@@ -110,6 +118,22 @@ def _gather(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> It
     yield pa.record_batch([columns.get(name, absent) for name in _PARTS.names], schema=_PARTS)
 
 
+def _parts(texts: DataFrame, model: KatzModel, smoothing: float) -> DataFrame:
+    n_servers = model.settings.n_shards + sum(n_lanes - 1 for _, n_lanes in model.settings.lanes)
+    n_bytes = texts.selectExpr("count(*) + zeroifnull(sum(octet_length(text)))").first()[0]
+    copies = n_bytes // (n_servers * SERVED_BYTES) + 1
+    job = _Scoring(model, smoothing, copies, Exchange.among(copies * n_servers))
+
+    def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from job.answer(key[0].as_py(), key[1].as_py(), batches)
+
+    # Sorting gives a repeated task the same row numbers as its first attempt.
+    rows = texts.sortWithinPartitions("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+    asked = job.exchange.deliver(rows.mapInArrow(job.ask, MESSAGES))
+    answered = job.exchange.deliver(asked.groupBy("kind", "address").applyInArrow(answer, MESSAGES))
+    return answered.groupBy("kind", "address").applyInArrow(_gather, from_arrow_schema(_PARTS))
+
+
 def score_texts(docs: DataFrame, model: KatzModel, smoothing: float = 0.1) -> DataFrame:
     """One row for each row (doc_id, text): doc_id, n_tokens, n_known, base_score, score, perplexity.
 
@@ -120,19 +144,7 @@ def score_texts(docs: DataFrame, model: KatzModel, smoothing: float = 0.1) -> Da
     A null text is empty, which is one end token. Ids are integers; rows with a null or repeated id are
     scored one by one. Other columns are ignored, and no rows give no rows.
     """
-
-    def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind, address = key[0].as_py(), key[1].as_py()
-        yield from _answer(address, batches, model, smoothing) if kind == "ngrams" else batches
-
-    # Sorting gives a repeated task the same row numbers as its first attempt.
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    texts = texts.sortWithinPartitions("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
-    messages = from_arrow_schema(_MESSAGES)
-    asked = texts.mapInArrow(partial(_ask, model=model), messages)
-    answered = asked.groupBy("kind", "address", "lane").applyInArrow(answer, messages)
-    parts = answered.groupBy("kind", "address").applyInArrow(_gather, from_arrow_schema(_PARTS))
-
+    parts = _parts(docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"), model, smoothing)
     unit = double(UNIT)
     rare_units = f"n_uses * bigint(rint(log10({unigram_probability(model.settings)}) / {unit}))"
     counted = parts.join(stored_words(docs.sparkSession, model.path), "word", "left")

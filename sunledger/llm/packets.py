@@ -46,16 +46,30 @@ def summed(columns: np.ndarray, n_keys: int) -> np.ndarray:
     return result
 
 
+class Sums:
+    """Entries added up as they arrive, in memory that follows the distinct ones and not the stream."""
+
+    def __init__(self, n_keys: int, n_columns: int) -> None:
+        self._n_keys, self._held, self._n_new = n_keys, [np.empty((n_columns, 0), np.int64)], 0
+
+    def add(self, part: np.ndarray) -> None:
+        self._held.append(part)
+        self._n_new += part.shape[1]
+        if self._n_new >= max(MERGE_ENTRIES, self._held[0].shape[1]):
+            self.total()
+
+    def total(self) -> np.ndarray:
+        self._held = [np.hstack(self._held)]
+        self._held, self._n_new = [summed(self._held[0], self._n_keys)], 0
+        return self._held[0]
+
+
 def merged(parts: Iterable[np.ndarray], n_keys: int, n_columns: int) -> np.ndarray:
-    """Sum a stream of parts, in memory that follows the distinct entries and not the stream."""
-    held, n_new = [np.empty((n_columns, 0), np.int64)], 0
+    """The sums of a stream of parts."""
+    sums = Sums(n_keys, n_columns)
     for part in parts:
-        held.append(part)
-        n_new += part.shape[1]
-        if n_new >= max(MERGE_ENTRIES, held[0].shape[1]):
-            held, n_new = [summed(np.hstack(held), n_keys)], 0
-    columns, held = np.hstack(held), None
-    return summed(columns, n_keys)
+        sums.add(part)
+    return sums.total()
 
 
 def _planes(values: np.ndarray) -> list[bytes]:
