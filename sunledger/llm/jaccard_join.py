@@ -7,6 +7,10 @@
 4. A task verifies a tile's candidates exactly, and reports for each node its number of links and the
    lowest node that they connect it to. No pair ever becomes a row.
 5. Connected components turn those edges into classes.
+
+Counting links takes work in proportion to the candidate pairs. Classes alone do not: below a crowded
+trie node, all are first compared with a few leads, and then only those outside the largest class with
+all others. The pairs left out lie within one class already, so the classes are the same.
 """
 
 from __future__ import annotations
@@ -53,23 +57,33 @@ class _Member(NamedTuple):
     shingles: np.ndarray
 
 
-def _tiles(sets: DataFrame, depth: int) -> DataFrame:
-    """Rows (tile, block, node): each node in the tiles where it has a candidate."""
+def _members(sets: DataFrame, depth: int) -> DataFrame:
+    """Rows (bucket, node) for the trie nodes with several leaves, with their lowest ``anchor`` and ``crowd``."""
     leaves = save(shared_nodes(sets, depth))
     buckets = leaves.groupBy("bucket").agg(*exprs("min(node) AS anchor", "count(*) AS n_rows"))
     buckets = save(buckets.where("n_rows > 1"))
-    members = salted_join(leaves, buckets.drop("n_rows"), ["bucket"], "inner", ["node"], counts=buckets)
-    nodes = members.groupBy("node").agg(*exprs("min(anchor) AS anchor", "collect_set(bucket) AS buckets"))
-    nodes = save(nodes.join(sets.groupBy("node").agg(F.sum("n_shingles").alias("n_shingles")), "node"))
+    members = salted_join(leaves, buckets, ["bucket"], "inner", ["node"], counts=buckets)
+    return members.withColumnRenamed("n_rows", "crowd")
+
 
+def _cells(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The nodes of each bucket by block and ``lead``. A block holds nodes with the same lowest anchor."""
+    family = "xxhash64(min(anchor), max(struct(crowd, lead)).lead) AS family"
+    nodes = members.groupBy("node").agg(*exprs(family, "collect_set(struct(bucket, lead)) AS places"))
+    nodes = save(nodes.join(sets.groupBy("node").agg(F.sum("n_shingles").alias("n_shingles")), "node"))
     n_blocks = f"ceil(greatest(count(*) / {BLOCK_NODES}, sum(n_shingles) / {BLOCK_SHINGLES})) AS n_blocks"
-    families = nodes.groupBy("anchor").agg(*exprs(n_blocks, "count(*) AS n_rows"))
-    dealt = salted_join(nodes, families, ["anchor"], "inner", ["node"], counts=families).selectExpr(
-        "node", "xxhash64(anchor, pmod(node, n_blocks)) AS block", "explode(buckets) AS bucket"
-    )
-    cells = save(dealt.groupBy("bucket", "block").agg(F.collect_list("node").alias("nodes")))
-    met = cells.join(cells.selectExpr("bucket", "block AS other"), "bucket")
-    halves = met.where("block != other OR size(nodes) > 1").groupBy("block", "other")
+    families = nodes.groupBy("family").agg(*exprs(n_blocks, "count(*) AS n_rows"))
+    dealt = salted_join(nodes, families, ["family"], "inner", ["node"], counts=families)
+    dealt = dealt.selectExpr("node", "xxhash64(family, pmod(node, n_blocks)) AS block", "inline(places)")
+    return save(dealt.groupBy("bucket", "block", "lead").agg(F.collect_list("node").alias("nodes")))
+
+
+def _tiles(cells: DataFrame) -> DataFrame:
+    """Rows (tile, block, node), so that every lead meets all other nodes of its bucket in some tile."""
+    others = cells.selectExpr("bucket", "block AS other", "lead AS other_lead", "nodes AS other_nodes")
+    met = cells.where("lead").join(others, "bucket").where("block != other OR size(nodes) > 1 OR NOT other_lead")
+    both = "stack(2, block, other, nodes, other, block, IF(other_lead, NULL, other_nodes)) AS (block, other, nodes)"
+    halves = met.selectExpr(both).where("nodes IS NOT NULL").groupBy("block", "other")
     return halves.agg(F.expr("array_distinct(flatten(collect_list(nodes))) AS nodes")).selectExpr(
         "struct(least(block, other) AS low, greatest(block, other) AS high) AS tile",
         "block",
@@ -135,7 +149,21 @@ def _one_row_each(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"row_number() {over(['doc'], 'doc.id')} AS copy").where("copy = 1").drop("copy")
 
 
-def _classified(texts: DataFrame, forest: Forest) -> DataFrame:
+def _heads(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("doc AS a", "lowest AS b")).withColumnRenamed("node", "doc")
+
+
+def _outsiders_leading(members: DataFrame, sets: DataFrame, heads: DataFrame) -> DataFrame:
+    """The members, of which those lead that are not in the largest class of their bucket."""
+    classes = sets.join(heads, "doc", "left").selectExpr("node", "coalesce(component, doc) AS head")
+    labelled = save(members.join(classes, "node"))
+    sizes = labelled.groupBy("bucket", "head").count().groupBy("bucket")
+    largest = save(sizes.agg(*exprs("max(struct(count, head)).head AS largest", "sum(count) AS n_rows")))
+    compared = salted_join(labelled, largest, ["bucket"], "inner", ["node"], counts=largest)
+    return compared.withColumn("lead", F.expr("head != largest"))
+
+
+def _classified(texts: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
     """For each row (doc, text): its ``doc``, the ``original`` of its set, its class's ``head``, ``n_links``."""
     signed = texts.select("doc", forest.signature(F.col("text")).alias("signature"))
     signed = save(signed.select("doc", "signature.*"))
@@ -143,12 +171,19 @@ def _classified(texts: DataFrame, forest: Forest) -> DataFrame:
     sets = save(sets.agg(*exprs("min(doc) AS doc", "count(*) AS n_rows", "first(paths) AS paths")))
     depth = forest.search_depth(dict(sets.where("n_shingles > 0").groupBy("probe_depth").count().collect()))
 
-    members = _tiles(sets, depth).join(sets, "node").join(_one_row_each(texts), "doc")
-    members = members.select("tile", "block", "doc", "n_rows", "paths", "text")
-    tiles = members.repartition("tile").sortWithinPartitions("tile", "doc")
-    links = save(tiles.mapInArrow(partial(_verify, forest=forest, depth=depth), from_arrow_schema(_LINKS)))
+    def verified(members: DataFrame) -> DataFrame:
+        placed = _tiles(_cells(members, sets)).join(sets, "node").join(_one_row_each(texts), "doc")
+        placed = placed.select("tile", "block", "doc", "n_rows", "paths", "text")
+        tiles = placed.repartition("tile").sortWithinPartitions("tile", "doc")
+        return save(tiles.mapInArrow(partial(_verify, forest=forest, depth=depth), from_arrow_schema(_LINKS)))
+
+    among_lowest_hashes = f"shiftrightunsigned(node, 11) / pow(2, 53) * crowd < {BLOCK_NODES}"
+    members = _members(sets, depth).withColumn("lead", F.expr("true" if count_links else among_lowest_hashes))
+    links = verified(members)
+    heads = _heads(links)
+    if not members.where("NOT lead").isEmpty():
+        heads = _heads(links.union(verified(_outsiders_leading(members.where("NOT lead"), sets, heads))))
 
-    heads = connected_components(links.selectExpr("doc AS a", "lowest AS b")).withColumnRenamed("node", "doc")
     degrees = links.groupBy("doc").agg(F.sum("n_links").alias("n_near"))
     classes = sets.join(heads, "doc", "left").join(degrees, "doc", "left")
     classes = classes.selectExpr(
@@ -175,7 +210,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     rows are copies of each other. A null id names a class only if all its ids are null. Other columns
     are ignored, and no rows give no rows.
     """
-    classified = _classified(docs.selectExpr(f"{_DOC} AS doc", "string(text) AS text"), forest)
+    classified = _classified(docs.selectExpr(f"{_DOC} AS doc", "string(text) AS text"), forest, count_links=True)
     return classified.selectExpr(
         f"nullif(doc.id, {_NO_ID}) AS doc_id",
         f"nullif(head.id, {_NO_ID}) AS class_id",
@@ -187,6 +222,6 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One unchanged row of ``docs`` for each class of :func:`jaccard_join`: that with the lowest id."""
     rows = wrapped(docs, doc=_DOC)
-    classified = _classified(rows.selectExpr("doc", "string(row.text) AS text"), forest)
+    classified = _classified(rows.selectExpr("doc", "string(row.text) AS text"), forest, count_links=False)
     heads = classified.where("doc = head").select("doc").distinct()
     return unwrapped(_one_row_each(rows).join(heads, "doc", "semi"))
