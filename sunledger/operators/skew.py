@@ -11,6 +11,8 @@ from sunledger.functions.sql import listed, literal
 from sunledger.workspace import StagedTable, stage, task_count
 
 BROADCAST_BYTES = 32 << 20
+# The optimiser estimates from compressed files, which are allowed to grow this much in memory.
+EXPANSION = 32
 # Salts are hashed onto tasks, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 16
 ROWS_PER_SALT = 64
@@ -18,22 +20,32 @@ HOT_KEYS = 4096
 SPLITS_PER_CORE = 4
 
 
+def _estimated_bytes(table: DataFrame) -> int:
+    return EXPANSION * int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame | StagedTable,
     keys: Sequence[str],
     how: str = "inner",
     salt_by: Sequence[str] = ("line_no",),
+    n_rows: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` with few rows per key.
 
-    The table is computed now and measured. A small one is broadcast, and the rows stay where they
-    are; a larger one goes through :func:`salted_join`. ``how`` is inner, left, semi or anti.
+    A table that comes from small files is broadcast as it is, and the rows stay where they are. Any
+    other is computed now and measured, and goes through :func:`salted_join` if it is too large.
+    ``n_rows`` names a column of the table that already counts each key's rows. ``how`` is inner, left,
+    semi or anti.
     """
-    staged = table if isinstance(table, StagedTable) else stage(table)
-    if staged.n_bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(staged.rows), list(keys), how)
-    return salted_join(rows, staged.rows, keys, how, salt_by)
+    if isinstance(table, DataFrame):
+        estimate = _estimated_bytes(table)
+        table = StagedTable(table, estimate) if estimate <= BROADCAST_BYTES else stage(table)
+    if table.n_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table.rows), list(keys), how)
+    counts = table.rows.selectExpr(*keys, f"{n_rows} AS n_rows") if n_rows else None
+    return salted_join(rows, table.rows, keys, how, salt_by, counts)
 
 
 def salted_join(

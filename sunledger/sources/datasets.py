@@ -6,12 +6,16 @@ import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.sources.folders import Folder
 
+# Stations share this many folders per period, which bounds a dataset's partitions whatever its size.
+STATION_BUCKETS = 64
+STATION_BUCKET = f"int(pmod(xxhash64(station), {STATION_BUCKETS})) AS bucket"
+
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
 
@@ -26,6 +30,15 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_partitions(spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[Row]) -> DataFrame:
+    """The partitions with these integer keys, as far as they exist. No other folder is listed."""
+    root = Folder(spark, path)
+    names = ("/".join(f"{column}={value}" for column, value in key.asDict().items()) for key in keys)
+    paths = [f"{path}/{name}" for name in names if root.holds(name)]
+    reader = spark.read.schema(schema)
+    return reader.option("basePath", path).parquet(*paths) if paths else reader.parquet()
+
+
 def write_json(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write JSON lines and return them read back with the same schema."""
     rows.write.mode(mode).options(**_JSON_OPTIONS).json(path)
@@ -38,6 +51,12 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Like :func:`replace_partitions`, for rows that already lie together."""
+    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+
+
 def replace_partitions(
     rows: DataFrame, path: str, partition_by: Sequence[str], split_by: str | None = None
 ) -> None:
@@ -50,5 +69,4 @@ def replace_partitions(
         gathered = rows.repartition(*partition_by, F.expr(split_by))
     else:
         gathered = rows.hint("rebalance", *partition_by)
-    writer = gathered.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    overwrite_partitions(gathered, path, partition_by)

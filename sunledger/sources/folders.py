@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 from sunledger.errors import InputError
@@ -42,3 +44,18 @@ class Folder:
     def size(self) -> int:
         """Bytes in all files below the folder."""
         return self._file_system.getContentSummary(self._path).getLength()
+
+    def read_note(self, name: str) -> str | None:
+        """The text of a small file in the folder, or None if there is none."""
+        if not self.holds(name):
+            return None
+        with closing(self._file_system.open(self._new_path(self._path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_note(self, name: str, text: str) -> None:
+        with closing(self._file_system.create(self._new_path(self._path, name))) as stream:
+            stream.write(text.encode())
+
+    def remove(self) -> None:
+        """Delete the folder with all it holds. This is only for scratch folders of the same run."""
+        self._file_system.delete(self._path, True)

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.sources.folders import Folder
 
+# The scratch folders made inside the current block of temporary_scratch, if there is one.
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
 class StagedTable(NamedTuple):
     """A table in scratch space, with the size of its uncompressed values."""
@@ -36,11 +43,32 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared root that nothing else uses."""
-    return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    if (temporary := _TEMPORARY.get()) is not None:
+        temporary.append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders that this thread makes inside the block when the block ends."""
+    made: list[str] = []
+    token = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for folder in made:
+            Folder(spark, folder).remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, for a result that several steps read."""
+    """Compute ``rows`` once into shared storage, for a result that several steps read.
+
+    Spark chooses the folder of its own checkpoints, so temporary ones are saved as a table instead.
+    """
+    if _TEMPORARY.get() is not None:
+        return save(rows)
     spark = rows.sparkSession
     root = shared_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -68,10 +96,11 @@ def save(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession, needed: float = 0) -> int:
     """Tasks for a step whose work is far larger than the bytes shuffled into it.
 
-    That is the number of shuffle partitions if someone has set it, and at least one per core.
+    That is as many as the data has ``needed``, but at least one per core, and at least the number of
+    shuffle partitions if someone has set it.
     """
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(math.ceil(needed), shuffle_partitions, spark.sparkContext.defaultParallelism)
