@@ -8,12 +8,14 @@ agreement between the yardsticks that points at the culprit.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from sunledger.analysis.neighbours import nearby_pairs, shared_minutes
 from sunledger.analysis.physics import COMPONENTS, DAYLIGHT, with_sun_height
 from sunledger.functions.clock import OBS_DATE, plus_minutes
-from sunledger.functions.sql import exprs, over, string_array
+from sunledger.functions.sql import exprs, listed, literal, over
 from sunledger.layout import MONTH_KEY, SOLAR_MEANS
 from sunledger.operators.rules import Limits, good_minutes
 from sunledger.workspace import StagedTable, checkpoint
@@ -25,6 +27,12 @@ STEP_DAYS, MIN_STEP_DAYS, MIN_TREND_DAYS = 7, 3, 5
 # A change counts if it is at least this share of the reading and this many standard errors.
 MIN_CHANGE, SIGNIFICANCE = 0.02, 4
 
+# The measure behind each quantity code of a header, in both numberings that the network has used.
+QUANTITY_MEASURES = {
+    2: "glo_avg", 3: "dir_avg", 4: "dif_avg", 5: "lw_calc_avg",
+    11: "glo_avg", 12: "dir_avg", 13: "dif_avg", 14: "lw_calc_avg",
+}
+
 _SERIES = ("station", "measure", "yardstick")
 
 # What each component should read given the other two, and when that is well determined.
@@ -98,14 +106,12 @@ def _with_steps(ratios: DataFrame) -> DataFrame:
     return scored.selectExpr(*ratios.columns, f"IF({is_step}, change, NULL) AS step")
 
 
-def _exchanges(history: DataFrame) -> DataFrame:
-    """The months in which an instrument or its calibration may have changed, by the headers.
-
-    Quantity codes rise in the order of the record: global, direct, diffuse, long-wave.
-    """
+def _exchanges(history: DataFrame, measures: Mapping[int, str]) -> DataFrame:
+    """The months in which an instrument or its calibration may have changed, by the headers."""
+    by_code = listed(f"{code:d}, {literal(measure)}" for code, measure in measures.items())
     periods = history.selectExpr(
         "station",
-        f"get({string_array(SOLAR_MEANS)}, dense_rank() {over(['station'], 'quantity')} - 1) AS measure",
+        f"map({by_code})[quantity] AS measure",
         f"lag(last_month) {over(['station', 'quantity'], 'period_no')} AS earliest",
         "first_month",
     )
@@ -113,13 +119,16 @@ def _exchanges(history: DataFrame) -> DataFrame:
     return periods.selectExpr("station", "measure", months, "true AS exchanged").distinct()
 
 
-def sensitivity_periods(ratios: DataFrame, history: DataFrame) -> DataFrame:
+def sensitivity_periods(
+    ratios: DataFrame, history: DataFrame, measures: Mapping[int, str] = QUANTITY_MEASURES
+) -> DataFrame:
     """Divide each series of :func:`daily_ratios` at its steps and describe every piece.
 
     ``finding`` is stable, drift, step, step_and_drift or too_short. ``step_percent`` is the change
     at the start of the piece and ``drift_percent`` that across it. ``instrument_changed`` tells
     whether the instrument ``history`` explains the step, and ``confirmed`` whether the other
-    yardstick shows a change in the same direction at the same time.
+    yardstick shows a change in the same direction at the same time. ``measures`` tells what the
+    history's quantity codes mean at every station.
     """
     pieces = _with_steps(ratios).selectExpr("*", f"count(step) {over(_SERIES, 'day')} AS piece_no")
     fitted = pieces.groupBy(*_SERIES, "piece_no").agg(
@@ -146,7 +155,7 @@ def sensitivity_periods(ratios: DataFrame, history: DataFrame) -> DataFrame:
         OR other.drift * drift > 0 AND other.first_day <= last_day AND other.last_day >= first_day,
         false)"""
     explained = assessed.selectExpr("*", f"{siblings} AS siblings").join(
-        _exchanges(history), ["station", "measure", "month"], "left"
+        _exchanges(history, measures), ["station", "measure", "month"], "left"
     )
     return explained.selectExpr(
         *_SERIES,

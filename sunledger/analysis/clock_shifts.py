@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 
 from sunledger.analysis.physics import COMPONENTS
 from sunledger.functions import regression
-from sunledger.functions.clock import MINUTES_PER_DAY, plus_minutes
+from sunledger.functions.clock import MINUTES_PER_DAY, ON_GRID, plus_minutes
 from sunledger.functions.sql import exprs, over
 from sunledger.functions.sun import DAILY_SWING, HOUR_ANGLE
 from sunledger.operators.columns import computed_once
 from sunledger.operators.rules import Limits, good_minutes
+from sunledger.operators.skew import lookup
 from sunledger.operators.templates import at_positions
-from sunledger.workspace import StagedTable
+from sunledger.workspace import StagedTable, checkpoint
 
 # Irradiance (W/m2) that gives a usable beam, and that tells day from night.
 BEAM, TWILIGHT = 200, 10
@@ -34,6 +35,8 @@ _CORRELATED_MINUTES = 30
 # How far each missing minute can move the centre of daylight.
 _ERROR_PER_GAP_MINUTE = 0.1
 _TIME_ZONE_STEP = 30
+_LOCAL_TIME = plus_minutes("ts", "int(4 * IF(abs(longitude) <= 360, longitude, 0))")
+_LOCAL_DAY = f"least(greatest(date({_LOCAL_TIME}), DATE'0001-01-01'), DATE'9999-12-31') AS day"
 
 
 def daily_shifts(solar: DataFrame, sites: StagedTable, limits: Limits) -> DataFrame:
@@ -45,7 +48,7 @@ def daily_shifts(solar: DataFrame, sites: StagedTable, limits: Limits) -> DataFr
     height = "try_divide(glo_avg - dif_avg, dir_avg)"
     signals = minutes.selectExpr(
         "station",
-        f"CAST({plus_minutes('ts', 'int(4 * longitude)')} AS DATE) AS day",
+        _LOCAL_DAY,
         "angle",
         "swing",
         f"""stack(2, 'beam', IF(dir_avg > {BEAM} AND {height} BETWEEN 0 AND 1.2D, {height}, NULL),
@@ -74,15 +77,30 @@ def daily_shifts(solar: DataFrame, sites: StagedTable, limits: Limits) -> DataFr
     )
 
 
+def _unassessed_periods(solar: DataFrame, sites: StagedTable, assessed: DataFrame) -> DataFrame:
+    """Runs of days with readings but no estimate. A station without a position counts in UTC days."""
+    times = solar.where(ON_GRID).select("station", "ts", "line_no")
+    located = at_positions(times.groupBy("station").agg(*exprs("min(ts) AS ts")), sites)
+    days = lookup(times, located.select("station", "longitude"), ["station"], "left")
+    lacking = days.selectExpr("station", _LOCAL_DAY).distinct().join(assessed, ["station", "day"], "anti")
+    runs = lacking.selectExpr("*", f"unix_date(day) - row_number() {over(['station'], 'day')} AS run")
+    periods = runs.groupBy("station", "run").agg(
+        *exprs("min(day) AS first_day", "max(day) AS last_day", "count(*) AS n_days")
+    )
+    return periods.selectExpr("* EXCEPT (run)", "'not_assessed' AS clock_state")
+
+
 def clock_periods(solar: DataFrame, sites: StagedTable, limits: Limits) -> DataFrame:
     """Divide each station's record into periods by the state of its clock.
 
     ``clock_state`` is in_sync, drifting, local_time (a steady multiple of half an hour) or offset.
     ``shift_minutes`` is what to subtract from the logger's times. A period ends where the clock
     leaves or regains the tolerance, or jumps. Windows here hold one row per day, not per minute.
+    Days with too few readings, and stations without a position, form periods that are not_assessed.
     """
     by_day = over(["station"], "day")
-    days = daily_shifts(solar, sites, limits).selectExpr(
+    shifts = checkpoint(daily_shifts(solar, sites, limits))
+    days = shifts.selectExpr(
         "*", f"abs(shift) > greatest({TOLERANCE}, {SIGNIFICANCE} * error) AS is_off"
     )
     jump = f"""abs(shift - lag(shift) {by_day})
@@ -102,10 +120,11 @@ def clock_periods(solar: DataFrame, sites: StagedTable, limits: Limits) -> DataF
     )
     margin = f"greatest({TOLERANCE}, {SIGNIFICANCE} * error_minutes)"
     zone = f"{_TIME_ZONE_STEP} * rint(shift_minutes / {_TIME_ZONE_STEP})"
-    return periods.selectExpr(
+    assessed = periods.selectExpr(
         "* EXCEPT (period_no, is_off)",
         f"""CASE WHEN NOT is_off THEN 'in_sync'
                  WHEN abs(drift_per_day) * datediff(last_day, first_day) > {margin} THEN 'drifting'
                  WHEN {zone} != 0 AND abs(shift_minutes - {zone}) <= {margin} THEN 'local_time'
                  ELSE 'offset' END AS clock_state""",
     )
+    return assessed.unionByName(_unassessed_periods(solar, sites, shifts), allowMissingColumns=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -12,11 +12,13 @@ import pytest
 from sunledger.analysis import calibration, clock_shifts
 from sunledger.analysis.instruments import instrument_history
 from sunledger.operators.archive_reading import Archives
+from sunledger.operators.readings import kept_rows
 from sunledger.operators.rules import Limits
 from sunledger.operators.templates import positions
 from sunledger.queries import quality
+from sunledger.sources.tables import Warehouse
 from sunledger.workspace import stage
-from tests.support import stamped, table, template
+from tests.support import rows_of, stamped, table, template
 
 FIRST_DAY, DAYS = datetime(2020, 3, 20), 24
 LATITUDE, LONGITUDE = -9.0, -40.0
@@ -71,6 +73,9 @@ def test_local_time_drift_and_offsets_of_a_clock(spark):
         _station("GAI", global_gain=1.08),
     ]
     periods = clock_shifts.clock_periods(*_network(spark, stations)).toPandas().sort_values("first_day")
+    unassessed, periods = (periods.query(f"clock_state {test} 'not_assessed'") for test in ("==", "!="))
+    # The record begins at UTC midnight, which is the dark end of the local day before.
+    assert set(zip(unassessed.first_day, unassessed.n_days)) == {(date(2020, 3, 19), 1)}
     assert periods.groupby("station").clock_state.agg(list).to_dict() == {
         "FIN": ["in_sync"],
         "LOC": ["in_sync", "local_time", "in_sync"],
@@ -107,7 +112,24 @@ def test_steps_and_drift_in_sensitivity(spark):
     assert confirmed.instrument_changed.to_dict() == {"NEW": True, "HIT": False, "AGE": False}
 
 
+@pytest.mark.parametrize(("codes", "options"), [((2, 4, 5), {}), ((9, 8, 7), {"measures": {8: "dif_avg"}})])
+def test_an_exchange_is_booked_on_its_own_sensor_where_another_is_absent(spark, codes, options):
+    march, april = date(2020, 3, 1), date(2020, 4, 1)
+    levels = [
+        ("KXT", measure, "neighbours", april + timedelta(days=day), 0.1 * (day >= 0))
+        for measure in ("glo_avg", "dir_avg", "dif_avg")
+        for day in range(-8, 8)
+    ]
+    ratios = spark.createDataFrame(levels, "station string, measure string, yardstick string, day date, level double")
+    spans = [("KXT", code, 1, march, march) for code in codes] + [("KXT", codes[1], 2, april, april)]
+    history = spark.createDataFrame(spans, ["station", "quantity", "period_no", "first_month", "last_month"])
+    steps = calibration.sensitivity_periods(ratios, history, **options).where("finding = 'step'")
+    assert dict(rows_of(steps, "measure", "instrument_changed")) == {"glo_avg": False, "dir_avg": False, "dif_avg": True}
+
+
 def test_awkward_rows_raise_no_alarm(spark, warehouses):
-    assert quality.detect_clock_shifts(spark, warehouses["odd"]).where("clock_state != 'in_sync'").isEmpty()
+    clocks = quality.detect_clock_shifts(spark, warehouses["odd"]).toPandas()
+    assert set(clocks.clock_state) <= {"in_sync", "not_assessed"}
+    assert set(clocks.station) == {row.station for row in kept_rows(Warehouse(spark, warehouses["odd"]).solar).collect()}
     findings = quality.detect_calibration_drift(spark, warehouses["odd"]).toPandas().finding
     assert len(findings) and set(findings) <= {"stable", "too_short"}
