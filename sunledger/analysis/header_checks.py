@@ -1,7 +1,8 @@
 """Checking every field of the headers in templates and submitted archives.
 
-Three kinds of fault are found: a field that breaks its format or range, a section that is absent,
-unknown, repeated, misplaced or of the wrong length, and a code that leads nowhere.
+Four kinds of fault are found: a field that is blank or breaks its format or range, a section that is
+absent, unknown, repeated, misplaced or of the wrong length, a code that leads nowhere, and a stamp
+for another month than the file's name says.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from sunledger.analysis.instruments import (
 )
 from sunledger.functions import text
 from sunledger.functions.sql import EARLIER_ROWS, constant, exprs, over, string_array
-from sunledger.header_layout import SECTIONS, Line
+from sunledger.header_layout import DATE, FILLED, SECTIONS, Line
 from sunledger.operators.archive_reading import Archives
 from sunledger.operators.templates import template_lines
 
@@ -80,9 +81,12 @@ def _line_faults(sections: DataFrame) -> DataFrame:
     )
     found = "rpad(substr(line, slot.start, slot.width), slot.width, ' ')"
     fits = " ".join(f"WHEN r'{pattern}' THEN {text.matches(found, pattern)}" for pattern in patterns)
+    date = f"try_cast('20' || right({found}, 2) || '-' || replace(left({found}, 5), '/', '-') AS DATE)"
     slot_faults = f"""transform(coalesce(layout.slots, array()), slot -> struct(
         slot.name AS field,
-        CASE WHEN NOT CASE slot.pattern {fits} END THEN 'bad_format'
+        CASE WHEN NOT CASE slot.pattern {fits} END
+             THEN IF(slot.pattern = r'{FILLED}', 'blank', 'bad_format')
+             WHEN slot.pattern = r'{DATE}' AND contains({found}, '/') AND {date} IS NULL THEN 'no_such_date'
              WHEN slot.low IS NULL THEN NULL
              WHEN double({found}) < slot.low OR double({found}) > slot.high
              THEN 'out_of_range' END AS problem,
@@ -158,6 +162,18 @@ def _link_faults(sections: DataFrame) -> DataFrame:
     )
 
 
+def _name_faults(archives: Archives) -> DataFrame:
+    """Characters 4 to 7 of an archive's name must be its stamped month and year."""
+    stamps = archives.lines.where("position = 2").selectExpr("'submitted' AS source", "*")
+    differs = "substr(file_name, 4, 4) != format_string('%02d%02d', month(header_month), year(header_month) % 100)"
+    return _findings(
+        stamps.where("header_month IS NOT NULL"),
+        f"IF({differs}, 'not_the_named_month', NULL)",
+        section=f"'{_QUANTITIES}'",
+        found="left(string(header_month), 7)",
+    )
+
+
 def check_headers(archives: Archives, templates: DataFrame) -> DataFrame:
     """One row per fault: source (submitted or template), file_name, line_no, section, field,
     problem and the text found. The field is ``*`` for a whole line, and line_no 0 for a whole file.
@@ -175,5 +191,6 @@ def check_headers(archives: Archives, templates: DataFrame) -> DataFrame:
         _section_faults(sections),
         _missing_sections(files, sections),
         _link_faults(sections),
+        _name_faults(archives),
     ]
     return reduce(DataFrame.union, faults)

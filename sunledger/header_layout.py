@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+# MM/DD/YY, which must be a day of the calendar, or a word that stands for an unknown date.
+DATE = r"\d\d/\d\d/\d\d|(?:XXX|none) *"
+# A text that may not be left blank. Where it is not known, XXX stands for it.
+FILLED = r"(?s) *[^ ].*"
+
 
 class Slot(NamedTuple):
     """A field of a header line: its width, the pattern of its text and the range of its number."""
@@ -39,8 +44,11 @@ def _flag(name: str) -> Slot:
 
 
 def _date(name: str) -> Slot:
-    """MM/DD/YY, or a word that stands for an unknown date."""
-    return Slot(name, 8, r"(?:0[1-9]|1[0-2])/(?:0[1-9]|[12]\d|3[01])/\d\d|(?:XXX|none) *")
+    return Slot(name, 8, DATE)
+
+
+def _text(name: str, width: int) -> Slot:
+    return Slot(name, width, FILLED)
 
 
 def _spaced(*slots: Slot) -> Line:
@@ -50,7 +58,7 @@ def _spaced(*slots: Slot) -> Line:
 
 
 def _free_text(name: str) -> Line:
-    return (Slot(name, 80),)
+    return (_text(name, 80),)
 
 
 _CHANGED = (
@@ -59,10 +67,10 @@ _CHANGED = (
     _whole("change_minute", 3, high=59),
 )
 _CHANGED_AND_IN_USE = (*_CHANGED, Slot("in_use", 2, " [YN]"))
-_NETWORK = _spaced(Slot("network_address", 15), Slot("email", 50))
+_NETWORK = _spaced(_text("network_address", 15), Slot("email", 50))
 _CONTACT = (
     _CHANGED,
-    _spaced(Slot("name", 38), Slot("telephone", 20), Slot("fax", 20)),
+    _spaced(_text("name", 38), _text("telephone", 20), Slot("fax", 20)),
     _NETWORK,
     _free_text("address"),
 )
@@ -75,7 +83,7 @@ _STAMP = (
 _POSITION = (
     _decimal("latitude", 8, 3, low=0, high=180),
     _decimal("longitude", 8, 3, low=0, high=360),
-    *_spaced(_whole("altitude", 5, low=-999, high=9999), Slot("synoptic_id", 5)),
+    *_spaced(_whole("altitude", 5, low=-999, high=9999), _text("synoptic_id", 5)),
 )
 _HORIZON = tuple(
     slot
@@ -98,12 +106,12 @@ _CALIBRATION = (
 _INSTRUMENT = (
     _CHANGED_AND_IN_USE,
     _spaced(
-        Slot("maker", 30), Slot("model", 15), Slot("serial", 18),
+        _text("maker", 30), _text("model", 15), _text("serial", 18),
         _date("purchase_date"), _whole("instrument_number", 5, low=1),
     ),
     _free_text("remarks"),
     _BANDS,
-    _spaced(Slot("calibration_place", 30), Slot("calibrated_by", 40)),
+    _spaced(_text("calibration_place", 30), _text("calibrated_by", 40)),
     *[_CALIBRATION] * 3,
     *[_free_text("calibration_remarks")] * 2,
 )
@@ -112,13 +120,13 @@ _INSTRUMENT = (
 SECTIONS = {
     "*U0001": Section((_STAMP,), (tuple(_whole(f"quantity_{at}", 10) for at in range(1, 9)),)),
     "*U0002": Section(_CONTACT * 2),
-    "*U0003": Section((), (_free_text("message"),), required=False),
+    "*U0003": Section((), ((Slot("message", 80),),), required=False),
     "*U0004": Section(
         (
             _CHANGED,
             (_whole("surface_type", 3, low=1), _whole("topography_type", 3, low=1)),
             _free_text("address"),
-            _spaced(Slot("telephone", 20), Slot("fax", 20)),
+            _spaced(_text("telephone", 20), Slot("fax", 20)),
             _NETWORK,
             _POSITION,
             _CHANGED,

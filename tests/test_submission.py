@@ -70,7 +70,15 @@ def test_each_seeded_header_fault_is_found_and_nothing_else(spark):
         "month": (replaced(2, "  1 2019", " 13 2019"), [(2, "month", "out_of_range")]),
         "latitude": (replaced(23, "  81.000", "   81.00"), [(23, "latitude", "bad_format")]),
         "flag": (replaced(35, "Y", "?"), [(35, "observed_3", "bad_format")]),
-        "date": (replaced(52, "01/09/10", "13/09/10"), [(52, "calibration_end", "bad_format")]),
+        "date": (replaced(52, "01/09/10", "1/09/10 "), [(52, "calibration_end", "bad_format")]),
+        "no_month": (replaced(52, "01/09/10", "13/09/10"), [(52, "calibration_end", "no_such_date")]),
+        "no_day": (replaced(52, "01/09/10", "02/31/10"), [(52, "calibration_end", "no_such_date")]),
+        "no_leap_day": (replaced(52, "01/09/10", "02/29/10"), [(52, "calibration_end", "no_such_date")]),
+        "leap_day": (replaced(52, "01/09/10", "02/29/12"), []),
+        "no_contact": (
+            [*lines[:5], "", "", "   ", *lines[8:]],
+            [(6, "name", "blank"), (6, "telephone", "blank"), (7, "network_address", "blank"), (8, "address", "blank")],
+        ),
         "accent": (replaced(14, "station", "estação"), [(14, "*", "illegal_character")]),
         "long": (replaced(19, " 2", " 2 "), [(19, "*", "too_long")]),
         "lost_line": (lines[:11] + lines[12:], [(4, "*", "wrong_line_count")]),
@@ -87,7 +95,9 @@ def test_each_seeded_header_fault_is_found_and_nothing_else(spark):
     }
     texts = [(name, "\n".join(text)) for name, (text, _) in cases.items()]
     templates = table(spark, "header_templates", texts)
-    sent = table(spark, "submitted_lines", [("kxt0420.dat", 5000 * at, line) for at, line in enumerate(GOOD)])
+    names = ("kxt0420.dat", "kxt0999.dat")
+    sent = table(spark, "submitted_lines", [(name, 5000 * at, line) for name in names for at, line in enumerate(GOOD)])
+    cases["kxt0999.dat"] = GOOD, [(5000, "*", "not_the_named_month")]
 
     findings = check_headers(Archives.from_lines(sent), templates)
     found = rows_of(findings, "file_name", "line_no", "field", "problem")
