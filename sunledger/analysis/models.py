@@ -36,19 +36,22 @@ MIN_SKY_MINUTES = 10
 # K-means can settle on a poor grouping, so the best of several starts is kept.
 SKY_SEEDS = (11, 23, 47, 89)
 # Absurd readings that no rule catches are cut here, or squared distances would overflow.
-_FARTHEST = 1e100
+FEATURE_BOUND = 1e100
 
 
-def _bounded(irradiance: str) -> str:
-    return f"least(greatest({irradiance}, 0D), {IRRADIANCE_CEILING})"
-
-
-def estimate_diffuse(solar: DataFrame, sites: StagedTable, limits: Limits) -> DataFrame:
+def estimate_diffuse(
+    solar: DataFrame, sites: StagedTable, limits: Limits, ceiling: float = IRRADIANCE_CEILING
+) -> DataFrame:
     """Predict diffuse irradiance for daylight minutes that lack it (fill) or are held out (test).
 
     The linear model corrects the physical estimate, global minus projected direct. Minutes far
-    from that estimate come from failing sensors and weigh little in training.
+    from that estimate come from failing sensors and weigh little in training. Features, labels and
+    predictions are held between 0 and the ``ceiling``; no row is dropped for it.
     """
+
+    def bounded(irradiance: str) -> str:
+        return f"least(greatest({irradiance}, 0D), {ceiling})"
+
     minutes = good_minutes(solar, limits, COMPONENTS).where(f"dir_avg IS NOT NULL AND glo_avg > {DAYLIGHT}")
     samples = checkpoint(
         with_sun_height(minutes, sites).selectExpr(
@@ -56,13 +59,13 @@ def estimate_diffuse(solar: DataFrame, sites: StagedTable, limits: Limits) -> Da
             f"""CASE WHEN dif_avg IS NULL THEN 'fill'
                      WHEN hour(ts) % {TEST_HOUR_STEP} = 0 THEN 'test' ELSE 'train' END AS role""",
             "dif_avg AS actual",
-            f"{_bounded('glo_avg - dir_avg * mu')} AS closure",
-            f"{_bounded('dir_avg * mu')} AS beam",
+            f"{bounded('glo_avg - dir_avg * mu')} AS closure",
+            f"{bounded('dir_avg * mu')} AS beam",
             "mu",
         )
     )
     samples = VectorAssembler(inputCols=["closure", "beam", "mu"], outputCol="features").transform(samples)
-    label = _bounded("actual")
+    label = bounded("actual")
     training = samples.where("role = 'train'").selectExpr(
         "features",
         f"{label} AS label",
@@ -73,7 +76,7 @@ def estimate_diffuse(solar: DataFrame, sites: StagedTable, limits: Limits) -> Da
     if training.isEmpty():
         return wanted.selectExpr(*shown, "double(NULL) AS predicted")
     model = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight").fit(training)
-    return model.transform(wanted).selectExpr(*shown, f"{_bounded('prediction')} AS predicted")
+    return model.transform(wanted).selectExpr(*shown, f"{bounded('prediction')} AS predicted")
 
 
 def longwave_regression(rows: DataFrame, limits: Limits) -> DataFrame:
@@ -106,8 +109,11 @@ def _best_kmeans(points: DataFrame) -> KMeansModel:
     return min((done.result() for done in fits), key=lambda model: model.summary.trainingCost)
 
 
-def sky_conditions(solar: DataFrame, limits: Limits) -> DataFrame:
-    """Cluster all daylight hours by diffuse share and variability; cluster 0 is the clearest."""
+def sky_conditions(solar: DataFrame, limits: Limits, bound: float = FEATURE_BOUND) -> DataFrame:
+    """Cluster all daylight hours by diffuse share and variability; cluster 0 is the clearest.
+
+    Distances take a feature beyond the ``bound`` as lying on it. The features are returned unchanged.
+    """
     features = ["diffuse_share", "variability"]
     measures = ["glo_avg", "dif_avg", "glo_std"]
     minutes = good_minutes(solar, limits, measures).where(f"glo_avg > {DAYLIGHT}").dropna(subset=measures)
@@ -122,7 +128,7 @@ def sky_conditions(solar: DataFrame, limits: Limits) -> DataFrame:
     if hours.isEmpty():
         return hours.selectExpr("*", "int(NULL) AS cluster")
 
-    bounded = (f"least(greatest({name}, -{_FARTHEST}), {_FARTHEST})" for name in features)
+    bounded = (f"least(greatest({name}, -{bound}), {bound})" for name in features)
     points = hours.withColumn("features", array_to_vector(F.array(*exprs(*bounded))))
     grouped = _best_kmeans(points).transform(points)
     centres = grouped.groupBy("prediction").avg(*features).collect()
