@@ -6,7 +6,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,18 +28,18 @@ from sunledger.streaming.archive_refresh import ArchiveRefresh
 from sunledger.streaming.feed_ingest import FeedIngest
 from sunledger.streaming.readings import clean_weather, hourly_quality, joined_feeds
 from sunledger.streaming.runner import Inbox
-from sunledger.streaming.sessions import SessionTable
+from sunledger.streaming.sessions import reporting_sessions
 from sunledger.streaming.status import StatusBoard
 
 ROWS_SHOWN = 50
 
 # Each streaming job, from the invocation, the inbox and a folder of the job's own.
 STREAMS = {
-    "feeds": lambda call, inbox, folder: FeedIngest(call.spark, call.site.feeds, folder),
+    "feeds": lambda call, inbox, folder: FeedIngest(call.spark, call.site.feeds, folder, dialect=call.dialect),
     "weather": lambda call, inbox, folder: clean_weather(inbox.weather, folder),
     "minutes": lambda call, inbox, folder: joined_feeds(inbox.both, folder),
     "quality": lambda call, inbox, folder: hourly_quality(inbox.solar, call.tables.limits, folder),
-    "sessions": lambda call, inbox, folder: SessionTable(inbox.solar, folder),
+    "sessions": lambda call, inbox, folder: reporting_sessions(inbox.solar, folder),
     "status": lambda call, inbox, folder: StatusBoard(inbox.both, folder),
     "archives": lambda call, inbox, folder: ArchiveRefresh(
         inbox.both, call.tables.requests, call.tables.templates, call.site, folder
@@ -65,7 +65,7 @@ class Invocation:
 
     @property
     def dialect(self) -> Dialect:
-        return Dialect(self.args.separator, self.args.time_format)
+        return Dialect(self.args.separator, self.args.time_format, self.args.loose_times)
 
     @property
     def listing(self) -> DataFrame:
@@ -88,6 +88,12 @@ def _validate(call: Invocation) -> DataFrame:
     return build.validate_requests(call.tables.requests, call.site, call.dialect)
 
 
+def _align(call: Invocation) -> DataFrame:
+    """Merge one month's solar and weather file on its minute grid, with all their columns."""
+    month = call.args.station, call.args.year, call.args.month
+    return build.merged_table(call.spark, call.site, *month, call.dialect).orderBy(1)
+
+
 def _catalog(call: Invocation) -> DataFrame:
     """Scan the raw folder and write the JSON index of its logger files."""
     return intake.write_catalog(call.listing, call.site)
@@ -101,9 +107,20 @@ def _format(call: Invocation) -> DataFrame:
     )
 
 
+def _format_wind(call: Invocation) -> DataFrame:
+    """Turn raw logger files with wind columns into monthly WD feeds."""
+    return intake.format_wind_files(_catalog(call), call.tables.aliases, call.site, call.args.station)
+
+
+def _standardize(call: Invocation) -> DataFrame:
+    """Copy the CSV tree with commas and plain UTC times, the form that every job reads by default."""
+    dialect = replace(call.dialect, loose_times=True)
+    return stores.standardize_feeds(call.spark, call.site, call.args.target, dialect)
+
+
 def _consolidate(call: Invocation) -> DataFrame:
     """Gather the CSV tree into one Parquet dataset per feed type."""
-    rows = stores.consolidate_feeds(call.spark, call.site, call.args.feed or tuple(FEED_FOLDERS))
+    rows = stores.consolidate_feeds(call.spark, call.site, call.args.feed or tuple(FEED_FOLDERS), call.dialect)
     return rows.groupBy("feed").count()
 
 
@@ -177,12 +194,12 @@ def _load_stores(call: Invocation) -> None:
 
 def _merge_solar(call: Invocation) -> None:
     """Replace the solar store's months by those in the CSV tree."""
-    stores.merge_redelivered_months(call.spark, call.site)
+    stores.merge_redelivered_months(call.spark, call.site, call.dialect)
 
 
 def _upsert_weather(call: Invocation) -> None:
     """Upsert the CSV tree's weather minutes into the weather table."""
-    stores.upsert_weather_minutes(call.spark, call.site)
+    stores.upsert_weather_minutes(call.spark, call.site, call.dialect)
 
 
 def _follow(call: Invocation) -> None:
@@ -205,28 +222,38 @@ def _parser() -> argparse.ArgumentParser:
     for field in fields(Site):
         folders.add_argument(f"--{field.name}-dir", metavar="DIR", help=f"default: SITE/{field.name}")
 
+    csv = argparse.ArgumentParser(add_help=False)
+    csv.add_argument("--separator", help="default: a semicolon if the header has one, else a comma")
+    csv.add_argument("--time-format", help="a Spark datetime pattern, such as 'dd/MM/yyyy HH:mm'")
+    csv.add_argument("--loose-times", action="store_true", help="also read slashes, no seconds and zones")
+    one_month = argparse.ArgumentParser(add_help=False)
+    one_month.add_argument("station", help="three capital letters")
+    one_month.add_argument("year", type=int)
+    one_month.add_argument("month", type=int)
+
     parser = argparse.ArgumentParser(prog="sunledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable[[Invocation], DataFrame | None]) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[folders], help=run.__doc__, description=run.__doc__)
+    def command(
+        name: str, run: Callable[[Invocation], DataFrame | None], *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=[folders, *shared], help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
 
-    one_month = command("build", _build)
-    one_month.add_argument("station", help="three capital letters")
-    one_month.add_argument("year", type=int)
-    one_month.add_argument("month", type=int)
-    all_requests = command("build-requests", _build_requests)
+    command("build", _build, one_month, csv)
+    all_requests = command("build-requests", _build_requests, csv)
     all_requests.add_argument("--strict", action="store_true", help="build nothing if any request is refused")
-    for reads_csv in (one_month, all_requests, command("validate", _validate)):
-        reads_csv.add_argument("--separator", help="default: a semicolon if the header has one, else a comma")
-        reads_csv.add_argument("--time-format", help="a Spark datetime pattern, such as 'dd/MM/yyyy HH:mm'")
+    command("validate", _validate, csv)
+    command("align", _align, one_month, csv)
     command("catalog", _catalog)
     formatting = command("format", _format)
-    formatting.add_argument("--station", help="only this station's files")
     formatting.add_argument("--require-headers", action="store_true", help="fail on a file without header")
-    command("consolidate", _consolidate).add_argument("--feed", action="append", choices=list(FEED_FOLDERS))
+    for reads_raw in (formatting, command("format-wind", _format_wind)):
+        reads_raw.add_argument("--station", help="only this station's files")
+    command("standardize", _standardize, csv).add_argument("target", help="folder of the new tree")
+    consolidating = command("consolidate", _consolidate, csv)
+    consolidating.add_argument("--feed", action="append", choices=list(FEED_FOLDERS))
     command("check", _check)
     command("check-templates", _check_templates)
     command("package", _package)
@@ -239,9 +266,9 @@ def _parser() -> argparse.ArgumentParser:
     command("restore", _restore)
     command("prequalify", _prequalify)
     command("load-stores", _load_stores)
-    command("merge-solar", _merge_solar)
-    command("upsert-weather", _upsert_weather)
-    follow = command("follow", _follow)
+    command("merge-solar", _merge_solar, csv)
+    command("upsert-weather", _upsert_weather, csv)
+    follow = command("follow", _follow, csv)
     follow.add_argument("name", choices=list(STREAMS))
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     query = command("query", _query)

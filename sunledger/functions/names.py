@@ -25,9 +25,14 @@ def feed_path(feed: str) -> str:
     return f"concat(station, '/', CASE {feed} {folders} END, '/', {_YYYY}, '/', {name})"
 
 
+def feed_endings(*feeds: str) -> list[str]:
+    """How the names of the monthly CSVs of some feeds end."""
+    return [f"_{feed}_formatado.csv" for feed in feeds]
+
+
 def feed_glob(*feeds: str) -> str:
     """A file-name glob for the monthly CSVs of some feeds."""
-    return f"*_{{{','.join(feeds)}}}_formatado.csv"
+    return f"*{{{','.join(feed_endings(*feeds))}}}"
 
 
 def feed_name_parts(path: str) -> dict[str, str]:

@@ -84,6 +84,17 @@ def timestamp(text: str, separators: str = " ") -> str:
     return f"IF({matches(text, pattern)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
 
 
+def loose_timestamp(text: str) -> str:
+    """A real time in UTC that may have slashes in its date, lack seconds, or end in Z or an offset."""
+    offset = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+    pattern = padded(rf"(?:{DATE}|{DATE.replace('-', '/')})[ T]\d\d:\d\d(?::\d\d)?(?:Z|{offset})?")
+    written = rf"replace(regexp_extract({text}, r'\d.{{15}}(?::\d\d)?', 0), '/', '-')"
+    zone = f"coalesce(CAST(regexp_substr({text}, {literal(offset)}) AS INTERVAL HOUR TO MINUTE), INTERVAL 0 HOURS)"
+    utc = f"(try_cast({written} AS TIMESTAMP_NTZ) - {zone})"
+    in_calendar = f"get(filter(array({utc}), utc -> year(utc) BETWEEN 1 AND 9999), 0)"
+    return f"IF({matches(text, pattern)}, {in_calendar}, NULL)"
+
+
 def formatted_timestamp(text: str, time_format: str) -> str:
     """A zone-less time in one of Spark's datetime patterns.
 
@@ -116,3 +127,9 @@ def csv_fields(line: str, separator: str) -> str:
     return f"""IF(contains({line}, '"'),
                   transform({written}, field -> IF(startswith(field, '"'), {unquoted}, field)),
                   split({line}, {escaped}))"""
+
+
+def csv_line(fields: str) -> str:
+    """An array of fields joined by commas, each quoted exactly if it holds a comma or a double quote."""
+    quoted = """'"' || replace(field, '"', '""') || '"'"""
+    return f"""array_join(transform({fields}, field -> IF(field RLIKE '[,"]', {quoted}, field)), ',', '')"""

@@ -11,10 +11,13 @@ from sunledger.layout import MONTH_KEY
 from sunledger.operators.grid import on_grid
 from sunledger.operators.records import empty_record, record_lines, with_record_lines
 from sunledger.operators.templates import header_lines
-from sunledger.sources.named_files import by_file, write_pieces
+from sunledger.sources.named_files import Receipts, by_file, write_pieces
 
+# Roughly the lines of one archive.
+ARCHIVE_LINES = 90_000
 
-def archive_pieces(jobs: DataFrame, minutes: DataFrame, suffix: str = "") -> DataFrame:
+
+def archive_pieces(jobs: DataFrame, minutes: DataFrame, suffix: str = "", n_lines: int = 0) -> DataFrame:
     """The jobs' archives as ordered pieces of text: (file_name, piece_no, text).
 
     ``minutes`` holds the measured minutes of these jobs and no others. Only they are shuffled: the
@@ -30,7 +33,7 @@ def archive_pieces(jobs: DataFrame, minutes: DataFrame, suffix: str = "") -> Dat
         f"file_name || '{suffix}' AS file_name",
         rf"stack(2, -1L, array_join(header, '\n') || '\n', {MONTH_MINUTES}, '') AS (piece_no, text)",
     )
-    pieces = by_file(records.union(header_and_end)).selectExpr(
+    pieces = by_file(records.union(header_and_end), n_lines).selectExpr(
         "*", f"lag(piece_no) {over(['file_name'], 'piece_no')} + 1 AS expected"
     )
     gap = f"array_join(transform(sequence(expected, piece_no - 1), at -> {empty_record('at')}), '')"
@@ -40,14 +43,15 @@ def archive_pieces(jobs: DataFrame, minutes: DataFrame, suffix: str = "") -> Dat
 
 
 def write_archives(
-    jobs: DataFrame, minutes: DataFrame, folder: str, compressed: bool = False
+    jobs: DataFrame, minutes: DataFrame, folder: str, compressed: bool = False, receipts: Receipts | None = None
 ) -> DataFrame:
     """Write each job's archive under its file_name, plus ``.gz`` if it is ``compressed``.
 
     Returns (file_name, n_bytes) of each file.
     """
-    pieces = archive_pieces(jobs, minutes, ".gz" if compressed else "")
-    return write_pieces(pieces, folder, compressed)
+    n_lines = jobs.count() * ARCHIVE_LINES
+    pieces = archive_pieces(jobs, minutes, ".gz" if compressed else "", n_lines)
+    return write_pieces(pieces, folder, compressed, n_lines, receipts)
 
 
 def body_lines(jobs: DataFrame, minutes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ of the known columns in its file, so one plan reads any number of different head
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from sunledger.functions import text
 from sunledger.functions.names import feed_name_parts, feed_path
 from sunledger.functions.sql import NAN, any_of, exprs, finite, listed, literal, nan_as_null, string_array
-from sunledger.layout import DECIMAL_MEASURES, FEED_MEASURES, MEASURES, MONTH_KEY, WIND
+from sunledger.layout import DECIMAL_MEASURES, MEASURES, MONTH_KEY, WIND
 from sunledger.operators.columns import computed_once
 from sunledger.operators.ordering import first_lines
 from sunledger.operators.skew import lookup, on_all_cores
@@ -33,12 +33,27 @@ TEXT_COLUMNS = ("acronym", "day", "note")
 KNOWN_COLUMNS = ("timestamp", *NUMBER_COLUMNS, *TEXT_COLUMNS)
 # A field of these columns that cannot be read makes its line bad.
 STRICT_COLUMNS = ("timestamp", *MEASURES)
+# Columns that a merged month takes from its grid. A solar file's own get the suffix _sd there.
+GRID_COLUMNS = ("acronym", "year", "day", "min")
 
 _IS_HEADER = "(line_no = first_line_no)"
 _IS_DATA = f"(NOT {_IS_HEADER} AND startswith({text.left_stripped('line')}, station))"
 _HAS_SURPLUS = "size(fields) > n_columns"
 _MISSING = "|".join(map(re.escape, ("", *MISSING_TOKENS)))
 
+# For a typed row, the text of every named column besides the timestamp and the measures, by its name in
+# a merged month. Missing fields are left out; a header has them all.
+FURTHER_FIELDS = f"""map_filter(
+    transform_values(further_places, (name, place) -> get(fields, place)),
+    (name, field) -> {_IS_HEADER} OR coalesce(NOT {text.matches("field", _MISSING)}, false))"""
+
+# A typed row, or a header, with commas, as many fields as the header, empty missing values and a plain time.
+STANDARD_LINE = text.csv_line(
+    f"""IF({_IS_HEADER}, columns, transform(columns, (name, place) ->
+        CASE WHEN place = places[0] THEN substring_index(string(ts), '.', 1)
+             WHEN NOT {text.matches("get(fields, place)", _MISSING)} THEN fields[place] END))"""
+)
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -46,10 +61,12 @@ class Dialect:
 
     Without ``separator``, it is a semicolon if the header has one and otherwise a comma. Without
     ``time_format``, a Spark datetime pattern, times are ``YYYY-MM-DD HH:MM:SS`` with a space or T.
+    ``loose_times`` also admits slashes in the date, no seconds, and a zone, which is converted to UTC.
     """
 
     separator: str | None = None
     time_format: str | None = None
+    loose_times: bool = False
 
 
 STANDARD = Dialect()
@@ -66,9 +83,15 @@ def describe_feed_files(files: DataFrame, dialect: Dialect = STANDARD) -> DataFr
 
     ``columns`` are the header's names, ``places`` the index of each of ``KNOWN_COLUMNS`` among
     them (-1 if absent), and ``named`` has one bit for each known column that is present.
+    ``further_places`` has the leftmost index of every name that ``FURTHER_FIELDS`` reads.
     """
     separator = literal(dialect.separator) if dialect.separator else "IF(contains(header, ';'), ';', ',')"
     places = f"transform({string_array(KNOWN_COLUMNS)}, name -> int(array_position(columns, name)) - 1)"
+    clashes = f"feed = 'SD' AND name IN ({listed(map(literal, GRID_COLUMNS))})"
+    merged = f"transform(columns, name -> IF({clashes}, name || '_sd', name))"
+    further = f"array_except({merged}, {string_array(('', *STRICT_COLUMNS))})"
+    further_places = f"transform({further}, own -> (own, int(array_position({merged}, own)) - 1))"
+    named = "aggregate(reverse(places), 0, (bits, at) -> bits * 2 + int(at >= 0)) AS named"
     return (
         computed_once(files, **feed_name_parts("file_path"))
         .where(f"file_path = {feed_path('feed')}")
@@ -76,7 +99,7 @@ def describe_feed_files(files: DataFrame, dialect: Dialect = STANDARD) -> DataFr
         .selectExpr("*", f"{separator} AS separator")
         .selectExpr("*", f"{text.csv_fields('header', 'separator')} AS columns")
         .selectExpr("*", "size(columns) AS n_columns", f"{places} AS places")
-        .selectExpr("*", "aggregate(reverse(places), 0, (bits, at) -> bits * 2 + int(at >= 0)) AS named")
+        .selectExpr("*", named, f"map_from_entries({further_places}) AS further_places")
     )
 
 
@@ -88,7 +111,7 @@ def feed_files(feed_lines: DataFrame) -> DataFrame:
 def with_headers(feed_lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Bind such a table to its headers, as reading a tree does; ``files`` narrows it to some."""
     files = feed_files(feed_lines) if files is None else files
-    return lookup(on_all_cores(feed_lines), files, ["file_path"])
+    return lookup(on_all_cores(feed_lines), files, ["file_path"], n_rows="n_lines")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -142,6 +165,8 @@ def _is_unreadable(column: str) -> str:
 def _time(dialect: Dialect) -> str:
     if dialect.time_format:
         return text.formatted_timestamp(_field("timestamp"), dialect.time_format)
+    if dialect.loose_times:
+        return text.loose_timestamp(_field("timestamp"))
     return text.timestamp(_field("timestamp"), separators=" T")
 
 
@@ -174,7 +199,7 @@ def other_fields(typed: Sequence[str]) -> str:
     return f"map_from_arrays({names}, {values})"
 
 
-def faults(lines: DataFrame) -> DataFrame:
+def faults(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """One row per unreadable field of a data line, or one for a line with surplus fields."""
     unreadable = listed(
         f"""IF({_is_unreadable(column)},
@@ -186,7 +211,7 @@ def faults(lines: DataFrame) -> DataFrame:
     )
     surplus = "struct('*' AS column_name, 'extra_fields' AS problem, string(NULL) AS field_text)"
     found = f"IF({_HAS_SURPLUS}, array({surplus}), array_compact(array({unreadable})))"
-    return typed_rows(lines).where("is_bad").selectExpr("file_path", "line_no", f"inline({found})")
+    return typed_rows(lines, dialect).where("is_bad").selectExpr("file_path", "line_no", f"inline({found})")
 
 
 def _with_header_rows(lines: DataFrame, columns: Sequence[str], dialect: Dialect) -> DataFrame:
@@ -222,14 +247,17 @@ class ParsedFeeds:
 
     files: DataFrame
     rows: DataFrame
+    headers: DataFrame
 
     @classmethod
     def from_lines(
-        cls, lines: DataFrame, columns: Sequence[str] = MEASURES, dialect: Dialect = STANDARD
+        cls, lines: DataFrame, columns: Sequence[str] = MEASURES, dialect: Dialect = STANDARD, **derived: str
     ) -> ParsedFeeds:
-        parsed = checkpoint(_with_header_rows(lines, ("ts", *columns), dialect))
-        rows = parsed.where("NOT is_header").select(*FILE_KEY, "line_no", "ts", *columns)
-        return cls(_summarise(parsed), rows)
+        """``derived`` are further expressions over a typed row, which the ``headers`` get as well."""
+        wanted = ("ts", *columns, *(f"{value} AS {name}" for name, value in derived.items()))
+        parsed = checkpoint(_with_header_rows(lines, wanted, dialect))
+        rows = parsed.where("NOT is_header").select(*FILE_KEY, "line_no", "ts", *columns, *derived)
+        return cls(_summarise(parsed), rows, parsed.where("is_header").select(*FILE_KEY, "line_no", *derived))
 
     @property
     def readable_files(self) -> DataFrame:
@@ -247,15 +275,16 @@ class ParsedFeeds:
         return lookup(self.rows, self.rejected_files.select(*FILE_KEY), FILE_KEY, how="anti")
 
 
-def csv_lines(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Render SD and MD rows as file_name, line and the ``order`` columns of their monthly CSV files.
+def csv_lines(rows: DataFrame, order: Sequence[str], feeds: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Render rows as file_name, line and the ``order`` columns of their monthly CSV files.
 
-    Each file also gets a header line, whose null order puts it first. Times are cut to the second,
-    null and non-finite values become empty fields, and numbers read back to the same double.
+    ``feeds`` gives each feed's measures. Each file also gets a header line, whose null order puts it
+    first. Times are cut to the second, null and non-finite values become empty fields, and numbers read
+    back to the same double.
     """
 
     def per_feed(line_of: Callable[[Sequence[str]], str]) -> str:
-        cases = (f"WHEN '{feed}' THEN {line_of(names)}" for feed, names in FEED_MEASURES.items())
+        cases = (f"WHEN '{feed}' THEN {line_of(names)}" for feed, names in feeds.items())
         return f"CASE feed {' '.join(cases)} END AS line"
 
     def header(measures: Sequence[str]) -> str:

@@ -43,11 +43,6 @@ def requested_jobs(requests: DataFrame) -> DataFrame:
     return distinct_requests(requests.where(_IS_JOB))
 
 
-def among_requested(months: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows of a table with a few rows per station-month whose month is a requested job."""
-    return months.join(requested_jobs(requests), list(MONTH_KEY), "semi")
-
-
 def with_input_paths(jobs: DataFrame) -> DataFrame:
     """Add sd_path and md_path: where in the CSV tree the two inputs of a job belong."""
     return jobs.selectExpr(
@@ -60,6 +55,11 @@ def feed_paths(jobs: DataFrame) -> DataFrame:
     return jobs.selectExpr(f"explode(array({_SD_PATH}, {_MD_PATH})) AS file_path")
 
 
+def requested_lines(feed_lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Of rows (file_path, line_no, line), those in the CSV files of the requested jobs."""
+    return lookup(feed_lines, feed_paths(requested_jobs(requests)), ["file_path"], "semi")
+
+
 def template_paths(jobs: DataFrame) -> DataFrame:
     """The file_path of every template that the jobs read."""
     return jobs.selectExpr(f"{TEMPLATE_NAME} AS file_path").distinct()

@@ -6,12 +6,14 @@ each lower-case raw_name to a standard_name.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
 from sunledger.errors import require_none
 from sunledger.functions import text
 from sunledger.functions.sql import any_of, exprs, listed, literal, nan_as_null
-from sunledger.layout import FEED_MEASURES, MEASURES
+from sunledger.layout import FEED_MEASURES, MEASURES, WIND
 from sunledger.operators.columns import computed_once
 from sunledger.operators.rules import Limits
 from sunledger.operators.skew import lookup
@@ -29,10 +31,13 @@ def _field_time(field: str) -> str:
     return text.timestamp(_bare(field))
 
 
+def _whole_field(pattern: str) -> str:
+    return literal(rf'(?:^|,)[\s"]*+({pattern})[\s"]*+(?=,|\z)')
+
+
 def fields_like(pattern: str) -> str:
     """The bare fields of ``line`` that fit the pattern, found without knowing the header."""
-    whole_field = rf'(?:^|,)[\s"]*+({pattern})[\s"]*+(?=,|\z)'
-    return f"regexp_extract_all(line, {literal(whole_field)}, 1)"
+    return f"regexp_extract_all(line, {_whole_field(pattern)}, 1)"
 
 
 # Whether some field of ``line`` is a real time.
@@ -48,36 +53,46 @@ def _cells(lines: DataFrame) -> DataFrame:
     return fields.selectExpr(*lines.columns, "place", f"{_bare('field')} AS raw_name")
 
 
+def _names_a_time(aliases: DataFrame) -> str:
+    """Whether a field of ``line`` is one of the few names for the timestamp, without splitting the line."""
+    times = aliases.where(f"standard_name = 'timestamp' AND raw_name = {_bare('raw_name')}")
+    names = sorted({row.raw_name for row in times.where("NOT contains(raw_name, ',')").collect()})
+    pattern = "|".join("".join(rf"\x{{{ord(character):x}}}" for character in name) for name in names)
+    mentioned = any_of(f"contains(lower(line), {literal(name)})" for name in names)
+    return f"{mentioned} AND lower(line) RLIKE {_whole_field(pattern)}"
+
+
 def header_cells(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     """The fields of each file's header: the first line with a name that maps to ``timestamp``.
 
     Columns are file_id, header_no, place, raw_name and standard_name, which is null if unmapped.
     """
-    names = stage(aliases)
-    time_names = names.where("standard_name = 'timestamp'")
-    candidates = lookup(_cells(lines), time_names, ["raw_name"], "semi", salt_by=["file_id", "line_no"])
-    first = candidates.groupBy("file_id").agg(
+    first = lines.where(_names_a_time(aliases)).groupBy("file_id").agg(
         *exprs("min(line_no) AS header_no", "min_by(line, line_no) AS line")
     )
-    return lookup(_cells(first).drop("line"), names, ["raw_name"], "left", salt_by=["file_id"])
+    return lookup(_cells(first).drop("line"), aliases, ["raw_name"], "left", salt_by=["file_id"])
 
 
-def _layouts(cells: DataFrame) -> DataFrame:
+def _layouts(cells: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     def leftmost(name: str) -> str:
-        return f"min(IF(standard_name = '{name}', place, NULL))"
+        column = "raw_name" if name in WIND else "standard_name"
+        return f"min(IF({column} = '{name}', place, NULL))"
 
     return cells.groupBy("file_id", "header_no").agg(
         *exprs(
             "int(count(*)) AS n_fields",
             f"{leftmost('timestamp')} AS time_place",
-            f"array({listed(map(leftmost, MEASURES))}) AS places",
+            f"array({listed(map(leftmost, measures))}) AS places",
         )
     )
 
 
-def header_layouts(lines: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One row per file with a header: header_no, n_fields, time_place and the measures' places."""
-    return _layouts(header_cells(lines, aliases))
+def header_layouts(lines: DataFrame, aliases: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """One row per file with a header: header_no, n_fields, time_place and the ``measures``' places.
+
+    The wind columns have no aliases and are found under their own names.
+    """
+    return _layouts(header_cells(lines, aliases), measures)
 
 
 def _timed(laid_out: DataFrame) -> DataFrame:
@@ -86,40 +101,43 @@ def _timed(laid_out: DataFrame) -> DataFrame:
     return computed_once(split, ts=_field_time("get(fields, time_place)")).where("ts IS NOT NULL")
 
 
-def _with_measures(timed: DataFrame) -> DataFrame:
+def _with_measures(timed: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Add the measures at ``places``. In the array ``numbers``, NaN marks a garbled field."""
     fields = f"transform(places, place -> {_bare('get(fields, place)')})"
     read = computed_once(timed, numbers=f"transform({fields}, field -> {text.reading('field', _MISSING)})")
     return read.selectExpr(
-        "*", *(f"{nan_as_null(f'numbers[{at}]')} AS {name}" for at, name in enumerate(MEASURES))
+        "*", *(f"{nan_as_null(f'numbers[{at}]')} AS {name}" for at, name in enumerate(measures))
     )
 
 
-def records(files: DataFrame, lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def records(
+    files: DataFrame, lines: DataFrame, layouts: DataFrame, measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """The lines after a header that hold a time, typed by that header.
 
-    Rows have the source line, the file's station and feed, ts, the 19 measures, n_garbled and
+    Rows have the source line, the file's station and feed, ts, the layouts' ``measures``, n_garbled and
     ``ragged``: the line has another number of fields than the header.
     """
     known = files.select("file_id", "station", "feed").join(layouts, "file_id")
     after_header = lookup(lines, known, ["file_id"]).where("line_no > header_no")
-    return _with_measures(_timed(after_header)).selectExpr(
+    return _with_measures(_timed(after_header), measures).selectExpr(
         "*",
         "size(filter(numbers, number -> isnan(number))) AS n_garbled",
         "size(fields) != n_fields AS ragged",
     )
 
 
-def with_rejection(typed: DataFrame, limits: Limits) -> DataFrame:
-    """Add ``reason`` to SD and MD :func:`records`: null if valid, else all faults, comma-joined.
+def with_rejection(
+    typed: DataFrame, limits: Limits, feeds: Mapping[str, Sequence[str]] = FEED_MEASURES
+) -> DataFrame:
+    """Add ``reason`` to :func:`records` of these ``feeds``: null if valid, else all faults, comma-joined.
 
     Only the measures of the file's own feed are assessed, and missing values are valid.
     """
     faults = {"ragged": "ragged"}
-    for feed, measures in FEED_MEASURES.items():
-        for measure in measures:
-            faults[f"garbled:{measure}"] = f"feed = '{feed}' AND isnan(numbers[{MEASURES.index(measure)}])"
-            faults[f"out_of_range:{measure}"] = f"feed = '{feed}' AND {limits.broken(measure)}"
+    for at, (feed, measure) in enumerate((feed, name) for feed in feeds for name in feeds[feed]):
+        faults[f"garbled:{measure}"] = f"feed = '{feed}' AND isnan(numbers[{at}])"
+        faults[f"out_of_range:{measure}"] = f"feed = '{feed}' AND {limits.broken(measure)}"
     labels = listed(f"IF({applies}, '{label}', NULL)" for label, applies in faults.items())
     reason = f"IF({any_of(faults.values())}, array_join(array_compact(array({labels})), ','), NULL)"
     return typed.selectExpr("*", f"{reason} AS reason")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from sunledger.functions.clock import MINUTES_PER_DAY, minute_number
 from sunledger.functions.sql import EARLIER_ROWS, exprs, over
+from sunledger.operators.skew import lookup
 
 # A line number occurs once in a file, so a block has at most twice this many lines.
 LINE_BLOCK = "(line_no DIV 8192)"
@@ -21,10 +22,10 @@ STRETCH_KEY = ("station", "stretch")
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """One row per file_path with first_line_no and first_line."""
-    return lines.groupBy("file_path").agg(
-        *exprs("min(line_no) AS first_line_no", "min_by(line, line_no) AS first_line")
-    )
+    """One row per file_path with first_line_no, first_line and n_lines. No text is sorted or shuffled."""
+    firsts = lines.groupBy("file_path").agg(*exprs("min(line_no) AS line_no", "count(*) AS n_lines"))
+    found = lookup(lines, firsts, ["file_path", "line_no"], n_rows="1")
+    return found.selectExpr("file_path", "line_no AS first_line_no", "line AS first_line", "n_lines")
 
 
 def has_holes(lines: DataFrame, keys: Sequence[str]) -> bool:

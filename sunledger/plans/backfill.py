@@ -6,8 +6,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.functions.sql import exprs
@@ -16,22 +14,20 @@ from sunledger.operators.archive_text import write_archives
 from sunledger.operators.jobs import rows_of_jobs
 from sunledger.operators.readings import merge_feeds
 from sunledger.plans.site import Site
-from sunledger.sources.datasets import read_dataset, replace_partitions
 from sunledger.sources.folders import Folder
-from sunledger.sources.named_files import list_files
-from sunledger.workspace import scratch_folder, stage
-
-# About this many archives are written between two entries in the ledger; a stop costs no more.
-WAVE_SIZE = 100_000
+from sunledger.sources.named_files import Receipts, list_files
+from sunledger.sources.text_files import read_texts
+from sunledger.workspace import stage
 
 _LEDGER_SCHEMA = "file_name string, n_bytes bigint, run_no int"
-_MONTH_NUMBER = "file_year * 12 + file_month"
 _IS_LATE = "received_at > last_requested_at"
 
 
-def build_from_rows(jobs: DataFrame, rows: DataFrame, site: Site) -> DataFrame:
+def build_from_rows(
+    jobs: DataFrame, rows: DataFrame, site: Site, receipts: Receipts | None = None
+) -> DataFrame:
     """Write the jobs' archives from all their stored rows; return (file_name, n_bytes) of each."""
-    return write_archives(jobs, merge_feeds(rows_of_jobs(rows, jobs)), site.archives)
+    return write_archives(jobs, merge_feeds(rows_of_jobs(rows, jobs)), site.archives, receipts=receipts)
 
 
 def build_as_requested(jobs: DataFrame, rows: DataFrame, site: Site) -> DataFrame:
@@ -56,11 +52,10 @@ def _ledger_path(site: Site) -> str:
 
 
 def read_ledger(spark: SparkSession, site: Site) -> DataFrame:
-    """The archives that backfills have finished: file_name, n_bytes and the latest run_no."""
-    entries = read_dataset(spark, _ledger_path(site), _LEDGER_SCHEMA)
-    return entries.groupBy("file_name").agg(
-        *exprs("max_by(n_bytes, run_no) AS n_bytes", "max(run_no) AS run_no")
-    )
+    """The archives that backfills have finished so far: file_name, n_bytes and the latest run_no."""
+    Folder(spark, _ledger_path(site)).create()
+    receipts = read_texts(spark, _ledger_path(site), [".json"])
+    return stage(receipts.selectExpr(f"inline(array(from_json(text, '{_LEDGER_SCHEMA}')))")).rows
 
 
 def _unfinished(jobs: DataFrame, ledger: DataFrame, site: Site) -> DataFrame:
@@ -69,35 +64,12 @@ def _unfinished(jobs: DataFrame, ledger: DataFrame, site: Site) -> DataFrame:
     return stage(jobs.join(ledger.join(present, ["file_name", "n_bytes"]), "file_name", "anti")).rows
 
 
-def _waves(jobs: DataFrame, wave_size: int) -> list[str]:
-    """Conditions that divide the jobs into runs of whole calendar months, oldest first."""
-    months = sorted(jobs.groupBy(*exprs(_MONTH_NUMBER)).count().collect())
-    waves, n_earlier = defaultdict(list), 0
-    for month, n_jobs in months:
-        waves[n_earlier // wave_size].append(month)
-        n_earlier += n_jobs
-    return [f"{_MONTH_NUMBER} BETWEEN {wave[0]} AND {wave[-1]}" for wave in waves.values()]
-
-
-def _by_month(rows: DataFrame) -> DataFrame:
-    """A copy that is partitioned by month, so that a wave need not scan all readings."""
-    path = scratch_folder(rows.sparkSession, "months")
-    replace_partitions(rows, path, ["file_year", "file_month"])
-    return read_dataset(rows.sparkSession, path, rows.schema)
+def backfill_archives(jobs: DataFrame, rows: DataFrame, site: Site, stop_after: int | None = None) -> int:
+    """Write the archives that are not finished yet; return how many were written.
 
-
-def backfill_archives(
-    jobs: DataFrame,
-    rows: DataFrame,
-    site: Site,
-    stop_after: int | None = None,
-    wave_size: int = WAVE_SIZE,
-) -> int:
-    """Write the archives that are not finished yet, oldest first; return how many were written.
-
-    An archive is finished if the ledger lists it and the file is there at the listed size. A wave
-    enters the ledger only after all its files are in place, so a run may stop at any point.
-    ``stop_after`` ends a run after that many archives, to fit a backfill into a time window.
+    An archive is finished if the ledger lists it and the file is there at the listed size. The task
+    that publishes a file enters it in the ledger before it starts the next, so a run may stop at any
+    point. ``stop_after`` writes only that many of the oldest, to fit a backfill into a time window.
     """
     spark = jobs.sparkSession
     Folder(spark, site.archives).create()
@@ -107,13 +79,4 @@ def backfill_archives(
     if stop_after is not None:
         oldest = pending.select(*MONTH_KEY).orderBy("file_year", "file_month", "station")
         pending = stage(pending.join(oldest.limit(stop_after), list(MONTH_KEY))).rows
-
-    waves, n_written = _waves(pending, wave_size), 0
-    if len(waves) > 1:
-        rows = _by_month(rows_of_jobs(rows, pending))
-    for in_wave in waves:
-        written = build_from_rows(pending.where(in_wave), rows.where(in_wave), site)
-        entries = written.selectExpr("file_name", "n_bytes", f"{last_run + 1} AS run_no")
-        entries.write.mode("append").parquet(_ledger_path(site))
-        n_written += written.count()
-    return n_written
+    return build_from_rows(pending, rows, site, Receipts(_ledger_path(site), {"run_no": last_run + 1})).count()

@@ -6,13 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.errors import require_none
+from sunledger.errors import InputError, require_none
 from sunledger.functions.sql import exprs
 from sunledger.layout import MONTH_KEY
 from sunledger.operators import jobs as job_rules
 from sunledger.operators.archive_text import write_archives
 from sunledger.operators.feeds import STANDARD, Dialect, ParsedFeeds, file_summaries
 from sunledger.operators.grid import merge_feed_files
+from sunledger.operators.merged_months import MergedMonths
 from sunledger.operators.readings import kept_rows
 from sunledger.plans.site import Site
 from sunledger.sources.trees import read_feed_tree, read_templates
@@ -84,3 +85,21 @@ def build_archive(
 ) -> Build:
     """Build one station's archive for one month, or raise :class:`InputError` with the reason."""
     return build_archives(job_rules.single_request(spark, station, year, month), site, dialect, strict=True)
+
+
+def merge_months(requests: DataFrame, site: Site, dialect: Dialect = STANDARD) -> MergedMonths:
+    """Merge the two CSV files of every requested job, with all their columns. No other file is read."""
+    paths = job_rules.feed_paths(job_rules.requested_jobs(requests))
+    lines = read_feed_tree(requests.sparkSession, site.feeds, only=paths, dialect=dialect)
+    return MergedMonths.from_lines(lines, dialect)
+
+
+def merged_table(
+    spark: SparkSession, site: Site, station: str, year: int, month: int, dialect: Dialect = STANDARD
+) -> DataFrame:
+    """Every minute of one station-month with its calendar fields, measures and all further columns."""
+    merged = merge_months(job_rules.single_request(spark, station, year, month), site, dialect)
+    table = merged.wide_table(station, year, month)
+    if table is None:
+        raise InputError(f"No readable solar and weather file for {station} {year} {month}")
+    return table

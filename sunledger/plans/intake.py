@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.errors import require_none
-from sunledger.layout import MEASURES
+from sunledger.layout import FEED_MEASURES, WIND
 from sunledger.operators import loggers
 from sunledger.operators.catalog import UNKNOWN_FEED, catalog, placed
 from sunledger.operators.rules import Limits
@@ -15,6 +17,9 @@ from sunledger.sources.datasets import write_json
 from sunledger.sources.trees import read_logger_lines, write_feed_tree
 from sunledger.workspace import checkpoint, stage
 
+# A wind speed is not negative, and a direction is in degrees.
+WIND_LIMITS = Limits({"ws_avg": (0.0, None), "wd_avg": (0.0, 360.0)})
+
 _SKIP_REASON = f"""CASE WHEN station IS NULL THEN 'no_station'
                         WHEN feed = '{UNKNOWN_FEED}' THEN 'no_feed' ELSE 'no_header' END"""
 
@@ -29,6 +34,23 @@ def write_catalog(listing: DataFrame, site: Site) -> DataFrame:
     return index
 
 
+def _of_station(files: DataFrame, station: str | None) -> DataFrame:
+    return files.where(F.col("station") == station.lower()) if station else files
+
+
+def _write_feeds(records: DataFrame, limits: Limits, feeds: Mapping[str, Sequence[str]], site: Site) -> DataFrame:
+    """Set the invalid records aside, and write each other one to the CSV file of its own month."""
+    source = ("file_id", "line_no", "station", "feed", "ts", "reason")
+    measures = [measure for names in feeds.values() for measure in names]
+    assessed = loggers.with_rejection(records, limits, feeds)
+    assessed = checkpoint(assessed.selectExpr(*source, "IF(reason IS NULL, NULL, line) AS line", *measures))
+    site.set_aside("logger_records", assessed.where("reason IS NOT NULL").select(*source, "line"))
+    valid = assessed.where("reason IS NULL").withColumns(
+        {"station": F.upper("station"), "file_year": F.year("ts"), "file_month": F.month("ts")}
+    )
+    return write_feed_tree(valid, site.feeds, ("ts", "file_id", "line_no"), feeds)
+
+
 def format_logger_files(
     files: DataFrame,
     aliases: DataFrame,
@@ -43,8 +65,7 @@ def format_logger_files(
     last kind raises :class:`InputError`. Invalid records are set aside with their source line and
     reason. Returns (file_name, n_bytes) of the CSV files written.
     """
-    if station:
-        files = files.where(F.col("station") == station.lower())
+    files = _of_station(files, station)
     usable = placed(files)
     lines = checkpoint(read_logger_lines(usable, site.raw))
     layouts = stage(loggers.header_layouts(lines, aliases)).rows
@@ -56,11 +77,19 @@ def format_logger_files(
     if require_headers:
         require_none(skipped.where("reason = 'no_header'"), "Logger files without a header")
 
-    assessed = loggers.with_rejection(loggers.records(usable, lines, layouts), limits)
-    source = ("file_id", "line_no", "station", "feed", "ts", "reason")
-    assessed = checkpoint(assessed.selectExpr(*source, "IF(reason IS NULL, NULL, line) AS line", *MEASURES))
-    site.set_aside("logger_records", assessed.where("reason IS NOT NULL").select(*source, "line"))
-    valid = assessed.where("reason IS NULL").withColumns(
-        {"station": F.upper("station"), "file_year": F.year("ts"), "file_month": F.month("ts")}
-    )
-    return write_feed_tree(valid, site.feeds, order=("ts", "file_id", "line_no"))
+    return _write_feeds(loggers.records(usable, lines, layouts), limits, FEED_MEASURES, site)
+
+
+def format_wind_files(files: DataFrame, aliases: DataFrame, site: Site, station: str | None = None) -> DataFrame:
+    """Turn the catalogued wind ``files`` of one station, or of all, into monthly WD feeds.
+
+    A wind file is any with a station and a header that names ws_avg or wd_avg, whatever its own name
+    says. Records that are ragged, garbled or outside ``WIND_LIMITS`` are set aside with their source
+    line and reason. Other feeds' files stay as they are. Returns (file_name, n_bytes) of those written.
+    """
+    located = _of_station(files, station).where("station IS NOT NULL").withColumn("feed", F.lit("WD"))
+    layouts = loggers.header_layouts(read_logger_lines(located, site.raw), aliases, WIND)
+    layouts = stage(layouts.where("exists(places, place -> place IS NOT NULL)")).rows
+    wind = located.join(layouts, "file_id", "semi")
+    records = loggers.records(wind, read_logger_lines(wind, site.raw), layouts, WIND)
+    return _write_feeds(records, WIND_LIMITS, {"WD": WIND}, site)

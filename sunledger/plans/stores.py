@@ -5,25 +5,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sunledger.functions.names import IS_STATION
+from sunledger.errors import InputError
+from sunledger.functions.names import IS_STATION, feed_path
 from sunledger.functions.sql import any_of, listed, nan_as_null
+from sunledger.functions.text import left_stripped
 from sunledger.layout import FEED_FOLDERS, FEED_MEASURES, MEASURES, MONTH_KEY, SOLAR, WEATHER, WIND
 from sunledger.operators import feeds
-from sunledger.operators.feeds import FILE_KEY, ParsedFeeds
+from sunledger.operators.feeds import FILE_KEY, STANDARD, Dialect, ParsedFeeds
 from sunledger.operators.readings import MINUTE_KEY, kept_rows
 from sunledger.operators.rules import Limits, with_broken_rules
-from sunledger.operators.skew import lookup, pruned_to
+from sunledger.operators.skew import lookup
 from sunledger.plans.site import Site
-from sunledger.sources.datasets import new_run_folder, read_dataset, replace_partitions, write_parquet
+from sunledger.sources.datasets import (
+    STATION_BUCKET,
+    new_run_folder,
+    read_dataset,
+    read_partitions,
+    replace_partitions,
+    write_parquet,
+)
+from sunledger.sources.folders import Folder
+from sunledger.sources.named_files import write_lines
 from sunledger.sources.tables import doubles
 from sunledger.sources.trees import read_feed_tree, write_feed_tree
 from sunledger.workspace import checkpoint, stage
 
-# A station-month is the unit of delivery, so it is also the unit in which a store is rewritten.
-# Codes that no CSV file can have share one folder, since not every text can name a folder.
-_PARTITION_KEY = ("file_year", "file_month", "station_folder")
-_STATION_FOLDER = f"IF({IS_STATION}, station, 'other') AS station_folder"
+# A store is rewritten in cells: one month of one bucket of stations.
+_CELL = ("file_year", "file_month", "bucket")
 # An ordinary file is one slice; one that is swollen with repeats is written by many tasks.
 _FILE_SLICE = "line_no DIV 65536"
 
@@ -35,38 +45,56 @@ _SCHEMAS = {
 
 
 def _write_months(rows: DataFrame, site: Site, store: str, split_by: str | None = None) -> None:
-    located = rows.selectExpr("*", _STATION_FOLDER)
-    replace_partitions(located, f"{site.datasets}/{store}", _PARTITION_KEY, split_by)
+    replace_partitions(rows.selectExpr("*", STATION_BUCKET), f"{site.datasets}/{store}", _CELL, split_by)
 
 
 def _read_months(spark: SparkSession, site: Site, store: str) -> DataFrame:
-    return read_dataset(spark, f"{site.datasets}/{store}", f"{_SCHEMAS[store]}, station_folder string")
+    return read_dataset(spark, f"{site.datasets}/{store}", _SCHEMAS[store])
 
 
-def _read_touched_months(site: Site, store: str, changes: DataFrame) -> DataFrame:
-    """The stored rows of the station-months in ``changes``."""
-    touched = stage(changes.selectExpr("file_year", "file_month", _STATION_FOLDER).distinct())
-    stored = pruned_to(_read_months(changes.sparkSession, site, store), touched.rows, _PARTITION_KEY)
-    return lookup(stored, touched, _PARTITION_KEY, salt_by=["ts"])
+def _read_touched_cells(site: Site, store: str, changes: DataFrame) -> DataFrame:
+    """The stored rows of the cells that the station-months in ``changes`` lie in, opened by path."""
+    cells = changes.selectExpr("file_year", "file_month", STATION_BUCKET).distinct().collect()
+    return read_partitions(changes.sparkSession, f"{site.datasets}/{store}", _SCHEMAS[store], cells).drop("bucket")
 
 
-def _read_delivery(spark: SparkSession, site: Site, feed: str) -> ParsedFeeds:
-    delivery = ParsedFeeds.from_lines(read_feed_tree(spark, site.feeds, [feed]), FEED_MEASURES[feed])
+def _read_delivery(spark: SparkSession, site: Site, feed: str, dialect: Dialect) -> ParsedFeeds:
+    lines = read_feed_tree(spark, site.feeds, [feed], dialect=dialect)
+    delivery = ParsedFeeds.from_lines(lines, FEED_MEASURES[feed], dialect)
     site.report("rejected_feed_files", delivery.rejected_files)
     return delivery
 
 
+def standardize_feeds(
+    spark: SparkSession, site: Site, target: str, dialect: Dialect = Dialect(loose_times=True)
+) -> DataFrame:
+    """Copy each readable file of the CSV tree to the same path below ``target``, in the standard dialect.
+
+    That is the header and the data lines, separated by commas and ended by LF, with the header's number
+    of fields, empty missing values, and times as ``YYYY-MM-DD HH:MM:SS`` in UTC. All other text stays.
+    Unreadable files are held back and reported. Returns (file_name, n_bytes) of the files written.
+    """
+    if Folder(spark, target).uri == Folder(spark, site.feeds).uri:
+        raise InputError("The standard copy must not replace the tree that it is made from")
+    lines = read_feed_tree(spark, site.feeds, dialect=dialect).withColumn("line", F.expr(left_stripped("line")))
+    parsed = ParsedFeeds.from_lines(lines, (), dialect, standard=feeds.STANDARD_LINE)
+    rejected = site.report("rejected_feed_files", parsed.rejected_files).select(*FILE_KEY)
+    readable = lookup(parsed.headers.unionByName(parsed.rows.drop("ts")), rejected, FILE_KEY, "anti")
+    return write_lines(readable.selectExpr(f"{feed_path('feed')} AS file_name", "line_no", "standard AS line"), target)
+
+
 def consolidate_feeds(
-    spark: SparkSession, site: Site, feed_types: Sequence[str] = tuple(FEED_FOLDERS)
+    spark: SparkSession, site: Site, feed_types: Sequence[str] = tuple(FEED_FOLDERS), dialect: Dialect = STANDARD
 ) -> DataFrame:
     """Gather the CSV tree into one dataset per feed type, ``feeds/feed=SD`` and so on.
 
     Nothing is filtered, rounded or filled. Columns without a type of their own are kept in the map
-    other_fields, and a bad line keeps its text in bad_line. A rerun replaces each station-year
+    other_fields, and a bad line keeps its text in bad_line. A rerun replaces each year of a feed
     for which the tree has rows. Returns the datasets read back.
     """
     typed = (*MEASURES, *WIND, "note")
-    rows = feeds.typed_rows(read_feed_tree(spark, site.feeds, feed_types)).selectExpr(
+    lines = read_feed_tree(spark, site.feeds, feed_types, dialect=dialect)
+    rows = feeds.typed_rows(lines, dialect).selectExpr(
         *FILE_KEY,
         "line_no",
         "ts",
@@ -76,7 +104,7 @@ def consolidate_feeds(
         "IF(is_bad, line, NULL) AS bad_line",
     )
     path = f"{site.datasets}/feeds"
-    replace_partitions(rows, path, ("feed", "station", "file_year"), _FILE_SLICE)
+    replace_partitions(rows, path, ("feed", "file_year"), f"struct({STATION_BUCKET}, file_month, {_FILE_SLICE})")
     stored = read_dataset(spark, path, rows.schema).select(rows.columns)
     return stored.where(stored.feed.isin(*feed_types))
 
@@ -98,16 +126,19 @@ def read_solar_store(spark: SparkSession, site: Site) -> DataFrame:
     return rows.select(*MONTH_KEY, "line_no", "ts", *SOLAR, "origin")
 
 
-def merge_redelivered_months(spark: SparkSession, site: Site) -> None:
+def merge_redelivered_months(spark: SparkSession, site: Site, dialect: Dialect = STANDARD) -> None:
     """Let each readable solar file of the CSV tree replace its whole station-month in the store.
 
-    Stored data is never read, so the cost follows the delivery alone. A file without data lines
-    empties its month by leaving one placeholder row, without line_no, that readers skip.
+    Only the cells of the delivered months are read and rewritten. A file without data lines empties
+    its month by leaving one placeholder row, without line_no, that readers skip.
     """
-    delivery = _read_delivery(spark, site, "SD")
+    delivery = _read_delivery(spark, site, "SD", dialect)
+    delivered = stage(delivery.readable_files)
     rows = delivery.readable_rows().drop("feed").selectExpr("*", "'delivered' AS origin")
-    emptied = delivery.readable_files.where("data_lines = 0").select(*MONTH_KEY)
-    _write_months(rows.unionByName(emptied, allowMissingColumns=True), site, "solar", _FILE_SLICE)
+    others = checkpoint(lookup(_read_touched_cells(site, "solar", delivered.rows), delivered, MONTH_KEY, "anti"))
+    emptied = delivered.rows.where("data_lines = 0").select(*MONTH_KEY)
+    cells = rows.unionByName(others).unionByName(emptied, allowMissingColumns=True)
+    _write_months(cells, site, "solar", _FILE_SLICE)
 
 
 def _weather_minutes(readings: DataFrame) -> DataFrame:
@@ -122,18 +153,18 @@ def load_weather_minutes(weather: DataFrame, site: Site) -> None:
 
 
 def read_weather_minutes(spark: SparkSession, site: Site) -> DataFrame:
-    """The weather table. ``action`` is what the last upsert into a row's month did to the row."""
+    """The weather table. ``action`` is what the last upsert into a row's cell did to the row."""
     return _read_months(spark, site, "weather_minutes").select(*MINUTE_KEY, *WEATHER, "action")
 
 
-def upsert_weather_minutes(spark: SparkSession, site: Site) -> None:
+def upsert_weather_minutes(spark: SparkSession, site: Site, dialect: Dialect = STANDARD) -> None:
     """Insert or overwrite the minutes of the tree's readable weather files; other minutes stay.
 
-    Other stations and months are not read, and only delivered station-months are rewritten.
+    Only the cells of the delivered months are read and rewritten.
     """
     values = f"struct({listed(WEATHER)})"
-    changes = checkpoint(_weather_minutes(_read_delivery(spark, site, "MD").readable_rows()))
-    stored = _read_touched_months(site, "weather_minutes", changes)
+    changes = checkpoint(_weather_minutes(_read_delivery(spark, site, "MD", dialect).readable_rows()))
+    stored = _read_touched_cells(site, "weather_minutes", changes)
     both = stored.selectExpr(*MONTH_KEY, "ts", f"{values} AS old").join(
         changes.selectExpr(*MONTH_KEY, "ts", f"{values} AS new"), [*MONTH_KEY, "ts"], "full"
     )

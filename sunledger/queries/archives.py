@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.layout import MEASURES, SOLAR
 from sunledger.operators import grid, records
 from sunledger.operators import jobs as job_rules
-from sunledger.operators.feeds import ParsedFeeds, feed_files, file_summaries, with_headers
+from sunledger.operators.feeds import ParsedFeeds, file_summaries, with_headers
 from sunledger.operators.readings import MINUTE_KEY, first_copies, merge_feeds
 from sunledger.operators.templates import header_lines, with_template
 from sunledger.plans import backfill, build
@@ -32,14 +32,18 @@ def requested_templates(tables: Warehouse) -> DataFrame:
 
 
 def _requested_feed_lines(tables: Warehouse) -> DataFrame:
-    files = job_rules.among_requested(feed_files(tables.feed_lines), tables.requests)
-    return with_headers(tables.feed_lines, files)
+    return with_headers(job_rules.requested_lines(tables.feed_lines, tables.requests))
 
 
-def build_in_scratch(tables: Warehouse) -> tuple[Site, build.Build]:
-    """Restore the CSV tree and the templates to a fresh site, and build all requests there."""
+def _site_with_requested_files(tables: Warehouse) -> Site:
     site = Site.in_scratch(tables.spark)
-    restore_feed_tree(tables.feed_lines, site.feeds)
+    restore_feed_tree(job_rules.requested_lines(tables.feed_lines, tables.requests), site.feeds)
+    return site
+
+
+def build_in_scratch(tables: Warehouse) -> tuple[Site, build.Build]:
+    """Restore the requested CSV files and templates to a fresh site, and build all requests there."""
+    site = _site_with_requested_files(tables)
     restore_templates(requested_templates(tables), site.templates)
     return site, build.build_archives(tables.requests, site)
 
@@ -77,6 +81,12 @@ def align_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def carry_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field besides the measures that the merge of a requested month's two CSV files keeps."""
+    tables = Warehouse(spark, data_dir)
+    return build.merge_months(tables.requests, _site_with_requested_files(tables)).cells()
+
+
 def dedup_solar_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first row of each timestamp in every stored solar file, with the number of its copies."""
     solar = Warehouse(spark, data_dir).solar

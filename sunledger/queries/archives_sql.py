@@ -130,3 +130,9 @@ SELECT file_name, late_rows, late_rows > 0 AS rebuilt,
        earlier.sha256 AS first_sha256, fresh.sha256 AS final_sha256
 FROM late JOIN ({digests(archives("timely_minutes"))}) earlier USING (file_name)
 JOIN ({digests(archives("measured"))}) fresh USING (file_name)"""
+
+CARRY_EXTRA_COLUMNS = f"""
+WITH {sql.FEED_CELLS}, {JOBS}
+SELECT station, ts, column_name, feed, field AS field_text
+FROM added_cells JOIN (SELECT file_path, line_no, ts FROM delivered_kept) USING (file_path, line_no)
+SEMI JOIN jobs USING ({MONTH})"""

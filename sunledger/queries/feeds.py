@@ -12,6 +12,7 @@ from sunledger.plans import stores
 from sunledger.plans.site import Site
 from sunledger.sources.restore import restore_feed_tree, with_feed_line_numbers
 from sunledger.sources.tables import Warehouse
+from sunledger.sources.text_files import read_lines
 from sunledger.sources.trees import read_feed_tree
 
 
@@ -19,10 +20,10 @@ def _lines_of_feed(tables: Warehouse, feed: str) -> DataFrame:
     return tables.feed_lines.where(f"endswith(file_path, '_{feed}_formatado.csv')")
 
 
-def rows_in_tree(spark: SparkSession, site: Site) -> DataFrame:
-    """The data lines of a site's CSV tree: file_path, line_no, ts and the 19 measures."""
+def rows_in_tree(spark: SparkSession, site: Site, measures: tuple[str, ...] = MEASURES) -> DataFrame:
+    """The data lines of a site's CSV tree: file_path, line_no, ts and the ``measures``."""
     rows = feeds.typed_rows(read_feed_tree(spark, site.feeds))
-    return rows.select("file_path", "line_no", "ts", *MEASURES)
+    return rows.select("file_path", "line_no", "ts", *measures)
 
 
 def consolidate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,15 @@ def consolidate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_feed_line_numbers(rows, lines)
 
 
+def standardize_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite every readable CSV file with commas and plain UTC times; return the lines written."""
+    site = Site.in_scratch(spark)
+    restore_feed_tree(Warehouse(spark, data_dir).feed_lines, site.feeds)
+    target = f"{site.datasets}/standard_feeds"
+    stores.standardize_feeds(spark, site, target)
+    return read_lines(spark, target, [".csv"], spread_levels=1).select("file_path", "line_no", "line")
+
+
 def export_monthly_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored readings as a CSV tree that a build can read; return its rows read back."""
     site = Site.in_scratch(spark)

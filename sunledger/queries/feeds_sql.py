@@ -101,3 +101,31 @@ SELECT station, ts, measure, sd.value AS sd_value, md.value AS md_value,
 FROM (FROM long WHERE feed = 'MD') md JOIN file_pairs USING ({MONTH})
 LEFT JOIN (FROM long WHERE feed = 'SD') sd USING (station, ts, measure)
 WHERE list_contains(sd_names, measure) AND sd.value IS DISTINCT FROM md.value"""
+
+_LOOSE_TIME = r"^(\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d)[ T](\d\d:\d\d)(:\d\d)?(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?$"
+_LOCAL_TIME = "(replace(p.date, '/', '-') || ' ' || p.clock || coalesce(nullif(p.seconds, ''), ':00'))"
+
+STANDARDIZE_FEED_FILES = f"""
+WITH {sql.FEED_CELLS},
+loose_rows AS (
+    SELECT file_path, line_no,
+           {sql.time(_LOCAL_TIME)} - to_minutes(
+               coalesce(60 * TRY_CAST(p.sign || p.hh AS INTEGER) + TRY_CAST(p.sign || p.mm AS INTEGER), 0)) AS utc,
+           has_extra OR (timestamp_text IS NOT NULL AND (year(utc) BETWEEN 1 AND 9999) IS NOT TRUE)
+               OR {each(MEASURES, "({0}_text IS NOT NULL AND {0} IS NULL)", " OR ")} AS is_bad
+    FROM (SELECT *, regexp_extract({sql.strip("timestamp_text")}, '{_LOOSE_TIME}',
+                                   ['date', 'clock', 'seconds', 'sign', 'hh', 'mm']) AS p
+          FROM feed_rows)),
+written AS (
+    SELECT file_path, header_no AS line_no, place, name AS field FROM header_names
+    UNION ALL
+    SELECT file_path, line_no, place,
+           CASE WHEN place = list_position(names, 'timestamp') THEN utc::VARCHAR
+                WHEN place = 1 THEN regexp_replace(field, '^[[:space:]]+', '') ELSE field END
+    FROM feed_cells JOIN loose_rows USING (file_path, line_no) JOIN feed_files USING (file_path))
+SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY written.line_no) AS line_no,
+       string_agg(CASE WHEN regexp_matches(field, '[,"]') THEN '"' || replace(field, '"', '""') || '"'
+                       ELSE coalesce(field, '') END, ',' ORDER BY place) AS line
+FROM written SEMI JOIN (FROM feed_files WHERE list_contains(names, 'timestamp')) USING (file_path)
+ANTI JOIN (FROM loose_rows WHERE is_bad) USING (file_path)
+GROUP BY file_path, written.line_no"""

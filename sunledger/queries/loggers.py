@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.analysis.file_types import classify_files
-from sunledger.layout import MEASURES
+from sunledger.layout import MEASURES, WIND
 from sunledger.operators import catalog as paths
 from sunledger.operators import logger_copies, loggers
 from sunledger.operators.catalog import catalog
@@ -21,8 +21,8 @@ from sunledger.sources.tables import Warehouse
 def raw_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The catalog, the logger lines and the header layouts of a warehouse."""
     tables = Warehouse(spark, data_dir)
-    lines = on_all_cores(tables.logger_lines)
-    return catalog(tables.logger_files), lines, loggers.header_layouts(lines, tables.aliases)
+    layouts = loggers.header_layouts(tables.logger_lines, tables.aliases)
+    return catalog(tables.logger_files), on_all_cores(tables.logger_lines), layouts
 
 
 def catalog_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,14 @@ def format_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_in_tree(spark, site)
 
 
+def format_wind_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the raw files with wind columns into monthly WD feeds; return the rows of the written files."""
+    tables, site = Warehouse(spark, data_dir), Site.in_scratch(spark)
+    listing = restore_logger_files(tables.logger_files, tables.logger_lines, site.raw)
+    intake.format_wind_files(intake.write_catalog(listing, site), tables.aliases, site)
+    return rows_in_tree(spark, site, WIND)
+
+
 def logger_files_to_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from raw files to compressed uploads; return one row per archive."""
     tables, site = Warehouse(spark, data_dir), Site.in_scratch(spark)

@@ -180,3 +180,22 @@ majority AS (
     QUALIFY row_number() OVER (PARTITION BY family_id ORDER BY count(*) DESC, station) = 1)
 SELECT file_id, family_id, count(*) OVER (PARTITION BY family_id) AS family_size, family_station
 FROM members LEFT JOIN majority USING (family_id)"""
+
+FORMAT_WIND_FEEDS = f"""{LOGGERS},
+wind_places AS (
+    SELECT file_id, name, min(place) AS place FROM header_cells WHERE name IN ('ws_avg', 'wd_avg') GROUP BY ALL),
+wind_values AS (
+    SELECT file_id, line_no, max(value) FILTER (name = 'ws_avg') AS ws_avg,
+           max(value) FILTER (name = 'wd_avg') AS wd_avg,
+           bool_or(value IS NULL AND lower(field) NOT IN ('', 'nan')) AS is_garbled
+    FROM cells JOIN wind_places USING (file_id, place) GROUP BY ALL),
+wind AS (
+    SELECT file_id, line_no AS source_no, upper(station) AS station, year(ts) AS file_year,
+           month(ts) AS file_month, ts, ws_avg, wd_avg
+    FROM cells JOIN mapped USING (file_id, place, n_fields) JOIN wind_values USING (file_id, line_no)
+    JOIN raw USING (file_id)
+    WHERE standard_name = 'timestamp' AND line_no > header_no AND ts IS NOT NULL
+      AND (is_garbled OR ws_avg < 0 OR wd_avg < 0 OR wd_avg > 360) IS NOT TRUE)
+SELECT {sql.feed_path("'WD'")} AS file_path,
+       1 + row_number() OVER (PARTITION BY {MONTH} ORDER BY ts, file_id, source_no) AS line_no, ts, ws_avg, wd_avg
+FROM wind"""

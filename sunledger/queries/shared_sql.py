@@ -218,3 +218,28 @@ paired_minutes AS (
     FROM (FROM delivered_kept WHERE feed = 'SD') sd
     FULL JOIN (FROM delivered_kept WHERE feed = 'MD') md USING ({MONTH}, ts)
     JOIN file_pairs p USING ({MONTH}))"""
+
+
+_MERGED_NAME = "CASE WHEN feed = 'SD' AND name IN ('acronym', 'year', 'day', 'min') THEN name || '_sd' ELSE name END"
+
+# header_names: each header's names. feed_cells: one row per data line and name, null if missing.
+# further_names and further_cells: the same besides times and measures, as a merged month calls them.
+# added_cells: those that a month with two readable files takes over.
+FEED_CELLS = rf"""{FEEDS},
+header_names AS (
+    SELECT file_path, feed, {MONTH}, header_no, generate_subscripts(names, 1) AS place, unnest(names) AS name
+    FROM feed_files),
+feed_cells AS (
+    SELECT file_path, line_no, place, name, CASE WHEN fields[place] NOT IN {_MISSING} THEN fields[place] END AS field
+    FROM (SELECT file_path, line_no, {_csv_fields(r"regexp_replace(line, '\r$', '')")} AS fields
+          FROM later_lines WHERE is_data)
+    JOIN header_names USING (file_path)),
+further_names AS (
+    SELECT file_path, feed, {MONTH}, {_MERGED_NAME} AS column_name, min(place) AS place FROM header_names
+    WHERE name NOT IN ('', 'timestamp', {each(MEASURES, "'{0}'")}) GROUP BY ALL),
+further_cells AS (FROM feed_cells JOIN further_names USING (file_path, place) WHERE field IS NOT NULL),
+added_cells AS (
+    FROM further_cells c SEMI JOIN file_pairs USING ({MONTH})
+    WHERE feed = 'SD' OR feed = 'MD' AND column_name NOT IN ('acronym', 'year', 'day', 'min') AND NOT EXISTS (
+        FROM further_names n WHERE n.feed = 'SD' AND n.column_name = c.column_name
+         AND n.station = c.station AND n.file_year = c.file_year AND n.file_month = c.file_month))"""

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.functions import clock
 from sunledger.functions.names import ARCHIVE_NAME
-from sunledger.functions.sql import exprs
+from sunledger.functions.sql import exprs, string_array
 from sunledger.layout import DECIMAL_MEASURES, MEASURES, MISSING_WHOLE, MONTH_KEY, SOLAR
 from sunledger.operators import archive_text, feeds, grid, jobs, loggers, records, templates
 from sunledger.operators.catalog import catalog, compare_station_rules, placed
 from sunledger.operators.feeds import FILE_KEY, ParsedFeeds, with_headers
+from sunledger.operators.merged_months import MergedMonths
 from sunledger.operators.readings import MINUTE_KEY, first_copies, kept_rows, merge_feeds
 from sunledger.plans import intake, stores
 from sunledger.plans.site import Site
@@ -48,6 +49,16 @@ def _months_and_minutes_of_tree(spark: SparkSession, data_dir: str) -> tuple[Dat
     return months, grid.merge_feed_files(months, parsed.rows)
 
 
+def _merged_months(spark: SparkSession, data_dir: str) -> MergedMonths:
+    return MergedMonths.from_lines(with_headers(Warehouse(spark, data_dir).feed_lines))
+
+
+def _spelled_out(fields: str) -> str:
+    """A map of further fields as the column further_fields: name=text by name, one on each line."""
+    pairs = f"transform(sort_array(map_entries({fields})), field -> field.key || '=' || field.value)"
+    return rf"coalesce(array_join({pairs}, '\n'), '') AS further_fields"
+
+
 def _site_with_tree(feed_lines: DataFrame) -> Site:
     site = Site.in_scratch(feed_lines.sparkSession)
     restore.restore_feed_tree(feed_lines, site.feeds)
@@ -152,9 +163,9 @@ def filter_station_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_station_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data lines as typed rows, each bound by its own file's header and separator."""
+    """The data lines as typed rows with all further fields, each bound by its own file's header."""
     rows = feeds.typed_rows(with_headers(Warehouse(spark, data_dir).feed_lines))
-    return rows.select("file_path", "line_no", "ts", *feeds.NUMBER_COLUMNS)
+    return rows.selectExpr("file_path", "line_no", "ts", *feeds.NUMBER_COLUMNS, _spelled_out(feeds.FURTHER_FIELDS))
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,9 +208,9 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station-month of the CSV tree, the columns that its weather file adds to the solar one."""
-    months = grid.new_weather_columns(Warehouse(spark, data_dir).feed_lines)
-    return months.selectExpr(*MONTH_KEY, "array_join(new_columns, ',') AS new_columns")
+    """The weather lines of months with two readable files, less the columns that the solar file or grid has."""
+    rows = _merged_months(spark, data_dir).projected_rows().where("feed = 'MD'")
+    return rows.selectExpr(*MONTH_KEY, "line_no", "ts", *MEASURES, _spelled_out("further"))
 
 
 def join_grid_solar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,8 +227,16 @@ def join_meteo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every month of the CSV tree with two readable files, requested or not, on its full grid."""
-    return grid.on_grid(*_months_and_minutes_of_tree(spark, data_dir))
+    """Every month with two readable CSV files, requested or not, on its full grid with all columns."""
+    fields = "map_concat(coalesce(solar_fields, map()), coalesce(weather_fields, map())) AS fields"
+    clashing = [f"{name}_sd" for name in feeds.GRID_COLUMNS]
+    others = f"map_filter(fields, (name, field) -> NOT array_contains({string_array(clashing)}, name))"
+    return _merged_months(spark, data_dir).minutes().selectExpr("*", fields).selectExpr(
+        *(*MINUTE_KEY, "grid_year", "day_of_year", "minute_of_day"),
+        *(f"fields['{name}'] AS {name}" for name in clashing),
+        *MEASURES,
+        _spelled_out(others),
+    )
 
 
 # From values to record lines.

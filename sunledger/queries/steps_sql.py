@@ -11,6 +11,8 @@ from sunledger.queries.shared_sql import FEEDS, JOBS, MONTH, READINGS, TEMPLATES
 
 _WHOLE_MEASURES = [measure for measure in MEASURES if measure not in DECIMAL_MEASURES]
 _ROUNDED = "TRY_CAST(printf('%.0f', {0}) AS BIGINT)"
+_CLASHING = ("acronym_sd", "year_sd", "day_sd", "min_sd")
+_SPELLED = "string_agg(column_name || '=' || field, chr(10) ORDER BY column_name)"
 _STORED_MONTHS = f"(SELECT DISTINCT {MONTH} FROM readings)"
 _REQUESTED_GRID = f"{JOBS}, {sql.grid('jobs')}"
 
@@ -60,7 +62,12 @@ FROM feed_lines JOIN feed_files USING (file_path)"""
 
 FILTER_STATION_PREFIX = f"WITH {FEEDS} SELECT file_path, line_no, line FROM later_lines WHERE is_data"
 
-SCAN_STATION_CSV = f"WITH {FEEDS} SELECT file_path, line_no, ts, {each(sql.CSV_NUMBERS)} FROM feed_rows"
+SCAN_STATION_CSV = f"""
+WITH {sql.FEED_CELLS}
+SELECT file_path, line_no, ts, {each(sql.CSV_NUMBERS)}, coalesce(spelled, '') AS further_fields
+FROM feed_rows
+LEFT JOIN (SELECT file_path, line_no, {_SPELLED} AS spelled FROM further_cells GROUP BY ALL)
+USING (file_path, line_no)"""
 
 PARSE_TIMESTAMP = f"""
 WITH {FEEDS} SELECT file_path, line_no, ts, ({sql.IS_ON_GRID}) IS TRUE AS on_grid FROM feed_rows"""
@@ -85,11 +92,13 @@ SELECT feed, {MONTH}, ts, line_no, {each(MEASURES)}, count(*) OVER copies AS n_c
 FROM readings WINDOW copies AS (PARTITION BY feed, {MONTH}, ts) QUALIFY line_no = min(line_no) OVER copies"""
 
 PROJECT_NEW_COLUMNS = f"""
-WITH {FEEDS}
-SELECT {MONTH}, coalesce(array_to_string(list_sort(list_filter(list_distinct(md.names), lambda name:
-           NOT list_contains(sd.names || ['timestamp', 'acronym', 'year', 'day', 'min'], name))), ','), '')
-           AS new_columns
-FROM feed_files sd JOIN feed_files md USING ({MONTH}) WHERE sd.feed = 'SD' AND md.feed = 'MD'"""
+WITH {sql.FEED_CELLS}
+SELECT {MONTH}, line_no, ts, {each(MEASURES, "CASE WHEN NOT list_contains(sd_names, '{0}') THEN {0} END AS {0}")},
+       coalesce(spelled, '') AS further_fields
+FROM delivered JOIN file_pairs USING ({MONTH})
+LEFT JOIN (SELECT file_path, line_no, {_SPELLED} AS spelled FROM added_cells GROUP BY ALL)
+USING (file_path, line_no)
+WHERE feed = 'MD'"""
 
 JOIN_GRID_SOLAR = f"""
 WITH {READINGS}, {_REQUESTED_GRID}
@@ -100,8 +109,15 @@ WITH {READINGS}, {_REQUESTED_GRID}
 SELECT station, ts, {each(MEASURES)} FROM grid LEFT JOIN measured USING (station, ts)"""
 
 ALIGN_MONTH = f"""
-WITH {FEEDS}, {sql.grid(f"(SELECT {MONTH} FROM file_pairs)")}
-SELECT station, ts, {each(MEASURES)} FROM grid LEFT JOIN paired_minutes USING (station, ts)"""
+WITH {sql.FEED_CELLS}, {sql.grid(f"(SELECT {MONTH} FROM file_pairs)")},
+further AS (
+    SELECT station, ts, {each(_CLASHING, "max(field) FILTER (column_name = '{0}') AS {0}")},
+           {_SPELLED} FILTER (column_name NOT IN {_CLASHING}) AS spelled
+    FROM added_cells JOIN (SELECT file_path, line_no, ts FROM delivered_kept) USING (file_path, line_no)
+    GROUP BY ALL)
+SELECT station, ts, year(ts) AS grid_year, dayofyear(ts) AS day_of_year, {sql.MINUTE_OF_DAY} AS minute_of_day,
+       {each(_CLASHING, "further.{0}")}, {each(MEASURES)}, coalesce(spelled, '') AS further_fields
+FROM grid LEFT JOIN paired_minutes USING (station, ts) LEFT JOIN further USING (station, ts)"""
 
 FILL_FLOAT_SENTINEL = f"""
 WITH {READINGS}

@@ -8,13 +8,12 @@ from sunledger.plans.site import Site
 from sunledger.sources.named_files import digest_files, list_files
 from sunledger.sources.restore import restore_feed_tree, with_feed_line_numbers
 from sunledger.sources.tables import Warehouse
-from sunledger.sources.text_files import NAMED_FILES
 from sunledger.streaming import readings
 from sunledger.streaming.archive_refresh import ArchiveRefresh
-from sunledger.streaming.feed_ingest import FeedIngest
+from sunledger.streaming.feed_ingest import FILES_PER_BATCH, FeedIngest
 from sunledger.streaming.replay import DELIVERIES, replay
 from sunledger.streaming.runner import Inbox
-from sunledger.streaming.sessions import SessionTable
+from sunledger.streaming.sessions import reporting_sessions
 from sunledger.streaming.status import StatusBoard
 from sunledger.workspace import scratch_folder
 
@@ -29,7 +28,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV tree's files in several batches, each exactly once; return the typed store."""
     lines, site = Warehouse(spark, data_dir).feed_lines, Site.in_scratch(spark)
     n_files = restore_feed_tree(lines, site.feeds).count()
-    per_batch = min(n_files // DELIVERIES + 1, NAMED_FILES)
+    per_batch = min(n_files // DELIVERIES + 1, FILES_PER_BATCH)
     ingest = FeedIngest(spark, site.feeds, f"{site.datasets}/ingested_feeds", per_batch)
     ingest.start().awaitTermination()
     return with_feed_line_numbers(ingest.read(), lines)
@@ -62,7 +61,7 @@ def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's periods of uninterrupted reporting, with gaps closed by late readings."""
     tables, inbox, folder = _prepare(spark, data_dir)
-    table = SessionTable(inbox.solar, folder)
+    table = reporting_sessions(inbox.solar, folder)
     replay(inbox, table.start, solar_readings=tables.solar)
     return table.read()
 

@@ -1,7 +1,7 @@
 """File work that runs inside Spark tasks, through ``mapInArrow``.
 
-Spark's writers choose their own file names, and its listings leave out empty files. Renaming or
-listing millions of files from one process would be the slowest step of a job, so tasks do it.
+Spark's writers choose their own file names, and its readers leave out empty and hidden files. Renaming
+or listing millions of files from one process would be the slowest step of a job, so tasks do it.
 The module is sent to the executors by value and therefore imports nothing from the package.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import json
 import posixpath
 import sys
 import uuid
@@ -44,8 +45,15 @@ ENTRIES = pa.schema(
         "modified_at": pa.timestamp("us"),
     }
 )
+SIZES = pa.schema({"file_path": pa.string(), "stored_bytes": pa.int64()})
+TEXTS = pa.schema({"file_path": pa.string(), "text": pa.binary()})
+LINE_ENDS = pa.schema({"file_path": pa.string(), "start": pa.int64(), "n_lf": pa.int64(), "n_cr": pa.int64()})
+SPLITS = pa.schema(
+    {"file_path": pa.string(), "lines_before": pa.int64(), "first_line": pa.binary(), "text": pa.binary()}
+)
 
 _READ_BYTES = 1 << 20
+_LINE_BYTES = 1 << 14
 _GZIP_LEVEL = 6
 
 
@@ -100,13 +108,21 @@ def replace_file(
     return n_bytes
 
 
-def write_files(batches: Batches, uri: str, compressed: bool) -> Batches:
-    """Stream rows of (file_name, text), sorted by file, into files below ``uri``."""
+def write_files(batches: Batches, uri: str, compressed: bool, receipts: tuple[str, dict] | None = None) -> Batches:
+    """Stream rows of (file_name, text), sorted by file, into files below ``uri``.
+
+    ``receipts`` names a folder and some facts. As soon as a file is in place, they are noted there
+    as JSON together with its name and size.
+    """
     file_system, root = connect(uri)
+    ledger_system, ledger = connect(receipts[0]) if receipts else (None, None)
     written = []
     for name, runs in groupby(_runs(batches), key=itemgetter(0)):
-        texts = map(itemgetter(1), runs)
-        written.append((name, replace_file(file_system, f"{root}/{name}", texts, compressed)))
+        n_bytes = replace_file(file_system, f"{root}/{name}", map(itemgetter(1), runs), compressed)
+        if receipts:
+            receipt = json.dumps({"file_name": name, "n_bytes": n_bytes} | receipts[1])
+            replace_file(ledger_system, f"{ledger}/{name}.json", [receipt.encode()], False)
+        written.append((name, n_bytes))
     yield _batch(written, WRITTEN)
 
 
@@ -153,3 +169,84 @@ def open_folders(batches: Batches, uri: str, recursive: bool) -> Batches:
                 for info in file_system.get_file_info(selector)
             ]
             yield _batch(entries, ENTRIES)
+
+
+def _present_files(batches: Batches, file_system: fs.FileSystem, root: str) -> Iterator[tuple[str, int]]:
+    for batch in batches:
+        names = batch["file_path"].to_pylist()
+        infos = file_system.get_file_info([f"{root}/{name}" for name in names])
+        yield from ((name, info.size) for name, info in zip(names, infos) if info.is_file)
+
+
+def measure_files(batches: Batches, uri: str) -> Batches:
+    """The size of each named file that exists."""
+    yield _batch(_present_files(batches, *connect(uri)), SIZES)
+
+
+def _text_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
+    """Batches of bounded size, from rows whose last value is their text."""
+    held, n_bytes = [], 0
+    for row in rows:
+        held.append(row)
+        n_bytes += len(row[-1])
+        if n_bytes >= _READ_BYTES:
+            yield _batch(held, schema)
+            held, n_bytes = [], 0
+    yield _batch(held, schema)
+
+
+def read_files(batches: Batches, uri: str) -> Batches:
+    """The whole content of each named file that exists."""
+    file_system, root = connect(uri)
+
+    def content(name: str) -> bytes:
+        with file_system.open_input_file(f"{root}/{name}") as source:
+            return source.read()
+
+    return _text_batches(((name, content(name)) for name, _ in _present_files(batches, file_system, root)), TEXTS)
+
+
+def _opened_splits(batches: Batches, uri: str) -> Iterator[tuple[dict, pa.NativeFile, bytes]]:
+    file_system, root = connect(uri)
+    for split in (row for batch in batches for row in batch.to_pylist()):
+        with file_system.open_input_file(f"{root}/{split['file_path']}") as source:
+            yield split, source, source.read_at(min(split["length"], source.size() - split["start"]), split["start"])
+
+
+def count_line_ends(batches: Batches, uri: str) -> Batches:
+    """The number of LFs and CRs in each byte range."""
+    counts = (
+        (split["file_path"], split["start"], data.count(b"\n"), data.count(b"\r"))
+        for split, _, data in _opened_splits(batches, uri)
+    )
+    yield _batch(counts, LINE_ENDS)
+
+
+def _rest_of_line(source: pa.NativeFile, offset: int, line_end: bytes) -> bytes:
+    """The bytes from ``offset`` through the next line end, or to the end of the file."""
+    pieces = []
+    for start in range(offset, source.size(), _LINE_BYTES):
+        piece, end, _ = source.read_at(_LINE_BYTES, start).partition(line_end)
+        pieces += [piece, end]
+        if end:
+            break
+    return b"".join(pieces)
+
+
+def read_splits(batches: Batches, uri: str, accept_cr_only: bool) -> Batches:
+    """The whole lines of each byte range, joined by LF. A line belongs with the line end before it."""
+
+    def rows() -> Iterator[tuple]:
+        for split, source, data in _opened_splits(batches, uri):
+            by_lf = not accept_cr_only or split.get("has_lf") or b"\n" in data
+            line_end, lines_before = b"\n" if by_lf else b"\r", 0
+            if split["start"]:
+                _, found, data = data.partition(line_end)
+                if not found:
+                    continue
+                lines_before = split["n_lf_before" if by_lf else "n_cr_before"] + 1
+            if text := data + _rest_of_line(source, split["start"] + split["length"], line_end):
+                first_line = (_rest_of_line(source, 0, line_end) if lines_before else text).partition(line_end)[0]
+                yield split["file_path"], lines_before, first_line, text.removesuffix(line_end).replace(line_end, b"\n")
+
+    return _text_batches(rows(), SPLITS)

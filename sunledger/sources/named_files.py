@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,33 +19,48 @@ from sunledger.workspace import stage, task_count
 
 # Lines of one file that a task sorts on its own; a full archive has about 90,000.
 TASK_LINES = 250_000
+# A task writes about this many lines in all.
+LINES_PER_TASK = 1_000_000
 
 
-def _in_tasks(rows: DataFrame, task: Callable, schema: pa.Schema, **arguments) -> DataFrame:
+class Receipts(NamedTuple):
+    """A folder in which each written file is recorded at once, as JSON with these further ``facts``."""
+
+    folder: str
+    facts: dict
+
+
+def in_tasks(rows: DataFrame, task: Callable, schema: pa.Schema, **arguments) -> DataFrame:
+    """Run one of the functions of :mod:`sunledger.sources.file_tasks` on every partition."""
     result_type = from_arrow_schema(schema, prefer_timestamp_ntz=True)
     return rows.mapInArrow(partial(task, **arguments), result_type)
 
 
-def by_file(pieces: DataFrame) -> DataFrame:
+def by_file(pieces: DataFrame, n_lines: int = 0) -> DataFrame:
     """Partition rows the way :func:`write_pieces` does, which then needs no shuffle of its own."""
-    return pieces.repartition(task_count(pieces.sparkSession), "file_name")
+    return pieces.repartition(task_count(pieces.sparkSession, n_lines / LINES_PER_TASK), "file_name")
 
 
-def write_pieces(pieces: DataFrame, folder: str, compressed: bool = False) -> DataFrame:
+def write_pieces(
+    pieces: DataFrame, folder: str, compressed: bool = False, n_lines: int = 0, receipts: Receipts | None = None
+) -> DataFrame:
     """Write rows of (file_name, piece_no, text) as files; return (file_name, n_bytes) of each.
 
     A file appears whole or not at all, and replaces only a file of the same name. A task that is
-    repeated after a lost executor writes the same bytes again.
+    repeated after a lost executor writes the same bytes again. ``n_lines``, roughly those of all
+    files together, sets the number of tasks.
     """
-    target = Folder(pieces.sparkSession, folder)
+    spark = pieces.sparkSession
+    target = Folder(spark, folder)
     target.create()
-    ordered = by_file(pieces).sortWithinPartitions("file_name", "piece_no")
-    written = _in_tasks(
+    ordered = by_file(pieces, n_lines).sortWithinPartitions("file_name", "piece_no")
+    written = in_tasks(
         ordered.select("file_name", "text"),
         file_tasks.write_files,
         file_tasks.WRITTEN,
         uri=target.uri,
         compressed=compressed,
+        receipts=receipts and (Folder(spark, receipts.folder).uri, receipts.facts),
     )
     return stage(written).rows
 
@@ -63,16 +79,19 @@ def write_lines(lines: DataFrame, folder: str, order: Sequence[str] = ("line_no"
     If a file is too long for one task to sort, blocks of lines are first sorted and joined in
     parallel, and the task that owns the file only copies finished blocks into it.
     """
-    if not lines.groupBy("file_name").count().where(f"count > {TASK_LINES}").isEmpty():
-        return write_pieces(_joined_blocks(lines, order), folder)
-    place = f"struct({listed(order)}) AS piece_no"
-    return write_pieces(lines.selectExpr("file_name", place, r"line || '\n' AS text"), folder)
+    sizes = lines.groupBy("file_name").count()
+    n_lines, longest = sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
+    if longest > TASK_LINES:
+        pieces = _joined_blocks(lines, order)
+    else:
+        pieces = lines.selectExpr("file_name", f"struct({listed(order)}) AS piece_no", r"line || '\n' AS text")
+    return write_pieces(pieces, folder, n_lines=n_lines)
 
 
 def compress_files(files: DataFrame, folder: str, target_folder: str) -> DataFrame:
     """Write a gzip copy of each file in ``file_name``; return (file_name, n_bytes) of the copies."""
     spark = files.sparkSession
-    copies = _in_tasks(
+    copies = in_tasks(
         by_file(files.select("file_name")),
         file_tasks.compress_files,
         file_tasks.WRITTEN,
@@ -87,7 +106,7 @@ def digest_files(files: DataFrame, folder: str, compressed: bool = False) -> Dat
 
     The first three describe the text, after decompression if the files are ``compressed``.
     """
-    digests = _in_tasks(
+    digests = in_tasks(
         by_file(files.select("file_name")),
         file_tasks.digest_files,
         file_tasks.DIGESTS,
@@ -105,7 +124,7 @@ def list_files(spark: SparkSession, folder: str, spread_levels: int = 0) -> Data
     """
     root = Folder(spark, folder)
     root.require()
-    walk = partial(_in_tasks, task=file_tasks.open_folders, schema=file_tasks.ENTRIES, uri=root.uri)
+    walk = partial(in_tasks, task=file_tasks.open_folders, schema=file_tasks.ENTRIES, uri=root.uri)
     entries = spark.sql(
         "SELECT '' AS location, true AS is_folder, bigint(NULL) AS stored_bytes,"
         " CAST(NULL AS TIMESTAMP_NTZ) AS modified_at"

@@ -1,28 +1,23 @@
-"""Reading trees of text files as numbered lines."""
+"""Reading trees of text files as numbered lines.
+
+Paths and byte ranges reach the tasks as rows, and the tasks open them. So exactly the wanted files are
+read, whatever their number or names, and one rule makes the lines of a file of any size.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sunledger.functions.sql import exprs, listed, literal, over
-from sunledger.functions.text import without_final
-from sunledger.operators.ordering import first_lines
-from sunledger.operators.skew import lookup
+from sunledger.functions.sql import any_of, literal, over
+from sunledger.sources import file_tasks
 from sunledger.sources.folders import Folder
-from sunledger.workspace import checkpoint
-
-# Files up to this size are read in one piece; a full month of one-minute data is about 6 MB.
-WHOLE_FILE_BYTES = 32 << 20
-# Up to this many wanted paths are named to the scan, which then opens no other file.
-NAMED_FILES = 50_000
-# Up to this many top-level entries are listed on their own instead of the whole tree.
-LISTED_BRANCHES = 32
+from sunledger.sources.named_files import in_tasks, list_files
+from sunledger.workspace import stage, task_count
 
-_CR_ONLY_AS_LF = r"IF(contains(value, '\n'), value, replace(value, '\r', '\n'))"
+# A task reads about this much; a full month of one-minute data is about 6 MB.
+SPLIT_BYTES = 16 << 20
 
 Describe = Callable[[DataFrame], DataFrame]
 
@@ -33,102 +28,76 @@ def relative_path(spark: SparkSession, folder: str, uri: str) -> str:
     return f"url_decode(replace(regexp_replace({uri}, r'{prefix}', ''), '+', '%2B'))"
 
 
-def _few_paths(only: DataFrame) -> list[str] | None:
-    """The wanted paths as a list, or None if there are too many to name one by one."""
-    rows = only.select("file_path").take(NAMED_FILES + 1)
-    return [row.file_path for row in rows] if len(rows) <= NAMED_FILES else None
+def _has_ending(endings: Sequence[str]) -> str:
+    return any_of(f"endswith(file_path, {literal(ending)})" for ending in endings)
 
 
-def _start_points(spark: SparkSession, folder: str, paths: list[str] | None) -> list[str]:
-    root, starts = Folder(spark, folder), [folder]
-    branches = {path.partition("/")[0] for path in paths or ()}
-    if paths is not None and len(branches) <= LISTED_BRANCHES:
-        starts = [f"{folder}/{branch}" for branch in sorted(branches) if root.holds(branch)]
-    else:
-        root.require()
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", start) for start in starts]
+def _listed(spark: SparkSession, folder: str, endings: Sequence[str], spread_levels: int) -> DataFrame:
+    files = list_files(spark, folder, spread_levels).selectExpr("location AS file_path", "stored_bytes")
+    return files.where(_has_ending(endings))
 
 
-def _scan(
-    spark: SparkSession, folder: str, glob: str, paths: list[str] | None, **options: str | bool
-) -> DataFrame:
-    """Spark's text source. Filters on file_path and file_size skip files without opening them."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=glob, **options)
-    scan = reader.format("text").load(_start_points(spark, folder, paths)).selectExpr(
-        f"{relative_path(spark, folder, '_metadata.file_path')} AS file_path",
-        "_metadata.file_size",
-        "_metadata.file_block_start",
-        "value",
-    )
-    return scan.where(f"file_path IN ({listed(map(literal, paths))})") if paths else scan
+def _dealt(paths: DataFrame, endings: Sequence[str]) -> DataFrame:
+    wanted = paths.select("file_path").where(_has_ending(endings))
+    return wanted.repartition(task_count(paths.sparkSession), "file_path").distinct()
 
 
-def _lines_of_whole_files(files: DataFrame, describe: Describe | None) -> DataFrame:
-    files = files.select("file_path", "value")
-    if describe:
-        first = r"substring_index(value, '\n', 1) AS first_line"
-        files = describe(files.selectExpr("*", "1L AS first_line_no", first)).drop("first_line")
-    text = without_final("value", "\n")
-    lines = files.selectExpr("*", rf"posexplode(split({text}, '\n')) AS (line_index, line)")
-    return lines.selectExpr("* EXCEPT (value, line_index)", "line_index + 1L AS line_no")
-
-
-def _lines_of_split_files(splits: DataFrame, describe: Describe | None) -> DataFrame:
-    """Number the lines of files that many tasks read, from the line counts of earlier splits."""
-    split_key = ["file_path", "file_block_start"]
-    serial = checkpoint(
-        splits.selectExpr(*split_key, "value AS line", "monotonically_increasing_id() AS serial")
-    )
-    sizes = serial.groupBy(*split_key).agg(*exprs("count(*) AS n", "min(serial) AS first_serial"))
-    earlier = f"sum(n) {over(['file_path'], 'file_block_start')} - n"
-    shifts = sizes.selectExpr(*split_key, f"{earlier} + 1 - first_serial AS shift")
-    lines = lookup(serial, shifts, split_key, salt_by=["serial"]).selectExpr(
-        "file_path", "serial + shift AS line_no", "line"
-    )
-    if describe is None:
-        return lines
-    return lookup(lines, describe(first_lines(lines.where("line_no = 1"))).drop("first_line"), ["file_path"])
+def _splits(files: DataFrame, uri: str) -> DataFrame:
+    """Byte ranges, dealt out by their total size. Where a file has several, each knows the lines before it."""
+    n_bytes, largest = files.selectExpr("zeroifnull(sum(stored_bytes))", "zeroifnull(max(stored_bytes))").first()
+    n_tasks = task_count(files.sparkSession, n_bytes / SPLIT_BYTES)
+    starts = f"explode(sequence(0, stored_bytes - 1, {SPLIT_BYTES})) AS start"
+    splits = files.where("stored_bytes > 0").selectExpr("*", starts, f"{SPLIT_BYTES}L AS length")
+    if largest > SPLIT_BYTES:
+        cut = splits.where("stored_bytes > length").repartition(n_tasks, "file_path", "start")
+        counts = in_tasks(cut, file_tasks.count_line_ends, file_tasks.LINE_ENDS, uri=uri).selectExpr(
+            "file_path",
+            "start",
+            f"sum(n_lf) {over(['file_path'])} > 0 AS has_lf",
+            *(f"sum({n}) {over(['file_path'], 'start')} - {n} AS {n}_before" for n in ("n_lf", "n_cr")),
+        )
+        splits = splits.join(stage(counts).rows, ["file_path", "start"], "left")
+    return splits.repartition(n_tasks)
 
 
 def read_lines(
     spark: SparkSession,
     folder: str,
-    glob: str = "*",
+    endings: Sequence[str] = ("",),
     only: DataFrame | None = None,
     describe: Describe | None = None,
     accept_cr_only: bool = False,
+    spread_levels: int = 0,
 ) -> DataFrame:
-    """Rows of (file_path, line_no, line) for the files below ``folder`` whose name fits ``glob``.
+    """Rows of (file_path, line_no, line) for the files below ``folder`` that have one of the ``endings``.
 
-    Lines end at LF alone, so a CR stays visible; with ``accept_cr_only``, a file of ordinary size
-    that has no LF at all is split at CR. Paths are relative to the folder. As everywhere in Spark,
-    names that start with a dot or an underscore are hidden.
+    Lines end at LF alone, so a CR and a byte-order mark stay visible; with ``accept_cr_only``, a file
+    that has no LF at all is split at CR. The last line needs no end. Paths are relative to the folder.
 
-    ``only`` restricts the read to the distinct paths in its ``file_path`` column; paths that do
-    not exist give no rows. ``describe`` gets one row per file with file_path, first_line_no and
-    first_line. It may drop files, and add columns that every line of the file then carries.
+    ``only`` names the wanted paths in its ``file_path`` column, and then nothing is listed; paths that
+    do not exist give no rows. Otherwise the subfolders of ``spread_levels`` levels are listed side by
+    side. ``describe`` gets rows with a file's file_path, first_line_no and first_line. It may drop files,
+    and add columns that every line of the file then carries.
     """
-    paths = None if only is None else _few_paths(only)
-    files = _scan(spark, folder, glob, paths, wholetext=True)
-    is_large = f"file_size > {WHOLE_FILE_BYTES}"
-    whole = files.where(f"NOT {is_large}")
-    if accept_cr_only:
-        whole = whole.withColumn("value", F.expr(_CR_ONLY_AS_LF))
-    lines = _lines_of_whole_files(whole, describe)
-    if not files.where(is_large).select("file_path").isEmpty():
-        splits = _scan(spark, folder, glob, paths, lineSep="\n").where(is_large)
-        lines = lines.unionByName(_lines_of_split_files(splits, describe))
-    if only is not None and paths is None:
-        lines = lookup(lines, only.select("file_path"), ["file_path"], how="semi")
-    return lines
+    uri = Folder(spark, folder).uri
+    if only is None:
+        files = _listed(spark, folder, endings, spread_levels)
+    else:
+        files = stage(in_tasks(_dealt(only, endings), file_tasks.measure_files, file_tasks.SIZES, uri=uri)).rows
+    texts = in_tasks(
+        _splits(files, uri), file_tasks.read_splits, file_tasks.SPLITS, uri=uri, accept_cr_only=accept_cr_only
+    )
+    if describe:
+        first = "1L AS first_line_no", "string(first_line) AS first_line"
+        texts = describe(texts.selectExpr("file_path", "lines_before", "text", *first))
+    lines = texts.drop("first_line").selectExpr("*", r"posexplode(split(string(text), '\n')) AS (index, line)")
+    return lines.selectExpr("* EXCEPT (text, lines_before, index)", "lines_before + index + 1 AS line_no")
 
 
 def read_texts(
-    spark: SparkSession, folder: str, glob: str = "*", only: DataFrame | None = None
+    spark: SparkSession, folder: str, endings: Sequence[str] = ("",), only: DataFrame | None = None
 ) -> DataFrame:
-    """Rows of (file_path, text) for small files such as templates; empty files give none."""
-    paths = None if only is None else _few_paths(only)
-    texts = _scan(spark, folder, glob, paths, wholetext=True)
-    if only is not None and paths is None:
-        texts = texts.join(only, "file_path", "semi")
-    return texts.selectExpr("file_path", "value AS text")
+    """Rows of (file_path, text) for small files such as templates, empty ones included."""
+    paths = _listed(spark, folder, endings, 0) if only is None else only
+    texts = in_tasks(_dealt(paths, endings), file_tasks.read_files, file_tasks.TEXTS, uri=Folder(spark, folder).uri)
+    return texts.selectExpr("file_path", "string(text) AS text")

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.functions.names import feed_glob
+from sunledger.functions.names import feed_endings
 from sunledger.functions.sql import literal
-from sunledger.layout import FEED_FOLDERS
+from sunledger.layout import FEED_FOLDERS, FEED_MEASURES
 from sunledger.operators.archive_reading import Archives
 from sunledger.operators.feeds import STANDARD, Dialect, csv_lines, describe_feed_files
-from sunledger.operators.skew import lookup
 from sunledger.sources.folders import Folder
 from sunledger.sources.named_files import list_files, write_lines
 from sunledger.sources.text_files import read_lines, read_texts
@@ -29,27 +28,28 @@ def read_feed_tree(
 ) -> DataFrame:
     """The lines of the monthly CSV files of ``feeds``, each bound to its own file's header."""
     describe = partial(describe_feed_files, dialect=dialect)
-    return read_lines(spark, root, feed_glob(*feeds), only, describe, accept_cr_only=True)
+    return read_lines(spark, root, feed_endings(*feeds), only, describe, accept_cr_only=True, spread_levels=1)
 
 
-def write_feed_tree(rows: DataFrame, root: str, order: Sequence[str] = ("line_no",)) -> DataFrame:
-    """Write SD and MD rows into their monthly CSV files; return (file_name, n_bytes) of each."""
-    return write_lines(csv_lines(rows, order), root, order)
+def write_feed_tree(
+    rows: DataFrame,
+    root: str,
+    order: Sequence[str] = ("line_no",),
+    feeds: Mapping[str, Sequence[str]] = FEED_MEASURES,
+) -> DataFrame:
+    """Write rows into the monthly CSV files of their ``feeds``; return (file_name, n_bytes) of each."""
+    return write_lines(csv_lines(rows, order, feeds), root, order)
 
 
 def read_templates(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
-    """Rows of (file_name, template_text). When all are read, empty files are among them."""
-    texts = read_texts(spark, folder, "*.txt", only)
-    if only is None:
-        names = list_files(spark, folder).selectExpr("location AS file_path")
-        texts = names.where("endswith(file_path, '.txt')").join(texts, "file_path", "left")
-    return texts.selectExpr("file_path AS file_name", "coalesce(text, '') AS template_text")
+    """Rows of (file_name, template_text) for all templates, or ``only`` those in file_path."""
+    return read_texts(spark, folder, [".txt"], only).toDF("file_name", "template_text")
 
 
 def read_archive_lines(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
     """Rows of (file_name, line_no, line) for the ``.dat`` files, or ``only`` those in file_name."""
     paths = None if only is None else only.selectExpr("file_name AS file_path")
-    lines = read_lines(spark, folder, "*.dat", paths)
+    lines = read_lines(spark, folder, [".dat"], paths)
     return lines.selectExpr("file_path AS file_name", "line_no", "line")
 
 
@@ -76,6 +76,7 @@ def list_logger_files(spark: SparkSession, root: str, spread_levels: int = 3) ->
 
 def read_logger_lines(files: DataFrame, root: str) -> DataFrame:
     """Rows of (file_id, line_no, line) for the listed ``files``, found by their location."""
-    wanted = stage(files.selectExpr("location AS file_path", "file_id"))
-    lines = read_lines(files.sparkSession, root, only=wanted.rows, accept_cr_only=True)
-    return lookup(lines, wanted, ["file_path"]).select("file_id", "line_no", "line")
+    wanted = stage(files.selectExpr("location AS file_path", "file_id")).rows
+    with_id = partial(wanted.join, on="file_path")
+    lines = read_lines(files.sparkSession, root, only=wanted, describe=with_id, accept_cr_only=True)
+    return lines.select("file_id", "line_no", "line")

@@ -14,20 +14,25 @@ from sunledger.operators.readings import first_copies, without_off_grid_times
 from sunledger.plans.backfill import build_from_rows
 from sunledger.plans.site import Site
 from sunledger.sources.folders import Folder
-from sunledger.streaming.journal import record_batch
+from sunledger.streaming.journal import fold_batch
 from sunledger.streaming.runner import start_batches
-from sunledger.workspace import checkpoint, stage
+from sunledger.workspace import save, stage
 
-# Years a century apart compete for one archive name, so they share a part of the journal.
+# Years a century apart compete for one archive name, so they share a part of the table.
 _NAME_MONTH = "file_year % 100 * 100 + file_month"
 
 
+def _first_copies(rows: DataFrame) -> DataFrame:
+    firsts = first_copies(rows, MEASURES, (*FILE_KEY, "ts")).drop("n_copies")
+    return firsts.selectExpr("*", f"{_NAME_MONTH} AS part")
+
+
 @dataclass(frozen=True)
 class ArchiveRefresh:
     """After each batch of a stream of both feeds, rewrite the archives of the months it touched.
 
-    Each batch's first copies go to a journal by month. An archive is always rebuilt from its whole
-    journal, so it equals a batch build however the rows were split or repeated.
+    The first copy of every requested minute is kept in a table. An archive is always rebuilt from all
+    its rows there, so it equals a batch build however the rows were split or repeated.
     """
 
     stream: DataFrame
@@ -38,9 +43,8 @@ class ArchiveRefresh:
 
     def refresh(self, batch: DataFrame, batch_id: int) -> None:
         wanted = without_off_grid_times(rows_of_jobs(batch, requested_jobs(self.requests)))
-        firsts = first_copies(wanted, MEASURES, (*FILE_KEY, "ts")).drop("n_copies")
-        summary = checkpoint(firsts.selectExpr("*", f"{_NAME_MONTH} AS part"))
-        history = record_batch(summary, batch_id, f"{self.folder}/journal")
+        summary = save(_first_copies(wanted))
+        history = fold_batch(summary, batch_id, self.folder, _first_copies)
         if history is not None:
             jobs = jobs_from_stored_files(self.requests, history, self.templates)
             touched = jobs.join(summary.select(*MONTH_KEY).distinct(), list(MONTH_KEY))

@@ -9,14 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.names import feed_glob
 from sunledger.layout import FEED_MEASURES, MEASURES
-from sunledger.operators.feeds import ParsedFeeds
+from sunledger.operators.feeds import STANDARD, Dialect, ParsedFeeds
 from sunledger.sources.datasets import read_dataset
 from sunledger.sources.folders import Folder
 from sunledger.sources.tables import doubles
-from sunledger.sources.text_files import NAMED_FILES, relative_path
+from sunledger.sources.text_files import relative_path
 from sunledger.sources.trees import read_feed_tree
 from sunledger.streaming.runner import start_batches, watch
 
+FILES_PER_BATCH = 50_000
+
 _ROW_SCHEMA = (
     "feed string, station string, file_year int, file_month int, line_no bigint,"
     f" ts timestamp_ntz, {doubles(MEASURES)}"
@@ -34,12 +36,13 @@ class FeedIngest:
     spark: SparkSession
     feed_root: str
     folder: str
-    files_per_batch: int = NAMED_FILES
+    files_per_batch: int = FILES_PER_BATCH
+    dialect: Dialect = STANDARD
 
     def load(self, new_files: DataFrame, batch_id: int) -> None:
         """Store a batch's readable files and quarantine the rest. A repeat replaces its own output."""
-        lines = read_feed_tree(self.spark, self.feed_root, tuple(FEED_MEASURES), only=new_files)
-        feeds = ParsedFeeds.from_lines(lines)
+        lines = read_feed_tree(self.spark, self.feed_root, tuple(FEED_MEASURES), new_files, self.dialect)
+        feeds = ParsedFeeds.from_lines(lines, dialect=self.dialect)
         for name, rows in (("quarantine", feeds.rejected_files), ("rows", feeds.readable_rows())):
             rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch_id={batch_id}")
 

@@ -1,9 +1,10 @@
 """Keeping a result current from a stream in which any row may be arbitrarily late.
 
-Spark's state store would have to hold every minute ever seen. Instead each batch is reduced to a
-mergeable summary and written to a journal under its batch id. The partitions it touched are then
-derived afresh from their journal entries. Neither write reads what it replaces, so a batch can be
-repeated after a crash at any point without counting twice.
+Spark's state store would have to hold every minute ever seen. Here the result table is the state. It is
+divided into cells, each one period of one bucket of stations, and a batch reads and rewrites only the
+cells in which it has a row. Their new rows go to a journal first, which is sealed with the batch's id,
+and are then copied into the table. A batch that is repeated after a crash thus either finds the table
+untouched or the journal complete, and never counts twice. The journal keeps one version of each cell.
 """
 
 from __future__ import annotations
@@ -14,47 +15,65 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sunledger.sources.datasets import read_dataset, replace_partitions
+from sunledger.sources.datasets import (
+    STATION_BUCKET,
+    overwrite_partitions,
+    read_dataset,
+    read_partitions,
+    replace_partitions,
+)
+from sunledger.sources.folders import Folder
 from sunledger.streaming.runner import start_batches
-from sunledger.workspace import checkpoint
+from sunledger.workspace import save
 
+CELL = ("part", "bucket")
+_SEAL = "_batch_id"
 
-def record_batch(summary: DataFrame, batch_id: int, journal: str) -> DataFrame | None:
-    """Journal a batch by its integer column ``part``; return all entries of the parts it has.
+Step = Callable[[DataFrame], DataFrame]
 
-    Parts are days or months, so their list is short. An empty batch gives None.
+
+def fold_batch(summary: DataFrame, batch_id: int, folder: str, merge: Step) -> DataFrame | None:
+    """Merge a batch into the table below ``folder``; return the rows of the cells that it touched.
+
+    ``summary`` has the table's columns, among them station and the integer ``part``, and is read twice.
+    ``merge`` reduces such rows to one per key. Parts are days or months, so the list of cells is short.
+    An empty batch gives None.
     """
-    parts = [row.part for row in summary.select("part").distinct().collect()]
-    if not parts:
+    spark, journal, table = summary.sparkSession, f"{folder}/journal", f"{folder}/table"
+    placed = summary.selectExpr("*", STATION_BUCKET)
+    cells = placed.select(*CELL).distinct().collect()
+    if not cells:
         return None
-    entries = summary.selectExpr("*", f"{batch_id}L AS batch_id")
-    replace_partitions(entries, journal, ["part", "batch_id"])
-    reader = summary.sparkSession.read.schema(entries.schema).option("basePath", journal)
-    return reader.parquet(*(f"{journal}/part={part}" for part in parts))
+    if Folder(spark, journal).read_note(_SEAL) != str(batch_id):
+        stored = read_partitions(spark, table, placed.schema, cells).select(summary.columns)
+        replace_partitions(merge(stored.union(summary)).selectExpr("*", STATION_BUCKET), journal, CELL)
+        Folder(spark, journal).write_note(_SEAL, str(batch_id))
+    current = read_partitions(spark, journal, placed.schema, cells)
+    overwrite_partitions(current, table, CELL)
+    return current
 
 
 @dataclass(frozen=True)
 class LiveTable:
     """A Parquet table below ``folder`` that follows a ``stream``.
 
-    ``summarise`` reduces a batch to journal rows. ``combine`` turns the journal rows of whole
-    parts into the table's rows. Both results have the column ``part``.
+    ``summarise`` turns a batch into rows of the table, ``merge`` combines such rows, and ``present``
+    is applied to the stored table whenever it is read.
     """
 
     stream: DataFrame
     folder: str
-    summarise: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame]
+    summarise: Step
+    merge: Step
+    present: Step = lambda rows: rows
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        history = record_batch(checkpoint(self.summarise(batch)), batch_id, f"{self.folder}/journal")
-        if history is not None:
-            replace_partitions(self.combine(history), f"{self.folder}/table", ["part"])
+        fold_batch(save(self.summarise(batch)), batch_id, self.folder, self.merge)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         return start_batches(self.stream, self.update, self.folder, every)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        schema = self.combine(self.summarise(self.stream)).schema
-        return read_dataset(self.stream.sparkSession, f"{self.folder}/table", schema).drop("part")
+        schema = self.summarise(self.stream).selectExpr("*", STATION_BUCKET).schema
+        return self.present(read_dataset(self.stream.sparkSession, f"{self.folder}/table", schema).drop(*CELL))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sunledger.functions.clock import HOUR_START
+from sunledger.functions.clock import HOUR_START, ON_GRID
 from sunledger.functions.sql import any_of, exprs, nan_as_null
 from sunledger.layout import SOLAR, SOLAR_MEANS, WEATHER
 from sunledger.operators.readings import MINUTE_KEY, kept_rows
@@ -14,12 +14,17 @@ from sunledger.streaming.journal import LiveTable
 # An hour raises an alert when more than one row in this many breaks a rule.
 ALERT_ONE_IN = 10
 
-# How a table is divided, for its whole life; a batch rewrites each part in which it has a row.
+# The periods into which a table is divided, for its whole life, besides its buckets of stations.
 # Days suit frequent small batches from a large network, months suit batches that span years.
 BY_DAY = "year(ts) * 10000 + month(ts) * 100 + day(ts)"
 BY_MONTH = "year(ts) * 100 + month(ts)"
 
 
+def _lowest_line(line_no: str, measures: tuple[str, ...]) -> list[str]:
+    """Aggregates for the lowest line number and that row's measures."""
+    return [f"min({line_no}) AS {line_no}", *(f"min_by({name}, {line_no}) AS {name}" for name in measures)]
+
+
 def clean_weather(weather: DataFrame, folder: str, part: str = BY_DAY) -> LiveTable:
     """One row per weather minute with n_copies. The lowest line_no wins, whenever it arrives."""
     shown = (*MINUTE_KEY, "line_no", *WEATHER, "n_copies")
@@ -27,53 +32,54 @@ def clean_weather(weather: DataFrame, folder: str, part: str = BY_DAY) -> LiveTa
     def summarise(batch: DataFrame) -> DataFrame:
         return kept_rows(batch, WEATHER).selectExpr(*shown, f"{part} AS part")
 
-    def combine(history: DataFrame) -> DataFrame:
-        firsts = (f"min_by({measure}, line_no) AS {measure}" for measure in WEATHER)
-        return history.groupBy("part", *MINUTE_KEY).agg(
-            *exprs("min(line_no) AS line_no", *firsts, "sum(n_copies) AS n_copies")
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("part", *MINUTE_KEY).agg(
+            *exprs(*_lowest_line("line_no", WEATHER), "sum(n_copies) AS n_copies")
         )
 
-    return LiveTable(weather, folder, summarise, combine)
+    return LiveTable(weather, folder, summarise, merge)
 
 
 def joined_feeds(rows: DataFrame, folder: str, part: str = BY_DAY) -> LiveTable:
     """One row per station-minute of either feed, with the kept solar means and weather values."""
 
-    def summarise(batch: DataFrame) -> DataFrame:
-        kept = kept_rows(batch, SOLAR_MEANS + WEATHER, by=["feed"])
-        return kept.selectExpr("feed", *MINUTE_KEY, "line_no", *SOLAR_MEANS, *WEATHER, f"{part} AS part")
-
-    def side(feed: str, name: str, measures: tuple[str, ...]) -> list[str]:
-        line_no = f"IF(feed = '{feed}', line_no, NULL)"
-        values = (f"min_by({nan_as_null(measure)}, {line_no}) AS {measure}" for measure in measures)
-        return [f"min({line_no}) AS {name}_line_no", *values]
+    def merge(sides: DataFrame) -> DataFrame:
+        return sides.groupBy("part", *MINUTE_KEY).agg(
+            *exprs(*_lowest_line("solar_line_no", SOLAR_MEANS), *_lowest_line("weather_line_no", WEATHER))
+        )
 
-    def combine(history: DataFrame) -> DataFrame:
-        return history.groupBy("part", *MINUTE_KEY).agg(
-            *exprs(*side("SD", "solar", SOLAR_MEANS), *side("MD", "weather", WEATHER))
+    def summarise(batch: DataFrame) -> DataFrame:
+        sides = batch.where(ON_GRID).selectExpr(
+            f"{part} AS part",
+            *MINUTE_KEY,
+            "IF(feed = 'SD', line_no, NULL) AS solar_line_no",
+            "IF(feed = 'MD', line_no, NULL) AS weather_line_no",
+            *(f"{nan_as_null(measure)} AS {measure}" for measure in SOLAR_MEANS + WEATHER),
         )
+        return merge(sides)
 
-    return LiveTable(rows, folder, summarise, combine)
+    return LiveTable(rows, folder, summarise, merge)
 
 
 def hourly_quality(solar: DataFrame, limits: Limits, folder: str, part: str = BY_DAY) -> LiveTable:
     """Per station and hour: all rows with a time, the incomplete and invalid ones, and an alert."""
     incomplete = any_of(f"{measure} IS NULL OR isnan({measure})" for measure in SOLAR)
 
-    def summarise(batch: DataFrame) -> DataFrame:
-        hour = exprs(f"{part} AS part", "station", f"{HOUR_START} AS hour_start")
-        return batch.where("ts IS NOT NULL").groupBy(*hour).agg(
-            *exprs(
-                "count(*) AS n_rows",
-                f"count_if({incomplete}) AS n_incomplete",
-                f"count_if({any_of(map(limits.broken, SOLAR))}) AS n_invalid",
-            )
-        )
-
-    def combine(history: DataFrame) -> DataFrame:
-        totals = history.groupBy("part", "station", "hour_start").agg(
+    def merge(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy("part", "station", "hour_start").agg(
             *exprs(*(f"sum({name}) AS {name}" for name in ("n_rows", "n_incomplete", "n_invalid")))
         )
         return totals.selectExpr("*", f"{ALERT_ONE_IN} * n_invalid > n_rows AS alert")
 
-    return LiveTable(solar, folder, summarise, combine)
+    def summarise(batch: DataFrame) -> DataFrame:
+        counts = batch.where("ts IS NOT NULL").selectExpr(
+            f"{part} AS part",
+            "station",
+            f"{HOUR_START} AS hour_start",
+            "1 AS n_rows",
+            f"IF({incomplete}, 1, 0) AS n_incomplete",
+            f"IF({any_of(map(limits.broken, SOLAR))}, 1, 0) AS n_invalid",
+        )
+        return merge(counts)
+
+    return LiveTable(solar, folder, summarise, merge)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from sunledger.operators.readings import both_feeds
 from sunledger.sources.folders import Folder
 from sunledger.sources.tables import SCHEMAS
+from sunledger.workspace import temporary_scratch
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
@@ -80,8 +81,14 @@ def start_batches(
     """Hand each micro-batch to ``handle_batch``, keeping progress below ``folder``.
 
     With ``every``, such as ``"5 minutes"``, the query keeps running; without, it stops when it has
-    caught up. A batch that was interrupted is handed over again under the same id.
+    caught up. A batch that was interrupted is handed over again under the same id. The scratch space
+    that a batch takes is freed when it ends.
     """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            handle_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()

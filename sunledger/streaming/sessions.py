@@ -2,55 +2,32 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.clock import ON_GRID
-from sunledger.functions.sql import exprs
-from sunledger.layout import MONTH_KEY
-from sunledger.operators.intervals import merge_across_months
-from sunledger.sources.datasets import read_dataset
-from sunledger.streaming.runner import one_state_store_per_core, start_batches
+from sunledger.operators.intervals import merge_across_months, merge_within_months
+from sunledger.streaming.journal import LiveTable
 
 # Minutes of silence that a session survives.
 SESSION_GAP = 10
 
-_SCHEMA = "station string, first_minute timestamp_ntz, last_minute timestamp_ntz, n_rows bigint"
-
-
-def monthly_sessions(solar: DataFrame) -> DataFrame:
-    """The sessions within each station-month, which keeps a busy station's state out of one task."""
-    # Readings fall on whole minutes; half a minute more puts a gap of exactly the limit inside.
-    session = F.session_window("ts", f"{SESSION_GAP * 60 + 30} seconds")
-    sessions = solar.where(ON_GRID).groupBy(*MONTH_KEY, session).agg(
-        *exprs("min(ts) AS first_minute", "max(ts) AS last_minute", "count(*) AS n_rows")
-    )
-    return sessions.select("station", "first_minute", "last_minute", "n_rows")
-
 
-@dataclass(frozen=True)
-class SessionTable:
-    """A table of sessions below ``folder``. Late rows extend and merge them, however late.
+def reporting_sessions(solar: DataFrame, folder: str) -> LiveTable:
+    """Sessions with their first and last minute and n_rows. Late rows extend and merge them, however late.
 
-    Spark's state holds one row per session and month, not per reading. After each batch the pieces
-    are joined across month ends and replace the table, so no outdated session stays behind.
+    A session is stored as one piece per month, so a batch rewrites only the months it has rows in.
+    Reading the table joins the pieces.
     """
 
-    stream: DataFrame
-    folder: str
+    def merge(periods: DataFrame) -> DataFrame:
+        pieces = merge_within_months(periods, ["station"], SESSION_GAP, ["n_rows"])
+        return pieces.selectExpr("*", "year(first_minute) * 100 + month(first_minute) AS part")
 
-    def write_sessions(self, pieces: DataFrame, _batch_id: int) -> None:
-        sessions = merge_across_months(pieces, ["station"], SESSION_GAP, ["n_rows"])
-        sessions.write.mode("overwrite").parquet(f"{self.folder}/table")
+    def summarise(batch: DataFrame) -> DataFrame:
+        minutes = batch.where(ON_GRID).groupBy("station", "ts").count()
+        return merge(minutes.selectExpr("station", "ts AS first_minute", "ts AS last_minute", "count AS n_rows"))
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        pieces = monthly_sessions(self.stream)
-        with one_state_store_per_core(pieces.sparkSession):
-            return start_batches(pieces, self.write_sessions, self.folder, every, output_mode="complete")
+    def present(pieces: DataFrame) -> DataFrame:
+        return merge_across_months(pieces, ["station"], SESSION_GAP, ["n_rows"])
 
-    def read(self) -> DataFrame:
-        """The sessions as of the last finished batch."""
-        return read_dataset(self.stream.sparkSession, f"{self.folder}/table", _SCHEMA)
+    return LiveTable(solar, folder, summarise, merge, present)

@@ -130,6 +130,7 @@ def _feed_lines(rng: random.Random) -> list[tuple]:
         ("BBB", 2018, 12, "SD"): [SD_HEADER],
         ("BBB", 2018, 12, "MD"): ["acronym,timestamp,tp_sfc"],
         ("BBB", 2019, 3, "MD"): ["", "BBB"],
+        ("STK", 2018, 10, "WD"): ["acronym;timestamp;a,b", "STK;2018/10/31 23:50-03:00;1,5", "STK;2018-10-31T23:50Z"],
         ("STK", 2018, 10, "MD"): [MD_HEADER, "STK,2018-10-31 23:50:00,7.5,7.5,7.5"],
         ("BAD", 2018, 11, "SD"): [SD_HEADER],
         ("BAD", 2018, 11, "MD"): [MD_HEADER, *faults],
@@ -248,6 +249,7 @@ def _logger_tables(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
         "/d/coleta/.dat": [],
         "/d/coleta": [],
         "/d/coleta/ab1/x.DAT": [],
+        "/d/coleta/www/mast.dat": ['TIMESTAMP,"WS_Avg",wd_avg,ws_avg', *weather, *odd_times],
     }
     times = itertools.cycle([datetime(2019, 1, 2, 0, 0, 0, 123456), None, datetime(2019, 1, 1)])
     listing = [(5 * place - 20 + place % 3, path, next(times)) for place, path in enumerate(files)]

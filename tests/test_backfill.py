@@ -6,11 +6,13 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from sunledger.operators.jobs import jobs_from_stored_files
 from sunledger.operators.readings import both_feeds
 from sunledger.plans import backfill
 from sunledger.queries import archives, archives_sql
+from sunledger.sources import named_files
 from sunledger.workspace import stage
 from tests.sql_support import assert_same_rows, run_sql
 from tests.support import archive_bytes, reading, request, rows_of, table, template, visible_files
@@ -46,24 +48,20 @@ def _changed(before: dict[str, int], site) -> set[str]:
 
 
 def test_a_crashed_backfill_resumes_without_redoing_finished_files(spark, site, stored, monkeypatch):
-    real_build, waves = backfill.build_from_rows, []
-
-    def crash_in_second_wave(*arguments):
-        waves.append(real_build(*arguments))
-        if len(waves) == 2:
-            raise ConnectionError("stopped before the ledger was written")
-        return waves[-1]
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(backfill, "build_from_rows", crash_in_second_wave)
-        backfill.backfill_archives(*stored, site, wave_size=1)
+    # One task writes the months in turn, and a folder in the way makes it fail at the last.
+    obstacle = Path(site.archives, "kxt0320.dat")
+    obstacle.mkdir(parents=True)
+    with monkeypatch.context() as patch, pytest.raises(PythonException):
+        patch.setattr(named_files, "task_count", lambda *_: 1)
+        backfill.backfill_archives(*stored, site)
+    obstacle.rmdir()
     before = _versions(site)
 
-    assert backfill.backfill_archives(*stored, site) == 2
+    assert backfill.backfill_archives(*stored, site) == 1
     assert visible_files(site.archives) == FRESH
-    assert _changed(before, site) == {"kxt0220.dat", "kxt0320.dat"}
+    assert _changed(before, site) == {"kxt0320.dat"}
     runs = rows_of(backfill.read_ledger(spark, site), "file_name", "run_no")
-    assert runs == [("kxt0120.dat", 1), ("kxt0220.dat", 2), ("kxt0320.dat", 2)]
+    assert runs == [("kxt0120.dat", 1), ("kxt0220.dat", 1), ("kxt0320.dat", 2)]
 
     before, ledger = _versions(site), visible_files(site.datasets)
     assert backfill.backfill_archives(*stored, site) == 0

@@ -8,26 +8,52 @@ import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
 
 from sunledger import workspace
 from sunledger.operators import feeds
+from sunledger.operators.rules import Limits
+from sunledger.plans import intake
 from sunledger.sources import file_tasks, named_files, text_files
-from sunledger.sources.trees import read_feed_tree
-from tests.support import MD_HEADER, feed_path, rows_of, visible_files, write_text
+from sunledger.sources.trees import list_logger_files, read_feed_tree
+from tests.support import MD_HEADER, feed_path, rows_of, table, visible_files, write_text
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
 @pytest.fixture
-def small_splits(spark, monkeypatch):
-    """Treat any file over 500 bytes as large, and cut it into many splits."""
-    monkeypatch.setattr(text_files, "WHOLE_FILE_BYTES", 500)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def small_splits(monkeypatch):
+    """Cut any file over 500 bytes into splits."""
+    monkeypatch.setattr(text_files, "SPLIT_BYTES", 500)
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7, text_files.SPLIT_BYTES])
+@pytest.mark.parametrize("accept_cr_only", [False, True])
+def test_lines_are_the_same_at_every_size(spark, tmp_path, monkeypatch, split_bytes, accept_cr_only):
+    monkeypatch.setattr(text_files, "SPLIT_BYTES", split_bytes)
+    expected = {
+        "lf": ("head\n\nação, a longer line\nlast\n", ["head", "", "ação, a longer line", "last"]),
+        "crlf": ("head\r\n\r\nlast\r\n", ["head\r", "\r", "last\r"]),
+        "cr": ("head\r\rlast\r", ["head", "", "last"] if accept_cr_only else ["head\r\rlast\r"]),
+        "late_lf": ("one\rtwo\rthree\rfour\nlast", ["one\rtwo\rthree\rfour", "last"]),
+        "bom": ("\ufeffhead\nno end", ["\ufeffhead", "no end"]),
+        "blank": ("\n\n", ["", ""]),
+        "empty": ("", []),
+    }
+    for name, (text, _) in expected.items():
+        write_text(tmp_path, name, [text], end="")
+    lines = text_files.read_lines(
+        spark,
+        str(tmp_path),
+        describe=lambda files: files.selectExpr("*", "first_line AS header"),
+        accept_cr_only=accept_cr_only,
+    )
+    assert rows_of(lines, "file_path", "line_no", "line", "header") == sorted(
+        (name, line_no, line, own[0]) for name, (_, own) in expected.items() for line_no, line in enumerate(own, 1)
+    )
 
 
 def test_lines_end_at_lf_only_and_paths_come_back_as_they_are(spark, tmp_path):
@@ -60,10 +86,7 @@ def test_a_large_file_is_split_over_tasks_and_keeps_its_numbers_and_header(spark
     assert rows_of(rows, "file_month", "line_no", "tp_sfc") == expected
 
 
-@pytest.mark.parametrize("limits", [{}, {"LISTED_BRANCHES": 0}, {"NAMED_FILES": 1}])
-def test_only_the_wanted_files_give_rows(spark, tmp_path, monkeypatch, limits):
-    for name, value in limits.items():
-        monkeypatch.setattr(text_files, name, value)
+def test_only_the_wanted_files_give_rows(spark, tmp_path):
     for name in ("a/it's ${x}.txt", "a/2.txt", "b/3.txt"):
         write_text(tmp_path, name, ["text"])
     wanted = spark.createDataFrame([("a/it's ${x}.txt",), ("c/absent.txt",)], "file_path string")
@@ -73,14 +96,24 @@ def test_only_the_wanted_files_give_rows(spark, tmp_path, monkeypatch, limits):
     assert rows_of(texts) == [("a/it's ${x}.txt", "text\n")]
 
 
-def test_unwanted_files_are_not_opened(spark, tmp_path):
-    write_text(tmp_path, "a/wanted.txt", ["text"])
-    # Made up to fail if it is opened: named like gzip, but plain text.
-    write_text(tmp_path, "a/other.gz", ["not compressed"])
-    wanted = spark.createDataFrame([("a/wanted.txt",)], "file_path string")
+def test_unwanted_files_are_neither_listed_nor_opened_however_many_are_wanted(spark, tmp_path):
+    write_text(tmp_path, "7/wanted.txt", ["text"])
+    # A link to itself, made up to fail any listing or reading that comes across it.
+    Path(tmp_path, "7/other.txt").symlink_to("other.txt")
+    wanted = spark.range(60_000).selectExpr("id || '/wanted.txt' AS file_path")
     assert rows_of(text_files.read_lines(spark, str(tmp_path), only=wanted), "line") == [("text",)]
 
 
+def test_logger_files_with_hidden_names_or_other_encodings_give_their_records(spark, site):
+    for minute, name in enumerate(("_old/b_AMB.dat", "2020/_AMB.dat", ".kept/.c_AMB.dat")):
+        path = write_text(site.raw, f"coleta/kxt/{name}", ["TIME,Temp", f"2020-04-01 00:0{minute}:00,{minute}"])
+        path.write_bytes("estação\n".encode("latin-1") + path.read_bytes())
+    aliases = table(spark, "column_aliases", [("time", "timestamp"), ("temp", "tp_sfc")])
+    index = intake.write_catalog(list_logger_files(spark, site.raw), site)
+    intake.format_logger_files(index, aliases, Limits({}), site, require_headers=True)
+    assert rows_of(feeds.typed_rows(read_feed_tree(spark, site.feeds)), "tp_sfc") == [(0,), (1,), (2,)]
+
+
 @pytest.mark.parametrize("task_lines", [10, named_files.TASK_LINES])
 def test_lines_are_written_in_order_compressed_and_digested(spark, site, monkeypatch, task_lines):
     monkeypatch.setattr(named_files, "TASK_LINES", task_lines)
@@ -118,6 +151,17 @@ def test_listing_finds_empty_hidden_and_deep_files(spark, tmp_path, spread_level
     assert rows_of(listed) == sorted((name, size, datetime(1970, 1, 2)) for name, size in sizes.items())
 
 
+def test_temporary_scratch_frees_only_what_was_made_inside_it(spark):
+    def folder_of(rows) -> Path:
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    outside = folder_of(workspace.save(spark.range(1)))
+    with workspace.temporary_scratch(spark):
+        inside = [folder_of(workspace.checkpoint(spark.range(1))), folder_of(workspace.stage(spark.range(1)).rows)]
+        assert all(folder.exists() for folder in inside)
+    assert outside.exists() and not any(folder.exists() for folder in inside)
+
+
 def _session_stub(master: str, setting: str | None):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})

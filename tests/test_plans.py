@@ -7,11 +7,15 @@ import re
 import pytest
 
 from sunledger.operators.archive_text import archive_pieces
+from sunledger.operators.feeds import feed_files
+from sunledger.operators.jobs import requested_lines
+from sunledger.operators.loggers import header_layouts
 from sunledger.operators.readings import merge_feeds
-from sunledger.queries.archives import stored_jobs
+from sunledger.queries.archives import build_in_scratch, stored_jobs
 from sunledger.queries.listing import all_queries
 from sunledger.sources.named_files import by_file
 from sunledger.sources.tables import Warehouse
+from tests.support import visible_files
 
 # The shuffles that each query needs. The first removes repeats; most need one more.
 SHUFFLES = {
@@ -75,3 +79,23 @@ def test_archive_text_is_shuffled_once_on_its_way_to_the_files(spark, warehouses
 
 def test_a_requested_month_is_named_to_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*(In|EqualTo)\(station", plan_of("fill_minute_grid"))
+
+
+def test_headers_of_requested_files_are_found_without_sorting_any_text(spark, warehouses, plan_of):
+    tables = Warehouse(spark, warehouses["small"])
+    plan = plan_of(feed_files(requested_lines(tables.feed_lines, tables.requests)))
+    assert "LeftSemi" in plan and "Sort" not in plan
+    assert "SortAggregate" not in plan_of("validate_requests")
+
+
+def test_only_header_lines_are_split_into_fields(spark, warehouses, plan_of):
+    tables = Warehouse(spark, warehouses["small"])
+    plan = plan_of(header_layouts(tables.logger_lines, tables.aliases))
+    steps = re.findall(r"^\(\d+\) (Generate|Exchange)", plan, re.MULTILINE)
+    assert steps == ["Exchange", "Generate"]
+
+
+def test_a_build_restores_only_the_requested_files(spark, warehouses):
+    site, _ = build_in_scratch(Warehouse(spark, warehouses["odd"]))
+    names = visible_files(site.feeds)
+    assert names and not [name for name in names if "_WD_" in name or "2019" in name or "STK" in name]

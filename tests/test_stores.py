@@ -5,9 +5,14 @@ from __future__ import annotations
 import math
 from datetime import datetime
 from pathlib import Path
+from string import ascii_uppercase
 
+from sunledger.operators.feeds import Dialect
 from sunledger.operators.readings import both_feeds
 from sunledger.plans import stores
+from sunledger.sources import text_files
+from sunledger.sources.datasets import STATION_BUCKETS
+from sunledger.streaming.feed_ingest import FeedIngest
 from tests.support import MD_HEADER, MINUTE, feed_path, reading, rows_of, table, visible_files, write_text
 
 APRIL, MAY, JUNE, JULY = (datetime(2020, month, 1) for month in (4, 5, 6, 7))
@@ -40,6 +45,41 @@ def test_a_delivery_replaces_empties_or_leaves_whole_months(spark, site):
     assert _rejected(spark, site) == [(6, "bad_line")]
 
 
+def test_a_large_cr_only_delivery_replaces_its_month_and_spares_its_neighbours(spark, site, monkeypatch):
+    monkeypatch.setattr(text_files, "SPLIT_BYTES", 2000)
+    # So many stations share every bucket.
+    stations = ["KXT", *(a + b + "A" for a in ascii_uppercase for b in ascii_uppercase)]
+    stores.load_solar_store(table(spark, "solar_readings", [reading(name, APRIL, 9) for name in stations]), site)
+    before = set(Path(site.datasets).rglob("*.parquet"))
+    lines = ["acronym,timestamp,glo_avg", *(f"KXT,{APRIL + at * MINUTE},{at}" for at in range(1000))]
+    write_text(site.feeds, feed_path("KXT", 2020, 4, "SD"), lines, end="\r")
+
+    stores.merge_redelivered_months(spark, site)
+    assert rows_of(stores.read_solar_store(spark, site), "station", "line_no", "glo_avg") == sorted(
+        [("KXT", at + 2, at) for at in range(1000)] + [(name, 9, None) for name in stations[1:]]
+    )
+    assert len(before) == STATION_BUCKETS and len(before - set(Path(site.datasets).rglob("*.parquet"))) == 1
+
+
+def test_every_job_on_the_tree_reads_the_callers_dialect(spark, site):
+    dialect = Dialect("|", "dd/MM/yyyy HH:mm")
+    for feed, measure in (("SD", "glo_avg"), ("MD", "press")):
+        lines = [f"acronym|timestamp|{measure}", "KXT|01/04/2020 00:00|7"]
+        write_text(site.feeds, feed_path("KXT", 2020, 4, feed), lines)
+    stores.merge_redelivered_months(spark, site, dialect)
+    stores.upsert_weather_minutes(spark, site, dialect)
+    ingest = FeedIngest(spark, site.feeds, f"{site.datasets}/ingest", dialect=dialect)
+    ingest.start().awaitTermination()
+    stores.standardize_feeds(spark, site, site.inbox, dialect)
+
+    assert rows_of(stores.read_solar_store(spark, site), "ts", "glo_avg") == [(APRIL, 7)]
+    assert rows_of(stores.read_weather_minutes(spark, site), "ts", "press") == [(APRIL, 7)]
+    for rows in (ingest.read(), stores.consolidate_feeds(spark, site, dialect=dialect)):
+        assert rows_of(rows, "ts", "glo_avg", "press") == [(APRIL, None, 7), (APRIL, 7, None)]
+    standard = visible_files(site.inbox)[feed_path("KXT", 2020, 4, "MD")]
+    assert standard == b"acronym,timestamp,press\nKXT,2020-04-01 00:00:00,7\n"
+
+
 def test_an_upsert_keeps_undelivered_minutes_and_can_be_repeated(spark, site):
     stored = [reading("KXT", APRIL + at * MINUTE, at, tp_sfc=1.0, press=math.nan) for at in range(3)]
     stores.load_weather_minutes(table(spark, "weather_readings", [*stored, reading("KXT", MAY, 1)]), site)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sunledger.operators.rules import Limits
-from sunledger.streaming import readings
+from sunledger.streaming import journal, readings
 from sunledger.streaming.archive_refresh import ArchiveRefresh
 from sunledger.streaming.feed_ingest import FeedIngest
 from sunledger.streaming.runner import Inbox
-from sunledger.streaming.sessions import SessionTable
+from sunledger.streaming.sessions import reporting_sessions
 from sunledger.streaming.status import StatusBoard
+from sunledger.workspace import shared_root
 from tests.support import (
     MD_HEADER,
     MINUTE,
@@ -77,6 +79,24 @@ def test_a_late_lower_line_replaces_the_winner_whole(inbox, site):
     assert visible_files(f"{site.datasets}/table/part=20200501") == next_day != {}
 
 
+def test_a_late_row_rewrites_only_its_own_bucket_and_leaves_nothing_behind(spark, inbox, site, monkeypatch):
+    live = readings.clean_weather(inbox.weather, site.datasets, readings.BY_MONTH)
+    _land(inbox, weather=[reading(station, EVE, 8) for station in ("AAA", "BBB", "KXT")])
+    _catch_up(live)
+    scratch = Path(urlparse(shared_root(spark)).path)
+    before, scratch_before = set(Path(site.datasets).rglob("*.parquet")), set(scratch.iterdir())
+
+    _land(inbox, weather=[reading("KXT", EVE, 2)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(journal, "overwrite_partitions", None)
+        _catch_up(live)
+    _catch_up(live)
+    assert rows_of(live.read(), "station", "line_no", "n_copies") == [("AAA", 8, 1), ("BBB", 8, 1), ("KXT", 2, 2)]
+    after = set(Path(site.datasets).rglob("*.parquet"))
+    assert len(after) == len(before) == 6 and set(scratch.iterdir()) == scratch_before
+    assert rows_of(spark.read.parquet(*map(str, after - before)), "station") == [("KXT",)] * 2
+
+
 def test_a_late_partner_completes_its_minute(inbox, site):
     live = readings.joined_feeds(inbox.both, site.datasets)
     _land(inbox, weather=[reading("KXT", EVE, 4, press=900.0)])
@@ -98,12 +118,12 @@ def test_an_alert_clears_when_good_rows_outweigh_the_bad_one(inbox, site):
 
 
 def test_a_late_reading_merges_two_sessions_across_a_month_end(inbox, site):
-    live = SessionTable(inbox.solar, site.datasets)
+    live = reporting_sessions(inbox.solar, site.datasets)
     _land(inbox, solar=[reading("KXT", EVE + at * MINUTE, at) for at in (0, 20, 31)])
     _catch_up(live)
     assert live.read().count() == 3
     _land(inbox, solar=[reading("KXT", EVE + 10 * MINUTE, line_no) for line_no in (40, 41)])
-    _crash_then_catch_up(live, "write_sessions")
+    _crash_then_catch_up(live, "update")
     alone = EVE + 31 * MINUTE
     assert rows_of(live.read()) == [("KXT", EVE, EVE + 20 * MINUTE, 4), ("KXT", alone, alone, 1)]
 
