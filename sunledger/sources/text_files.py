@@ -14,7 +14,7 @@ from sunledger.functions.sql import any_of, literal, over
 from sunledger.sources import file_tasks
 from sunledger.sources.folders import Folder
 from sunledger.sources.named_files import in_tasks, list_files
-from sunledger.workspace import stage, task_count
+from sunledger.workspace import stage, task_count, unsized
 
 # A task reads about this much; a full month of one-minute data is about 6 MB.
 SPLIT_BYTES = 16 << 20
@@ -57,7 +57,7 @@ def _splits(files: DataFrame, uri: str) -> DataFrame:
             *(f"sum({n}) {over(['file_path'], 'start')} - {n} AS {n}_before" for n in ("n_lf", "n_cr")),
         )
         splits = splits.join(stage(counts).rows, ["file_path", "start"], "left")
-    return splits.repartition(n_tasks)
+    return unsized(splits.repartition(n_tasks))
 
 
 def read_lines(
@@ -98,6 +98,6 @@ def read_texts(
     spark: SparkSession, folder: str, endings: Sequence[str] = ("",), only: DataFrame | None = None
 ) -> DataFrame:
     """Rows of (file_path, text) for small files such as templates, empty ones included."""
-    paths = _listed(spark, folder, endings, 0) if only is None else only
-    texts = in_tasks(_dealt(paths, endings), file_tasks.read_files, file_tasks.TEXTS, uri=Folder(spark, folder).uri)
+    paths = unsized(_dealt(_listed(spark, folder, endings, 0) if only is None else only, endings))
+    texts = in_tasks(paths, file_tasks.read_files, file_tasks.TEXTS, uri=Folder(spark, folder).uri)
     return texts.selectExpr("file_path", "string(text) AS text")

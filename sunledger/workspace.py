@@ -96,6 +96,16 @@ def save(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def unsized(rows: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, without an estimate of their size.
+
+    The optimiser takes what tasks read from a list of files to be as small as that list, and would
+    broadcast it. Without an estimate it waits until the result has been measured.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 def task_count(spark: SparkSession, needed: float = 0) -> int:
     """Tasks for a step whose work is far larger than the bytes shuffled into it.
 

@@ -104,6 +104,12 @@ def test_unwanted_files_are_neither_listed_nor_opened_however_many_are_wanted(sp
     assert rows_of(text_files.read_lines(spark, str(tmp_path), only=wanted), "line") == [("text",)]
 
 
+def test_lines_are_not_broadcast_for_the_small_size_of_their_file_list(spark, tmp_path, capsys):
+    write_text(tmp_path, "a.txt", ["text"])
+    spark.range(10**9).toDF("line_no").join(text_files.read_lines(spark, str(tmp_path)), "line_no").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_logger_files_with_hidden_names_or_other_encodings_give_their_records(spark, site):
     for minute, name in enumerate(("_old/b_AMB.dat", "2020/_AMB.dat", ".kept/.c_AMB.dat")):
         path = write_text(site.raw, f"coleta/kxt/{name}", ["TIME,Temp", f"2020-04-01 00:0{minute}:00,{minute}"])
