@@ -36,7 +36,7 @@ from sunledger.operators.skew import salted_join
 from sunledger.sources.file_tasks import connect, replace_file
 from sunledger.sources.folders import Folder
 from sunledger.sources.named_files import list_files
-from sunledger.workspace import save, task_count
+from sunledger.workspace import save, task_count, unsized
 
 MIN_REVISIT_BYTES = 100
 BATCH_BYTES = 4 << 20
@@ -264,7 +264,8 @@ def read_warc(spark: SparkSession, folder: str, files: DataFrame | None = None)
         files = save(list_files(spark, folder).where(r"location RLIKE '\\.warc(\\.gz)?$'"))
     n_files, n_bytes = files.selectExpr("count(*)", "zeroifnull(sum(stored_bytes))").first()
     n_tasks = max(min(n_files, max(task_count(spark), n_bytes // TASK_BYTES)), 1)
-    dealt, uri = files.select("location").repartitionByRange(n_tasks, "location"), Folder(spark, folder).uri
+    dealt = unsized(files.select("location").repartitionByRange(n_tasks, "location"))
+    uri = Folder(spark, folder).uri
     records = _scan(dealt, uri, segments=False).union(_reassembled(_scan(dealt, uri, segments=True)))
     typed = {"page_id": F.col("page_id").try_cast("long"), "url": F.nullif("url", F.lit(_NO_URL))}
     return records.withColumns(typed).drop("content_type", "declared_digest")
