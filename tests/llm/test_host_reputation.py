@@ -60,4 +60,5 @@ def test_the_fitted_prior_and_the_bounds_match_the_truth(spark):
     assert ((hosts.bad_rate - truth) ** 2).mean() < 0.7 * ((hosts.n_bad / hosts.n_labelled - truth) ** 2).mean()
     assert (truth > hosts.bad_rate_bound).mean() == pytest.approx(0.9, abs=0.04)
     for host in hosts.head(20).itertuples():
-        assert host.bad_rate_bound == pytest.approx(np.quantile(rng.beta(host.alpha, host.beta, 50_000), 0.1), abs=0.005)
+        draws = rng.beta(host.alpha, host.beta, 50_000)
+        assert host.bad_rate_bound == pytest.approx(np.quantile(draws, 0.1), abs=0.005)

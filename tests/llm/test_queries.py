@@ -57,7 +57,9 @@ LEAKS = [f"{prose(RNG, 100)} {ITEM}"]
 JUNK = [*ODD_TEXTS, "password = hunter22", prose(RNG, 200).replace(" ", "### "), "again and again " * 50]
 TEXTS = CLEAN + COPIES + LEAKS + JUNK
 ODD = {
-    "documents": [(at, text, "en" if at % 9 else None, ("a", "b", None)[at % 3], None) for at, text in enumerate(TEXTS)],
+    "documents": [
+        (at, text, "en" if at % 9 else None, ("a", "b", None)[at % 3], None) for at, text in enumerate(TEXTS)
+    ],
     "pages": [(at, f"http://h{at % 7}.example.org/" if at else None, text) for at, text in enumerate(TEXTS)],
     "benchmark": [(1, ITEM), (1, ITEM), (10, ITEM), (2, "ONE more"), (None, "hunter22"), (3, None)],
     "labels": [(0, None, None), (1, 0, None), (2, 1, 0)],
@@ -136,7 +138,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folders):
     assert ids["near_duplicates"] == [*clean, TEXTS.index(LEAKS[0])]
     assert ids["decontamination"] == clean
 
-    before, after = ([sum(len(words_of(TEXTS[at])) for at in own if at % 3 == source) for source in range(3)] for own in (clean, ids["mixing"]))
+    def words_by_source(doc_ids: list[int]) -> list[int]:
+        return [sum(len(words_of(TEXTS[at])) for at in doc_ids if at % 3 == source) for source in range(3)]
+
+    before, after = words_by_source(clean), words_by_source(ids["mixing"])
     rest = 1.5 * sum(before) - 2 * before[0]
     assert after == pytest.approx([2 * before[0], rest * 2 / 3, rest / 3], rel=0.01)
 
@@ -144,4 +149,5 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folders):
     assert sorted(row.doc_id for row in sharded) == ids["mixing"]
     assert len({(row.doc_id, row.shard) for row in sharded}) == len(set(ids["mixing"]))
     sizes = Counter(row.shard for row in sharded)
-    assert sorted((row.shard, row.slot) for row in sharded) == [(s, slot) for s in range(16) for slot in range(sizes[s])]
+    slots = sorted((row.shard, row.slot) for row in sharded)
+    assert slots == [(shard, slot) for shard in range(16) for slot in range(sizes[shard])]

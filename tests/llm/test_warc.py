@@ -44,7 +44,8 @@ def test_pages_survive_segments_that_cross_files(spark, tmp_path):
     pages += [(at, None, html) for at, html in zip(range(20, 24), ["y" * 99] * 2 + ["é" * 50] * 2)]
     pages += [(at, "http://example.org/a b\r\nWARC-Type: x", shared) for at in (None, *range(300, 100, -1))]
     given = with_clashes(frame(spark, "page_id long, url string, html string", pages * 2), "payload", "digest")
-    options = {"layout": Layout(chunk_bytes=97, segment_bytes=501, file_bytes=2000), "captured_at": datetime(2020, 1, 2)}
+    layout = Layout(chunk_bytes=97, segment_bytes=501, file_bytes=2000)
+    options = {"layout": layout, "captured_at": datetime(2020, 1, 2)}
     files = write_warc(given, str(tmp_path), **options)
 
     written = visible_files(tmp_path)
