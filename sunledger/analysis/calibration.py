@@ -54,9 +54,12 @@ def _median_log_ratio(measured: str, expected: str, usable: str) -> str:
 
 
 def _span_means(minutes: DataFrame) -> DataFrame:
-    """Means of nearly complete spans, which makes the join between neighbours ten times smaller."""
+    """Means of the measures that nearly all of a span's rows have, however often the station reports.
+
+    This makes the join between neighbours up to ten times smaller.
+    """
     start = plus_minutes("ts", f"-(minute(ts) % {SPAN_MINUTES})")
-    means = (f"IF(count({m}) >= {SPAN_MINUTES - 1}, avg({m}), NULL) AS {m}" for m in SOLAR_MEANS)
+    means = (f"IF(count({m}) >= 0.9 * count(*), avg({m}), NULL) AS {m}" for m in SOLAR_MEANS)
     return minutes.groupBy(*MONTH_KEY, *exprs(f"{start} AS ts")).agg(
         *exprs(*means, "avg(mu) AS mu", f"{_SKY} AS sky")
     )

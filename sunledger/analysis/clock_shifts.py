@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from sunledger.analysis.physics import COMPONENTS
 from sunledger.functions import regression
-from sunledger.functions.clock import MINUTES_PER_DAY, ON_GRID, plus_minutes
+from sunledger.functions.clock import MINUTE_OF_DAY, MINUTES_PER_DAY, ON_GRID, plus_minutes
 from sunledger.functions.sql import exprs, over
 from sunledger.functions.sun import DAILY_SWING, HOUR_ANGLE
 from sunledger.operators.columns import computed_once
@@ -23,8 +23,8 @@ from sunledger.workspace import StagedTable, checkpoint
 
 # Irradiance (W/m2) that gives a usable beam, and that tells day from night.
 BEAM, TWILIGHT = 200, 10
-# Samples that a day needs for each signal.
-MIN_BEAM_MINUTES, MIN_COVERED_MINUTES = 30, 1080
+# Minutes that a day's samples must stand for with each signal, and the fewest samples for a fit.
+MIN_BEAM_MINUTES, MIN_COVERED_MINUTES, MIN_SAMPLES = 30, 1080, 10
 # The error (minutes) that remains in a perfect day's estimate by each signal, and the largest
 # error with which an estimate is still used.
 BEAM_ERROR, DAYLIGHT_ERROR, MAX_ERROR = 1, 4, 40
@@ -35,6 +35,8 @@ _CORRELATED_MINUTES = 30
 # How far each missing minute can move the centre of daylight.
 _ERROR_PER_GAP_MINUTE = 0.1
 _TIME_ZONE_STEP = 30
+# A logger's interval is judged by its samples per slot of this many minutes; a day's slots fit one long.
+_SLOT = 30
 _LOCAL_TIME = plus_minutes("ts", "int(4 * IF(abs(longitude) <= 360, longitude, 0))")
 _LOCAL_DAY = f"least(greatest(date({_LOCAL_TIME}), DATE'0001-01-01'), DATE'9999-12-31') AS day"
 
@@ -51,24 +53,32 @@ def daily_shifts(solar: DataFrame, sites: StagedTable, limits: Limits) -> DataFr
         _LOCAL_DAY,
         "angle",
         "swing",
+        f"shiftleft(1L, int({MINUTE_OF_DAY} DIV {_SLOT})) AS slot",
         f"""stack(2, 'beam', IF(dir_avg > {BEAM} AND {height} BETWEEN 0 AND 1.2D, {height}, NULL),
                      'daylight', double(glo_avg > {TWILIGHT})) AS (signal, level)""",
     )
     moments = signals.where("level IS NOT NULL").groupBy("station", "day", "signal").agg(
-        *exprs("avg(swing) AS swing", *regression.plane_moments("level", "cos(angle)", "sin(angle)"))
+        *exprs(
+            "avg(swing) AS swing",
+            f"rint({_SLOT} * bit_count(bit_or(slot)) / count(*)) AS spacing",
+            *regression.plane_moments("level", "cos(angle)", "sin(angle)"),
+        )
     )
+    moments = moments.where(f"n_samples >= {MIN_SAMPLES}").selectExpr(
+        "*", f"min(spacing) {over(['station', 'day'])} AS step"
+    ).selectExpr("*", f"least(n_samples * step, {MINUTES_PER_DAY}) AS n_minutes")
     fits = computed_once(moments, c=regression.U_COEF, s=regression.V_COEF, rmse=regression.RMSE)
-    phase_error = f"""4 * degrees(try_divide(rmse, c * c + s * s) * sqrt({_CORRELATED_MINUTES} / n_samples
+    phase_error = f"""4 * degrees(try_divide(rmse, c * c + s * s) * sqrt({_CORRELATED_MINUTES} / n_minutes
                       * try_divide(s * s * vv + 2 * s * c * uv + c * c * uu, uu * vv - uv * uv)))"""
-    gap_error = f"{_ERROR_PER_GAP_MINUTE}D * ({MINUTES_PER_DAY} - n_samples)"
+    gap_error = f"{_ERROR_PER_GAP_MINUTE}D * ({MINUTES_PER_DAY} - n_minutes) + (step - 1) / 2"
     estimates = fits.selectExpr(
         "station",
         "day",
         "4 * degrees(atan2(s, c)) AS shift",
-        f"""CASE WHEN signal = 'beam' AND n_samples >= {MIN_BEAM_MINUTES}
+        f"""CASE WHEN signal = 'beam' AND n_minutes >= {MIN_BEAM_MINUTES}
                       AND hypot(c, s) BETWEEN 0.8D * swing AND 1.25D * swing
                  THEN {BEAM_ERROR} + {phase_error}
-                 WHEN signal = 'daylight' AND n_samples >= {MIN_COVERED_MINUTES}
+                 WHEN signal = 'daylight' AND n_minutes >= {MIN_COVERED_MINUTES}
                       AND mean_y BETWEEN 0.2D AND 0.8D AND rmse < 0.3D
                  THEN {DAYLIGHT_ERROR} + {gap_error} END AS error""",
     )

@@ -81,7 +81,7 @@ def _line_faults(sections: DataFrame) -> DataFrame:
     )
     found = "rpad(substr(line, slot.start, slot.width), slot.width, ' ')"
     fits = " ".join(f"WHEN r'{pattern}' THEN {text.matches(found, pattern)}" for pattern in patterns)
-    date = f"try_cast('20' || right({found}, 2) || '-' || replace(left({found}, 5), '/', '-') AS DATE)"
+    date = text.short_date(found)
     slot_faults = f"""transform(coalesce(layout.slots, array()), slot -> struct(
         slot.name AS field,
         CASE WHEN NOT CASE slot.pattern {fits} END

@@ -84,6 +84,11 @@ def timestamp(text: str, separators: str = " ") -> str:
     return f"IF({matches(text, pattern)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
 
 
+def short_date(text: str) -> str:
+    """The day that a text of the form MM/DD/YY names in the year 20YY, or null if there is none."""
+    return f"try_cast('20' || right({text}, 2) || '-' || replace(left({text}, 5), '/', '-') AS DATE)"
+
+
 def loose_timestamp(text: str) -> str:
     """A real time in UTC that may have slashes in its date, lack seconds, or end in Z or an offset."""
     offset = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"

@@ -72,3 +72,16 @@ def detect_calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's record in periods of stable, drifting or suddenly changed sensitivity."""
     ratios = calibration.daily_ratios(*located_solar(spark, data_dir))
     return calibration.sensitivity_periods(ratios, instrument_history(spark, data_dir))
+
+
+def long_record_clock_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of each station's clock over the months of whole days in the long record."""
+    _, sites, limits = located_solar(spark, data_dir)
+    return clock_shifts.clock_periods(Warehouse(spark, data_dir).long_record, sites, limits)
+
+
+def long_record_calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of each sensor's sensitivity over the long record, where slow drift can show."""
+    _, sites, limits = located_solar(spark, data_dir)
+    ratios = calibration.daily_ratios(Warehouse(spark, data_dir).long_record, sites, limits)
+    return calibration.sensitivity_periods(ratios, instrument_history(spark, data_dir))

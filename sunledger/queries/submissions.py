@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.analysis import header_checks, instruments, submissions
+from sunledger.analysis import draft_headers, header_checks, instruments, submissions
 from sunledger.operators import archive_reading, templates
 from sunledger.operators.archive_reading import Archives
 from sunledger.plans import submission
@@ -92,3 +92,9 @@ def instrument_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_header_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every faulty field, section and code in the submitted headers and the templates."""
     return header_checks.check_headers(submitted(spark, data_dir), Warehouse(spark, data_dir).templates)
+
+
+def check_draft_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fault of the headers that await submission, by the network's own tables of rules."""
+    tables = Warehouse(spark, data_dir)
+    return draft_headers.check_drafts(tables.drafts, *tables.header_rules)

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.layout import SOLAR, WEATHER
+from sunledger.layout import MONTH_KEY, SOLAR, WEATHER
 from sunledger.operators.readings import both_feeds
 from sunledger.operators.rules import Limits
+from sunledger.operators.skew import lookup
 
 
 def doubles(names: tuple[str, ...]) -> str:
@@ -32,6 +33,13 @@ SCHEMAS = {
     "logger_lines": "file_id bigint, line_no bigint, line string",
     "column_aliases": "raw_name string, standard_name string",
     "quality_rules": "rule_name string, measure string, lower_limit double, upper_limit double",
+    "solar_history": f"{_READING}, glo_avg double, dir_avg double, dif_avg double",
+    "draft_headers": "file_name string, header_text string",
+    "header_sections": "marker string, opening_lines int, block_lines int",
+    "header_fields": (
+        "field_name string, marker string, layout_line int, first_char int, last_char int, kind string,"
+        " lower_limit double, upper_limit double, placeholders array<string>"
+    ),
 }
 
 
@@ -60,6 +68,13 @@ class Warehouse:
         """The rows of both reading tables, told apart by the column ``feed``."""
         return both_feeds(self.solar, self.weather)
 
+    @property
+    def long_record(self) -> DataFrame:
+        """The long, uncorrected series of the three components, plus the stored solar files that it lacks."""
+        history = self._read("solar_history")
+        further = lookup(self.solar, history.select(*MONTH_KEY).distinct(), MONTH_KEY, "anti")
+        return further.unionByName(history, allowMissingColumns=True)
+
     @property
     def feed_lines(self) -> DataFrame:
         """The current tree of monthly CSV files, line by line."""
@@ -75,6 +90,16 @@ class Warehouse:
         """Each station's hand-edited archive header."""
         return self._read("header_templates")
 
+    @property
+    def drafts(self) -> DataFrame:
+        """Headers typed by hand for single months and not yet submitted."""
+        return self._read("draft_headers")
+
+    @property
+    def header_rules(self) -> tuple[DataFrame, DataFrame]:
+        """The sections and the fields that the network requires of a header."""
+        return self._read("header_sections"), self._read("header_fields")
+
     @property
     def submitted_lines(self) -> DataFrame:
         """Archives that were sent earlier, line by line."""

@@ -18,7 +18,7 @@ from sunledger.operators.templates import positions
 from sunledger.queries import quality
 from sunledger.sources.tables import Warehouse
 from sunledger.workspace import stage
-from tests.support import rows_of, stamped, table, template
+from tests.support import reading, rows_of, stamped, table, template, write_warehouse
 
 FIRST_DAY, DAYS = datetime(2020, 3, 20), 24
 LATITUDE, LONGITUDE = -9.0, -40.0
@@ -68,6 +68,7 @@ def test_local_time_drift_and_offsets_of_a_clock(spark):
         _station("FIN"),
         _station("LOC", ahead=local_time),
         _station("GLO", ahead=local_time, has_tracker=False),
+        _station("TEN", ahead=local_time, has_tracker=False).query("line_no % 10 == 0"),
         _station("DRF", ahead=DAY),
         _station("OFF", ahead=17),
         _station("GAI", global_gain=1.08),
@@ -80,6 +81,7 @@ def test_local_time_drift_and_offsets_of_a_clock(spark):
         "FIN": ["in_sync"],
         "LOC": ["in_sync", "local_time", "in_sync"],
         "GLO": ["in_sync", "local_time", "in_sync"],
+        "TEN": ["in_sync", "local_time", "in_sync"],
         "DRF": ["in_sync", "drifting"],
         "OFF": ["offset"],
         "GAI": ["in_sync"],
@@ -90,7 +92,8 @@ def test_local_time_drift_and_offsets_of_a_clock(spark):
     assert wrong.drift_per_day["DRF"] == pytest.approx(1, abs=0.1)
 
 
-def test_steps_and_drift_in_sensitivity(spark):
+@pytest.mark.parametrize("interval", [1, 10])
+def test_steps_and_drift_in_sensitivity(spark, interval):
     stations = [_station(name) for name in ("AAA", "BBB", "CCC", "DDD", "EEE")] + [
         _station("NEW", global_gain=np.where(DAY >= 12, 1.06, 1)),
         _station("HIT", global_gain=np.where(DAY >= 9, 0.93, 1)),
@@ -100,7 +103,7 @@ def test_steps_and_drift_in_sensitivity(spark):
     lines = [(name, at, line) for name in headers for at, line in enumerate(headers[name], 1)]
     history = instrument_history(Archives.from_lines(table(spark, "submitted_lines", lines)))
 
-    ratios = calibration.daily_ratios(*_network(spark, stations))
+    ratios = calibration.daily_ratios(*_network(spark, [rows[rows.line_no % interval == 0] for rows in stations]))
     periods = calibration.sensitivity_periods(ratios, history).toPandas()
     assert set(periods.query("station not in ('NEW', 'HIT', 'AGE')").finding) == {"stable"}
     confirmed = periods.query("confirmed and yardstick == 'neighbours'").set_index("station")
@@ -124,12 +127,24 @@ def test_an_exchange_is_booked_on_its_own_sensor_where_another_is_absent(spark,
     spans = [("KXT", code, 1, march, march) for code in codes] + [("KXT", codes[1], 2, april, april)]
     history = spark.createDataFrame(spans, ["station", "quantity", "period_no", "first_month", "last_month"])
     steps = calibration.sensitivity_periods(ratios, history, **options).where("finding = 'step'")
-    assert dict(rows_of(steps, "measure", "instrument_changed")) == {"glo_avg": False, "dir_avg": False, "dif_avg": True}
+    changed = dict(rows_of(steps, "measure", "instrument_changed"))
+    assert changed == {"glo_avg": False, "dir_avg": False, "dif_avg": True}
+
+
+def test_the_long_record_prefers_the_history_file_by_file(spark, tmp_path):
+    march, april = FIRST_DAY, datetime(2020, 4, 1)
+    tables = {
+        "solar_history": [reading("KXT", march, 1, glo_avg=1.0)],
+        "solar_readings": [reading("KXT", march, 2, glo_avg=2.0), reading("KXT", april, 1, glo_avg=3.0)],
+    }
+    record = Warehouse(spark, write_warehouse(tmp_path, tables)).long_record
+    assert rows_of(record, "ts", "glo_avg") == [(march, 1.0), (april, 3.0)]
 
 
 def test_awkward_rows_raise_no_alarm(spark, warehouses):
     clocks = quality.detect_clock_shifts(spark, warehouses["odd"]).toPandas()
     assert set(clocks.clock_state) <= {"in_sync", "not_assessed"}
-    assert set(clocks.station) == {row.station for row in kept_rows(Warehouse(spark, warehouses["odd"]).solar).collect()}
+    kept = kept_rows(Warehouse(spark, warehouses["odd"]).solar)
+    assert set(clocks.station) == {station for (station,) in rows_of(kept, "station")}
     findings = quality.detect_calibration_drift(spark, warehouses["odd"]).toPandas().finding
     assert len(findings) and set(findings) <= {"stable", "too_short"}

@@ -44,9 +44,24 @@ def tree(files: dict[str, list[str]], **tables) -> dict:
 
 
 PAIR = {
-    SD: ["acronym,timestamp,day,glo_avg,tp_sfc,day_sd,,Rain,NA", f"KXTX,{T0},092,1.5,,x,y,a=b", f"KXT,{T0},9,9,9", f"KXT,{T1},,,20"],
-    MD: ["acronym;timestamp;tp_sfc;press;rain;min;NA", f'KXT;{T0};18;900;" 0;2";7;z', f"KXT;{T1};19;;0.5", f"KXT;{T2};;"],
+    SD: [
+        "acronym,timestamp,day,glo_avg,tp_sfc,day_sd,,Rain,NA",
+        f"KXTX,{T0},092,1.5,,x,y,a=b",
+        f"KXT,{T0},9,9,9",
+        f"KXT,{T1},,,20",
+    ],
+    MD: [
+        "acronym;timestamp;tp_sfc;press;rain;min;NA",
+        f'KXT;{T0};18;900;" 0;2";7;z',
+        f"KXT;{T1};19;;0.5",
+        f"KXT;{T2};;",
+    ],
 }
+FAULTY = ["acronym,timestamp,tp_sfc,press,rain", "KXT", f"KXT,{T0}Z,inf,inf,x", "KXT,x,x,x,x,x", 'KXT,NA," 1,5 "']
+REDELIVERED = ["acronym,timestamp,dir_avg,glo_avg", f"KXT,{T0},1,1.5", f"KXT,{T1},,2.50", f"KXT,{T1},9", f"KXT,{T3}"]
+SEPTEMBER = feed_path("KXT", 2020, 9, "MD")
+SENT = [line for ts, value in ((T0, 2), (T0, 9), (T1, 3), (T2, 3)) for line in record(ts, {"glo_avg": value})]
+SITE = "*U0001\n7\n*U0004\n\n\n\n\n\n80.5 140 250\n\n360 9 361 80 -1 -1\n10 9 0 2\n*U0007\n5 50"
 LOGGER_PATHS = {
     1: "/d/coleta/KXT/2020/a_AMB.dat",
     2: "/d/Historico/kxt/b.dat",
@@ -171,7 +186,7 @@ CASES = {
         ],
     ),
     "dropped_feed_lines": Case(
-        tree({MD: ["acronym,x", " \r", "acronym,x\r", "\tKXTX,1", "kxt,1", '"KXT",1', "AAA,1"], "stray.csv": ["a", "b"]}),
+        tree({MD: ["acronym,x", " \r", "acronym,x\r", "\tKXTX,1", "kxt,1", '"KXT",1', "AAA,1"], "x.csv": ["a", "b"]}),
         "line_no line reason",
         [
             (2, " \r", "blank"),
@@ -182,7 +197,7 @@ CASES = {
         ],
     ),
     "bad_feed_lines": Case(
-        tree({MD: ["acronym,timestamp,tp_sfc,press,rain", "KXT", f"KXT,{T0}Z,inf,inf,x", "KXT,x,x,x,x,x", 'KXT,NA," 1,5 "']}),
+        tree({MD: FAULTY}),
         "line_no column_name problem field_text",
         [
             (3, "press", "bad_number", "inf"),
@@ -192,15 +207,12 @@ CASES = {
         ],
     ),
     "feed_header_drift": Case(
-        tree({MD: ["a,b,c,a"], feed_path("KXT", 2020, 9, "MD"): ['"b";z;a;B'], feed_path("KXT", 2021, 1, "MD"): ["b,a"]}),
+        tree({MD: ["a,b,c,a"], SEPTEMBER: ['"b";z;a;B'], feed_path("KXT", 2021, 1, "MD"): ["b,a"]}),
         "previous_path n_columns added removed reordered",
-        [(None, 3, None, None, None), (MD, 4, "B,z", "c", True), (feed_path("KXT", 2020, 9, "MD"), 2, "", "B,z", False)],
+        [(None, 3, None, None, None), (MD, 4, "B,z", "c", True), (SEPTEMBER, 2, "", "B,z", False)],
     ),
     "redelivery_diff": Case(
-        tree(
-            {SD: ["acronym,timestamp,dir_avg,glo_avg", f"KXT,{T0},1,1.5", f"KXT,{T1},,2.50", f"KXT,{T1},9", f"KXT,{T3}"]},
-            solar_readings=[*STORED["solar_readings"], reading("KXT", T2, 3)],
-        ),
+        tree({SD: REDELIVERED}, solar_readings=[*STORED["solar_readings"], reading("KXT", T2, 3)]),
         "ts change_type changed_measures",
         [(T0, "changed", "glo_std,dir_avg"), (T2, "removed", None), (T3, "added", None)],
     ),
@@ -268,15 +280,7 @@ CASES = {
         [("kxt0420.dat", True, 43200, 2, 43198, 1, 1, 1), ("kxt0520.dat", False, 43200, 0, 43200, 0, 0, 0)],
     ),
     "reconcile_archives": Case(
-        STORED
-        | {
-            "submitted_lines": numbered(
-                {
-                    "kxt0420.dat": HEADER
-                    + [line for ts, value in ((T0, 2), (T0, 9), (T1, 3), (T2, 3)) for line in record(ts, {"glo_avg": value})]
-                }
-            )
-        },
+        STORED | {"submitted_lines": numbered({"kxt0420.dat": HEADER + SENT})},
         "measure n_equal n_different n_only_archive n_only_stored",
         [("glo_avg", 1, 1, 1, 0), ("glo_max", 0, 0, 0, 0), ("glo_min", 0, 0, 0, 0), ("glo_std", 0, 0, 0, 1)],
         where="measure LIKE 'glo%'",
@@ -314,10 +318,45 @@ CASES = {
         "file_name n_lines long_lines illegal_lines usable ends_with_marker passed",
         [("a.txt", 3, 0, 0, True, True, True), ("b.txt", 5, 1, 1, *[False] * 3), ("c.txt", 0, 0, 0, *[False] * 3)],
     ),
+    "check_draft_headers": Case(
+        {
+            "header_sections": [("*A", 1, 0), ("*B", 0, 2)],
+            "header_fields": [
+                ("month", "*A", 1, 4, 6, "integer", 1, 12, None),
+                ("gain", "*B", 1, 1, 5, "decimal", 0, float("nan"), ["-1.0"]),
+                ("bought", "*B", 1, 7, 14, "date", None, None, ["XXX"]),
+                ("in_use", "*B", 2, 1, 1, "flag", None, None, None),
+                ("maker", "*B", 2, 3, 80, "text", None, None, None),
+            ],
+            "draft_headers": [
+                ("aaa0420.dat", "*A\r\n 99  4 2020\r*B\n  0.0 02/29/20\nY Optics\n -1.0 XXX\nN x\n"),
+                ("bbb0420.dat", f"*A\n 99 13 2020\n*B\n -0.1 02/29/21\ny \n    1 xxx\nY é{'x' * 78}"),
+                ("ccc0420.dat", "note\n*B\nonly one\n*C\n*B"),
+            ],
+        },
+        "file_name line_no field_name problem",
+        [
+            ("bbb0420.dat", 2, "*", "not_the_named_month"),
+            ("bbb0420.dat", 2, "month", "out_of_range"),
+            ("bbb0420.dat", 4, "bought", "no_such_date"),
+            ("bbb0420.dat", 4, "gain", "out_of_range"),
+            ("bbb0420.dat", 5, "in_use", "bad_format"),
+            ("bbb0420.dat", 5, "maker", "blank"),
+            ("bbb0420.dat", 6, "bought", "bad_format"),
+            ("bbb0420.dat", 6, "gain", "bad_format"),
+            ("bbb0420.dat", 7, "*", "too_long"),
+            ("bbb0420.dat", 7, "maker", "bad_format"),
+            ("ccc0420.dat", 0, "*", "missing_section"),
+            ("ccc0420.dat", 1, "*", "outside_section"),
+            ("ccc0420.dat", 2, "*", "wrong_size"),
+            ("ccc0420.dat", 4, "*", "unknown_section"),
+            ("ccc0420.dat", 5, "*", "repeated_section"),
+        ],
+    ),
     "station_sites": Case(
         {
             "header_templates": [
-                ("header_aaa.txt", "*U0001\n7\n*U0004\n\n\n\n\n\n80.5 140 250\n\n360 9 361 80 -1 -1\n10 9 0 2\n*U0007\n5 50"),
+                ("header_aaa.txt", SITE),
                 ("header_bbb.txt", "*U0001\n7.0"),
                 ("header_CCC.txt", "*U0001\n7"),
             ]

@@ -159,7 +159,7 @@ CASES = {
         {
             "header_templates": POLE,
             "solar_readings": [
-                *(reading("KXT", at(n), n, glo_avg=glo, dir_avg=9.0, dif_avg=100.0) for n, glo in enumerate((92, 108, 109))),
+                *(row | {"dir_avg": 9.0, "dif_avg": 100.0} for row in series("glo_avg", {0: 92, 1: 108, 2: 109})),
                 reading("KXT", at(9), 9, glo_avg=500.0, dir_avg=9.0, dif_avg=50.0),
                 # On day 172 the sun stands 23.45 degrees high, whose sine is 0.39795.
                 reading("KXT", datetime(2020, 6, 20), 1, glo_avg=497.95, dir_avg=1000.0, dif_avg=100.0),
@@ -254,7 +254,7 @@ CASES = {
         where="ramp_rank NOT BETWEEN 4 AND 9",
     ),
     "approx_frequent_values": Case(
-        {"solar_readings": [february(n, None, glo_avg=value) for n, value in enumerate([5, 5, 5, inf, -9999, -9999, 5.5])]},
+        {"solar_readings": series("glo_avg", dict(enumerate([5, 5, 5, inf, -9999, -9999, 5.5])))},
         "measure value_rank reading approx_count n_values",
         [("glo_avg", 1, -9999, 2, 3), ("glo_avg", 2, 5.5, 1, 3)],
     ),
