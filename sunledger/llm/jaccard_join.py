@@ -42,7 +42,8 @@ _MATRIX_CELLS = 1 << 22
 
 # A document is known by its id and text together, so ids may be null or repeated. Null sorts last.
 _NO_ID = 2**63 - 1
-_DOC = f"struct(coalesce(bigint(doc_id), {_NO_ID}) AS id, xxhash64(string(text)) AS text_hash)"
+# The cast gives it the type that it has in saved tables, or a join to them would shuffle the texts again.
+_DOC = f"CAST((coalesce(bigint(doc_id), {_NO_ID}), xxhash64(string(text))) AS struct<id: long, text_hash: long>)"
 _DOC_TYPE = pa.struct({"id": pa.int64(), "text_hash": pa.int64()})
 _LINKS = pa.schema({"doc": _DOC_TYPE, "lowest": _DOC_TYPE, "n_links": pa.int64()})
 _SET = ["node", "checksum"]
