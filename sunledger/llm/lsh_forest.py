@@ -97,13 +97,14 @@ class Forest(NamedTuple):
     def search_depth(self, probes: Mapping[int, int]) -> int:
         """Shorten the prefix, from whole paths on, until the target recall is reached.
 
-        It must hold both in theory and for the corpus's own ``probes``, counted by their depth.
+        It must hold in theory, and the corpus's own ``probes``, counted by their depth, must not fall
+        short of it by more than chance explains.
         """
-        n_probes = sum(probes.values())
+        allowed = (1 - self.recall) * sum(probes.values())
         for depth in range(MAX_DEPTH, 0, -1):
             expected = 1 - (1 - self.threshold**depth) ** self.n_trees
-            found = sum(count for reached, count in probes.items() if reached >= depth)
-            if expected >= self.recall and found >= self.recall * n_probes:
+            missed = sum(count for reached, count in probes.items() if reached < depth)
+            if expected >= self.recall and missed <= allowed + 3 * math.sqrt(allowed):
                 return depth
         raise ValueError(f"{self.n_trees} trees cannot reach a recall of {self.recall}")
 
