@@ -129,8 +129,8 @@ def with_copies(
     solution = solve_rates(cells.drop("n_rows"), targets, len(balance), max_rate)
     # Rounding hides the last bits, which depend on the order in which tasks were summed.
     rate = F.expr(f"round({solution.rate}, 8)")
-    rated = lookup(rows, solution.sources, ["source"], salt_by=["row.doc_id"]).withColumn("rate", rate)
-    return unwrapped(_with_copies(rated, seed), *COLUMNS)
+    rated = lookup(rows, solution.sources, ["source"], salt_by=["row.doc_id"], n_rows="n_rows")
+    return unwrapped(_with_copies(rated.withColumn("rate", rate), seed), *COLUMNS)
 
 
 def mix_sources(docs: DataFrame, weights: Weights, **options: object) -> DataFrame:

@@ -4,6 +4,7 @@ Groups enter, largest first, the shard with the least room that still holds them
 sequential, but it treats groups of equal size alike, so it runs on the histogram of sizes. There are
 fewer than sqrt(2 * total size) distinct sizes, however many groups there are. Spark then ranks the
 groups of each size and joins them to their places. The result equals packing group by group.
+As always with this rule, the first shards hold the largest groups and the last the smallest.
 """
 
 from __future__ import annotations
