@@ -19,7 +19,7 @@ from sunledger.layout import DECIMAL_MEASURES, MEASURES, MONTH_KEY, WIND
 from sunledger.operators.columns import computed_once
 from sunledger.operators.ordering import first_lines
 from sunledger.operators.skew import lookup, on_all_cores
-from sunledger.workspace import checkpoint
+from sunledger.workspace import checkpoint, stage
 
 # Spellings of a missing value, besides an empty field.
 MISSING_TOKENS = (
@@ -111,7 +111,7 @@ def feed_files(feed_lines: DataFrame) -> DataFrame:
 def with_headers(feed_lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Bind such a table to its headers, as reading a tree does; ``files`` narrows it to some."""
     files = feed_files(feed_lines) if files is None else files
-    return lookup(on_all_cores(feed_lines), files, ["file_path"], n_rows="n_lines")
+    return lookup(on_all_cores(feed_lines), stage(files), ["file_path"], n_rows="n_lines")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

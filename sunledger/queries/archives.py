@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.layout import MEASURES, SOLAR
 from sunledger.operators import grid, records
 from sunledger.operators import jobs as job_rules
-from sunledger.operators.feeds import ParsedFeeds, file_summaries, with_headers
+from sunledger.operators.feeds import ParsedFeeds, feed_files, file_summaries, with_headers
 from sunledger.operators.readings import MINUTE_KEY, first_copies, merge_feeds
 from sunledger.operators.templates import header_lines, with_template
 from sunledger.plans import backfill, build
@@ -32,19 +35,22 @@ def requested_templates(tables: Warehouse) -> DataFrame:
 
 
 def _requested_feed_lines(tables: Warehouse) -> DataFrame:
-    return with_headers(job_rules.requested_lines(tables.feed_lines, tables.requests))
+    files = feed_files(job_rules.requested_lines(tables.feed_lines, tables.requests))
+    return with_headers(tables.feed_lines, files)
 
 
-def _site_with_requested_files(tables: Warehouse) -> Site:
-    site = Site.in_scratch(tables.spark)
+def _restore_requested_files(tables: Warehouse, site: Site) -> None:
     restore_feed_tree(job_rules.requested_lines(tables.feed_lines, tables.requests), site.feeds)
-    return site
 
 
 def build_in_scratch(tables: Warehouse) -> tuple[Site, build.Build]:
     """Restore the requested CSV files and templates to a fresh site, and build all requests there."""
-    site = _site_with_requested_files(tables)
-    restore_templates(requested_templates(tables), site.templates)
+    site = Site.in_scratch(tables.spark)
+    with ThreadPoolExecutor(1) as pool:
+        restore = inheritable_thread_target(tables.spark)(restore_templates)
+        templates = pool.submit(restore, requested_templates(tables), site.templates)
+        _restore_requested_files(tables, site)
+        templates.result()
     return site, build.build_archives(tables.requests, site)
 
 
@@ -83,8 +89,9 @@ def align_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carry_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field besides the measures that the merge of a requested month's two CSV files keeps."""
-    tables = Warehouse(spark, data_dir)
-    return build.merge_months(tables.requests, _site_with_requested_files(tables)).cells()
+    tables, site = Warehouse(spark, data_dir), Site.in_scratch(spark)
+    _restore_requested_files(tables, site)
+    return build.merge_months(tables.requests, site).cells()
 
 
 def dedup_solar_readings(spark: SparkSession, data_dir: str) -> DataFrame:
