@@ -1,16 +1,23 @@
-"""Every warehouse query against its DuckDB statement, and on a warehouse without rows."""
+"""Every warehouse query against its DuckDB statement and its recorded columns, and on a warehouse without rows."""
 
 from __future__ import annotations
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
+from sunledger.layout import SOLAR, WEATHER
 from sunledger.queries.listing import all_queries
+from sunledger.sources.tables import doubles
 from tests.sql_support import assert_same_rows, run_sql
 
 QUERIES = all_queries()
+_RECORDED = Path(__file__).with_name("query_columns.txt").read_text().format(
+    solar=doubles(SOLAR), weather=doubles(WEATHER), month="station string, file_year int, file_month int"
+)
+COLUMNS = dict(line.split(": ") for line in _RECORDED.splitlines())
 
 
 def _statement(name: str) -> str | None:
@@ -27,12 +34,14 @@ def results(request, spark, warehouses):
     """The results of all selected cases, computed side by side since each mostly waits for Spark."""
 
     def run(name: str, warehouse: str):
-        return QUERIES[name](spark, warehouses[warehouse]).toArrow()
+        result = QUERIES[name](spark, warehouses[warehouse])
+        assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+        return result.toArrow()
 
     cases = [
         (item.callspec.params["name"], item.callspec.params["warehouse"])
         for item in request.session.items
-        if item.module is request.module
+        if item.module is request.module and "results" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in cases}
@@ -52,3 +61,7 @@ def test_query_equals_its_statement(results, warehouses, warehouse, name):
 @pytest.mark.parametrize(("warehouse", "name"), [("empty", name) for name in JOBS])
 def test_no_rows_give_no_rows(results, warehouse, name):
     assert results.pop((name, warehouse)).result().num_rows == 0
+
+
+def test_the_columns_of_every_query_are_recorded_and_checked():
+    assert set(COLUMNS) == set(QUERIES) == {*STATED, *JOBS}
