@@ -27,8 +27,8 @@ def with_sections(header_lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     opening = "IF(startswith(line, '*'), struct(position AS start, line AS section), NULL)"
     opened = with_running_max(header_lines, keys, opening, "opening")
     sectioned = checkpoint(opened.select(*header_lines.columns, "opening.*"))
-    firsts = sectioned.groupBy(*keys, "section").agg(*exprs("min(start) AS first_start"))
-    return lookup(sectioned, firsts, [*keys, "section"], how="left").selectExpr(
+    firsts = sectioned.groupBy(*keys, "section").agg(*exprs("min(start) AS first_start", "count(*) AS n_lines"))
+    return lookup(sectioned, firsts, [*keys, "section"], how="left", n_rows="n_lines").selectExpr(
         *header_lines.columns,
         "section",
         "position - start AS section_line",

@@ -60,7 +60,7 @@ class Archives:
         )
         files = stage(lines.groupBy("file_name").agg(*facts))
         body_no = "IF(position > marker_at, position - marker_at, NULL) AS body_no"
-        return cls(files.rows, lookup(lines, files, ["file_name"]).selectExpr("*", body_no))
+        return cls(files.rows, lookup(lines, files, ["file_name"], n_rows="n_lines").selectExpr("*", body_no))
 
 
 def _whole_pattern(width: int) -> str:

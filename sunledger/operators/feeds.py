@@ -272,7 +272,7 @@ class ParsedFeeds:
 
     def readable_rows(self) -> DataFrame:
         """The rows of the readable files. One bad line rejects its whole file."""
-        return lookup(self.rows, self.rejected_files.select(*FILE_KEY), FILE_KEY, how="anti")
+        return lookup(self.rows, self.readable_files, FILE_KEY, how="semi", n_rows="data_lines")
 
 
 def csv_lines(rows: DataFrame, order: Sequence[str], feeds: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -22,9 +22,13 @@ STRETCH_KEY = ("station", "stretch")
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """One row per file_path with first_line_no, first_line and n_lines. No text is sorted or shuffled."""
+    """One row per file_path with first_line_no, first_line and n_lines.
+
+    The numbers are found without reading any text. Only lines early enough to be a first one are then joined.
+    """
     firsts = lines.groupBy("file_path").agg(*exprs("min(line_no) AS line_no", "count(*) AS n_lines"))
-    found = lookup(lines, firsts, ["file_path", "line_no"], n_rows="1")
+    early = lines.where(lines.line_no <= firsts.selectExpr("max(line_no)").scalar())
+    found = lookup(early, firsts, ["file_path", "line_no"], n_rows="1")
     return found.selectExpr("file_path", "line_no AS first_line_no", "line AS first_line", "n_lines")
 
 
