@@ -29,8 +29,8 @@ from sunledger.llm.words import mix, text_blocks
 UNIT = -(2.0**-32)
 # A task that serves a shard scores the tokens of about this much text at most.
 SERVED_BYTES = 16 << 20
-# The sums of this many neighbouring texts return together.
-_NEIGHBOURS = 64
+# A task that gathers sums receives about this many, and those of this many neighbouring texts return together.
+GATHERED_SUMS, _NEIGHBOURS = 1 << 19, 64
 
 _SUMS = ("n_tokens", "n_unknown", "base_units", "units")
 _PARTS = pa.schema(dict.fromkeys(("row", "doc_id", *_SUMS, "word", "n_uses"), pa.int64()))
@@ -42,7 +42,8 @@ class _Scoring(NamedTuple):
     model: KatzModel
     smoothing: float
     copies: int
-    exchange: Exchange
+    to_servers: Exchange
+    to_rows: Exchange
 
     def _served(self) -> np.ndarray:
         """The shard of each server in one copy."""
@@ -61,8 +62,8 @@ class _Scoring(NamedTuple):
         return servers + copy * len(served)
 
     def _by_row(self, kind: str, entries: np.ndarray, sender: int) -> pa.RecordBatch:
-        spread = mix((entries[0] // _NEIGHBOURS).astype(np.uint64)) % self.exchange.n_addresses
-        return self.exchange.send(kind, entries, spread.astype(np.int64), sender)
+        spread = mix((entries[0] // _NEIGHBOURS).astype(np.uint64)) % self.to_rows.n_addresses
+        return self.to_rows.send(kind, entries, spread.astype(np.int64), sender)
 
     def ask(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Entries of (n-gram, row) for the servers, and the rows' ids, which the servers pass on."""
@@ -72,9 +73,10 @@ class _Scoring(NamedTuple):
         for part in (batch[block] for batch in batches for block in text_blocks(batch["text"], BLOCK_BYTES)):
             grams, owners = vocabulary.ngrams(part["text"], order)
             asked = packets.ordered(np.vstack([grams, part["row"].to_numpy()[owners]]), order)
-            yield self.exchange.send("ngrams", asked, servers[vocabulary.shards(asked[:-1])], sender)
+            yield self.to_servers.send("ngrams", asked, servers[vocabulary.shards(asked[:-1])], sender)
             rows, ids = (column.to_numpy() for column in part.select(["row", "doc_id"]).drop_null().columns)
-            yield self._by_row("ids", np.vstack([rows, ids & 0xFFFFFFFF, ids >> 32]), sender)
+            any_server = np.full(len(rows), sender % self.to_servers.n_addresses)
+            yield self.to_servers.send("ids", np.vstack([rows, ids & 0xFFFFFFFF, ids >> 32]), any_server, sender)
 
     def answer(self, kind: str, server: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums per row, and the rare words whose unigram probability a row still lacks."""
@@ -86,6 +88,7 @@ class _Scoring(NamedTuple):
         levels = {len(grams): level for grams, level in model.levels(shard)}
         weights, pivot_counts = model.weights(shard), np.append(levels[2].totals, 0)
         smoothed_total = settings.n_tokens + self.smoothing * (settings.n_words + 1)
+        sums, lacking = packets.Sums(1, 5), packets.Sums(2, 3)
         for asked in received(batches):
             grams, rows = asked[:-1], asked[-1]
             scores, needs_unigram = log_probabilities(grams, levels, weights)
@@ -97,9 +100,10 @@ class _Scoring(NamedTuple):
             base = np.log10((counts + self.smoothing) / smoothed_total)
             units = np.rint(np.minimum([base, scores], 0) / UNIT).astype(np.int64)
             ones = np.ones_like(rows)
-            yield self._by_row("sums", packets.summed(np.vstack([rows, ones, counts == 0, units]), 1), server)
-            lacking = np.vstack([rows[rare], grams[WORD][rare], ones[rare]])
-            yield self._by_row("rare", packets.summed(lacking, 2), server)
+            sums.add(packets.summed(np.vstack([rows, ones, counts == 0, units]), 1))
+            lacking.add(np.vstack([rows[rare], grams[WORD][rare], ones[rare]]))
+        yield self._by_row("sums", sums.total(), server)
+        yield self._by_row("rare", lacking.total(), server)
 
 
 def _gather(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,17 +124,21 @@ def _gather(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> It
 
 def _parts(texts: DataFrame, model: KatzModel, smoothing: float) -> DataFrame:
     n_servers = model.settings.n_shards + sum(n_lanes - 1 for _, n_lanes in model.settings.lanes)
-    n_bytes = texts.selectExpr("count(*) + zeroifnull(sum(octet_length(text)))").first()[0]
+    n_rows, n_bytes = texts.selectExpr("count(*)", "count(*) + zeroifnull(sum(octet_length(text)))").first()
     copies = n_bytes // (n_servers * SERVED_BYTES) + 1
-    job = _Scoring(model, smoothing, copies, Exchange.among(copies * n_servers))
+    # A text gets at most one sum from each shard and for each token, which takes two bytes at least.
+    n_sums = min(n_rows * model.settings.n_shards, n_bytes // 2)
+    job = _Scoring(
+        model, smoothing, copies, Exchange.among(copies * n_servers), Exchange.among(n_sums // GATHERED_SUMS + 1)
+    )
 
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from job.answer(key[0].as_py(), key[1].as_py(), batches)
 
     # Sorting gives a repeated task the same row numbers as its first attempt.
     rows = texts.sortWithinPartitions("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
-    asked = job.exchange.deliver(rows.mapInArrow(job.ask, MESSAGES))
-    answered = job.exchange.deliver(asked.groupBy("kind", "address").applyInArrow(answer, MESSAGES))
+    asked = job.to_servers.deliver(rows.mapInArrow(job.ask, MESSAGES))
+    answered = job.to_rows.deliver(asked.groupBy("kind", "address").applyInArrow(answer, MESSAGES))
     return answered.groupBy("kind", "address").applyInArrow(_gather, from_arrow_schema(_PARTS))
 
 
