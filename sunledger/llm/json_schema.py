@@ -1,15 +1,34 @@
 """Parsing JSON and validating it against JSON Schemas, as SQL expressions over Spark's variant type.
 
-A value and its schema are walked together, level by level, inside one row. The keywords are ``type``,
-``enum``, ``const``, ``required``, ``properties``, ``additionalProperties``, ``items``, ``pattern`` and
-the limits on numbers, lengths and items. Others, such as ``$ref`` and ``anyOf``, are not checked.
+A schema is compiled once into a map of typed rules, one for each of its subschemas. A value is then
+walked level by level, inside its row. The keywords are ``type``, ``enum``, ``const``, ``required``,
+``properties``, ``additionalProperties``, ``items``, ``pattern`` and the limits on numbers, lengths and
+items. Others, such as ``$ref`` and ``anyOf``, are not checked.
 """
 
 from __future__ import annotations
 
 from sunledger.functions.sql import listed
 
-_OBJECT = "map<string, variant>"
+_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+# The steps from a schema's key in the map to the keys of its subschemas.
+_PROPERTY, _OTHER_PROPERTY, _ITEM = "length(member.key) || ':' || member.key", "'*'", "'#'"
+
+# Each limit: the JSON type that it applies to, and how it is broken.
+_LIMITS = {
+    "minimum": ("number", "> double(node.json)"),
+    "maximum": ("number", "< double(node.json)"),
+    "exclusiveMinimum": ("number", ">= double(node.json)"),
+    "exclusiveMaximum": ("number", "<= double(node.json)"),
+    "minLength": ("string", "> length(string(node.value))"),
+    "maxLength": ("string", "< length(string(node.value))"),
+    "minItems": ("array", "> json_array_length(node.json)"),
+    "maxItems": ("array", "< json_array_length(node.json)"),
+}
+
+# The first character of a value tells its type.
+_KIND = """CASE left(node.json, 1) WHEN '{' THEN 'object' WHEN '"' THEN 'string' WHEN '[' THEN 'array'
+    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""
 
 
 def parse(text: str) -> str:
@@ -18,79 +37,87 @@ def parse(text: str) -> str:
     Spark's parser ignores what follows a value, so the text must also be followable by a marker.
     """
     marked = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    return f"IF(try_variant_get({marked}, '$[1]', 'bigint') = xxhash64({text}), try_parse_json({text}), NULL)"
+    is_whole = f"try_variant_get({marked}, '$[1]', 'bigint') = xxhash64({text})"
+    return f"IF({is_whole}, try_parse_json({text}), NULL)"
 
 
-def _node(path: str, value: str, schema: str) -> str:
-    """A value with the schema that applies to it. Its first character tells its type."""
-    kind = (
-        f"CASE left(coalesce(to_json({value}), 'null'), 1) WHEN '{{' THEN 'object' WHEN '[' THEN 'array'"
-        " WHEN '\"' THEN 'string' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'"
-        " ELSE 'number' END"
-    )
-    return f"named_struct('path', {path}, 'value', {value}, 'schema', {schema}, 'kind', {kind})"
+def _descendants(root: str, children: str, depth: str) -> str:
+    """The ``root`` and all nodes down to ``depth`` levels below it, given the ``children`` of a ``node``."""
+    return f"""aggregate(
+        sequence(0, {depth}),
+        named_struct('open', array({root}), 'seen', slice(array({root}), 1, 0)),
+        (walk, level) -> named_struct(
+            'open', flatten(transform(walk.open, node -> {children})), 'seen', walk.seen || walk.open),
+        walk -> walk.seen)"""
 
 
-def _keyword(name: str, sql_type: str = "variant") -> str:
-    return f"try_variant_get(node.schema, '$.{name}', '{sql_type}')"
+def compiled(schema_text: str) -> str:
+    """The rules of a schema, or null if it is not JSON."""
 
+    def keyword(name: str, sql_type: str = "variant") -> str:
+        return f"try_variant_get(node.schema, '$.{name}', '{sql_type}')"
 
-def _value(kind: str, sql_type: str) -> str:
-    """The node's value if it is of this JSON type, else null, so that other types pass its keywords."""
-    return f"IF(node.kind = '{kind}', try_cast(node.value AS {sql_type}), NULL)"
+    def below(step: str, schema: str) -> str:
+        return f"struct(node.key || {step} AS key, {schema} AS schema)"
+
+    entries = f"map_entries(coalesce({keyword('properties', _OBJECT)}, map()))"
+    named = f"transform({entries}, member -> {below(_PROPERTY, 'member.value')})"
+    others = below(_OTHER_PROPERTY, keyword("additionalProperties")), below(_ITEM, keyword("items"))
+    subschemas = _descendants(
+        root=f"struct('' AS key, try_parse_json({schema_text}) AS schema)",
+        children=f"filter({named} || array({listed(others)}), child -> child.schema IS NOT NULL)",
+        depth=f"length({schema_text}) - length(replace({schema_text}, '{{', ''))",
+    )
+    rule = f"""struct(
+        try_cast(node.schema AS boolean) AS allowed,
+        nullif(coalesce({keyword('type', 'array<string>')}, array({keyword('type', 'string')})), array(NULL))
+            AS types,
+        transform({keyword('enum', _ARRAY)}, choice -> to_json(choice)) AS choices,
+        to_json({keyword('const')}) AS const,
+        {keyword('required', 'array<string>')} AS required,
+        {keyword('pattern', 'string')} AS pattern,
+        {listed(f"{keyword(name, 'double')} AS {name}" for name in _LIMITS)})"""
+    rules = f"map_from_entries(transform({subschemas}, node -> (node.key, {rule})))"
+    return f"IF({parse(schema_text)} IS NULL, NULL, {rules})"
 
 
 def _broken_keywords() -> dict[str, str]:
-    number, text = _value("number", "double"), _value("string", "string")
-    n_items, members = f"array_size({_value('array', 'array<variant>')})", _value("object", _OBJECT)
-    types = f"coalesce({_keyword('type', 'array<string>')}, array({_keyword('type', 'string')}))"
-    own_types = f"array(node.kind, IF({number} % 1 = 0, 'integer', node.kind))"
+    def equals(json: str) -> str:
+        return f"({json} = node.json OR try_cast({json} AS double) = try_cast(node.json AS double) IS TRUE)"
 
-    def equals(other: str) -> str:
-        same_number = f"left(to_json({other}), 1) RLIKE '[-0-9]' AND try_cast({other} AS double) = {number}"
-        return f"(to_json({other}) = to_json(node.value) OR coalesce({same_number}, false))"
+    def if_given(keyword: str, kind: str, test: str) -> str:
+        return f"IF(node.rule.{keyword} IS NOT NULL AND {_KIND} = '{kind}', {test}, false)"
 
+    whole = "array_contains(node.rule.types, 'integer') AND try_cast(node.json AS double) % 1 <=> 0"
+    lacking = "size(array_except(node.rule.required, json_object_keys(node.json))) > 0"
     return {
-        "not allowed": "NOT try_cast(node.schema AS boolean)",
-        "type": f"NOT arrays_overlap({types}, {own_types})",
-        "enum": f"NOT exists({_keyword('enum', 'array<variant>')}, choice -> {equals('choice')})",
-        "const": f"NOT {equals(_keyword('const'))}",
-        "required": f"array_size(array_except({_keyword('required', 'array<string>')}, map_keys({members}))) > 0",
-        "minimum": f"{_keyword('minimum', 'double')} > {number}",
-        "maximum": f"{_keyword('maximum', 'double')} < {number}",
-        "exclusiveMinimum": f"{_keyword('exclusiveMinimum', 'double')} >= {number}",
-        "exclusiveMaximum": f"{_keyword('exclusiveMaximum', 'double')} <= {number}",
-        "minLength": f"{_keyword('minLength', 'bigint')} > length({text})",
-        "maxLength": f"{_keyword('maxLength', 'bigint')} < length({text})",
-        "pattern": f"NOT regexp_like({text}, {_keyword('pattern', 'string')})",
-        "minItems": f"{_keyword('minItems', 'bigint')} > {n_items}",
-        "maxItems": f"{_keyword('maxItems', 'bigint')} < {n_items}",
-    }
-
-
-def _children() -> str:
-    """The members or items of a node for which its schema has a schema."""
-    member_schema = f"coalesce({_keyword('properties', _OBJECT)}[member.key], {_keyword('additionalProperties')})"
-    member = _node("node.path || '.' || member.key", "member.value", member_schema)
-    item = _node("node.path || '[' || place || ']'", "item", _keyword("items"))
-    members = f"transform(map_entries({_value('object', _OBJECT)}), member -> {member})"
-    items = f"transform({_value('array', 'array<variant>')}, (item, place) -> {item})"
-    return f"filter(coalesce({members}, {items}, array()), child -> child.schema IS NOT NULL)"
-
-
-def depth_bound(schema_text: str) -> str:
-    """No schema is nested deeper than it has objects."""
-    return f"length({schema_text}) - length(replace({schema_text}, '{{', ''))"
-
-
-def violations(value: str, schema: str, depth: str) -> str:
-    """The sorted faults of a variant, such as ``$.limit: maximum``, down to ``depth`` levels."""
+        "not allowed": "NOT node.rule.allowed",
+        "type": f"NOT (array_contains(node.rule.types, {_KIND}) OR {whole})",
+        "enum": f"NOT exists(node.rule.choices, choice -> {equals('choice')})",
+        "const": f"node.rule.const IS NOT NULL AND NOT {equals('node.rule.const')}",
+        "required": if_given("required", "object", lacking),
+        "pattern": if_given("pattern", "string", "NOT regexp_like(string(node.value), node.rule.pattern)"),
+    } | {name: if_given(name, kind, f"node.rule.{name} {test}") for name, (kind, test) in _LIMITS.items()}
+
+
+def violations(value: str, rules: str) -> str:
+    """The sorted faults of a variant under :func:`compiled` rules, such as ``$.limit: maximum``."""
+
+    def node(path: str, key: str, own: str) -> str:
+        json = f"coalesce(to_json({own}), 'null') AS json"
+        return f"struct({path} AS path, {key} AS key, {rules}[{key}] AS rule, {own} AS value, {json})"
+
+    step = f"IF({rules}[node.key || {_PROPERTY}] IS NULL, {_OTHER_PROPERTY}, {_PROPERTY})"
+    member = node("node.path || '.' || member.key", f"node.key || {step}", "member.value")
+    item = node("node.path || '[' || place || ']'", f"node.key || {_ITEM}", "item")
+    children = f"""CASE left(node.json, 1)
+        WHEN '{{' THEN transform(map_entries(CAST(node.value AS {_OBJECT})), member -> {member})
+        WHEN '[' THEN transform(CAST(node.value AS {_ARRAY}), (item, place) -> {item})
+        ELSE array() END"""
+    nodes = _descendants(
+        root=node("'$'", "''", value),
+        children=f"filter({children}, child -> child.rule IS NOT NULL)",
+        depth=f"size({rules}) - 1",
+    )
     broken = listed(f"IF({test}, node.path || ': {name}', NULL)" for name, test in _broken_keywords().items())
-    root = _node("'$'", value, schema)
-    return f"""aggregate(
-        sequence(0, {depth}),
-        named_struct('nodes', array({root}), 'faults', CAST(array() AS array<string>)),
-        (walk, level) -> named_struct(
-            'nodes', flatten(transform(walk.nodes, node -> {_children()})),
-            'faults', walk.faults || flatten(transform(walk.nodes, node -> array_compact(array({broken}))))),
-        walk -> array_sort(walk.faults))"""
+    return f"sort_array(flatten(transform({nodes}, node -> array_compact(array({broken})))))"

@@ -17,7 +17,7 @@ from sunledger.functions.sql import exprs, listed
 from sunledger.llm import json_schema
 from sunledger.llm.rows import numbered
 from sunledger.operators.skew import lookup, salted_join
-from sunledger.workspace import save
+from sunledger.workspace import save, stage
 
 CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 MESSAGES = f"conv_id bigint, turn bigint, role string, text string, tool_calls {CALLS}, tool_call_id string"
@@ -75,24 +75,25 @@ def _events(messages: DataFrame) -> DataFrame:
 def _validated(events: DataFrame, tools: DataFrame) -> DataFrame:
     """Add the ``faults`` that a call shows by itself, and its ``canonical`` arguments."""
     schemas = tools.groupBy(F.col("name").alias("tool")).agg(F.min("parameters").alias("parameters"))
-    schemas = schemas.selectExpr("tool", "coalesce(parameters, '{}') AS parameters")
-    parsed = lookup(events, schemas, ["tool"], "left", ["conversation", "place"]).selectExpr(
-        "*", f"{json_schema.parse('arguments')} AS value", "try_parse_json(parameters) AS schema"
+    schemas = schemas.fillna("{}", ["parameters"]).selectExpr(
+        "tool", "true AS is_known", f"{json_schema.compiled('parameters')} AS rules"
     )
+    ruled = lookup(events, stage(schemas), ["tool"], "left", ["conversation", "place"])
+    parsed = ruled.selectExpr("*", f"{json_schema.parse('arguments')} AS value")
     faults = _faults(
         {
-            "unknown_tool": "kind = 'call' AND parameters IS NULL",
-            "malformed_schema": "parameters IS NOT NULL AND schema IS NULL",
+            "unknown_tool": "kind = 'call' AND is_known IS NULL",
+            "malformed_schema": "is_known AND rules IS NULL",
             "malformed_arguments": "kind = 'call' AND value IS NULL",
             "dependency_cycle": "in_cycle",
         }
     )
-    violations = json_schema.violations("value", "schema", json_schema.depth_bound("parameters"))
+    violations = json_schema.violations("value", "rules")
     return parsed.selectExpr(
         *(name for name in events.columns if name not in ("arguments", "in_cycle")),
         "to_json(value) AS canonical",
         "IF(value IS NULL, arguments, NULL) AS raw_arguments",
-        f"{faults} || IF(value IS NULL OR schema IS NULL, array(), {violations}) AS faults",
+        f"{faults} || IF(value IS NULL OR rules IS NULL, array(), {violations}) AS faults",
     )
 
 
@@ -111,27 +112,26 @@ def _identifiers(events: DataFrame) -> DataFrame:
     )
 
 
-def _unmet_dependencies(events: DataFrame, identifiers: DataFrame) -> DataFrame:
-    """The places of calls that depend on a call which is never made, or only in a later message."""
-    needs = events.selectExpr("conversation", "place", "explode(depends_on) AS call_id")
+def _with_unmet_dependencies(identifiers: DataFrame, events: DataFrame) -> DataFrame:
+    """Add ``unmet_at``, the first call of each identifier that needs one made later or never."""
+    needs = events.selectExpr("conversation", "call_id AS own_id", "place", "explode(depends_on) AS call_id")
     met = salted_join(needs, identifiers.hint("shuffle_hash"), _IDENTIFIER, "left", ["place"])
     later = "(first_call.place.turn, first_call.place.tie) > (place.turn, place.tie)"
-    unmet = met.where(f"first_call IS NULL OR {later}")
-    return unmet.selectExpr("conversation", "place", "true AS has_unmet").distinct()
+    unmet = met.where(f"first_call IS NULL OR {later}").groupBy("conversation", F.col("own_id").alias("call_id"))
+    return identifiers.join(unmet.agg(F.min("place").alias("unmet_at")), _IDENTIFIER, "left")
 
 
 def _linked(events: DataFrame) -> DataFrame:
     """Move each result to its call, and add the faults that only the links reveal."""
     identifiers = save(_identifiers(events))
-    named, unnamed = events.where("call_id IS NOT NULL"), events.where("call_id IS NULL")
-    met = salted_join(named, identifiers.hint("shuffle_hash"), _IDENTIFIER, "inner", ["place"], identifiers)
-    met = met.unionByName(unnamed, allowMissingColumns=True)
-    met = met.join(_unmet_dependencies(events, identifiers), ["conversation", "place"], "left")
+    known = _with_unmet_dependencies(identifiers, events).hint("shuffle_hash")
+    met = salted_join(events.where("call_id IS NOT NULL"), known, _IDENTIFIER, "inner", ["place"], identifiers)
+    met = met.unionByName(events.where("call_id IS NULL"), allowMissingColumns=True)
     faults = _faults(
         {
             "duplicate_call": "kind = 'call' AND place != first_call.place",
             "missing_result": "kind = 'call' AND first_result IS NULL",
-            "unmet_dependency": "has_unmet",
+            "unmet_dependency": "place = unmet_at",
             "orphan_result": "kind = 'result' AND first_call IS NULL",
             "duplicate_result": "kind = 'result' AND place != first_result",
         }

@@ -136,9 +136,9 @@ def test_schemas_are_checked_at_every_depth(spark):
         ({"required": ["a"], "minItems": 1, "maximum": 1}, '{"a": null}', []),
         *(({}, text, None) for text in ('{"a": 1} x', "[1],2", '{"a": 1, "a": 2}', "", None)),
     ]
-    rows = frame(spark, "rules string, text string", [(json.dumps(schema), text) for schema, text, _ in cases])
-    parsed = rows.selectExpr("rules", f"{json_schema.parse('text')} AS value", "parse_json(rules) AS schema")
-    faults = json_schema.violations("value", "schema", json_schema.depth_bound("rules"))
+    rows = frame(spark, "schema string, text string", [(json.dumps(schema), text) for schema, text, _ in cases])
+    parsed = rows.selectExpr(f"{json_schema.parse('text')} AS value", f"{json_schema.compiled('schema')} AS rules")
+    faults = json_schema.violations("value", "rules")
     assert [row[0] for row in parsed.selectExpr(f"IF(value IS NULL, NULL, {faults})").collect()] == [
         expected for *_, expected in cases
     ]
