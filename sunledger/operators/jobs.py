@@ -55,9 +55,9 @@ def feed_paths(jobs: DataFrame) -> DataFrame:
     return jobs.selectExpr(f"explode(array({_SD_PATH}, {_MD_PATH})) AS file_path")
 
 
-def requested_lines(feed_lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """Of rows (file_path, line_no, line), those in the CSV files of the requested jobs."""
-    return lookup(feed_lines, feed_paths(requested_jobs(requests)), ["file_path"], "semi")
+def lines_of_jobs(feed_lines: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Of rows (file_path, line_no, line), those in the jobs' CSV files."""
+    return lookup(feed_lines, feed_paths(jobs), ["file_path"], "semi")
 
 
 def template_paths(jobs: DataFrame) -> DataFrame:

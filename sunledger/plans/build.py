@@ -17,7 +17,7 @@ from sunledger.operators.merged_months import MergedMonths
 from sunledger.operators.readings import kept_rows
 from sunledger.plans.site import Site
 from sunledger.sources.trees import read_feed_tree, read_templates
-from sunledger.workspace import stage
+from sunledger.workspace import checkpoint, stage
 
 _IS_READY = f"status = '{job_rules.READY}'"
 
@@ -35,14 +35,13 @@ class Build:
     coverage: DataFrame
 
 
-def _read_inputs(requests: DataFrame, site: Site, dialect: Dialect) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The distinct requests, and the CSV lines and templates that they name. Nothing else is read."""
-    spark = requests.sparkSession
-    triples = stage(job_rules.distinct_requests(requests)).rows
+def _read_inputs(triples: DataFrame, site: Site, dialect: Dialect) -> tuple[DataFrame, DataFrame]:
+    """The CSV lines and templates that the distinct requests name. Nothing else is read."""
+    spark = triples.sparkSession
     jobs = triples.where("file_name IS NOT NULL")
     lines = read_feed_tree(spark, site.feeds, only=job_rules.feed_paths(jobs), dialect=dialect)
     templates = read_templates(spark, site.templates, only=job_rules.template_paths(jobs))
-    return triples, lines, templates
+    return lines, templates
 
 
 def _coverage(jobs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -55,7 +54,8 @@ def _coverage(jobs: DataFrame, rows: DataFrame) -> DataFrame:
 
 def validate_requests(requests: DataFrame, site: Site, dialect: Dialect = STANDARD) -> DataFrame:
     """Tell, without writing an archive, which requests a build would serve and why not the rest."""
-    triples, lines, templates = _read_inputs(requests, site, dialect)
+    triples = checkpoint(job_rules.distinct_requests(requests))
+    lines, templates = _read_inputs(triples, site, dialect)
     assessed = job_rules.assess_requests(triples, file_summaries(lines, dialect), templates)
     return job_rules.request_report(requests, assessed)
 
@@ -68,7 +68,12 @@ def build_archives(
     Inputs are assessed before anything is written, so a refused job leaves no file. With ``strict``,
     one refusal raises :class:`InputError` and nothing is built.
     """
-    triples, lines, templates = _read_inputs(requests, site, dialect)
+    return build_distinct(checkpoint(job_rules.distinct_requests(requests)), site, dialect, strict)
+
+
+def build_distinct(triples: DataFrame, site: Site, dialect: Dialect = STANDARD, strict: bool = False) -> Build:
+    """Like :func:`build_archives`, for the stored result of :func:`sunledger.operators.jobs.distinct_requests`."""
+    lines, templates = _read_inputs(triples, site, dialect)
     feeds = ParsedFeeds.from_lines(lines, dialect=dialect)
     assessed = stage(job_rules.assess_requests(triples, feeds.files, templates)).rows
     unserved = assessed.where(f"NOT {_IS_READY}").select(*MONTH_KEY, "status")

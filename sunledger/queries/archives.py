@@ -19,7 +19,7 @@ from sunledger.sources.named_files import digest_files
 from sunledger.sources.restore import restore_feed_tree, restore_templates
 from sunledger.sources.tables import Warehouse
 from sunledger.sources.trees import read_archive_lines
-from sunledger.workspace import stage
+from sunledger.workspace import checkpoint, stage
 
 
 def stored_jobs(tables: Warehouse) -> DataFrame:
@@ -35,29 +35,27 @@ def requested_templates(tables: Warehouse) -> DataFrame:
 
 
 def _requested_feed_lines(tables: Warehouse) -> DataFrame:
-    files = feed_files(job_rules.requested_lines(tables.feed_lines, tables.requests))
+    files = feed_files(job_rules.lines_of_jobs(tables.feed_lines, job_rules.requested_jobs(tables.requests)))
     return with_headers(tables.feed_lines, files)
 
 
-def _restore_requested_files(tables: Warehouse, site: Site) -> None:
-    restore_feed_tree(job_rules.requested_lines(tables.feed_lines, tables.requests), site.feeds)
-
-
 def build_in_scratch(tables: Warehouse) -> tuple[Site, build.Build]:
     """Restore the requested CSV files and templates to a fresh site, and build all requests there."""
     site = Site.in_scratch(tables.spark)
     with ThreadPoolExecutor(1) as pool:
         restore = inheritable_thread_target(tables.spark)(restore_templates)
         templates = pool.submit(restore, requested_templates(tables), site.templates)
-        _restore_requested_files(tables, site)
+        triples = checkpoint(job_rules.distinct_requests(tables.requests))
+        jobs = triples.where("file_name IS NOT NULL")
+        restore_feed_tree(job_rules.lines_of_jobs(tables.feed_lines, jobs), site.feeds)
         templates.result()
-    return site, build.build_archives(tables.requests, site)
+    return site, build.build_distinct(triples, site)
 
 
 def build_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every requested archive from the CSV tree; return the lines of the written files."""
-    site, _ = build_in_scratch(Warehouse(spark, data_dir))
-    return read_archive_lines(spark, site.archives)
+    site, built = build_in_scratch(Warehouse(spark, data_dir))
+    return read_archive_lines(spark, site.archives, only=built.written)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +88,7 @@ def align_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def carry_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field besides the measures that the merge of a requested month's two CSV files keeps."""
     tables, site = Warehouse(spark, data_dir), Site.in_scratch(spark)
-    _restore_requested_files(tables, site)
+    restore_feed_tree(job_rules.lines_of_jobs(tables.feed_lines, job_rules.requested_jobs(tables.requests)), site.feeds)
     return build.merge_months(tables.requests, site).cells()
 
 

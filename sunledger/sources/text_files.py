@@ -14,7 +14,7 @@ from sunledger.functions.sql import any_of, literal, over
 from sunledger.sources import file_tasks
 from sunledger.sources.folders import Folder
 from sunledger.sources.named_files import in_tasks, list_files
-from sunledger.workspace import stage, task_count, unsized
+from sunledger.workspace import checkpoint_with_totals, stage, task_count, unsized
 
 # A task reads about this much; a full month of one-minute data is about 6 MB.
 SPLIT_BYTES = 16 << 20
@@ -28,23 +28,23 @@ def relative_path(spark: SparkSession, folder: str, uri: str) -> str:
     return f"url_decode(replace(regexp_replace({uri}, r'{prefix}', ''), '+', '%2B'))"
 
 
-def _has_ending(endings: Sequence[str]) -> str:
-    return any_of(f"endswith(file_path, {literal(ending)})" for ending in endings)
-
-
-def _listed(spark: SparkSession, folder: str, endings: Sequence[str], spread_levels: int) -> DataFrame:
-    files = list_files(spark, folder, spread_levels).selectExpr("location AS file_path", "stored_bytes")
-    return files.where(_has_ending(endings))
-
-
-def _dealt(paths: DataFrame, endings: Sequence[str]) -> DataFrame:
-    wanted = paths.select("file_path").where(_has_ending(endings))
-    return wanted.repartition(task_count(paths.sparkSession), "file_path").distinct()
+def _wanted(
+    spark: SparkSession, folder: str, endings: Sequence[str], only: DataFrame | None, spread_levels: int = 0
+) -> DataFrame:
+    """The files to read, dealt out evenly. Listed ones come with their stored_bytes."""
+    if only is None:
+        files = list_files(spark, folder, spread_levels).selectExpr("location AS file_path", "stored_bytes")
+    else:
+        files = only.select("file_path")
+    has_ending = any_of(f"endswith(file_path, {literal(ending)})" for ending in endings)
+    return files.where(has_ending).repartition(task_count(spark))
 
 
 def _splits(files: DataFrame, uri: str) -> DataFrame:
     """Byte ranges, dealt out by their total size. Where a file has several, each knows the lines before it."""
-    n_bytes, largest = files.selectExpr("zeroifnull(sum(stored_bytes))", "zeroifnull(max(stored_bytes))").first()
+    if "stored_bytes" not in files.columns:
+        files = in_tasks(files, file_tasks.measure_files, file_tasks.SIZES, uri=uri)
+    files, (n_bytes, largest) = checkpoint_with_totals(files, "sum(stored_bytes)", "max(stored_bytes)")
     n_tasks = task_count(files.sparkSession, n_bytes / SPLIT_BYTES)
     starts = f"explode(sequence(0, stored_bytes - 1, {SPLIT_BYTES})) AS start"
     splits = files.where("stored_bytes > 0").selectExpr("*", starts, f"{SPLIT_BYTES}L AS length")
@@ -57,7 +57,8 @@ def _splits(files: DataFrame, uri: str) -> DataFrame:
             *(f"sum({n}) {over(['file_path'], 'start')} - {n} AS {n}_before" for n in ("n_lf", "n_cr")),
         )
         splits = splits.join(stage(counts).rows, ["file_path", "start"], "left")
-    return unsized(splits.repartition(n_tasks))
+    is_even = largest <= SPLIT_BYTES and n_tasks == task_count(files.sparkSession)
+    return unsized(splits if is_even else splits.repartition(n_tasks))
 
 
 def read_lines(
@@ -74,19 +75,14 @@ def read_lines(
     Lines end at LF alone, so a CR and a byte-order mark stay visible; with ``accept_cr_only``, a file
     that has no LF at all is split at CR. The last line needs no end. Paths are relative to the folder.
 
-    ``only`` names the wanted paths in its ``file_path`` column, and then nothing is listed; paths that
+    ``only`` names each wanted path once in its ``file_path`` column, and then nothing is listed; paths that
     do not exist give no rows. Otherwise the subfolders of ``spread_levels`` levels are listed side by
     side. ``describe`` gets rows with a file's file_path, first_line_no and first_line. It may drop files,
     and add columns that every line of the file then carries.
     """
     uri = Folder(spark, folder).uri
-    if only is None:
-        files = _listed(spark, folder, endings, spread_levels)
-    else:
-        files = stage(in_tasks(_dealt(only, endings), file_tasks.measure_files, file_tasks.SIZES, uri=uri)).rows
-    texts = in_tasks(
-        _splits(files, uri), file_tasks.read_splits, file_tasks.SPLITS, uri=uri, accept_cr_only=accept_cr_only
-    )
+    splits = _splits(_wanted(spark, folder, endings, only, spread_levels), uri)
+    texts = in_tasks(splits, file_tasks.read_splits, file_tasks.SPLITS, uri=uri, accept_cr_only=accept_cr_only)
     if describe:
         first = "1L AS first_line_no", "string(first_line) AS first_line"
         texts = describe(texts.selectExpr("file_path", "lines_before", "text", *first))
@@ -98,6 +94,6 @@ def read_texts(
     spark: SparkSession, folder: str, endings: Sequence[str] = ("",), only: DataFrame | None = None
 ) -> DataFrame:
     """Rows of (file_path, text) for small files such as templates, empty ones included."""
-    paths = unsized(_dealt(_listed(spark, folder, endings, 0) if only is None else only, endings))
+    paths = unsized(_wanted(spark, folder, endings, only))
     texts = in_tasks(paths, file_tasks.read_files, file_tasks.TEXTS, uri=Folder(spark, folder).uri)
     return texts.selectExpr("file_path", "string(text) AS text")

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunledger.functions.sql import exprs
 from sunledger.sources.folders import Folder
 
 # The scratch folders made inside the current block of temporary_scratch, if there is one.
@@ -76,6 +77,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with_totals(rows: DataFrame, *totals: str) -> tuple[DataFrame, list[int]]:
+    """A :func:`checkpoint`, and some whole-number aggregates over it that are gathered on the way."""
+    totals = [f"bigint(zeroifnull({total}))" for total in totals]
+    if _TEMPORARY.get() is not None:
+        saved = save(rows)
+        return saved, list(saved.selectExpr(*totals).first())
+    observed = rows.observe("totals", *exprs(*totals))
+    saved = checkpoint(observed)
+    values = observed._jdf.queryExecution().observedMetrics().apply("totals")
+    return saved, [values.get(at) for at in range(len(totals))]
+
+
 def stage(rows: DataFrame) -> StagedTable:
     """Write ``rows`` as a scratch table, so that joins are planned on its true size.
 

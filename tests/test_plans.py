@@ -8,7 +8,7 @@ import pytest
 
 from sunledger.operators.archive_text import archive_pieces
 from sunledger.operators.feeds import feed_files
-from sunledger.operators.jobs import requested_lines
+from sunledger.operators.jobs import lines_of_jobs, requested_jobs
 from sunledger.operators.loggers import header_layouts
 from sunledger.operators.readings import merge_feeds
 from sunledger.queries.archives import build_in_scratch, stored_jobs
@@ -83,7 +83,7 @@ def test_a_requested_month_is_named_to_the_scan(plan_of):
 
 def test_headers_of_requested_files_are_found_without_sorting_any_text(spark, warehouses, plan_of):
     tables = Warehouse(spark, warehouses["small"])
-    plan = plan_of(feed_files(requested_lines(tables.feed_lines, tables.requests)))
+    plan = plan_of(feed_files(lines_of_jobs(tables.feed_lines, requested_jobs(tables.requests))))
     assert "LeftSemi" in plan and "Sort" not in plan
     assert "SortAggregate" not in plan_of("validate_requests")
 
