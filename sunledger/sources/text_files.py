@@ -35,7 +35,7 @@ def _wanted(
     if only is None:
         files = list_files(spark, folder, spread_levels).selectExpr("location AS file_path", "stored_bytes")
     else:
-        files = only.select("file_path")
+        files = only.select("file_path").distinct()
     has_ending = any_of(f"endswith(file_path, {literal(ending)})" for ending in endings)
     return files.where(has_ending).repartition(task_count(spark))
 
@@ -75,7 +75,7 @@ def read_lines(
     Lines end at LF alone, so a CR and a byte-order mark stay visible; with ``accept_cr_only``, a file
     that has no LF at all is split at CR. The last line needs no end. Paths are relative to the folder.
 
-    ``only`` names each wanted path once in its ``file_path`` column, and then nothing is listed; paths that
+    ``only`` names the wanted paths in its ``file_path`` column, and then nothing is listed; paths that
     do not exist give no rows. Otherwise the subfolders of ``spread_levels`` levels are listed side by
     side. ``describe`` gets rows with a file's file_path, first_line_no and first_line. It may drop files,
     and add columns that every line of the file then carries.

@@ -108,3 +108,19 @@ def test_a_named_query_can_be_saved(spark, run, tmp_path):
     saved = spark.read.parquet(str(tmp_path / "result"))
     assert rows_of(saved, "sd_path") == [(feed_path("KXT", 2020, month, "SD"),) for month in (4, 5)]
     assert all(query.__doc__ for query in all_queries().values())
+
+
+def test_wind_files_loose_times_and_further_columns_have_their_commands(site, run, capsys):
+    write_text(site.raw, "coleta/KXT/mast.dat", ["timestamp,ws_avg", f"{LAST_MINUTE},3"])
+    for feed in ("SD", "MD"):
+        lines = [f"acronym;timestamp;{feed}_note", "KXT;2020/04/01 03:00+03:00;dew"]
+        write_text(site.feeds, feed_path("KXT", 2020, 4, feed), lines)
+    assert run("format-wind") == run("standardize", site.inbox) == 0
+    assert run("standardize", site.feeds) == run("align", "KXT", "2020", "4") == 1
+    assert {name.split("_")[3]: text.splitlines()[1] for name, text in visible_files(site.inbox).items()} == {
+        "SD": b"KXT,2020-04-01 00:00:00,dew",
+        "MD": b"KXT,2020-04-01 00:00:00,dew",
+        "WD": b"KXT,2020-04-30 23:59:00,3.0,",
+    }
+    assert run("align", "KXT", "2020", "4", "--loose-times") == 0
+    assert "|acronym_sd|SD_note|MD_note|" in capsys.readouterr().out

@@ -89,7 +89,7 @@ def test_a_large_file_is_split_over_tasks_and_keeps_its_numbers_and_header(spark
 def test_only_the_wanted_files_give_rows(spark, tmp_path):
     for name in ("a/it's ${x}.txt", "a/2.txt", "b/3.txt"):
         write_text(tmp_path, name, ["text"])
-    wanted = spark.createDataFrame([("a/it's ${x}.txt",), ("c/absent.txt",)], "file_path string")
+    wanted = spark.createDataFrame([("a/it's ${x}.txt",), ("c/absent.txt",)] * 2, "file_path string")
     lines = text_files.read_lines(spark, str(tmp_path), only=wanted)
     assert rows_of(lines, "file_path") == [("a/it's ${x}.txt",)]
     texts = text_files.read_texts(spark, str(tmp_path), only=wanted)
