@@ -55,12 +55,14 @@ def salted_join(
     how: str,
     salt_by: Sequence[str],
     counts: DataFrame | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """A shuffle join that deals the rows of each hot key over many tasks by a hash of ``salt_by``.
 
     ``counts`` has the ``keys`` and their ``n_rows``. Pass it where an earlier aggregate knows them;
     otherwise the keys of ``rows`` are counted first. Only the table rows of hot keys are copied, and
     a key that is not among the ``HOT_KEYS`` largest holds less than that fraction of all rows.
+    With ``hashed``, tasks build a hash table of their part of the table instead of sorting both sides.
     """
     keys = list(keys)
     if counts is None:
@@ -74,7 +76,7 @@ def salted_join(
 
     dealt = salted(rows, f"pmod(xxhash64({listed(salt_by)}), coalesce(n_salts, 1))")
     copies = salted(table, "explode(sequence(0, coalesce(n_salts, 1) - 1))")
-    return dealt.join(copies, [*keys, "salt"], how).drop("salt")
+    return dealt.join(copies.hint("shuffle_hash") if hashed else copies, [*keys, "salt"], how).drop("salt")
 
 
 def pruned_to(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
