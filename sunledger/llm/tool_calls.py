@@ -115,7 +115,7 @@ def _identifiers(events: DataFrame) -> DataFrame:
 def _with_unmet_dependencies(identifiers: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``unmet_at``, the first call of each identifier that needs one made later or never."""
     needs = events.selectExpr("conversation", "call_id AS own_id", "place", "explode(depends_on) AS call_id")
-    met = salted_join(needs, identifiers.hint("shuffle_hash"), _IDENTIFIER, "left", ["place"])
+    met = salted_join(needs, identifiers, _IDENTIFIER, "left", ["place"], hashed=True)
     later = "(first_call.place.turn, first_call.place.tie) > (place.turn, place.tie)"
     unmet = met.where(f"first_call IS NULL OR {later}").groupBy("conversation", F.col("own_id").alias("call_id"))
     return identifiers.join(unmet.agg(F.min("place").alias("unmet_at")), _IDENTIFIER, "left")
@@ -124,8 +124,8 @@ def _with_unmet_dependencies(identifiers: DataFrame, events: DataFrame) -> DataF
 def _linked(events: DataFrame) -> DataFrame:
     """Move each result to its call, and add the faults that only the links reveal."""
     identifiers = save(_identifiers(events))
-    known = _with_unmet_dependencies(identifiers, events).hint("shuffle_hash")
-    met = salted_join(events.where("call_id IS NOT NULL"), known, _IDENTIFIER, "inner", ["place"], identifiers)
+    named, known = events.where("call_id IS NOT NULL"), _with_unmet_dependencies(identifiers, events)
+    met = salted_join(named, known, _IDENTIFIER, "inner", ["place"], counts=identifiers, hashed=True)
     met = met.unionByName(events.where("call_id IS NULL"), allowMissingColumns=True)
     faults = _faults(
         {
@@ -160,8 +160,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     A null conv_id is one conversation, null turns come last, and messages of one turn are ordered by
     a hash of their content. A null identifier links to nothing. A tool without parameters accepts any
-    arguments; of two with one name the lesser schema text counts. Repeated rows count once, other
-    columns are ignored, and no messages give no events.
+    arguments; of two with one name the lesser schema text counts. Texts stay whole, empty or
+    long. Repeated rows count once, other columns are ignored, and no messages give no events.
     """
     events = save(_validated(_events(messages), tools))
     fields = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import graphlib
 import json
 import random
+import re
 
 import pytest
 
@@ -53,7 +54,8 @@ def chats(spark) -> dict:
     messages = with_clashes(frame(spark, MESSAGES, CHATS * 2), "place", "kind", "position")
     linked = link_tool_calls(messages, frame(spark, "name string, parameters string", TOOLS))
     plan = plan_of(linked)
-    assert "HashJoin" in plan and not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian"))
+    assert re.search(r"ShuffledHashJoin \[conversation#\d+, call_id#\d+, salt", plan)
+    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian"))
     found = {}
     for row in linked.orderBy("position").collect():
         found.setdefault(row.conv_id, []).append(row)
