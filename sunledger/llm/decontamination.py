@@ -167,8 +167,9 @@ def with_overlap(
     ``contaminated`` if it has a hit and at least ``min_hit_percent`` of its words are hit.
 
     Null and empty texts have no words, on either side. Rows of the benchmark that share an id are one
-    item; one without an id causes hits but is not listed. Every document row gets its own result, and
-    columns of the added names are replaced. No broadcast holds more than ``part_bytes`` of windows.
+    item; one without an id causes hits but is not listed. Every document row is scanned whole and
+    gets its own result. No documents give no rows, an empty benchmark gives no hits, and columns of the
+    added names are replaced. No broadcast holds more than ``part_bytes`` of windows.
     """
     *other_parts, last_part = _parts(save(benchmark_windows(benchmark, window_words)), part_bytes)
     rows = _with_hits_of(wrapped(docs, text="string(text)"), other_parts)

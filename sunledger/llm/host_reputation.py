@@ -161,7 +161,8 @@ def with_url_verdict(
 
     A null URL or one without ``://`` has an empty host and path, and such pages share one reputation.
     A null outcome is no label, a page with several is bad if any is, and without any labels only the
-    rules block. Repeated pages count and are judged each. Columns of the added names are replaced.
+    rules block. Of equally long rules a blocking one wins. URLs of any length are read whole, repeated
+    pages count and are judged each, no pages give no rows, and columns of the added names are replaced.
     """
     address = literal("://([^/?#]*)([^?#]*)")
     host, path = (f"regexp_extract(coalesce(url, ''), {address}, {group})" for group in (1, 2))

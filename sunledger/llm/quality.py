@@ -144,7 +144,8 @@ def with_verdict(
 
     A null language or source is a group like any other. A group with fewer than ``min_group`` vectors
     borrows the estimate of its language, then that of the corpus. If there is none, the distance is
-    null and the fixed rules decide. It is also null where they fail. Equal rows get equal verdicts.
+    null and the fixed rules decide. It is also null where they fail. Equal rows get equal verdicts,
+    a distance exactly on the limit is kept, and no rows give no rows.
     """
     rows = wrapped(
         measured,

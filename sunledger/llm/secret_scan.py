@@ -132,8 +132,9 @@ def with_secrets(examined: DataFrame, false_share: float = 0.05) -> DataFrame:
     assignment's span is its value. A token that reaches its stratum's threshold is added as ``random``
     unless a match covers it. About ``false_share`` of those tokens, at most, are ordinary text.
 
-    A null or empty text has no secrets. Repeated rows get the same spans and each counts towards the
-    thresholds. No rows give no rows, and a column named ``secrets`` is replaced.
+    A null or empty text has no secrets, and a long one is searched whole. Repeated rows get the same
+    spans and each counts towards the thresholds. No rows give no rows, and a column named ``secrets``
+    is replaced.
     """
     thresholds = constant(_thresholds(examined, false_share), "array<int>")
     covered = "exists(evidence.matches, m -> m.start <= t.start AND t.end <= m.end)"

@@ -140,9 +140,10 @@ def write_warc(
     the lowest page_id is a response and the others are revisits of it. Blocks beyond the layout's
     segment size continue in further records, possibly in the next file.
 
-    A null html is an empty payload, a null url stays null, and a null page_id is the last choice for a
-    response. Spaces and control characters in a url are percent-encoded. Rows equal in all three columns
-    are one record, other columns are ignored, and no pages give no files.
+    A null html is an empty payload and a very long one takes more segments. A null url
+    stays null, and a null page_id is the last choice for a response. Spaces and control characters in
+    a url are percent-encoded. Rows equal in all three columns are one record, other columns are ignored,
+    and no pages give no files.
     """
     target = Folder(pages.sparkSession, folder)
     target.create()
