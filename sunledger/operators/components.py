@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from sunledger.functions.sql import exprs
 from sunledger.operators.skew import lookup
-from sunledger.workspace import checkpoint
+from sunledger.workspace import save
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The lowest node of a component has no row of its own.
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = checkpoint(links.distinct())
+    links = save(links.distinct())
     while not _is_stars(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
+        links = save(_small_star(save(_large_star(links))))
     return links.selectExpr("high AS node", "low AS component")
