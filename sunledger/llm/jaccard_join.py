@@ -38,6 +38,8 @@ from sunledger.workspace import save
 
 BLOCK_NODES = 512
 BLOCK_SHINGLES = 500_000
+# Up to this many blocks below a trie node, comparing them all costs less than fetching texts twice.
+CROWD_BLOCKS = 16
 _MATRIX_CELLS = 1 << 22
 
 # A document is known by its id and text together, so ids may be null or repeated. Null sorts last.
@@ -179,7 +181,8 @@ def _classified(texts: DataFrame, forest: Forest, count_links: bool) -> DataFram
         return save(tiles.mapInArrow(partial(_verify, forest=forest, depth=depth), from_arrow_schema(_LINKS)))
 
     among_lowest_hashes = f"shiftrightunsigned(node, 11) / pow(2, 53) * crowd < {BLOCK_NODES}"
-    members = _members(sets, depth).withColumn("lead", F.expr("true" if count_links else among_lowest_hashes))
+    leads = f"{count_links} OR crowd <= {CROWD_BLOCKS * BLOCK_NODES} OR {among_lowest_hashes}"
+    members = _members(sets, depth).withColumn("lead", F.expr(leads))
     links = verified(members)
     heads = _heads(links)
     if not members.where("NOT lead").isEmpty():

@@ -73,6 +73,7 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, monkeypatch, block_no
 @pytest.mark.parametrize("block_nodes", [module.BLOCK_NODES, 5])
 def test_the_lowest_id_of_each_class_stays(spark, monkeypatch, block_nodes):
     monkeypatch.setattr(module, "BLOCK_NODES", block_nodes)
+    monkeypatch.setattr(module, "CROWD_BLOCKS", 1)
     docs = with_clashes(texts_frame(spark, TEXTS), "doc", "node", "copy", "head")
     kept = assert_clashes_kept(drop_near_duplicates(docs), docs)
     assert sorted((row.doc_id, row.text) for row in kept) == [
