@@ -22,6 +22,7 @@ from sunledger.operators.skew import lookup
 from sunledger.workspace import save, stage
 
 BLOCK_VECTORS = 4096
+BINS_PER_FLOOR = 4
 # Shells are 4% wide in squared distance; the nearest and the farthest take whatever lies beyond.
 SHELLS_PER_OCTAVE = 16
 _SQUARED_DISTANCES = (2.0**-10, 2.0**14)
@@ -71,27 +72,33 @@ def _concentrate(shells: pa.Table, floors: np.ndarray, support: float) -> pa.Tab
 
 
 def _starts(vectors: DataFrame, floors: Sequence[float], min_vectors: int) -> DataFrame:
-    """Two estimates to start each group from: medians with quartile ranges, and means with deviations."""
+    """Two estimates to start each group from: medians with quartile ranges, and means with deviations.
+
+    They are taken from a histogram of each coordinate whose bins are a fraction of its floor.
+    """
     dims = range(len(floors))
-    summaries = vectors.groupBy("group").agg(
+    width = f"array({listed(double(floor / BINS_PER_FLOOR) for floor in floors)})[dim]"
+    values = vectors.selectExpr("group", "posexplode(vector) AS (dim, value)")
+    bins = values.groupBy("group", "dim", F.expr(f"{width} * rint(value / {width}) AS value")).count()
+    coordinates = bins.groupBy("group", "dim").agg(
         *exprs(
-            "count(*) AS n_vectors",
-            *(f"percentile_approx(vector[{i}], array(0.25, 0.5, 0.75)) AS quartiles{i}" for i in dims),
-            *(f"struct(avg(vector[{i}]) AS mean, stddev_pop(vector[{i}]) AS sd) AS plain{i}" for i in dims),
+            "sum(count) AS n_vectors",
+            "percentile(value, array(0.25, 0.5, 0.75), count) AS quartiles",
+            "sum(count * value) / sum(count) AS mean",
+            "sum(count * value * value) / sum(count) AS square",
         )
     )
+    spreads = f"pow((quartiles[2] - quartiles[0]) / {_NORMAL_IQR}, 2) AS inner, square - mean * mean AS variance"
+    own = f"sort_array(collect_list(struct(dim, quartiles[1] AS median, mean, {spreads}))) AS own"
+    summaries = coordinates.where(f"n_vectors >= {min_vectors}").groupBy("group", "n_vectors").agg(F.expr(own))
 
-    def start(number: int, centre: str, spread: str) -> str:
-        variances = [f"pow({spread.format(i)}, 2) + {double(floors[i] ** 2)}" for i in dims]
-        scatter = listed(variances[i] if i == j else "0d" for i in dims for j in dims)
-        centres = listed(map(centre.format, dims))
-        return f"struct({number}L AS start, array({centres}) AS centre, array({scatter}) AS scatter)"
+    def start(number: int, centre: str, variance: str) -> str:
+        diagonal = [f"own[{i}].{variance} + {double(floors[i] ** 2)}" for i in dims]
+        scatter = listed(diagonal[i] if i == j else "0d" for i in dims for j in dims)
+        return f"struct({number}L AS start, own.{centre} AS centre, array({scatter}) AS scatter)"
 
-    robust = start(0, "quartiles{0}[1]", f"(quartiles{{0}}[2] - quartiles{{0}}[0]) / {_NORMAL_IQR}")
-    classical = start(1, "plain{0}.mean", "plain{0}.sd")
-    return summaries.where(f"n_vectors >= {min_vectors}").selectExpr(
-        "group", "n_vectors", f"inline(array({robust}, {classical}))", "double('inf') AS log_det"
-    )
+    both = f"inline(array({start(0, 'median', 'inner')}, {start(1, 'mean', 'variance')}))"
+    return summaries.selectExpr("group", "n_vectors", both, "double('inf') AS log_det")
 
 
 def fit_mcd(
@@ -108,20 +115,23 @@ def fit_mcd(
     n_dims = len(floors)
     vectors = save(vectors)
     estimates = stage(_starts(vectors, floors, min_vectors))
-    sized = lookup(vectors, estimates.where("start = 0"), ["group"], salt_by=["vector"])
+    sized = lookup(vectors, estimates.where("start = 0"), ["group"], salt_by=["vector"], n_rows="n_vectors")
     lane = F.expr(f"pmod(xxhash64(vector), ceil(n_vectors / {BLOCK_VECTORS})) AS lane")
     blocks = save(sized.groupBy("group", lane).agg(F.flatten(F.collect_list("vector")).alias("block")))
 
     moments = [f"m{i}_{j}" for i, j in zip(*np.triu_indices(n_dims + 1))]
     schema = "group string, start long, " + listed(f"{name} double" for name in ["log_det", "shell", *moments])
-    concentrate = partial(_concentrate, floors=np.array(floors), support=support)
+
+    def concentrate(shells: pa.Table) -> pa.Table:
+        return _concentrate(shells, np.array(floors), support)
+
     for _ in range(max_steps):
         placed = lookup(blocks, estimates, ["group"], salt_by=["lane"])
         partial_sums = placed.mapInArrow(partial(_shell_sums, n_dims=n_dims), schema)
         shells = partial_sums.groupBy("group", "start", "log_det", "shell").agg(
             *(F.sum(name).alias(name) for name in moments)
         )
-        estimates = stage(shells.groupBy("group", "start").applyInArrow(lambda s: concentrate(s), _ESTIMATE))
+        estimates = stage(shells.groupBy("group", "start").applyInArrow(concentrate, _ESTIMATE))
         if estimates.rows.where(f"gain > {TOLERANCE}").isEmpty():
             break
 
