@@ -11,14 +11,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sunledger.llm import packets
+from sunledger.workspace import task_count
 
 FAN_OUT = 512
-# Entries that a task works on at once.
-BULK_ENTRIES = 1 << 18
+# Entries that a task works on at once, and the most addresses that it serves one after the other.
+BULK_ENTRIES, TASK_ADDRESSES = 1 << 18, 32
 
 _MESSAGES = pa.schema({"kind": pa.string(), "address": pa.int64(), "salt": pa.int64(), "packet": pa.binary()})
 MESSAGES = from_arrow_schema(_MESSAGES)
@@ -62,15 +63,24 @@ class Exchange(NamedTuple):
         ]
         return pa.RecordBatch.from_pylist(rows, _MESSAGES)
 
-    def deliver(self, messages: DataFrame) -> DataFrame:
-        """Pass sent messages on until each holds the entries of just its own ``address``."""
-        if not self.spans:
-            return messages
-        onward = self._replace(spans=self.spans[1:])
 
-        def relay(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            kind, first, salt = (part.as_py() for part in key)
-            for entries in received(batches):
-                yield onward.send(kind, entries[:-1], first + entries[-1], salt)
+def _dealt(exchange: Exchange, messages: DataFrame, *keys: str) -> GroupedData:
+    """Groups dealt to tasks in turn. Hashing so few and large ones would load the tasks unevenly."""
+    n_tasks = min(task_count(messages.sparkSession, exchange.n_addresses / TASK_ADDRESSES), exchange.n_addresses)
+    placed = messages.selectExpr("*", f"int((address + salt) % {n_tasks}) AS task")
+    return placed.repartitionById(n_tasks, "task").groupBy(*keys, "task")
 
-        return onward.deliver(messages.groupBy("kind", "address", "salt").applyInArrow(relay, MESSAGES))
+
+def deliver(exchange: Exchange, messages: DataFrame, *keys: str) -> GroupedData:
+    """Pass sent messages on to their own addresses, and group them there by ``keys``."""
+    if not exchange.spans:
+        return _dealt(exchange, messages, *keys)
+    onward = exchange._replace(spans=exchange.spans[1:])
+
+    def relay(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind, first, salt, _ = (part.as_py() for part in key)
+        for entries in received(batches):
+            yield onward.send(kind, entries[:-1], first + entries[-1], salt)
+
+    relayed = _dealt(exchange, messages, "kind", "address", "salt").applyInArrow(relay, MESSAGES)
+    return deliver(onward, relayed, *keys)

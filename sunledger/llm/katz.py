@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sunledger.functions.sql import exprs
 from sunledger.llm import packets
-from sunledger.llm.exchange import MESSAGES, Exchange
+from sunledger.llm.exchange import MESSAGES, Exchange, deliver
 from sunledger.llm.katz_shard import PIVOT, WORD, Level, discounted, good_turing_discounts
 from sunledger.llm.vocabulary import BLOCK_BYTES, END, Vocabulary, word_counts
 from sunledger.llm.words import text_blocks
@@ -192,8 +192,8 @@ def _ngram_counts(texts: DataFrame, model: KatzModel, max_discounted: int) -> Da
         for pivot, n_parts in zip(pivots, vocabulary.parts(pivots)):
             yield from stored_rows(shared[:, shared[PIVOT] == pivot], shard, n_parts)
 
-    sent = exchange.deliver(texts.mapInArrow(count_blocks, MESSAGES))
-    return sent.groupBy("address").applyInArrow(merge_shard, from_arrow_schema(_NGRAMS))
+    sent = deliver(exchange, texts.mapInArrow(count_blocks, MESSAGES), "address")
+    return sent.applyInArrow(merge_shard, from_arrow_schema(_NGRAMS))
 
 
 def _with_ngram_settings(settings: Settings, ngrams: DataFrame, max_discounted: int) -> Settings:

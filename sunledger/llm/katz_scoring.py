@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sunledger.functions.sql import double, exprs
 from sunledger.llm import packets
-from sunledger.llm.exchange import MESSAGES, Exchange, received
+from sunledger.llm.exchange import MESSAGES, Exchange, deliver, received
 from sunledger.llm.katz import KatzModel, stored_words, unigram_probability
 from sunledger.llm.katz_shard import WORD, log_probabilities
 from sunledger.llm.vocabulary import BLOCK_BYTES
@@ -137,9 +137,9 @@ def _parts(texts: DataFrame, model: KatzModel, smoothing: float) -> DataFrame:
 
     # Sorting gives a repeated task the same row numbers as its first attempt.
     rows = texts.sortWithinPartitions("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
-    asked = job.to_servers.deliver(rows.mapInArrow(job.ask, MESSAGES))
-    answered = job.to_rows.deliver(asked.groupBy("kind", "address").applyInArrow(answer, MESSAGES))
-    return answered.groupBy("kind", "address").applyInArrow(_gather, from_arrow_schema(_PARTS))
+    asked = deliver(job.to_servers, rows.mapInArrow(job.ask, MESSAGES), "kind", "address")
+    answered = deliver(job.to_rows, asked.applyInArrow(answer, MESSAGES), "kind", "address")
+    return answered.applyInArrow(_gather, from_arrow_schema(_PARTS))
 
 
 def score_texts(docs: DataFrame, model: KatzModel, smoothing: float = 0.1) -> DataFrame:
