@@ -43,6 +43,7 @@ from sunledger.workspace import scratch_folder, task_count
 CROWDED_SHARDS = 4096
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKETS = pa.schema({"shard": pa.int64(), "length": pa.int64(), "packet": pa.binary()})
 _NGRAMS = pa.schema([*_PACKETS, ("n_tokens", pa.int64()), ("frequencies", pa.list_(pa.int64()))])
 
@@ -106,6 +107,9 @@ def stored_words(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _opened(spark: SparkSession, path: str, settings: Settings) -> KatzModel:
+    """Broadcast the frequent words. Unless Arrow's batches are configured, size them to one block of text."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, BLOCK_BYTES * 9 // 10)
     frequent = stored_words(spark, path).where(f"count >= {settings.frequent_from}").toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
     counts = np.append(settings.n_texts, frequent["count"].to_numpy())
