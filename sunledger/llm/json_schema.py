@@ -1,29 +1,48 @@
-"""Parsing JSON and validating it against JSON Schemas, as SQL expressions over Spark's variant type.
+"""Parsing JSON and validating it against JSON Schemas (draft 2020-12), as SQL over Spark's variant type.
 
-A schema is compiled once into a map of typed rules, one for each of its subschemas. A value is then
-walked level by level, inside its row. The keywords are ``type``, ``enum``, ``const``, ``required``,
-``properties``, ``additionalProperties``, ``items``, ``pattern`` and the limits on numbers, lengths and
-items. Others, such as ``$ref`` and ``anyOf``, are not checked.
+A schema is compiled once into a map of typed rules, one for each subschema under its JSON Pointer, so
+a local ``$ref`` is a lookup and may be recursive. A value is then walked level by level, inside its row.
+Each branch of ``anyOf``, ``oneOf``, ``not`` and ``if`` is a scope that gathers its own faults, and those
+keywords are settled afterwards, innermost first. A value that meets one of the ``UNSUPPORTED`` keywords
+gets a fault rather than a pass. ``format`` is an annotation, as in the standard.
 """
 
 from __future__ import annotations
 
-from sunledger.functions.sql import listed
+from sunledger.functions.sql import listed, string_array
+
+UNSUPPORTED = (
+    "$dynamicRef", "contains", "dependencies", "dependentRequired", "dependentSchemas", "propertyNames",
+    "unevaluatedItems", "unevaluatedProperties",
+)
 
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
-# The steps from a schema's key in the map to the keys of its subschemas.
-_PROPERTY, _OTHER_PROPERTY, _ITEM = "length(member.key) || ':' || member.key", "'*'", "'#'"
+_FAULTS = "array<struct<scope: long, text: string>>"
+_BRANCHING = "struct<id: long, scope: long, path: string, applied: array<struct<keyword: string, key: string>>>"
+
+# Keywords that hold subschemas by name, in a list, or singly.
+_NAMED = ("$defs", "definitions", "properties", "patternProperties")
+_LISTED = ("prefixItems", "allOf", "anyOf", "oneOf")
+_SINGLE = ("additionalProperties", "items", "not", "if", "then", "else")
+# Those whose subschemas apply to the value itself, and not to its members or items.
+_IN_PLACE = ("allOf", "anyOf", "oneOf", "not", "if", "then", "else")
+
+# SQL has no while loop, so a walk takes this many levels at a time and skips the rest once it is done.
+_STRIDES = (4, 28, 4064)
 
 # Each limit: the JSON type that it applies to, and how it is broken.
 _LIMITS = {
-    "minimum": ("number", "> double(node.json)"),
-    "maximum": ("number", "< double(node.json)"),
-    "exclusiveMinimum": ("number", ">= double(node.json)"),
-    "exclusiveMaximum": ("number", "<= double(node.json)"),
-    "minLength": ("string", "> length(string(node.value))"),
-    "maxLength": ("string", "< length(string(node.value))"),
-    "minItems": ("array", "> json_array_length(node.json)"),
-    "maxItems": ("array", "< json_array_length(node.json)"),
+    "minimum": ("number", "{} > double(node.json)"),
+    "maximum": ("number", "{} < double(node.json)"),
+    "exclusiveMinimum": ("number", "{} >= double(node.json)"),
+    "exclusiveMaximum": ("number", "{} <= double(node.json)"),
+    "multipleOf": ("number", "abs(try_divide({0} * rint(try_divide(node.json, {0})), node.json) - 1) > 1e-15"),
+    "minLength": ("string", "{} > length(string(node.value))"),
+    "maxLength": ("string", "{} < length(string(node.value))"),
+    "minItems": ("array", "{} > json_array_length(node.json)"),
+    "maxItems": ("array", "{} < json_array_length(node.json)"),
+    "minProperties": ("object", "{} > size(json_object_keys(node.json))"),
+    "maxProperties": ("object", "{} < size(json_object_keys(node.json))"),
 }
 
 # The first character of a value tells its type.
@@ -41,83 +60,204 @@ def parse(text: str) -> str:
     return f"IF({is_whole}, try_parse_json({text}), NULL)"
 
 
-def _descendants(root: str, children: str, depth: str) -> str:
-    """The ``root`` and all nodes down to ``depth`` levels below it, given the ``children`` of a ``node``."""
-    return f"""aggregate(
-        sequence(0, {depth}),
-        named_struct('open', array({root}), 'seen', slice(array({root}), 1, 0)),
-        (walk, level) -> named_struct(
-            'open', flatten(transform(walk.open, node -> {children})), 'seen', walk.seen || walk.open),
-        walk -> walk.seen)"""
+def _let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for a ``value`` that is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def compiled(schema_text: str) -> str:
-    """The rules of a schema, or null if it is not JSON."""
+def _walked(start: str, step: str) -> str:
+    """The struct ``walk`` after repeating ``step`` until its array ``open`` is empty."""
+    stride = f"aggregate(sequence(1, stride), reached, (walk, level) -> IF(size(walk.open) = 0, walk, {step}))"
+    strides = f"array({listed(map(str, _STRIDES))})"
+    return f"aggregate({strides}, {start}, (reached, stride) -> IF(size(reached.open) = 0, reached, {stride}))"
 
-    def keyword(name: str, sql_type: str = "variant") -> str:
-        return f"try_variant_get(node.schema, '$.{name}', '{sql_type}')"
 
-    def below(step: str, schema: str) -> str:
-        return f"struct(node.key || {step} AS key, {schema} AS schema)"
+def _escaped(name: str) -> str:
+    return f"replace(replace({name}, '~', '~0'), '/', '~1')"
 
-    entries = f"map_entries(coalesce({keyword('properties', _OBJECT)}, map()))"
-    named = f"transform({entries}, member -> {below(_PROPERTY, 'member.value')})"
-    others = below(_OTHER_PROPERTY, keyword("additionalProperties")), below(_ITEM, keyword("items"))
-    subschemas = _descendants(
-        root=f"struct('' AS key, try_parse_json({schema_text}) AS schema)",
-        children=f"filter({named} || array({listed(others)}), child -> child.schema IS NOT NULL)",
-        depth=f"length({schema_text}) - length(replace({schema_text}, '{{', ''))",
-    )
-    rule = f"""struct(
-        try_cast(node.schema AS boolean) AS allowed,
-        nullif(coalesce({keyword('type', 'array<string>')}, array({keyword('type', 'string')})), array(NULL))
+
+def _keyword(name: str, sql_type: str = "variant") -> str:
+    return f"""try_variant_get(node.schema, '$["{name}"]', '{sql_type}')"""
+
+
+def _subschemas(keywords: tuple[str, ...]) -> str:
+    """Structs (keyword, key, schema) for what the schema of a ``node`` holds under some keywords."""
+
+    def held(name: str) -> str:
+        def child(step: str, schema: str) -> str:
+            return f"struct('{name}' AS keyword, node.key || '/{name}' || {step} AS key, {schema} AS schema)"
+
+        if name in _NAMED:
+            members = f"map_entries(coalesce({_keyword(name, _OBJECT)}, map()))"
+            return f"""transform({members}, member -> {child("'/' || " + _escaped("member.key"), "member.value")})"""
+        if name in _LISTED:
+            items = f"coalesce({_keyword(name, _ARRAY)}, array())"
+            return f"""transform({items}, (item, place) -> {child("'/' || place", "item")})"""
+        return f"""array({child("''", _keyword(name))})"""
+
+    return f"filter(concat({listed(map(held, keywords))}), child -> child.schema IS NOT NULL)"
+
+
+def _rule() -> str:
+    """The typed keywords of a ``node``. Those ``applied`` name the further rules that its value must meet."""
+    text, reference, pattern = "to_json(node.schema)", _keyword("$ref", "string"), _keyword("pattern", "string")
+    pointer = "IF(startswith(ref, '#'), try_url_decode(replace(substr(ref, 2), '+', '%2B')), NULL)"
+    referred = f"transform(array_compact(array({reference})), ref -> struct('$ref' AS keyword, {pointer} AS key))"
+    member_patterns = f"map_keys(coalesce({_keyword('patternProperties', _OBJECT)}, map()))"
+    limits = {name: f"try_cast(to_json({_keyword(name)}) AS double)" for name in _LIMITS}
+    are_numbers = " AND ".join(f"isnull({_keyword(name)}) = isnull({limit})" for name, limit in limits.items())
+    # Matching with a pattern that does not compile would fail the whole job.
+    compiles = "own IS NULL OR try_reflect('java.util.regex.Pattern', 'compile', own) IS NOT NULL"
+    return f"""struct(
+        node.key AS key,
+        left({text}, 1) IN ('{{', 't', 'f') AND {are_numbers}
+            AND forall(array({pattern}) || {member_patterns}, own -> {compiles}) AS is_sound,
+        {text} != 'false' AS allowed,
+        nullif(coalesce({_keyword('type', 'array<string>')}, array({_keyword('type', 'string')})), array(NULL))
             AS types,
-        transform({keyword('enum', _ARRAY)}, choice -> to_json(choice)) AS choices,
-        to_json({keyword('const')}) AS const,
-        {keyword('required', 'array<string>')} AS required,
-        {keyword('pattern', 'string')} AS pattern,
-        {listed(f"{keyword(name, 'double')} AS {name}" for name in _LIMITS)})"""
-    rules = f"map_from_entries(transform({subschemas}, node -> (node.key, {rule})))"
-    return f"IF({parse(schema_text)} IS NULL, NULL, {rules})"
+        transform({_keyword('enum', _ARRAY)}, choice -> to_json(choice)) AS choices,
+        to_json({_keyword('const')}) AS const,
+        {_keyword('required', 'array<string>')} AS required,
+        {pattern} AS pattern,
+        nullif({_keyword('uniqueItems', 'boolean')}, false) AS uniqueItems,
+        {listed(f"{limit} AS {name}" for name, limit in limits.items())},
+        {member_patterns} AS member_patterns,
+        {referred} || transform({_subschemas(_IN_PLACE)}, own -> struct(own.keyword AS keyword, own.key AS key))
+            AS applied,
+        array_intersect({string_array(UNSUPPORTED)}, coalesce(json_object_keys({text}), array())) AS unsupported)"""
+
+
+def compiled(schema_text: str) -> str:
+    """The rules of a schema, or null if it is malformed.
+
+    That is a text that is not JSON, or has a subschema that is no object or boolean, a limit that is no
+    number, a pattern that does not compile, or a ``$ref`` that points to none of its own subschemas.
+    """
+    root = f"array(struct('' AS keyword, '' AS key, {parse(schema_text)} AS schema))"
+    below = f"flatten(transform(walk.open, node -> {_subschemas(_NAMED + _LISTED + _SINGLE)}))"
+    subschemas = _walked(
+        start=_let("root", root, "struct(root AS open, slice(root, 1, 0) AS seen)"),
+        step=f"struct({below} AS open, walk.seen || walk.open AS seen)",
+    )
+    resolves = "size(array_except(flatten(found.applied).key, found.key)) = 0"
+    rules = f"IF(forall(found, rule -> rule.is_sound) AND {resolves}, map_from_arrays(found.key, found), NULL)"
+    return _let("found", f"transform({subschemas}.seen, node -> {_rule()})", rules)
 
 
 def _broken_keywords() -> dict[str, str]:
+    """The tests that a ``node`` can fail by itself."""
+
     def equals(json: str) -> str:
         return f"({json} = node.json OR try_cast({json} AS double) = try_cast(node.json AS double) IS TRUE)"
 
     def if_given(keyword: str, kind: str, test: str) -> str:
-        return f"IF(node.rule.{keyword} IS NOT NULL AND {_KIND} = '{kind}', {test}, false)"
+        given = f"node.rule.{keyword}"
+        return f"IF({given} IS NOT NULL AND {_KIND} = '{kind}', {test.format(given)}, false)"
 
     whole = "array_contains(node.rule.types, 'integer') AND try_cast(node.json AS double) % 1 <=> 0"
-    lacking = "size(array_except(node.rule.required, json_object_keys(node.json))) > 0"
+    items = f"transform(CAST(node.value AS {_ARRAY}), item -> to_json(item))"
+    by_kind = _LIMITS | {
+        "required": ("object", "size(array_except({}, json_object_keys(node.json))) > 0"),
+        "pattern": ("string", "NOT regexp_like(string(node.value), {})"),
+        "uniqueItems": ("array", f"size(array_distinct({items})) < json_array_length(node.json)"),
+    }
     return {
         "not allowed": "NOT node.rule.allowed",
         "type": f"NOT (array_contains(node.rule.types, {_KIND}) OR {whole})",
         "enum": f"NOT exists(node.rule.choices, choice -> {equals('choice')})",
         "const": f"node.rule.const IS NOT NULL AND NOT {equals('node.rule.const')}",
-        "required": if_given("required", "object", lacking),
-        "pattern": if_given("pattern", "string", "NOT regexp_like(string(node.value), node.rule.pattern)"),
-    } | {name: if_given(name, kind, f"node.rule.{name} {test}") for name, (kind, test) in _LIMITS.items()}
+    } | {name: if_given(name, kind, test) for name, (kind, test) in by_kind.items()}
 
 
-def violations(value: str, rules: str) -> str:
-    """The sorted faults of a variant under :func:`compiled` rules, such as ``$.limit: maximum``."""
+def _broken_branches() -> dict[str, str]:
+    """The tests that a ``node`` can fail, given the keywords of its branches that have ``passed``."""
 
-    def node(path: str, key: str, own: str) -> str:
-        json = f"coalesce(to_json({own}), 'null') AS json"
-        return f"struct({path} AS path, {key} AS key, {rules}[{key}] AS rule, {own} AS value, {json})"
+    def fails(keyword: str) -> str:
+        return f"array_contains(node.applied.keyword, '{keyword}') AND NOT array_contains(passed, '{keyword}')"
 
-    step = f"IF({rules}[node.key || {_PROPERTY}] IS NULL, {_OTHER_PROPERTY}, {_PROPERTY})"
-    member = node("node.path || '.' || member.key", f"node.key || {step}", "member.value")
-    item = node("node.path || '[' || place || ']'", f"node.key || {_ITEM}", "item")
-    children = f"""CASE left(node.json, 1)
-        WHEN '{{' THEN transform(map_entries(CAST(node.value AS {_OBJECT})), member -> {member})
+    return {
+        "anyOf": fails("anyOf"),
+        "oneOf": f"{fails('oneOf')} OR size(filter(passed, keyword -> keyword = 'oneOf')) > 1",
+        "not": "array_contains(passed, 'not')",
+        "then": f"array_contains(passed, 'if') AND {fails('then')}",
+        "else": f"{fails('if')} AND {fails('else')}",
+    }
+
+
+def _faults(names: str, scope: str = "0L") -> str:
+    """The faults of a ``node`` with these names. Scope 0 is that of the whole value, which no branch can excuse."""
+    return f"transform({names}, name -> struct({scope} AS scope, node.path || ': ' || name AS text))"
+
+
+def _failed(tests: dict[str, str]) -> str:
+    cases = listed(f"IF({test}, '{name}', NULL)" for name, test in tests.items())
+    return _faults(f"array_compact(array({cases}))", "node.scope")
+
+
+def _node(node_id: str, scope: str, path: str, rule: str, value: str, trail: str = "array_repeat('', 0)") -> str:
+    """A value paired with a rule. The ``trail`` has the keys of the rules that led there for that same value."""
+    return f"""struct({node_id} AS id, {scope} AS scope, {path} AS path, {rule} AS rule, {value} AS value,
+        coalesce(to_json({value}), 'null') AS json, {trail} AS trail)"""
+
+
+def _children(rules: str) -> str:
+    """The nodes that follow from a ``node``: its own value under further rules, and its members or items."""
+
+    def rule(keyword: str, step: str = "''") -> str:
+        return f"{rules}[node.rule.key || '/{keyword}' || {step}]"
+
+    branch = "xxhash64(node.id, own.key)"
+    scope = f"IF(own.keyword IN ('$ref', 'allOf'), node.scope, {branch})"
+    same = _node(branch, scope, "node.path", f"{rules}[own.key]", "node.value", "node.trail || array(node.rule.key)")
+
+    matching = "filter(node.rule.member_patterns, own -> regexp_like(member.key, own))"
+    by_pattern = f"transform({matching}, own -> {rule('patternProperties/', _escaped('own'))})"
+    otherwise = f"IF(size({matching}) = 0, {rule('additionalProperties')}, NULL)"
+    fitting = f"array(coalesce({rule('properties/', _escaped('member.key'))}, {otherwise})) || {by_pattern}"
+    member = _node(
+        "xxhash64(node.id, member.key, fit.key)", "node.scope", "node.path || '.' || member.key", "fit", "member.value"
+    )
+
+    item_rule = f"coalesce({rule('prefixItems/', 'place')}, {rule('items')})"
+    item = _node("xxhash64(node.id, place)", "node.scope", "node.path || '[' || place || ']'", item_rule, "item")
+    inside = f"""CASE left(node.json, 1)
+        WHEN '{{' THEN flatten(transform(
+            map_entries(CAST(node.value AS {_OBJECT})), member -> transform({fitting}, fit -> {member})))
         WHEN '[' THEN transform(CAST(node.value AS {_ARRAY}), (item, place) -> {item})
         ELSE array() END"""
-    nodes = _descendants(
-        root=node("'$'", "''", value),
-        children=f"filter({children}, child -> child.rule IS NOT NULL)",
-        depth=f"size({rules}) - 1",
+    is_new = "child.rule IS NOT NULL AND NOT array_contains(child.trail, child.rule.key)"
+    return f"filter(transform(node.rule.applied, own -> {same}) || {inside}, child -> {is_new})"
+
+
+def _settled(branching: str, faults: str) -> str:
+    """The ``faults``, and those of the ``branching`` nodes, which come in levels from the deepest up."""
+    passed = "filter(node.applied, own -> NOT array_contains(scopes, xxhash64(node.id, own.key))).keyword"
+    found = f"flatten(transform(nodes, node -> {_let('passed', passed, _failed(_broken_branches()))}))"
+    return f"aggregate({branching}, {faults}, (known, nodes) -> known || {_let('scopes', 'known.scope', found)})"
+
+
+def violations(value: str, rules: str) -> str:
+    """The sorted faults of a variant under :func:`compiled` rules, such as ``$.limit: maximum``.
+
+    A value that cannot be judged has the fault ``unsupported`` with the keyword, ``circular $ref`` where
+    a rule leads back to itself for the same value, or ``too deep`` after some 4,000 nested rules.
+    """
+    is_circular = "arrays_overlap(node.rule.applied.key, node.trail || array(node.rule.key))"
+    unsupported = "transform(node.rule.unsupported, keyword -> 'unsupported ' || keyword)"
+    unjudged = _faults(f"{unsupported} || IF({is_circular}, array('circular $ref'), array())")
+    branching = """transform(
+        filter(walk.open, node -> size(node.rule.applied) > 0),
+        node -> struct(node.id AS id, node.scope AS scope, node.path AS path, node.rule.applied AS applied))"""
+    walked = _walked(
+        start=f"""struct(
+            array({_node("0L", "0L", "'$'", f"{rules}['']", value)}) AS open,
+            CAST(array() AS {_FAULTS}) AS faults,
+            CAST(array() AS array<array<{_BRANCHING}>>) AS branching)""",
+        step=f"""struct(
+            flatten(transform(walk.open, node -> {_children(rules)})) AS open,
+            walk.faults || flatten(transform(walk.open, node -> {_failed(_broken_keywords())} || {unjudged})) AS faults,
+            filter(array({branching}), nodes -> size(nodes) > 0) || walk.branching AS branching)""",
     )
-    broken = listed(f"IF({test}, node.path || ': {name}', NULL)" for name, test in _broken_keywords().items())
-    return f"sort_array(flatten(transform({nodes}, node -> array_compact(array({broken})))))"
+    unreached = "transform(done.open, node -> node.path || ': too deep')"
+    reported = f"filter({_settled('done.branching', 'done.faults')}, fault -> fault.scope = 0).text"
+    return _let("done", walked, f"sort_array(array_distinct({reported} || {unreached}))")

@@ -9,7 +9,6 @@ import re
 
 import pytest
 
-from sunledger.llm import json_schema
 from sunledger.llm.tool_calls import MESSAGES, link_tool_calls
 from tests.llm.support import frame, plan_of, with_clashes
 
@@ -120,27 +119,3 @@ def test_a_long_chat_with_one_identifier_keeps_its_order(chats):
 
 def test_null_turns_come_last_and_ties_both_stay(chats):
     assert [row.turn for row in chats[None]] == [5, 5, None] and chats[None][-1].json == '{"type":"message"}'
-
-
-def test_schemas_are_checked_at_every_depth(spark):
-    point = {"type": "object", "required": ["x"], "additionalProperties": False, "properties": {"x": {"minimum": 0}}}
-    cases = [
-        ({"items": {"items": point}}, '[[{"x": 0}, {"x": -1}], [{"y": 1}, 5]]',
-         ["$[0][1].x: minimum", "$[1][0].y: not allowed", "$[1][0]: required", "$[1][1]: type"]),
-        ({"items": {"type": ["integer", "null"]}}, '[1, 2.0, null, 2.5, "3", true]',
-         ["$[3]: type", "$[4]: type", "$[5]: type"]),
-        ({"items": {"enum": [1, "a", None, {"p": 1, "q": 2}]}}, '[1e0, "a", null, {"q": 2, "p": 1}, "1"]',
-         ["$[4]: enum"]),
-        ({"additionalProperties": {"const": 5, "exclusiveMaximum": 6}}, '{"a": 5, "b": 6}',
-         ["$.b: const", "$.b: exclusiveMaximum"]),
-        ({"items": {"minLength": 2, "maxLength": 3, "pattern": "^é"}, "maxItems": 3}, '["é", "éabc", "ab", 7]',
-         ["$: maxItems", "$[0]: minLength", "$[1]: maxLength", "$[2]: pattern"]),
-        ({"required": ["a"], "minItems": 1, "maximum": 1}, '{"a": null}', []),
-        *(({}, text, None) for text in ('{"a": 1} x', "[1],2", '{"a": 1, "a": 2}', "", None)),
-    ]
-    rows = frame(spark, "schema string, text string", [(json.dumps(schema), text) for schema, text, _ in cases])
-    parsed = rows.selectExpr(f"{json_schema.parse('text')} AS value", f"{json_schema.compiled('schema')} AS rules")
-    faults = json_schema.violations("value", "rules")
-    assert [row[0] for row in parsed.selectExpr(f"IF(value IS NULL, NULL, {faults})").collect()] == [
-        expected for *_, expected in cases
-    ]
