@@ -43,13 +43,18 @@ def archive_pieces(jobs: DataFrame, minutes: DataFrame, suffix: str = "", n_line
 
 
 def write_archives(
-    jobs: DataFrame, minutes: DataFrame, folder: str, compressed: bool = False, receipts: Receipts | None = None
+    jobs: DataFrame,
+    minutes: DataFrame,
+    folder: str,
+    compressed: bool = False,
+    receipts: Receipts | None = None,
+    n_jobs: int | None = None,
 ) -> DataFrame:
     """Write each job's archive under its file_name, plus ``.gz`` if it is ``compressed``.
 
-    Returns (file_name, n_bytes) of each file.
+    Returns (file_name, n_bytes) of each file. The jobs are counted unless ``n_jobs`` is given.
     """
-    n_lines = jobs.count() * ARCHIVE_LINES
+    n_lines = (jobs.count() if n_jobs is None else n_jobs) * ARCHIVE_LINES
     pieces = archive_pieces(jobs, minutes, ".gz" if compressed else "", n_lines)
     return write_pieces(pieces, folder, compressed, n_lines, receipts)
 

@@ -103,9 +103,9 @@ def describe_feed_files(files: DataFrame, dialect: Dialect = STANDARD) -> DataFr
     )
 
 
-def feed_files(feed_lines: DataFrame) -> DataFrame:
-    """One described row for each feed file in a table of (file_path, line_no, line)."""
-    return describe_feed_files(first_lines(feed_lines)).drop("first_line")
+def feed_files(feed_lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """One described row for each feed file in a table of (file_path, line_no, line), or ``only`` for some paths."""
+    return describe_feed_files(first_lines(feed_lines, only)).drop("first_line")
 
 
 def with_headers(feed_lines: DataFrame, files: DataFrame | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from sunledger.layout import MEASURES, MONTH_KEY
 from sunledger.operators.feeds import ParsedFeeds, names_all
 from sunledger.operators.readings import MINUTE_KEY, merge_feeds
 from sunledger.operators.skew import lookup
-from sunledger.workspace import task_count
+from sunledger.workspace import StagedTable, task_count
 
 
 def minute_grid(months: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def months_with_both_files(feeds: ParsedFeeds) -> DataFrame:
 
 
 def merge_feed_files(
-    jobs: DataFrame, rows: DataFrame, columns: Sequence[str] = MEASURES, from_solar: Sequence[str] = ()
+    jobs: DataFrame | StagedTable, rows: DataFrame, columns: Sequence[str] = MEASURES, from_solar: Sequence[str] = ()
 ) -> DataFrame:
     """One row per minute that a job's two CSV files measured; the jobs carry sd_named.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.functions.names import ARCHIVE_NAME, IS_STATION, TEMPLATE_NAME, feed_path
+from sunledger.functions.names import ARCHIVE_NAME, IS_STATION, feed_path
 from sunledger.functions.sql import exprs, over
 from sunledger.layout import MEASURES, MONTH_KEY
 from sunledger.operators.feeds import names_all
@@ -30,10 +30,11 @@ def single_request(spark: SparkSession, station: str, year: int, month: int) ->
     )
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per requested triple as typed; file_name is null unless the triple is a job."""
+def distinct_requests(requests: DataFrame, counted: bool = False) -> DataFrame:
+    """One row per requested triple as typed, with n_requests if ``counted``. Only jobs have a file_name."""
+    count = ["count(DISTINCT request_id) AS n_requests"] if counted else []
     triples = requests.groupBy(*MONTH_KEY).agg(
-        *exprs("max(request_id) AS last_request_id", "max(requested_at) AS last_requested_at")
+        *exprs("max(request_id) AS last_request_id", "max(requested_at) AS last_requested_at", *count)
     )
     return triples.selectExpr("*", f"IF({_IS_JOB}, {ARCHIVE_NAME}, NULL) AS file_name")
 
@@ -60,34 +61,31 @@ def lines_of_jobs(feed_lines: DataFrame, jobs: DataFrame) -> DataFrame:
     return lookup(feed_lines, feed_paths(jobs), ["file_path"], "semi")
 
 
-def template_paths(jobs: DataFrame) -> DataFrame:
-    """The file_path of every template that the jobs read."""
-    return jobs.selectExpr(f"{TEMPLATE_NAME} AS file_path").distinct()
-
-
-def _with_status(candidates: DataFrame, templates: DataFrame, input_problem: str) -> DataFrame:
-    """Add header and status. Years a century apart share a name; the last request gets it."""
-    checked = with_template(candidates, templates).selectExpr(
-        "*", f"coalesce({input_problem}, template_problem) AS problem"
-    )
-    rivals = over(["coalesce(file_name, string(last_request_id))"])
-    winner = f"max(IF(problem IS NULL, last_request_id, NULL)) {rivals}"
+def _with_status(candidates: DataFrame, input_problem: str, rivals: str = "file_name") -> DataFrame:
+    """Add status to rows with a template_problem. Years a century apart share a name; the last request gets it."""
+    checked = candidates.selectExpr("*", f"coalesce({input_problem}, template_problem) AS problem")
+    winner = f"max(IF(problem IS NULL, last_request_id, NULL)) {over([rivals])}"
     status = f"coalesce(problem, IF(last_request_id = {winner}, '{READY}', 'superseded'))"
-    return checked.selectExpr(*candidates.columns, "header", f"{status} AS status")
+    return checked.selectExpr("* EXCEPT (problem, template_name, template_problem)", f"{status} AS status")
 
 
-def assess_requests(triples: DataFrame, feed_files: DataFrame, templates: DataFrame) -> DataFrame:
-    """Add to :func:`distinct_requests` the first reason why each cannot be built, or ``ready``.
+def assess_requests(triples: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """Add to distinct requests with their headers the first reason why each cannot be built, or ``ready``.
 
-    ``feed_files`` are summaries of the CSV files at hand. The result also carries what a build
-    needs: the stamped header, and in sd_named the columns that the solar file's header has.
+    ``feed_files`` are summaries of the CSV files at hand. The result also has, in sd_named, the columns
+    of the solar file's header. All requests and files of one archive name meet in a single shuffle.
     """
-    inputs = feed_files.where("feed IN ('SD', 'MD')").groupBy(*MONTH_KEY).agg(
-        *exprs(
-            "max(named) FILTER (WHERE feed = 'SD') AS sd_named",
-            "max(named) FILTER (WHERE feed = 'MD') AS md_named",
-            "sum(bad_lines) AS bad_lines",
-        )
+    requests = triples.selectExpr("*", "coalesce(file_name, string(last_request_id)) AS rivals")
+    files = feed_files.where("feed IN ('SD', 'MD')").selectExpr(
+        f"{ARCHIVE_NAME} AS rivals", *MONTH_KEY, "feed", "named", "bad_lines"
+    )
+    same_month = over(["rivals", *MONTH_KEY])
+    met = requests.unionByName(files, allowMissingColumns=True).repartition("rivals").selectExpr(
+        *requests.columns,
+        "feed",
+        f"max(IF(feed = 'SD', named, NULL)) {same_month} AS sd_named",
+        f"max(IF(feed = 'MD', named, NULL)) {same_month} AS md_named",
+        f"sum(bad_lines) {same_month} AS bad_lines",
     )
     problem = f"""
         CASE WHEN file_name IS NULL THEN 'bad_arguments'
@@ -96,16 +94,12 @@ def assess_requests(triples: DataFrame, feed_files: DataFrame, templates: DataFr
              WHEN NOT {names_all('(sd_named & md_named)', ['timestamp'])} THEN 'no_timestamp'
              WHEN bad_lines > 0 THEN 'bad_line'
              WHEN NOT {names_all('(sd_named | md_named)', MEASURES)} THEN 'missing_measure' END"""
-    return _with_status(triples.join(inputs, list(MONTH_KEY), "left"), templates, problem)
+    return _with_status(met.where("feed IS NULL"), problem, "rivals").drop("feed", "rivals")
 
 
-def request_report(requests: DataFrame, assessed: DataFrame) -> DataFrame:
-    """The verdict on each requested triple, with how often it was asked for and its paths."""
-    counts = requests.groupBy(*MONTH_KEY).agg(
-        *exprs("max(request_id) AS last_request_id", "count(DISTINCT request_id) AS n_requests")
-    )
-    counted = assessed.join(counts.select("last_request_id", "n_requests"), "last_request_id")
-    return with_input_paths(counted).select(
+def request_report(assessed: DataFrame) -> DataFrame:
+    """The verdict on each counted triple, with how often it was asked for and its paths."""
+    return with_input_paths(assessed).select(
         "last_request_id", *MONTH_KEY, "n_requests", "status", "sd_path", "md_path", "file_name"
     )
 
@@ -121,7 +115,7 @@ def requested_and_stored(requests: DataFrame, rows: DataFrame) -> DataFrame:
 
 def jobs_from_stored_files(requests: DataFrame, rows: DataFrame, templates: DataFrame) -> DataFrame:
     """The jobs that stored readings can serve, one per archive name, with their stamped header."""
-    assessed = _with_status(requested_and_stored(requests, rows), templates, input_problem="NULL")
+    assessed = _with_status(with_template(requested_and_stored(requests, rows), templates), input_problem="NULL")
     return assessed.where(f"status = '{READY}'").drop("status")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from sunledger.functions.clock import MINUTES_PER_DAY, minute_number
 from sunledger.functions.sql import EARLIER_ROWS, exprs, over
 from sunledger.operators.skew import lookup
+from sunledger.workspace import StagedTable, checkpoint_with_totals
 
 # A line number occurs once in a file, so a block has at most twice this many lines.
 LINE_BLOCK = "(line_no DIV 8192)"
@@ -21,14 +22,16 @@ STRETCH_MINUTES = 7 * MINUTES_PER_DAY
 STRETCH_KEY = ("station", "stretch")
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """One row per file_path with first_line_no, first_line and n_lines.
+def first_lines(lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """One row per file_path, or ``only`` those in that table, with first_line_no, first_line and n_lines.
 
-    The numbers are found without reading any text. Only lines early enough to be a first one are then joined.
+    The numbers are found without reading any text. The scan is then asked only for lines early enough to be a first.
     """
     firsts = lines.groupBy("file_path").agg(*exprs("min(line_no) AS line_no", "count(*) AS n_lines"))
-    early = lines.where(lines.line_no <= firsts.selectExpr("max(line_no)").scalar())
-    found = lookup(early, firsts, ["file_path", "line_no"], n_rows="1")
+    wanted = firsts if only is None else firsts.join(only, "file_path", "semi")
+    wanted, (latest, n_bytes) = checkpoint_with_totals(wanted, "max(line_no)", "sum(octet_length(file_path) + 40)")
+    early = lines.where(lines.line_no <= latest)
+    found = lookup(early, StagedTable(wanted, n_bytes), ["file_path", "line_no"], n_rows="1")
     return found.selectExpr("file_path", "line_no AS first_line_no", "line AS first_line", "n_lines")
 
 

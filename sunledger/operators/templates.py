@@ -17,20 +17,15 @@ SITE_MARKER = "*U0004"
 _STAMP_FIELDS = {"station_number": 3, "string(file_month)": 3, "string(file_year)": 5, "version": 3}
 
 
-def split_templates(templates: DataFrame) -> DataFrame:
-    """From (file_name, template_text) to template_name, lines, station_number, version and usable.
-
-    Lines end at LF, CRLF or CR and are never trimmed. The two numbers are tokens 1 and 4 of line
-    2, kept as text; a template is usable if both are integers.
-    """
-    unified = computed_once(templates, text=r"replace(replace(template_text, '\r\n', '\n'), '\r', '\n')")
+def _with_lines(texts: DataFrame) -> DataFrame:
+    """Add lines, station_number, version and usable to rows with a template_text."""
+    unified = computed_once(texts, text=r"replace(replace(template_text, '\r\n', '\n'), '\r', '\n')")
     body = text.without_final("text", "\n")
     split = computed_once(unified, lines=rf"IF(text = '', array(), split({body}, '\n'))")
     return (
         computed_once(split, stamp=text.tokens("get(lines, 1)"))
         .selectExpr(
-            "file_name AS template_name",
-            "lines",
+            "*",
             f"{text.plain_integer('get(stamp, 0)')} AS station_number",
             f"{text.plain_integer('get(stamp, 3)')} AS version",
         )
@@ -38,28 +33,48 @@ def split_templates(templates: DataFrame) -> DataFrame:
     )
 
 
+def split_templates(templates: DataFrame) -> DataFrame:
+    """From (file_name, template_text) to template_name, lines, station_number, version and usable.
+
+    Lines end at LF, CRLF or CR and are never trimmed. The two numbers are tokens 1 and 4 of line
+    2, kept as text; a template is usable if both are integers.
+    """
+    split = _with_lines(templates)
+    return split.selectExpr("file_name AS template_name", "lines", "station_number", "version", "usable")
+
+
 def template_lines(templates: DataFrame) -> DataFrame:
     """Rows of (file_name, line_no, line) for every template."""
     lines = split_templates(templates).selectExpr("template_name", "posexplode(lines) AS (index, line)")
     return lines.selectExpr("template_name AS file_name", "index + 1L AS line_no", "line")
 
 
-def with_template(jobs: DataFrame, templates: DataFrame) -> DataFrame:
-    """Add to each station-month template_name, ``template_problem`` and the stamped ``header``.
+def with_template_name(jobs: DataFrame) -> DataFrame:
+    return jobs.selectExpr("*", f"{TEMPLATE_NAME} AS template_name")
+
+
+def with_header(jobs: DataFrame) -> DataFrame:
+    """Turn each station-month's template_text, null if it has none, into ``template_problem`` and ``header``.
 
     The problem is no_template, bad_template or null. The header is the template's lines with the
     month and year put into line 2, and null if there is a problem.
     """
-    named = jobs.selectExpr("*", f"{TEMPLATE_NAME} AS template_name")
     stamp = " || ".join(text.right_aligned(value, width) for value, width in _STAMP_FIELDS.items())
-    return named.join(split_templates(templates), "template_name", "left").selectExpr(
-        *named.columns,
-        "CASE WHEN usable IS NULL THEN 'no_template'"
+    return _with_lines(jobs).selectExpr(
+        *(name for name in jobs.columns if name != "template_text"),
+        "CASE WHEN template_text IS NULL THEN 'no_template'"
         " WHEN NOT usable THEN 'bad_template' END AS template_problem",
         f"IF(usable, transform(lines, (line, index) -> IF(index = 1, {stamp}, line)), NULL) AS header",
     )
 
 
+def with_template(jobs: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add template_name, and apply :func:`with_header` with the texts in (file_name, template_text)."""
+    texts = templates.selectExpr("file_name AS template_name", "coalesce(template_text, '') AS template_text")
+    named = with_template_name(jobs)
+    return with_header(named.join(texts, "template_name", "left").select(*named.columns, "template_text"))
+
+
 def header_lines(jobs: DataFrame) -> DataFrame:
     """One row per line of each job's ``header``, numbered from 1."""
     lines = jobs.selectExpr(*MONTH_KEY, "file_name", "posexplode(header) AS (index, line)")

@@ -16,10 +16,12 @@ from sunledger.operators.grid import merge_feed_files
 from sunledger.operators.merged_months import MergedMonths
 from sunledger.operators.readings import kept_rows
 from sunledger.plans.site import Site
-from sunledger.sources.trees import read_feed_tree, read_templates
-from sunledger.workspace import checkpoint, stage
+from sunledger.sources.trees import read_feed_tree, with_template_file
+from sunledger.workspace import StagedTable, checkpoint, checkpoint_with_totals
 
 _IS_READY = f"status = '{job_rules.READY}'"
+# A row of a three-letter code and three integers takes no more than this.
+_MONTH_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -35,13 +37,10 @@ class Build:
     coverage: DataFrame
 
 
-def _read_inputs(triples: DataFrame, site: Site, dialect: Dialect) -> tuple[DataFrame, DataFrame]:
-    """The CSV lines and templates that the distinct requests name. Nothing else is read."""
-    spark = triples.sparkSession
-    jobs = triples.where("file_name IS NOT NULL")
-    lines = read_feed_tree(spark, site.feeds, only=job_rules.feed_paths(jobs), dialect=dialect)
-    templates = read_templates(spark, site.templates, only=job_rules.template_paths(jobs))
-    return lines, templates
+def _input_lines(triples: DataFrame, site: Site, dialect: Dialect) -> DataFrame:
+    """The lines of the CSV files that the distinct requests name. Nothing else is read."""
+    paths = job_rules.feed_paths(triples.where("file_name IS NOT NULL"))
+    return read_feed_tree(triples.sparkSession, site.feeds, only=paths, dialect=dialect)
 
 
 def _coverage(jobs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -54,10 +53,9 @@ def _coverage(jobs: DataFrame, rows: DataFrame) -> DataFrame:
 
 def validate_requests(requests: DataFrame, site: Site, dialect: Dialect = STANDARD) -> DataFrame:
     """Tell, without writing an archive, which requests a build would serve and why not the rest."""
-    triples = checkpoint(job_rules.distinct_requests(requests))
-    lines, templates = _read_inputs(triples, site, dialect)
-    assessed = job_rules.assess_requests(triples, file_summaries(lines, dialect), templates)
-    return job_rules.request_report(requests, assessed)
+    triples = checkpoint(job_rules.distinct_requests(requests, counted=True))
+    files = file_summaries(_input_lines(triples, site, dialect), dialect)
+    return job_rules.request_report(job_rules.assess_requests(with_template_file(triples, site.templates), files))
 
 
 def build_archives(
@@ -73,15 +71,16 @@ def build_archives(
 
 def build_distinct(triples: DataFrame, site: Site, dialect: Dialect = STANDARD, strict: bool = False) -> Build:
     """Like :func:`build_archives`, for the stored result of :func:`sunledger.operators.jobs.distinct_requests`."""
-    lines, templates = _read_inputs(triples, site, dialect)
-    feeds = ParsedFeeds.from_lines(lines, dialect=dialect)
-    assessed = stage(job_rules.assess_requests(triples, feeds.files, templates)).rows
+    feeds = ParsedFeeds.from_lines(_input_lines(triples, site, dialect), dialect=dialect)
+    assessed = job_rules.assess_requests(with_template_file(triples, site.templates), feeds.files)
+    assessed, (n_ready,) = checkpoint_with_totals(assessed, f"count_if({_IS_READY})")
     unserved = assessed.where(f"NOT {_IS_READY}").select(*MONTH_KEY, "status")
     refused = site.report("refused_requests", unserved)
     if strict:
         require_none(refused, "Archives that cannot be built")
     ready = assessed.where(_IS_READY)
-    written = write_archives(ready, merge_feed_files(ready, feeds.rows), site.archives)
+    months = StagedTable(ready.select(*MONTH_KEY, "sd_named"), n_ready * _MONTH_BYTES)
+    written = write_archives(ready, merge_feed_files(months, feeds.rows), site.archives, n_jobs=n_ready)
     return Build(written, refused, _coverage(ready, feeds.rows))
 
 
@@ -94,9 +93,7 @@ def build_archive(
 
 def merge_months(requests: DataFrame, site: Site, dialect: Dialect = STANDARD) -> MergedMonths:
     """Merge the two CSV files of every requested job, with all their columns. No other file is read."""
-    paths = job_rules.feed_paths(job_rules.requested_jobs(requests))
-    lines = read_feed_tree(requests.sparkSession, site.feeds, only=paths, dialect=dialect)
-    return MergedMonths.from_lines(lines, dialect)
+    return MergedMonths.from_lines(_input_lines(job_rules.requested_jobs(requests), site, dialect), dialect)
 
 
 def merged_table(

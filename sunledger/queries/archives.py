@@ -12,11 +12,11 @@ from sunledger.operators import grid, records
 from sunledger.operators import jobs as job_rules
 from sunledger.operators.feeds import ParsedFeeds, feed_files, file_summaries, with_headers
 from sunledger.operators.readings import MINUTE_KEY, first_copies, merge_feeds
-from sunledger.operators.templates import header_lines, with_template
+from sunledger.operators.templates import header_lines, with_template, with_template_name
 from sunledger.plans import backfill, build
 from sunledger.plans.site import Site
 from sunledger.sources.named_files import digest_files
-from sunledger.sources.restore import restore_feed_tree, restore_templates
+from sunledger.sources.restore import restore_job_feeds, restore_templates
 from sunledger.sources.tables import Warehouse
 from sunledger.sources.trees import read_archive_lines
 from sunledger.workspace import checkpoint, stage
@@ -28,26 +28,26 @@ def stored_jobs(tables: Warehouse) -> DataFrame:
     return stage(jobs).rows
 
 
-def requested_templates(tables: Warehouse) -> DataFrame:
-    """The templates of the stations that have a request."""
-    wanted = job_rules.template_paths(tables.requests).toDF("file_name")
+def templates_of_jobs(tables: Warehouse, jobs: DataFrame) -> DataFrame:
+    """The templates of the jobs' stations."""
+    wanted = with_template_name(jobs).selectExpr("template_name AS file_name")
     return tables.templates.join(wanted, "file_name", "semi")
 
 
 def _requested_feed_lines(tables: Warehouse) -> DataFrame:
-    files = feed_files(job_rules.lines_of_jobs(tables.feed_lines, job_rules.requested_jobs(tables.requests)))
-    return with_headers(tables.feed_lines, files)
+    paths = job_rules.feed_paths(job_rules.requested_jobs(tables.requests))
+    return with_headers(tables.feed_lines, feed_files(tables.feed_lines, paths))
 
 
 def build_in_scratch(tables: Warehouse) -> tuple[Site, build.Build]:
     """Restore the requested CSV files and templates to a fresh site, and build all requests there."""
     site = Site.in_scratch(tables.spark)
+    triples = checkpoint(job_rules.distinct_requests(tables.requests))
+    jobs = triples.where("file_name IS NOT NULL")
     with ThreadPoolExecutor(1) as pool:
         restore = inheritable_thread_target(tables.spark)(restore_templates)
-        templates = pool.submit(restore, requested_templates(tables), site.templates)
-        triples = checkpoint(job_rules.distinct_requests(tables.requests))
-        jobs = triples.where("file_name IS NOT NULL")
-        restore_feed_tree(job_rules.lines_of_jobs(tables.feed_lines, jobs), site.feeds)
+        templates = pool.submit(restore, templates_of_jobs(tables, jobs), site.templates)
+        restore_job_feeds(tables.feed_lines, jobs, site.feeds)
         templates.result()
     return site, build.build_distinct(triples, site)
 
@@ -62,9 +62,8 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each distinct request where its inputs lie, and whether or why not it can be built."""
     tables = Warehouse(spark, data_dir)
     files = file_summaries(_requested_feed_lines(tables))
-    triples = job_rules.distinct_requests(tables.requests)
-    assessed = job_rules.assess_requests(triples, files, tables.templates)
-    return job_rules.request_report(tables.requests, assessed)
+    triples = with_template(job_rules.distinct_requests(tables.requests, counted=True), tables.templates)
+    return job_rules.request_report(job_rules.assess_requests(triples, files))
 
 
 def stamp_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +87,7 @@ def align_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def carry_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field besides the measures that the merge of a requested month's two CSV files keeps."""
     tables, site = Warehouse(spark, data_dir), Site.in_scratch(spark)
-    restore_feed_tree(job_rules.lines_of_jobs(tables.feed_lines, job_rules.requested_jobs(tables.requests)), site.feeds)
+    restore_job_feeds(tables.feed_lines, job_rules.requested_jobs(tables.requests), site.feeds)
     return build.merge_months(tables.requests, site).cells()
 
 

@@ -9,10 +9,11 @@ from sunledger.layout import MEASURES, WIND
 from sunledger.operators import catalog as paths
 from sunledger.operators import logger_copies, loggers
 from sunledger.operators.catalog import catalog
+from sunledger.operators.jobs import requested_jobs
 from sunledger.operators.skew import on_all_cores
 from sunledger.plans import chain, intake
 from sunledger.plans.site import Site
-from sunledger.queries.archives import requested_templates
+from sunledger.queries.archives import templates_of_jobs
 from sunledger.queries.feeds import rows_in_tree
 from sunledger.sources.restore import restore_logger_files, restore_templates
 from sunledger.sources.tables import Warehouse
@@ -52,7 +53,7 @@ def logger_files_to_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from raw files to compressed uploads; return one row per archive."""
     tables, site = Warehouse(spark, data_dir), Site.in_scratch(spark)
     listing = restore_logger_files(tables.logger_files, tables.logger_lines, site.raw)
-    restore_templates(requested_templates(tables), site.templates)
+    restore_templates(templates_of_jobs(tables, requested_jobs(tables.requests)), site.templates)
     return chain.logger_files_to_archives(listing, tables.aliases, tables.limits, tables.requests, site)
 
 

@@ -206,6 +206,16 @@ def read_files(batches: Batches, uri: str) -> Batches:
     return _text_batches(((name, content(name)) for name, _ in _present_files(batches, file_system, root)), TEXTS)
 
 
+def append_texts(batches: Batches, uri: str, path_column: str) -> Batches:
+    """Give each row the content of the small file that it names, or null. A batch reads a file once."""
+    for batch in batches:
+        paths = batch[path_column].cast(pa.string())
+        wanted = pa.record_batch({"file_path": paths.drop_null().unique()})
+        found = pa.Table.from_batches(read_files([wanted], uri))
+        texts = found["text"].combine_chunks().take(pc.index_in(paths, found["file_path"].combine_chunks()))
+        yield batch.append_column("content", texts)
+
+
 def _opened_splits(batches: Batches, uri: str) -> Iterator[tuple[dict, pa.NativeFile, bytes]]:
     file_system, root = connect(uri)
     for split in (row for batch in batches for row in batch.to_pylist()):

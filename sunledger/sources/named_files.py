@@ -13,9 +13,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sunledger.functions.sql import listed
 from sunledger.operators.ordering import LINE_BLOCK
+from sunledger.operators.skew import lookup
 from sunledger.sources import file_tasks
 from sunledger.sources.folders import Folder
-from sunledger.workspace import stage, task_count
+from sunledger.workspace import StagedTable, checkpoint_with_totals, stage, task_count
 
 # Lines of one file that a task sorts on its own; a full archive has about 90,000.
 TASK_LINES = 250_000
@@ -41,21 +42,20 @@ def by_file(pieces: DataFrame, n_lines: int = 0) -> DataFrame:
     return pieces.repartition(task_count(pieces.sparkSession, n_lines / LINES_PER_TASK), "file_name")
 
 
-def write_pieces(
-    pieces: DataFrame, folder: str, compressed: bool = False, n_lines: int = 0, receipts: Receipts | None = None
+def write_texts(
+    texts: DataFrame, folder: str, compressed: bool = False, receipts: Receipts | None = None
 ) -> DataFrame:
-    """Write rows of (file_name, piece_no, text) as files; return (file_name, n_bytes) of each.
+    """Write rows of (file_name, text) as files, without a shuffle; return (file_name, n_bytes) of each.
 
-    A file appears whole or not at all, and replaces only a file of the same name. A task that is
-    repeated after a lost executor writes the same bytes again. ``n_lines``, roughly those of all
-    files together, sets the number of tasks.
+    If a file has several rows, they must follow each other in one partition. A file appears whole or
+    not at all, and replaces only a file of the same name. A task that is repeated after a lost executor
+    writes the same bytes again.
     """
-    spark = pieces.sparkSession
+    spark = texts.sparkSession
     target = Folder(spark, folder)
     target.create()
-    ordered = by_file(pieces, n_lines).sortWithinPartitions("file_name", "piece_no")
     written = in_tasks(
-        ordered.select("file_name", "text"),
+        texts.select("file_name", "text"),
         file_tasks.write_files,
         file_tasks.WRITTEN,
         uri=target.uri,
@@ -65,26 +65,42 @@ def write_pieces(
     return stage(written).rows
 
 
+def write_pieces(
+    pieces: DataFrame, folder: str, compressed: bool = False, n_lines: int = 0, receipts: Receipts | None = None
+) -> DataFrame:
+    """Like :func:`write_texts`, for rows of (file_name, piece_no, text) that may lie anywhere.
+
+    ``n_lines``, roughly those of all files together, sets the number of tasks.
+    """
+    ordered = by_file(pieces, n_lines).sortWithinPartitions("file_name", "piece_no")
+    return write_texts(ordered, folder, compressed, receipts)
+
+
 def _joined_blocks(lines: DataFrame, order: Sequence[str]) -> DataFrame:
     if list(order) != ["line_no"]:
         # Sorting by range spreads even one overfull file, or one repeated minute, over many tasks.
         lines = lines.orderBy("file_name", *order).withColumn("line_no", F.monotonically_increasing_id())
     text = r"concat_ws('\n', sort_array(collect_list(struct(line_no, line))).line) || '\n' AS text"
-    return lines.groupBy("file_name", F.expr(f"{LINE_BLOCK} AS piece_no")).agg(F.expr(text))
+    return lines.groupBy("file_name", F.expr(f"{LINE_BLOCK} AS block")).agg(F.expr(text))
 
 
 def write_lines(lines: DataFrame, folder: str, order: Sequence[str] = ("line_no",)) -> DataFrame:
     """Write each ``line`` to its ``file_name``, ended by LF. ``order`` is unique within a file.
 
-    If a file is too long for one task to sort, blocks of lines are first sorted and joined in
-    parallel, and the task that owns the file only copies finished blocks into it.
+    Of a file too long for one task to sort, blocks of lines are first sorted and joined in parallel, and
+    the task that owns the file only copies finished blocks into it. The other files are shuffled once.
     """
-    sizes = lines.groupBy("file_name").count()
-    n_lines, longest = sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
-    if longest > TASK_LINES:
-        pieces = _joined_blocks(lines, order)
-    else:
-        pieces = lines.selectExpr("file_name", f"struct({listed(order)}) AS piece_no", r"line || '\n' AS text")
+    is_long = f"count > {TASK_LINES}"
+    sizes, (n_lines, long_name_bytes) = checkpoint_with_totals(
+        lines.groupBy("file_name").count(), "sum(count)", f"sum(IF({is_long}, octet_length(file_name) + 32, 0))"
+    )
+    long_files = StagedTable(sizes.where(is_long), long_name_bytes)
+    of_long_files = partial(lookup, lines, long_files, ["file_name"], salt_by=order, n_rows="count")
+    short = of_long_files("anti") if long_name_bytes else lines
+    pieces = short.selectExpr("file_name", f"struct({listed(order)}) AS piece_no", r"line || '\n' AS text")
+    if long_name_bytes:
+        both = pieces.unionByName(_joined_blocks(of_long_files("semi"), order), allowMissingColumns=True)
+        pieces = both.selectExpr("file_name", "struct(block, piece_no) AS piece_no", "text")
     return write_pieces(pieces, folder, n_lines=n_lines)
 
 

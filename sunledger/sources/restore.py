@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.names import feed_path
 from sunledger.functions.text import matches
+from sunledger.operators.jobs import lines_of_jobs
 from sunledger.operators.ordering import has_holes, with_position
 from sunledger.operators.skew import lookup
-from sunledger.sources.named_files import write_lines, write_pieces
+from sunledger.sources.named_files import write_lines, write_texts
 
 _PLAIN_NAME = r"[A-Za-z0-9][\w-]{0,99}+"
 _LOGGER_LOCATION = "concat('shelf_', pmod(file_id, 40), '/file_', file_id, '.dat')"
@@ -31,9 +32,13 @@ def restore_feed_tree(feed_lines: DataFrame, root: str) -> DataFrame:
     return write_lines(feed_lines.where(plain).withColumnRenamed("file_path", "file_name"), root)
 
 
+def restore_job_feeds(feed_lines: DataFrame, jobs: DataFrame, root: str) -> DataFrame:
+    """Write only the jobs' CSV files, whose paths are never odd, and return them."""
+    return write_lines(lines_of_jobs(feed_lines, jobs).withColumnRenamed("file_path", "file_name"), root)
+
+
 def restore_templates(templates: DataFrame, folder: str) -> None:
-    name = f"{_stored_name('txt')} AS file_name"
-    write_pieces(templates.selectExpr(name, "0 AS piece_no", "template_text AS text"), folder)
+    write_texts(templates.selectExpr(f"{_stored_name('txt')} AS file_name", "template_text AS text"), folder)
 
 
 def restore_archives(lines: DataFrame, folder: str) -> None:

@@ -7,6 +7,7 @@ read, whatever their number or names, and one rule makes the lines of a file of
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,13 +32,13 @@ def relative_path(spark: SparkSession, folder: str, uri: str) -> str:
 def _wanted(
     spark: SparkSession, folder: str, endings: Sequence[str], only: DataFrame | None, spread_levels: int = 0
 ) -> DataFrame:
-    """The files to read, dealt out evenly. Listed ones come with their stored_bytes."""
+    """The files to read, each once and dealt out over the tasks, with their stored_bytes if those are known."""
+    has_ending = any_of(f"endswith(file_path, {literal(ending)})" for ending in endings)
     if only is None:
         files = list_files(spark, folder, spread_levels).selectExpr("location AS file_path", "stored_bytes")
-    else:
-        files = only.select("file_path").distinct()
-    has_ending = any_of(f"endswith(file_path, {literal(ending)})" for ending in endings)
-    return files.where(has_ending).repartition(task_count(spark))
+        return files.where(has_ending).repartition(task_count(spark))
+    files = only.select(*(name for name in file_tasks.SIZES.names if name in only.columns))
+    return files.where(has_ending).repartition(task_count(spark), "file_path").dropDuplicates(["file_path"])
 
 
 def _splits(files: DataFrame, uri: str) -> DataFrame:
@@ -76,9 +77,10 @@ def read_lines(
     that has no LF at all is split at CR. The last line needs no end. Paths are relative to the folder.
 
     ``only`` names the wanted paths in its ``file_path`` column, and then nothing is listed; paths that
-    do not exist give no rows. Otherwise the subfolders of ``spread_levels`` levels are listed side by
-    side. ``describe`` gets rows with a file's file_path, first_line_no and first_line. It may drop files,
-    and add columns that every line of the file then carries.
+    do not exist give no rows. If it has ``stored_bytes`` too, the files must exist with those sizes and are
+    not measured again. Without it the subfolders of ``spread_levels`` levels are listed side by side.
+    ``describe`` gets rows with a file's file_path, first_line_no and first_line. It may drop files, and add
+    columns that every line of the file then carries.
     """
     uri = Folder(spark, folder).uri
     splits = _splits(_wanted(spark, folder, endings, only, spread_levels), uri)
@@ -97,3 +99,10 @@ def read_texts(
     paths = unsized(_wanted(spark, folder, endings, only))
     texts = in_tasks(paths, file_tasks.read_files, file_tasks.TEXTS, uri=Folder(spark, folder).uri)
     return texts.selectExpr("file_path", "string(text) AS text")
+
+
+def with_text(rows: DataFrame, folder: str, path_column: str, name: str) -> DataFrame:
+    """Add the column ``name``, without a shuffle: the text of the small file in ``path_column``, or null."""
+    task = partial(file_tasks.append_texts, uri=Folder(rows.sparkSession, folder).uri, path_column=path_column)
+    extended = rows.mapInArrow(task, rows.selectExpr("*", "binary(NULL) AS content").schema)
+    return extended.selectExpr(*rows.columns, f"string(content) AS {name}")

@@ -8,14 +8,15 @@ from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.functions.names import feed_endings
+from sunledger.functions.names import TEMPLATE_NAME, feed_endings
 from sunledger.functions.sql import literal
 from sunledger.layout import FEED_FOLDERS, FEED_MEASURES
 from sunledger.operators.archive_reading import Archives
 from sunledger.operators.feeds import STANDARD, Dialect, csv_lines, describe_feed_files
+from sunledger.operators.templates import with_header
 from sunledger.sources.folders import Folder
 from sunledger.sources.named_files import list_files, write_lines
-from sunledger.sources.text_files import read_lines, read_texts
+from sunledger.sources.text_files import read_lines, read_texts, with_text
 from sunledger.workspace import stage
 
 
@@ -41,14 +42,20 @@ def write_feed_tree(
     return write_lines(csv_lines(rows, order, feeds), root, order)
 
 
-def read_templates(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
-    """Rows of (file_name, template_text) for all templates, or ``only`` those in file_path."""
-    return read_texts(spark, folder, [".txt"], only).toDF("file_name", "template_text")
+def read_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of (file_name, template_text) for all templates."""
+    return read_texts(spark, folder, [".txt"]).toDF("file_name", "template_text")
+
+
+def with_template_file(triples: DataFrame, folder: str) -> DataFrame:
+    """Add to distinct requests their header, from the templates in a folder. Only jobs open theirs."""
+    named = triples.selectExpr("*", f"IF(file_name IS NULL, NULL, {TEMPLATE_NAME}) AS template_name")
+    return with_header(with_text(named, folder, "template_name", "template_text"))
 
 
 def read_archive_lines(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
-    """Rows of (file_name, line_no, line) for the ``.dat`` files, or ``only`` those in file_name."""
-    paths = None if only is None else only.selectExpr("file_name AS file_path")
+    """Rows of (file_name, line_no, line) for the ``.dat`` files, or ``only`` those in (file_name, n_bytes)."""
+    paths = None if only is None else only.selectExpr("file_name AS file_path", "n_bytes AS stored_bytes")
     lines = read_lines(spark, folder, [".dat"], paths)
     return lines.selectExpr("file_path AS file_name", "line_no", "line")
 

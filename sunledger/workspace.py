@@ -29,6 +29,10 @@ class StagedTable(NamedTuple):
         """Some of the rows; the size is then an upper bound."""
         return self._replace(rows=self.rows.where(condition))
 
+    def select(self, *columns: str) -> StagedTable:
+        """Some of the columns; the size is then an upper bound."""
+        return self._replace(rows=self.rows.select(*columns))
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""

@@ -8,9 +8,10 @@ import pytest
 
 from sunledger.operators.archive_text import archive_pieces
 from sunledger.operators.feeds import feed_files
-from sunledger.operators.jobs import lines_of_jobs, requested_jobs
+from sunledger.operators.jobs import feed_paths, lines_of_jobs, requested_jobs
 from sunledger.operators.loggers import header_layouts
 from sunledger.operators.readings import merge_feeds
+from sunledger.plans.build import build_archives
 from sunledger.queries.archives import build_in_scratch, stored_jobs
 from sunledger.queries.listing import all_queries
 from sunledger.sources.named_files import by_file
@@ -88,6 +89,24 @@ def test_headers_of_requested_files_are_found_without_sorting_any_text(spark, wa
     assert "SortAggregate" not in plan_of("validate_requests")
 
 
+def test_the_scan_is_asked_only_for_lines_that_can_be_headers(spark, warehouses, plan_of):
+    tables = Warehouse(spark, warehouses["small"])
+    plan = plan_of(feed_files(tables.feed_lines, feed_paths(requested_jobs(tables.requests))))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(line_no,\d+\)", plan) and not _shuffles(plan)
+
+
+def test_a_build_takes_few_spark_jobs(spark, warehouses):
+    tables = Warehouse(spark, warehouses["small"])
+    site, _ = build_in_scratch(tables)
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "counted build")
+    try:
+        build_archives(tables.requests, site)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("counted build")) <= 14
+
+
 def test_only_header_lines_are_split_into_fields(spark, warehouses, plan_of):
     tables = Warehouse(spark, warehouses["small"])
     plan = plan_of(header_layouts(tables.logger_lines, tables.aliases))
