@@ -9,7 +9,7 @@ gets a fault rather than a pass. ``format`` is an annotation, as in the standard
 
 from __future__ import annotations
 
-from sunledger.functions.sql import listed, string_array
+from sunledger.functions.sql import any_of, listed, string_array
 
 UNSUPPORTED = (
     "$dynamicRef", "contains", "dependencies", "dependentRequired", "dependentSchemas", "propertyNames",
@@ -32,22 +32,24 @@ _STRIDES = (4, 28, 4064)
 
 # Each limit: the JSON type that it applies to, and how it is broken.
 _LIMITS = {
-    "minimum": ("number", "{} > double(node.json)"),
-    "maximum": ("number", "{} < double(node.json)"),
-    "exclusiveMinimum": ("number", "{} >= double(node.json)"),
-    "exclusiveMaximum": ("number", "{} <= double(node.json)"),
-    "multipleOf": ("number", "abs(try_divide({0} * rint(try_divide(node.json, {0})), node.json) - 1) > 1e-15"),
+    "minimum": ("number", "{} > double(node.value)"),
+    "maximum": ("number", "{} < double(node.value)"),
+    "exclusiveMinimum": ("number", "{} >= double(node.value)"),
+    "exclusiveMaximum": ("number", "{} <= double(node.value)"),
+    "multipleOf": (
+        "number",
+        "abs({0} * rint(try_divide(double(node.value), {0})) - double(node.value)) > 1e-15 * abs(double(node.value))",
+    ),
     "minLength": ("string", "{} > length(string(node.value))"),
     "maxLength": ("string", "{} < length(string(node.value))"),
-    "minItems": ("array", "{} > json_array_length(node.json)"),
-    "maxItems": ("array", "{} < json_array_length(node.json)"),
-    "minProperties": ("object", "{} > size(json_object_keys(node.json))"),
-    "maxProperties": ("object", "{} < size(json_object_keys(node.json))"),
+    "minItems": ("array", "{} > size(node.items)"),
+    "maxItems": ("array", "{} < size(node.items)"),
+    "minProperties": ("object", "{} > size(node.members)"),
+    "maxProperties": ("object", "{} < size(node.members)"),
 }
 
-# The first character of a value tells its type.
-_KIND = """CASE left(node.json, 1) WHEN '{' THEN 'object' WHEN '"' THEN 'string' WHEN '[' THEN 'array'
-    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""
+_KIND = """CASE WHEN node.members IS NOT NULL THEN 'object' WHEN node.items IS NOT NULL THEN 'array' ELSE coalesce(
+    map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')[schema_of_variant(node.value)], 'number') END"""
 
 
 def parse(text: str) -> str:
@@ -144,60 +146,64 @@ def compiled(schema_text: str) -> str:
     return _let("found", f"transform({subschemas}.seen, node -> {_rule()})", rules)
 
 
-def _broken_keywords() -> dict[str, str]:
-    """The tests that a ``node`` can fail by itself."""
+def _broken(tests: dict[str, str]) -> str:
+    """The names whose tests hold. Most values break nothing, so that is asked first."""
+    cases = listed(f"IF({test}, '{name}', NULL)" for name, test in tests.items())
+    return f"IF({any_of(tests.values())}, array_compact(array({cases})), array())"
 
-    def equals(json: str) -> str:
-        return f"({json} = node.json OR try_cast({json} AS double) = try_cast(node.json AS double) IS TRUE)"
 
-    def if_given(keyword: str, kind: str, test: str) -> str:
-        given = f"node.rule.{keyword}"
-        return f"IF({given} IS NOT NULL AND {_KIND} = '{kind}', {test.format(given)}, false)"
+def _broken_keywords() -> str:
+    """The keywords that a ``node`` breaks by itself. Only those for its kind of value are tested."""
 
-    whole = "array_contains(node.rule.types, 'integer') AND try_cast(node.json AS double) % 1 <=> 0"
-    items = f"transform(CAST(node.value AS {_ARRAY}), item -> to_json(item))"
-    by_kind = _LIMITS | {
-        "required": ("object", "size(array_except({}, json_object_keys(node.json))) > 0"),
-        "pattern": ("string", "NOT regexp_like(string(node.value), {})"),
-        "uniqueItems": ("array", f"size(array_distinct({items})) < json_array_length(node.json)"),
-    }
-    return {
+    def equals(json: str) -> str:
+        return f"IF(kind = 'number', try_cast({json} AS double) <=> double(node.value), {json} = to_json(node.value))"
+
+    whole = "kind = 'number' AND array_contains(node.rule.types, 'integer') AND double(node.value) % 1 = 0"
+    for_all = {
         "not allowed": "NOT node.rule.allowed",
-        "type": f"NOT (array_contains(node.rule.types, {_KIND}) OR {whole})",
+        "type": f"NOT (array_contains(node.rule.types, kind) OR {whole})",
         "enum": f"NOT exists(node.rule.choices, choice -> {equals('choice')})",
         "const": f"node.rule.const IS NOT NULL AND NOT {equals('node.rule.const')}",
-    } | {name: if_given(name, kind, test) for name, (kind, test) in by_kind.items()}
+    }
+    specific = _LIMITS | {
+        "required": ("object", "exists({}, needed -> NOT map_contains_key(node.members, needed))"),
+        "pattern": ("string", "NOT regexp_like(string(node.value), {})"),
+        "uniqueItems": ("array", "size(array_distinct(transform(node.items, own -> to_json(own)))) < size(node.items)"),
+    }
+    by_kind = {kind: dict(for_all) for kind, _ in specific.values()}
+    for keyword, (kind, test) in specific.items():
+        given = f"node.rule.{keyword}"
+        by_kind[kind][keyword] = f"{given} IS NOT NULL AND {test.format(given)}"
+    cases = " ".join(f"WHEN '{kind}' THEN {_broken(tests)}" for kind, tests in by_kind.items())
+    return _let("kind", _KIND, f"CASE kind {cases} ELSE {_broken(for_all)} END")
 
 
-def _broken_branches() -> dict[str, str]:
-    """The tests that a ``node`` can fail, given the keywords of its branches that have ``passed``."""
+def _broken_branches() -> str:
+    """The keywords that a ``node`` breaks, given the keywords of its branches that have ``passed``."""
 
     def fails(keyword: str) -> str:
         return f"array_contains(node.applied.keyword, '{keyword}') AND NOT array_contains(passed, '{keyword}')"
 
-    return {
-        "anyOf": fails("anyOf"),
-        "oneOf": f"{fails('oneOf')} OR size(filter(passed, keyword -> keyword = 'oneOf')) > 1",
-        "not": "array_contains(passed, 'not')",
-        "then": f"array_contains(passed, 'if') AND {fails('then')}",
-        "else": f"{fails('if')} AND {fails('else')}",
-    }
+    return _broken(
+        {
+            "anyOf": fails("anyOf"),
+            "oneOf": f"{fails('oneOf')} OR size(filter(passed, keyword -> keyword = 'oneOf')) > 1",
+            "not": "array_contains(passed, 'not')",
+            "then": f"array_contains(passed, 'if') AND {fails('then')}",
+            "else": f"{fails('if')} AND {fails('else')}",
+        }
+    )
 
 
-def _faults(names: str, scope: str = "0L") -> str:
+def _faults(names: str, scope: str = "node.scope") -> str:
     """The faults of a ``node`` with these names. Scope 0 is that of the whole value, which no branch can excuse."""
     return f"transform({names}, name -> struct({scope} AS scope, node.path || ': ' || name AS text))"
 
 
-def _failed(tests: dict[str, str]) -> str:
-    cases = listed(f"IF({test}, '{name}', NULL)" for name, test in tests.items())
-    return _faults(f"array_compact(array({cases}))", "node.scope")
-
-
 def _node(node_id: str, scope: str, path: str, rule: str, value: str, trail: str = "array_repeat('', 0)") -> str:
     """A value paired with a rule. The ``trail`` has the keys of the rules that led there for that same value."""
     return f"""struct({node_id} AS id, {scope} AS scope, {path} AS path, {rule} AS rule, {value} AS value,
-        coalesce(to_json({value}), 'null') AS json, {trail} AS trail)"""
+        try_cast({value} AS {_OBJECT}) AS members, try_cast({value} AS {_ARRAY}) AS items, {trail} AS trail)"""
 
 
 def _children(rules: str) -> str:
@@ -212,27 +218,30 @@ def _children(rules: str) -> str:
 
     matching = "filter(node.rule.member_patterns, own -> regexp_like(member.key, own))"
     by_pattern = f"transform({matching}, own -> {rule('patternProperties/', _escaped('own'))})"
-    otherwise = f"IF(size({matching}) = 0, {rule('additionalProperties')}, NULL)"
-    fitting = f"array(coalesce({rule('properties/', _escaped('member.key'))}, {otherwise})) || {by_pattern}"
+    by_name, otherwise = rule("properties/", _escaped("member.key")), rule("additionalProperties")
+    fitting = f"""IF(size(node.rule.member_patterns) > 0 AND size({matching}) > 0,
+        array({by_name}) || {by_pattern}, array(coalesce({by_name}, {otherwise})))"""
     member = _node(
         "xxhash64(node.id, member.key, fit.key)", "node.scope", "node.path || '.' || member.key", "fit", "member.value"
     )
 
     item_rule = f"coalesce({rule('prefixItems/', 'place')}, {rule('items')})"
     item = _node("xxhash64(node.id, place)", "node.scope", "node.path || '[' || place || ']'", item_rule, "item")
-    inside = f"""CASE left(node.json, 1)
-        WHEN '{{' THEN flatten(transform(
-            map_entries(CAST(node.value AS {_OBJECT})), member -> transform({fitting}, fit -> {member})))
-        WHEN '[' THEN transform(CAST(node.value AS {_ARRAY}), (item, place) -> {item})
+    inside = f"""CASE
+        WHEN node.members IS NOT NULL
+            THEN flatten(transform(map_entries(node.members), member -> transform({fitting}, fit -> {member})))
+        WHEN node.items IS NOT NULL THEN transform(node.items, (item, place) -> {item})
         ELSE array() END"""
     is_new = "child.rule IS NOT NULL AND NOT array_contains(child.trail, child.rule.key)"
-    return f"filter(transform(node.rule.applied, own -> {same}) || {inside}, child -> {is_new})"
+    children = f"IF(size(node.rule.applied) = 0, array(), transform(node.rule.applied, own -> {same})) || {inside}"
+    is_leaf = "node.members IS NULL AND node.items IS NULL AND size(node.rule.applied) = 0"
+    return f"IF({is_leaf}, array(), filter({children}, child -> {is_new}))"
 
 
 def _settled(branching: str, faults: str) -> str:
     """The ``faults``, and those of the ``branching`` nodes, which come in levels from the deepest up."""
     passed = "filter(node.applied, own -> NOT array_contains(scopes, xxhash64(node.id, own.key))).keyword"
-    found = f"flatten(transform(nodes, node -> {_let('passed', passed, _failed(_broken_branches()))}))"
+    found = f"flatten(transform(nodes, node -> {_let('passed', passed, _faults(_broken_branches()))}))"
     return f"aggregate({branching}, {faults}, (known, nodes) -> known || {_let('scopes', 'known.scope', found)})"
 
 
@@ -242,9 +251,10 @@ def violations(value: str, rules: str) -> str:
     A value that cannot be judged has the fault ``unsupported`` with the keyword, ``circular $ref`` where
     a rule leads back to itself for the same value, or ``too deep`` after some 4,000 nested rules.
     """
-    is_circular = "arrays_overlap(node.rule.applied.key, node.trail || array(node.rule.key))"
+    is_circular = "exists(node.rule.applied, own -> own.key = node.rule.key OR array_contains(node.trail, own.key))"
     unsupported = "transform(node.rule.unsupported, keyword -> 'unsupported ' || keyword)"
-    unjudged = _faults(f"{unsupported} || IF({is_circular}, array('circular $ref'), array())")
+    unjudged = _faults(f"{unsupported} || IF({is_circular}, array('circular $ref'), array())", scope="0L")
+    unjudged = f"IF(size(node.rule.applied) = 0 AND size(node.rule.unsupported) = 0, array(), {unjudged})"
     branching = """transform(
         filter(walk.open, node -> size(node.rule.applied) > 0),
         node -> struct(node.id AS id, node.scope AS scope, node.path AS path, node.rule.applied AS applied))"""
@@ -255,9 +265,10 @@ def violations(value: str, rules: str) -> str:
             CAST(array() AS array<array<{_BRANCHING}>>) AS branching)""",
         step=f"""struct(
             flatten(transform(walk.open, node -> {_children(rules)})) AS open,
-            walk.faults || flatten(transform(walk.open, node -> {_failed(_broken_keywords())} || {unjudged})) AS faults,
+            walk.faults || flatten(transform(walk.open, node -> {_faults(_broken_keywords())} || {unjudged})) AS faults,
             filter(array({branching}), nodes -> size(nodes) > 0) || walk.branching AS branching)""",
     )
     unreached = "transform(done.open, node -> node.path || ': too deep')"
     reported = f"filter({_settled('done.branching', 'done.faults')}, fault -> fault.scope = 0).text"
-    return _let("done", walked, f"sort_array(array_distinct({reported} || {unreached}))")
+    is_clean = "size(done.faults) = 0 AND size(done.branching) = 0 AND size(done.open) = 0"
+    return _let("done", walked, f"IF({is_clean}, array(), sort_array(array_distinct({reported} || {unreached})))")

@@ -165,9 +165,12 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """
     events = save(_validated(_events(messages), tools))
     fields = (
-        "struct(parse_json(canonical) AS arguments, text AS content, nullif(depends_on, array()) AS depends_on,"
+        "struct(text AS content, nullif(depends_on, array()) AS depends_on,"
         " call_id AS id, tool AS name, raw_arguments, role, kind AS type)"
     )
-    rendered = _linked(events).withColumn("json", F.expr(f"to_json({fields}, map('ignoreNullFields', 'true'))"))
+    # The arguments sort first and are canonical already, so they go in front as they are.
+    opening = """coalesce('{"arguments":' || canonical || ',', '{')"""
+    rest = f"substr(to_json({fields}, map('ignoreNullFields', 'true')), 2)"
+    rendered = _linked(events).withColumn("json", F.expr(f"{opening} || {rest}"))
     ordered = numbered(rendered, ["conversation"], f"slot.turn DIV {TURN_BLOCK}", "slot, place", "position")
     return ordered.select("conversation.conv_id", "position", "turn", "kind", "call_id", "tool", "faults", "json")
