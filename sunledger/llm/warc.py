@@ -28,6 +28,7 @@ from sunledger.llm.warc_records import (
     HTTP_HEAD,
     FormatError,
     chunked_response,
+    contradicts,
     http_payload,
     read_records,
     record,
@@ -163,12 +164,14 @@ def _decoded(row: dict, block: bytes) -> dict:
     """Add the status and payload of a complete block."""
     if row["record_type"] == "revisit":
         return row | {"status": "ok"}
+    is_http = (row["content_type"] or "").startswith("application/http")
     try:
-        payload = http_payload(block) if (row["content_type"] or "").startswith("application/http") else block
+        payload = http_payload(block) if is_http else block
     except FormatError:
         return row | {"status": "bad_framing"}
-    algorithm, _, digest = (row["declared_digest"] or "").partition(":")
-    if algorithm == "sha256" and len(digest) == 64 and digest.lower() != hashlib.sha256(payload).hexdigest():
+    # Some crawlers digest the body as it was sent, with its chunk framing.
+    differs = partial(contradicts, row["declared_digest"])
+    if differs(payload) and (not is_http or differs(block.partition(b"\r\n\r\n")[2])):
         return row | {"status": "digest_mismatch"}
     return row | {"status": "ok", "payload": payload}
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import re
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
@@ -10,6 +12,7 @@ _LINE_END = b"\r\n"
 _LONGEST_LINE = 1 << 24
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHUNKED = re.compile(rb"\r\ntransfer-encoding:[^\r\n]*\bchunked[ \t]*(?:\r\n|\Z)", re.IGNORECASE)
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
@@ -43,6 +46,18 @@ def http_payload(message: bytes) -> bytes:
     raise FormatError("The chunks do not match their sizes")
 
 
+def contradicts(declared_digest: str | None, data: bytes) -> bool:
+    """Whether a digest such as ``sha1:...``, in hex or Base32, is not that of the data. Other forms say nothing."""
+    algorithm, _, declared = (declared_digest or "").lower().rstrip("=").partition(":")
+    if (algorithm := algorithm.replace("-", "")) not in _DIGESTS:
+        return False
+    digest = hashlib.new(algorithm, data, usedforsecurity=False).digest()
+    if len(declared) == 2 * len(digest):
+        return declared != digest.hex()
+    in_base32 = base64.b32encode(digest).decode().lower().rstrip("=")
+    return len(declared) == len(in_base32) and declared != in_base32
+
+
 def record(fields: Mapping[str, object], block: bytes) -> bytes:
     """One record. Fields whose value is None are left out."""
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
