@@ -73,9 +73,9 @@ def build_distinct(triples: DataFrame, site: Site, dialect: Dialect = STANDARD,
     """Like :func:`build_archives`, for the stored result of :func:`sunledger.operators.jobs.distinct_requests`."""
     feeds = ParsedFeeds.from_lines(_input_lines(triples, site, dialect), dialect=dialect)
     assessed = job_rules.assess_requests(with_template_file(triples, site.templates), feeds.files)
-    assessed, (n_ready,) = checkpoint_with_totals(assessed, f"count_if({_IS_READY})")
+    assessed, (n_triples, n_ready) = checkpoint_with_totals(assessed, "count(*)", f"count_if({_IS_READY})")
     unserved = assessed.where(f"NOT {_IS_READY}").select(*MONTH_KEY, "status")
-    refused = site.report("refused_requests", unserved)
+    refused = site.report("refused_requests", unserved, n_triples - n_ready)
     if strict:
         require_none(refused, "Archives that cannot be built")
     ready = assessed.where(_IS_READY)

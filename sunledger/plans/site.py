@@ -38,10 +38,13 @@ class Site:
         """A fresh, empty site in the cluster's shared scratch space."""
         return cls.under(scratch_folder(spark, "site"))
 
-    def report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Keep findings as JSON lines beside those of earlier runs, and return them as written."""
+    def report(self, name: str, rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+        """Keep findings as JSON lines beside those of earlier runs, and return them as written.
+
+        ``n_rows``, where it is known, saves counting them for the log.
+        """
         folder = new_run_folder(f"{self.reports}/{name}")
-        return _announced(write_json(rows, folder), folder)
+        return _announced(write_json(rows, folder), folder, n_rows)
 
     def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep refused rows as Parquet beside those of earlier runs, and return them as written."""
@@ -49,7 +52,7 @@ class Site:
         return _announced(write_parquet(rows, folder), folder)
 
 
-def _announced(findings: DataFrame, folder: str) -> DataFrame:
-    if _log.isEnabledFor(logging.INFO) and (n_rows := findings.count()):
+def _announced(findings: DataFrame, folder: str, n_rows: int | None = None) -> DataFrame:
+    if _log.isEnabledFor(logging.INFO) and (n_rows := findings.count() if n_rows is None else n_rows):
         _log.info("%d finding(s) in %s", n_rows, folder)
     return findings
