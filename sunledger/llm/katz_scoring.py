@@ -98,7 +98,8 @@ class _Scoring(NamedTuple):
             # text's pivots have the same counts as its tokens, and the shard knows those.
             counts = pivot_counts[levels[2].find_history(grams[:2])]
             base = np.log10((counts + self.smoothing) / smoothed_total)
-            units = np.rint(np.minimum([base, scores], 0) / UNIT).astype(np.int64)
+            # Units are signed: until its unigram is added, a rare word has only weights, which can exceed 1.
+            units = np.rint(np.vstack([base, scores]) / UNIT).astype(np.int64)
             ones = np.ones_like(rows)
             sums.add(packets.summed(np.vstack([rows, ones, counts == 0, units]), 1))
             lacking.add(np.vstack([rows[rare], grams[WORD][rare], ones[rare]]))

@@ -79,7 +79,7 @@ def _planes(values: np.ndarray) -> list[bytes]:
 
 
 def pack(columns: np.ndarray) -> bytes:
-    """Compress sorted entries. Negative values are hashes, which are set aside as they are.
+    """Compress sorted entries. Negative values, mostly hashes, are set aside as they are.
 
     The first two columns mostly rise, so a value there is stored as its step up from the one before,
     and as itself where it falls.

@@ -102,6 +102,19 @@ def test_scores_equal_a_textbook_model_whatever_the_sharding(spark, tmp_path, mo
     assert all(row.score > row.base_score for row in scored[: len(HELD_OUT)])
 
 
+@pytest.mark.parametrize("options", [{}, {"max_frequent": 0}])
+def test_backoff_weights_above_one_count_for_rare_and_unknown_words(spark, options):
+    # The hot word follows "odd" once, which leaves more to other words than the unigrams do.
+    training = [*TRAINING[:150], "hot " * 40_000, "odd hot once"]
+    plain = PlainKatz(training, 3)
+    assert plain.weight((BEGIN, "odd")) * plain.weight(("odd",)) > 2
+
+    texts = ["odd unheard", "odd once", "odd w1", "hot odd unheard odd w2 odd"]
+    model = train_katz(texts_frame(spark, training), **options)
+    scored = score_texts(texts_frame(spark, texts), model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx([plain.row(text)[3] for text in texts], abs=1e-6)
+
+
 def test_good_turing_discounts_free_the_mass_of_the_singletons():
     frequencies = {1: 1000, 2: 300, 3: 140, 4: 80, 5: 52, 6: 36}
     shares = good_turing_discounts(frequencies, 5)
