@@ -45,7 +45,7 @@ CROWDED_SHARDS = 4096
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKETS = pa.schema({"shard": pa.int64(), "length": pa.int64(), "packet": pa.binary()})
-_NGRAMS = pa.schema([*_PACKETS, ("n_tokens", pa.int64()), ("frequencies", pa.list_(pa.int64()))])
+_NGRAMS = pa.schema([*_PACKETS, ("n_tokens", pa.int64()), ("frequencies", pa.map_(pa.int64(), pa.int64()))])
 
 
 class Settings(NamedTuple):
@@ -159,8 +159,8 @@ def _unigram_settings(
     )
 
 
-def _ngram_counts(texts: DataFrame, model: KatzModel, max_discounted: int) -> DataFrame:
-    """The rows of the table ``ngrams``, with the number of n-grams that have each small count."""
+def _ngram_counts(texts: DataFrame, model: KatzModel) -> DataFrame:
+    """The rows of the table ``ngrams``, with the number of n-grams that have each count."""
     order, exchange = model.settings.order, Exchange.among(model.settings.n_shards)
 
     def count_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +176,7 @@ def _ngram_counts(texts: DataFrame, model: KatzModel, max_discounted: int) -> Da
 
     def stored_rows(entries: np.ndarray, shard: int, n_copies: int = 1) -> Iterator[pa.RecordBatch]:
         row = {"shard": shard, "length": len(entries) - 1, "packet": packets.pack(entries)}
-        frequencies = np.bincount(np.minimum(entries[-1], max_discounted + 2))
+        frequencies = list(pd.Series(entries[-1]).value_counts().items())
         yield pa.RecordBatch.from_pylist([row | {"n_tokens": entries[-1].sum(), "frequencies": frequencies}], _NGRAMS)
         for step in range(1, n_copies):
             yield pa.RecordBatch.from_pylist([row | {"shard": (shard + step) % model.settings.n_shards}], _NGRAMS)
@@ -201,7 +201,7 @@ def _ngram_counts(texts: DataFrame, model: KatzModel, max_discounted: int) -> Da
 
 
 def _with_ngram_settings(settings: Settings, ngrams: DataFrame, max_discounted: int) -> Settings:
-    counted = ngrams.selectExpr("length", "posexplode(frequencies) AS (count, n_grams)")
+    counted = ngrams.selectExpr("length", "explode(frequencies) AS (count, n_grams)")
     totals = counted.groupBy("length", "count").sum("n_grams").collect()
     discounts = [
         good_turing_discounts({count: n for own, count, n in totals if own == length}, max_discounted)
@@ -284,7 +284,7 @@ def train_katz(
         word_counts(texts).write.parquet(f"{path}/words")
         words = stored_words(spark, path)
         model = _opened(spark, path, _unigram_settings(words, order, max_discounted, shard_tokens, max_frequent))
-        _write_shards(_ngram_counts(texts, model, max_discounted), f"{path}/ngrams")
+        _write_shards(_ngram_counts(texts, model), f"{path}/ngrams")
         ngrams = spark.read.schema(from_arrow_schema(_NGRAMS)).parquet(f"{path}/ngrams")
         model = model._replace(settings=_with_ngram_settings(model.settings, ngrams, max_discounted))
         _write_shards(_backoff_weights(ngrams, model), f"{path}/weights")

@@ -7,6 +7,7 @@ never changes the pivot. A shard that holds a pivot can therefore follow the rec
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -14,21 +15,47 @@ import pandas as pd
 
 from sunledger.llm.words import mix
 
+log = logging.getLogger(__name__)
+
 PIVOT, WORD, OLDER = 0, 1, 2
 
 
+def _smoothed_slope(frequencies: Mapping[int, int]) -> float:
+    """The exponent of the power law that Simple Good-Turing (Gale and Sampson, 1995) fits to two or more counts.
+
+    Each frequency is first averaged over the gap between its neighbours, since high counts are sparse.
+    """
+    counts, n = np.array(sorted(frequencies.items()), float).T
+    around = np.concatenate([[0], counts, [2 * counts[-1] - counts[-2]]])
+    return np.polyfit(np.log(counts), np.log(2 * n / (around[2:] - around[:-2])), 1)[0]
+
+
+def _katz_shares(n: np.ndarray, ratios: np.ndarray) -> list[float] | None:
+    """Scale the Good-Turing ``ratios`` r*/r so that they free the singletons' mass, if valid shares do that."""
+    freed = (np.arange(1, len(n) + 1) * n) @ (1 - ratios)
+    if not n[0] or freed <= 0:
+        return None
+    shares = 1 - n[0] * (1 - ratios) / freed
+    return [1.0, *shares.tolist(), 1.0] if all(0 < share <= 1 for share in shares) else None
+
+
 def good_turing_discounts(frequencies: Mapping[int, int], max_count: int) -> list[float]:
     """The share of a count r that is kept, at place r, from the number of n-grams with each count.
 
-    The last share is 1 and holds for all higher counts. If the frequencies are too irregular to give
-    shares between 0 and 1, fewer counts are discounted; at the least, a count of 1 is halved.
+    The last share is 1 and holds for all higher counts, among them the highest one seen. Frequencies too
+    irregular to give shares between 0 and 1 are smoothed. Only if that fails too, fewer counts are
+    discounted, or at the least a count of 1 is halved; either is logged as a warning.
     """
-    n = [frequencies.get(count, 0) for count in range(max_count + 2)]
-    for k in range(max_count, 1, -1):
-        if all(n[1 : k + 2]) and (reliable := (k + 1) * n[k + 1] / n[1]) < 1:
-            shares = [((r + 1) * n[r + 1] / (r * n[r]) - reliable) / (1 - reliable) for r in range(1, k + 1)]
-            if all(0 < share <= 1 for share in shares):
-                return [1.0, *shares, 1.0]
+    seen = {count: n for count, n in frequencies.items() if n}
+    highest = min(max_count, max(seen, default=0) - 1)
+    for k in range(highest, 1, -1):
+        r, n = np.arange(1, k + 1), np.array([seen.get(count, 0) for count in range(1, k + 2)], float)
+        shares = _katz_shares(n[:-1], (r + 1) * n[1:] / (r * n[:-1])) if n.all() else None
+        if shares := shares or _katz_shares(n[:-1], (1 + 1 / r) ** (_smoothed_slope(seen) + 1)):
+            if k < highest:
+                log.warning("Good-Turing holds only for counts up to %d, not %d, even when smoothed", k, highest)
+            return shares
+    log.warning("Good-Turing does not hold for these counts, even when smoothed; a count of 1 is halved instead")
     return [1.0, 0.5, 1.0]
 
 

@@ -127,6 +127,26 @@ def test_irregular_frequencies_discount_fewer_counts():
     assert good_turing_discounts({2: 500}, 5) == [1.0, 0.5, 1.0]
 
 
+def test_frequencies_bent_by_copies_are_smoothed_and_still_free_the_mass_of_the_singletons():
+    frequencies = {count: round(10_000 / count**2.5) for count in range(1, 30)} | {2: 6000}
+    shares = good_turing_discounts(frequencies, 5)
+    assert len(shares) == 7 and 0 < shares[1] < shares[2] < shares[3] < shares[4] < shares[5] < 1
+    assert sum(count * frequencies[count] * (1 - shares[count]) for count in range(1, 6)) == pytest.approx(10_000)
+
+
+def test_a_corpus_with_copies_is_smoothed_over_all_its_counts(spark):
+    training = TRAINING[:150] + TRAINING[:90]
+    discounts = train_katz(texts_frame(spark, training)).settings.discounts
+    assert list(map(len, discounts)) == [7, 7, 7]
+    assert discounts == list(map(pytest.approx, PlainKatz(training, 3).shares.values()))
+
+
+@pytest.mark.parametrize("frequencies", [{}, {1: 9}, {2: 500, 4: 60, 6: 9}, {1: 900, 7: 1}])
+def test_halving_is_logged_where_smoothing_cannot_help(caplog, frequencies):
+    assert good_turing_discounts(frequencies, 5) == [1.0, 0.5, 1.0]
+    assert "halved" in caplog.text
+
+
 def test_null_repeated_and_extreme_ids_are_scored_row_by_row(spark):
     rows = [(None, "a b"), (None, None), (7, "a b"), (7, "a b"), (-(2**63), "b"), (2**63 - 1, "a b c")]
     docs = frame(spark, "doc_id long, text string", rows)
