@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sunledger.functions.sql import exprs, over
+from sunledger.functions.sql import exprs, listed, over
 from sunledger.llm.warc_records import (
     HTTP_HEAD,
     FormatError,
@@ -42,6 +42,8 @@ from sunledger.workspace import save, task_count, unsized
 MIN_REVISIT_BYTES = 100
 BATCH_BYTES = 4 << 20
 TASK_BYTES = 128 << 20
+# The repeats of one row are dealt to tasks in runs of this many.
+RUN_COPIES = 1024
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:invalid"
@@ -122,16 +124,34 @@ def _write_files(
         yield pa.RecordBatch.from_pydict({"location": [name], "stored_bytes": [n_bytes]})
 
 
-def _revisits(pages: DataFrame) -> DataFrame:
+def _record_id(*columns: str) -> str:
+    """SQL for a UUID that depends only on these columns."""
+    as_uuid = "'(.{8})(.{4}).(.{3}).(.{3})(.{12})', '<urn:uuid:$1-$2-3$3-8$4-$5>'"
+    return f"regexp_replace(md5(to_json(struct({listed(columns)}))), {as_uuid})"
+
+
+def _revisits(captures: DataFrame) -> DataFrame:
     """For each record that repeats a payload, the id of the ``original`` that holds it."""
-    large = pages.where(f"length(payload) >= {MIN_REVISIT_BYTES}")
-    captures = save(large.select("page_id", "record_id", "digest"))
     first = "min(struct(page_id IS NULL, page_id, record_id)).record_id AS original"
     repeated = save(captures.groupBy("digest").agg(*exprs(first, "count(*) AS n_rows")).where("n_rows > 1"))
     linked = salted_join(captures, repeated, ["digest"], "inner", ["record_id"], counts=repeated)
     return linked.where("record_id != original").select("record_id", "original").distinct()
 
 
+def _repeats(captures: DataFrame, revisits: DataFrame) -> DataFrame:
+    """A record for the second and each further copy of a row, with the copy's number in its id."""
+    repeated = captures.groupBy(captures.columns).agg(F.count("*").alias("n_copies")).where("n_copies > 1")
+    linked = repeated.join(revisits, "record_id", "left")
+    runs = linked.selectExpr("*", f"explode(sequence(2L, n_copies, {RUN_COPIES}L)) AS run")
+    numbers = f"explode(sequence(run, least(run + {RUN_COPIES - 1}, n_copies))) AS copy"
+    copies = runs.repartition("record_id", "run").selectExpr("*", numbers)
+    return copies.selectExpr(
+        *("page_id", "url", "payload", "digest"),
+        "IF(payload IS NULL, coalesce(original, record_id), NULL) AS original",
+        f"{_record_id('record_id', 'copy')} AS record_id",
+    )
+
+
 def write_warc(
     pages: DataFrame, folder: str, layout: Layout = Layout(), captured_at: datetime | None = None
 ) -> DataFrame:
@@ -143,18 +163,20 @@ def write_warc(
 
     A null html is an empty payload and a very long one takes more segments. A null url
     stays null, and a null page_id is the last choice for a response. Spaces and control characters in
-    a url are percent-encoded. Rows equal in all three columns are one record, other columns are ignored,
-    and no pages give no files.
+    a url are percent-encoded. Rows equal in all three columns get a record each, under ids of their own.
+    Other columns are ignored, and no pages give no files.
     """
     target = Folder(pages.sparkSession, folder)
     target.create()
     payloads = pages.selectExpr("page_id", "string(url) AS url", "binary(coalesce(html, '')) AS payload")
-    name = "md5(to_json(struct(page_id, url, digest)))"
-    as_uuid = "'(.{8})(.{4}).(.{3}).(.{3})(.{12})', '<urn:uuid:$1-$2-3$3-8$4-$5>'"
     named = payloads.selectExpr("*", "sha2(payload, 256) AS digest")
-    named = named.selectExpr("*", f"regexp_replace({name}, {as_uuid}) AS record_id")
+    named = named.selectExpr("*", f"{_record_id('page_id', 'url', 'digest')} AS record_id")
+    # Captures hold only the payloads that are too short for a revisit.
+    captures = save(named.withColumn("payload", F.expr(f"IF(length(payload) < {MIN_REVISIT_BYTES}, payload, NULL)")))
+    revisits = save(_revisits(captures.where("payload IS NULL").select("page_id", "record_id", "digest")))
     distinct = named.selectExpr("*", f"row_number() {over(['record_id'], 'page_id')} AS copy").where("copy = 1")
-    planned = distinct.join(_revisits(named), "record_id", "left").sortWithinPartitions("record_id")
+    firsts = distinct.drop("copy").join(revisits, "record_id", "left")
+    planned = firsts.unionByName(_repeats(captures, revisits)).sortWithinPartitions("record_id")
     date = (captured_at or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_files, uri=target.uri, date=date, layout=layout)
     return save(planned.mapInArrow(write, "location string, stored_bytes long"))

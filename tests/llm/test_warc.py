@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -53,23 +54,38 @@ def test_pages_survive_segments_that_cross_files(spark, tmp_path):
     assert any(gzip.decompress(own).startswith(b"WARC/1.1\r\nWARC-Type: continuation") for own in written.values())
     records = resolve_revisits(save(read_warc(spark, str(tmp_path))))
     originals = {23: 22} | dict.fromkeys([None, *range(102, 301)], 101)
+    of_repeats = {page_id: page_id for page_id, _, html in pages if len((html or "").encode()) >= 100} | originals
     columns = ("page_id", "url", "record_type", "refers_to", "status", "payload")
     assert rows_of(records, *columns) == [
         (
             page_id,
             url and url.replace(" ", "%20").replace("\r\n", "%0D%0A"),
-            "revisit" if page_id in originals else "response",
-            originals.get(page_id),
+            "revisit" if page_id in refers_to else "response",
+            refers_to.get(page_id),
             "ok",
             (html or "").encode(),
         )
         for page_id, url, html in sorted(pages, key=lambda page: (page[0] is not None, page[0]))
+        for refers_to in (originals, of_repeats)
     ]
 
     write_warc(given, str(tmp_path), **options)
     assert visible_files(tmp_path) == written
 
 
+def test_every_repeat_of_a_row_gets_its_own_record(spark, tmp_path):
+    pages = [(1, "http://example.org/", "z" * 100)] * 2500 + [(2, None, "short")] * 3 + [(None, None, None)] * 2
+    write_warc(frame(spark, "page_id long, url string, html string", pages), str(tmp_path))
+    records = resolve_revisits(save(read_warc(spark, str(tmp_path)))).collect()
+    assert len({row.record_id for row in records}) == len(pages)
+    assert Counter((row.page_id, row.record_type, row.refers_to, bytes(row.payload)) for row in records) == {
+        (1, "response", None, b"z" * 100): 1,
+        (1, "revisit", 1, b"z" * 100): 2499,
+        (2, "response", None, b"short"): 3,
+        (None, "response", None, b""): 2,
+    }
+
+
 def record(block: bytes, **fields: object) -> bytes:
     lines = "".join(f"warc-{name.replace('_', '-')}:  {value}\r\n" for name, value in fields.items())
     head = f"WARC/1.0\r\n{lines}Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
