@@ -43,14 +43,16 @@ COUNTS = (
 
 # Each coordinate of the vector, and the deviation below which differences in it mean nothing.
 # The arcsine of the root makes the spread of a share independent of its level.
+# Among n units that spread is 1 / (2 sqrt(n)), and a text has few lines or pairs of windows. So repetition
+# counts from two such deviations on: one repeated line in three means nothing, but ten in thirty do.
 FEATURES = {
     "ln(word_chars / n_words)": 0.05,
     "ln(n_distinct_words) / ln(n_words)": 0.02,
     "asin(sqrt(n_symbols / word_chars))": 0.03,
     "asin(sqrt(n_capitals / word_chars))": 0.04,
     "asin(sqrt(n_punctuation / word_chars))": 0.04,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.2,
-    "asin(sqrt(n_repeat_words / n_words))": 0.2,
+    "greatest(asin(sqrt(n_dup_lines / n_lines)) - sqrt(1 / n_lines), 0)": 0.04,
+    f"greatest(asin(sqrt(n_repeat_words / n_words)) - sqrt({2 * REPEAT_WINDOW} / n_words), 0)": 0.04,
 }
 
 _LEVELS = ("source_group", "language_group", "corpus_group")

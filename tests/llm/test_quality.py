@@ -86,6 +86,28 @@ def test_each_source_is_judged_by_its_own_norm(spark):
     assert Counter(row[:4] for row in kept) == Counter(rows[: len(clean)])
 
 
+def test_repetition_is_judged_by_the_source_and_by_how_much_of_it_a_text_shows(spark):
+    rng = random.Random(9)
+
+    def page(n_paragraphs: int, n_repeats: int = 0, n_words: int = 50) -> str:
+        lines = [[prose(rng, n_words).replace("\n", " ")] for _ in range(n_paragraphs)]
+        for at in range(n_repeats):
+            lines[at % n_paragraphs].append("gohe")
+        return "\n".join(line for own in lines for line in own)
+
+    def echoing(n_words: int, n_echoed: int) -> str:
+        text = page(1, n_words=n_words)
+        return " ".join([text, *words_of(text)[:n_echoed]])
+
+    clean = [(page(rng.randrange(3, 12)), "news") for _ in range(90)]
+    clean += [(page(3, 2), "news"), (page(60, 4), "news"), (echoing(70, 9), "news")]
+    clean += [(page(n, 2 * n), "songs") for n in rng.choices(range(4, 12), k=60)]
+    junk = [page(8, 10), page(8, 16), page(8, 40), page(4, 10, n_words=20), echoing(1000, 160)]
+    rows = [(at, text, "en", source) for at, (text, source) in enumerate(clean + [(text, "news") for text in junk])]
+    judged = with_verdict(with_statistics(frame(spark, DOCS, rows)))
+    assert rows_of(judged, "doc_id", "base_failed", "kept") == [(at, False, at < len(clean)) for at, *_ in rows]
+
+
 def test_without_enough_documents_the_fixed_rules_decide(spark):
     docs = frame(spark, DOCS, [(1, prose(random.Random(8), 50), "en", "a"), (2, "too short", "en", "a")])
     judged = with_verdict(with_statistics(docs))
