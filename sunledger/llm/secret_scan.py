@@ -9,8 +9,8 @@ Benjamini-Hochberg rule over all tokens of the corpus keeps the share of false f
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.sql import constant, double, exprs, literal, over, string_array
+from sunledger.llm import packets
 from sunledger.llm.randomness import ENCODINGS, battery
 from sunledger.llm.rows import unwrapped, wrapped
-from sunledger.llm.words import per_text
+from sunledger.llm.words import per_text, ragged
 
 # Each known kind: its pattern, whose last group is the secret, and the secret's least length.
 PATTERNS = {
@@ -32,17 +33,24 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "random")
 
-MIN_TOKEN = 20
+# Below this length so many decoys pass the battery that keys do not stand out from them.
+MIN_TOKEN = 10
+# Tokens shorter than this may well be words, so they also serve as the decoys of other tokens.
+LONG_TOKEN = 20
 DECOYS = 20
 # Tokens that fail the battery at this level are not random, whatever the decoys say.
 MIN_P_VALUE = 0.001
 # P-values are compared in this many steps per factor of ten, and lengths in this many per factor of two.
 GRADES_PER_DECADE = 20
 CLASSES_PER_OCTAVE = 3
-LENGTH_CLASSES = 12
+SHORT_CLASSES = math.ceil(CLASSES_PER_OCTAVE * math.log2(LONG_TOKEN / MIN_TOKEN))
+LENGTH_CLASSES = SHORT_CLASSES + 12
 
 _TOKEN_CHARACTERS = "A-Za-z0-9+/_-"
 _TOKEN = f"[{_TOKEN_CHARACTERS}]{{{MIN_TOKEN},}}"
+# Short dates and numbers would pass for hex keys, and no decoy made of words would show that.
+_NUMBER = re.compile(f"[^A-Za-z]{{1,{LONG_TOKEN - 1}}}")
+_NAME = re.compile(f"[^0-9]{{1,{LONG_TOKEN - 1}}}")
 _NOT_IN_TOKENS = bytes(code for code in range(128) if chr(code) not in ENCODINGS["mixed"])
 _GRADED = {"stratum": pa.int32(), "grade": pa.int32()}
 _RANGE = {"start": pa.int64(), "end": pa.int64()}
@@ -61,13 +69,49 @@ def _matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
         yield at, texts[at].as_buffer().to_pybytes().decode(errors="replace")
 
 
-def _graded(tokens: list[str]) -> Iterator[tuple[int, int, int]]:
-    """The tokens that pass the battery: place, stratum of encoding and length, and grade of randomness."""
+def _graded(tokens: list[str]) -> np.ndarray:
+    """The tokens that pass the battery, in three rows: place, stratum of encoding and length, and grade."""
     encodings, p_values = battery(tokens)
-    for at in np.flatnonzero(p_values >= MIN_P_VALUE).tolist():
-        length_class = min(int(CLASSES_PER_OCTAVE * np.log2(len(tokens[at]) / MIN_TOKEN)), LENGTH_CLASSES - 1)
-        grade = int(GRADES_PER_DECADE * np.log10(p_values[at] / MIN_P_VALUE))
-        yield at, int(encodings[at]) * LENGTH_CLASSES + length_class, grade
+    at = np.flatnonzero(p_values >= MIN_P_VALUE)
+    steps = np.floor(CLASSES_PER_OCTAVE * np.log2(np.fromiter(map(len, tokens), np.int64)[at] / LONG_TOKEN))
+    length_classes = np.minimum(SHORT_CLASSES + steps, LENGTH_CLASSES - 1)
+    grades = GRADES_PER_DECADE * np.log10(p_values[at] / MIN_P_VALUE)
+    return np.vstack([at, encodings[at] * LENGTH_CLASSES + length_classes, grades]).astype(np.int64)
+
+
+def _ordinary(text: str, tokens: list[re.Match]) -> tuple[str, list[tuple[int, int]]]:
+    """A text's words run together without its long tokens, and each token's place and length in that."""
+    pieces, places, done, n_kept = [], [], 0, 0
+
+    def squeezed(gap: str) -> str:
+        return gap.encode("ascii", "ignore").translate(None, _NOT_IN_TOKENS).decode()
+
+    for token in tokens:
+        before, own = squeezed(text[done : token.start()]), token[1] if len(token[1]) < LONG_TOKEN else ""
+        pieces += [before, own]
+        places.append((n_kept + len(before), len(own)))
+        done, n_kept = token.end(), n_kept + len(before) + len(own)
+    return "".join([*pieces, squeezed(text[done:])]), places
+
+
+def _decoys(words: str, tokens: list[str], sources: np.ndarray) -> Iterator[list[str]]:
+    """For each draw, a stretch of ``words`` as long as each token, which skips the token itself.
+
+    The decoy of a short word or name takes its case and separators, so that both fall in one stratum.
+    """
+    firsts, offsets, n_starts, places, n_own = sources
+    lengths = np.fromiter(map(len, tokens), np.int64)
+    owners, steps = ragged(lengths)
+    spans = [slice(end - len(token), end) for token, end in zip(tokens, np.cumsum(lengths).tolist())]
+    own = np.frombuffer("".join(tokens).encode(), "S1")
+    in_name = np.array([bool(_NAME.fullmatch(token)) for token in tokens], bool)[owners]
+    cases = in_name * (np.strings.islower(own) + 2 * np.strings.isupper(own))
+    spellings = np.frombuffer((words + words.lower() + words.upper()).encode(), "S1")
+    for draw in range(DECOYS):
+        at = ((offsets + draw * n_starts // DECOYS) % n_starts)[owners] + steps
+        at += (at >= places[owners]) * n_own[owners] + firsts[owners] + cases * len(words)
+        drawn = np.where(in_name & (cases == 0), own, spellings[at]).tobytes().decode()
+        yield [drawn[span] for span in spans]
 
 
 def _examine(texts: pa.Array) -> pa.Array:
@@ -77,29 +121,28 @@ def _examine(texts: pa.Array) -> pa.Array:
             spans = (match.span(match.re.groups) for match in re.finditer(pattern, text, re.ASCII))
             matches[at] += [(kind, start, end) for start, end in spans if end - start >= least]
 
-    tokens, ordinary = [], {}
+    tokens, ordinary, imitable, sources, n_ordinary = [], [], [], [], 0
     whole_token = re.compile(f"(?<![{_TOKEN_CHARACTERS}])({_TOKEN})={{0,2}}")
     for at, text in _matching(texts, _TOKEN):
-        found = list(whole_token.finditer(text))
+        found = [token for token in whole_token.finditer(text) if not _NUMBER.fullmatch(token[1])]
         tokens += [(at, token) for token in found]
-        gaps = zip([0, *(token.end() for token in found)], [*(token.start() for token in found), len(text)])
-        rest = "".join(text[start:end] for start, end in gaps)
-        ordinary[at] = rest.encode("ascii", "ignore").translate(None, _NOT_IN_TOKENS).decode()
-    for number, *graded in _graded([token[1] for _, token in tokens]):
+        words, places = _ordinary(text, found)
+        for token, (place, n_own) in zip(found, places):
+            if (n_starts := len(words) - n_own - len(token[1]) + 1) > 0:
+                imitable.append(token[1])
+                sources.append((at, n_ordinary, token.start(), n_starts, place, n_own))
+        ordinary.append(words)
+        n_ordinary += len(words)
+    for number, *graded in _graded([token[1] for _, token in tokens]).T.tolist():
         at, token = tokens[number]
         passed[at].append((*graded, *token.span()))
 
-    decoys = [Counter() for _ in texts]
-    imitable = [(at, token.start(), len(token[1])) for at, token in tokens if len(token[1]) <= len(ordinary[at])]
-    for draw in range(DECOYS):
-        stretches = []
-        for at, offset, length in imitable:
-            n_starts = len(ordinary[at]) - length + 1
-            start = (offset + draw * n_starts // DECOYS) % n_starts
-            stretches.append(ordinary[at][start : start + length])
-        for number, *graded in _graded(stretches):
-            decoys[imitable[number][0]][tuple(graded)] += 1
-    counted = [[(*graded, n_decoys) for graded, n_decoys in own.items()] for own in decoys]
+    sources = np.array(sources, np.int64).reshape(-1, 6).T
+    numbers, *graded = np.hstack(list(map(_graded, _decoys("".join(ordinary), imitable, sources[1:]))))
+    totals = packets.summed(np.vstack([sources[0][numbers], *graded, np.ones_like(numbers)]), 3)
+    counted = [[] for _ in texts]
+    for at, stratum, grade, n_decoys in zip(*totals.tolist()):
+        counted[at].append((stratum, grade, n_decoys))
     return pa.array(list(zip(matches, passed, counted)), _EVIDENCE)
 
 
@@ -131,6 +174,7 @@ def with_secrets(examined: DataFrame, false_share: float = 0.05) -> DataFrame:
     ``KINDS``. Every match of the ``PATTERNS`` is one, leftmost and without overlap within its kind; an
     assignment's span is its value. A token that reaches its stratum's threshold is added as ``random``
     unless a match covers it. About ``false_share`` of those tokens, at most, are ordinary text.
+    Tokens have at least ``MIN_TOKEN`` characters, and a letter if they are shorter than ``LONG_TOKEN``.
 
     A null or empty text has no secrets, and a long one is searched whole. Repeated rows get the same
     spans and each counts towards the thresholds. No rows give no rows, and a column named ``secrets``

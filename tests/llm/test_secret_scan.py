@@ -68,6 +68,28 @@ def test_keys_are_found_among_many_long_words_with_few_false_findings(spark):
     assert n_true >= 0.95 * len(keys) and n_true >= 0.95 * sum(map(len, found))
 
 
+def test_short_keys_are_found_but_not_words_or_numbers_of_their_length(spark):
+    # The keys and the card-like numbers are made up for the test.
+    rng, texts, keys = random.Random(19), [], []
+    for at in range(420):
+        length, alphabet = 13 + at % 7, ENCODINGS[rng.choice(["hex", "base32", "base62"])]
+        text = f"{prose(rng, 30)} {''.join(random_words(rng, 12))[:length]} {rng.randrange(10**15, 10**16)} "
+        keys.append(("random", len(text), len(text) + length))
+        texts.append(f"{text}{''.join(rng.choices(alphabet, k=length))} {prose(rng, 30)}")
+    found = secrets_of(spark, texts)
+    n_true = sum(key in spans for key, spans in zip(keys, found))
+    assert n_true >= 0.9 * len(keys) and n_true >= 0.95 * sum(map(len, found))
+
+
+def test_short_names_in_capitals_or_with_separators_are_no_keys(spark):
+    rng, texts = random.Random(20), []
+    for at in range(300):
+        words = random_words(rng, 12)
+        names = "".join(words).upper(), "".join(map(str.title, words)), "-".join(words), "_".join(words).upper()
+        texts.append(" ".join([prose(rng, 200), *(name[: 13 + at % 7] for name in names)]))
+    assert not any(secrets_of(spark, texts))
+
+
 def test_overlapping_secrets_are_masked_once(spark):
     rows = [(1, "é token=x" + "a" * 30 + "; secret: hunter22!"), (None, None), (2, "plain"), (2, "plain")]
     docs = with_clashes(frame(spark, "doc_id long, text string", rows), "secrets", "evidence")
