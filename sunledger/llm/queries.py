@@ -97,7 +97,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as kind:start:end, with counts and a digest of those found by pattern."""
+    """Every document's secrets as kind:start:end, with counts and a digest of the patterns' whole matches."""
 
     def spelled(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
@@ -106,7 +106,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     examined = save(secret_scan.with_evidence(docs).drop("text"))
     counts = [f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in secret_scan.KINDS]
     by_pattern = spelled("filter(secrets, s -> s.kind != 'random')")
-    return secret_scan.with_secrets(examined).selectExpr(
+    return secret_scan.with_secrets(examined, whole_matches=True).selectExpr(
         "doc_id", *counts[:-1], f"sha2({by_pattern}, 256) AS base_sha256", f"{spelled('secrets')} AS spans", counts[-1]
     )
 

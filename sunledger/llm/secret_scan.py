@@ -56,7 +56,7 @@ _GRADED = {"stratum": pa.int32(), "grade": pa.int32()}
 _RANGE = {"start": pa.int64(), "end": pa.int64()}
 _EVIDENCE = pa.struct(
     {
-        "matches": pa.list_(pa.struct({"kind": pa.string()} | _RANGE)),
+        "matches": pa.list_(pa.struct({"kind": pa.string(), "match_start": pa.int64()} | _RANGE)),
         "tokens": pa.list_(pa.struct(_GRADED | _RANGE)),
         "decoys": pa.list_(pa.struct(_GRADED | {"n_decoys": pa.int64()})),
     }
@@ -118,8 +118,8 @@ def _examine(texts: pa.Array) -> pa.Array:
     matches, passed = [[] for _ in texts], [[] for _ in texts]
     for kind, (pattern, least) in PATTERNS.items():
         for at, text in _matching(texts, pattern):
-            spans = (match.span(match.re.groups) for match in re.finditer(pattern, text, re.ASCII))
-            matches[at] += [(kind, start, end) for start, end in spans if end - start >= least]
+            spans = ((match.start(), *match.span(match.re.groups)) for match in re.finditer(pattern, text, re.ASCII))
+            matches[at] += [(kind, opening, start, end) for opening, start, end in spans if end - start >= least]
 
     tokens, ordinary, imitable, sources, n_ordinary = [], [], [], [], 0
     whole_token = re.compile(f"(?<![{_TOKEN_CHARACTERS}])({_TOKEN})={{0,2}}")
@@ -167,13 +167,14 @@ def _thresholds(examined: DataFrame, false_share: float) -> list[int | None]:
     return [lowest.get(stratum) for stratum in range(len(ENCODINGS) * LENGTH_CLASSES)]
 
 
-def with_secrets(examined: DataFrame, false_share: float = 0.05) -> DataFrame:
+def with_secrets(examined: DataFrame, false_share: float = 0.05, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets`` to the result of :func:`with_evidence`, which is read twice.
 
     They are spans (kind, start, end) in code points, end exclusive, ordered by start and then as in
     ``KINDS``. Every match of the ``PATTERNS`` is one, leftmost and without overlap within its kind; an
-    assignment's span is its value. A token that reaches its stratum's threshold is added as ``random``
-    unless a match covers it. About ``false_share`` of those tokens, at most, are ordinary text.
+    assignment's span is its value or, with ``whole_matches``, runs from its keyword to the value's end.
+    A token that reaches its stratum's threshold is added as ``random`` unless a match covers it.
+    About ``false_share`` of those tokens, at most, are ordinary text.
     Tokens have at least ``MIN_TOKEN`` characters, and a letter if they are shorter than ``LONG_TOKEN``.
 
     A null or empty text has no secrets, and a long one is searched whole. Repeated rows get the same
@@ -183,7 +184,9 @@ def with_secrets(examined: DataFrame, false_share: float = 0.05) -> DataFrame:
     thresholds = constant(_thresholds(examined, false_share), "array<int>")
     covered = "exists(evidence.matches, m -> m.start <= t.start AND t.end <= m.end)"
     found = f"filter(evidence.tokens, t -> t.grade >= {thresholds}[t.stratum] AND NOT {covered})"
-    spans = f"evidence.matches || transform({found}, t -> struct('random' AS kind, t.start AS start, t.end AS end))"
+    start = "m.match_start" if whole_matches else "m.start"
+    matches = f"transform(evidence.matches, m -> struct(m.kind AS kind, {start} AS start, m.end AS end))"
+    spans = f"{matches} || transform({found}, t -> struct('random' AS kind, t.start AS start, t.end AS end))"
     keyed = f"transform({spans}, s -> struct(s.start, array_position({string_array(KINDS)}, s.kind), s AS span))"
     return unwrapped(wrapped(examined, secrets=f"sort_array({keyed}).span"), "secrets")
 

@@ -19,7 +19,16 @@ from sunledger.llm import queries
 from sunledger.llm.queries_sql import BENCHMARK_OVERLAP
 from sunledger.llm.tool_calls import MESSAGES, link_tool_calls
 from sunledger.workspace import save
-from tests.llm.support import ODD_TEXTS, arrow_rows, assert_clashes_kept, frame, prose, with_clashes, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    arrow_rows,
+    assert_clashes_kept,
+    frame,
+    prose,
+    texts_frame,
+    with_clashes,
+    words_of,
+)
 from tests.sql_support import assert_same_rows
 
 COLUMNS = {
@@ -124,7 +133,23 @@ def test_derived_columns_equal_their_definitions(results):
     assert column(queries.balanced_shards, "text_crc32") == list(map(zlib.crc32, payloads))
     assert column(queries.source_mix, "size") == [len(words_of(text)) for text in TEXTS]
     secret = results[queries.secret_spans, "odd"][1][TEXTS.index("password = hunter22")]
-    assert secret[1:6] == (1, 0, 0, hashlib.sha256(b"assign:11:19").hexdigest(), "assign:11:19")
+    assert secret[1:6] == (1, 0, 0, hashlib.sha256(b"assign:0:19").hexdigest(), "assign:0:19")
+
+
+def test_reported_assignments_start_at_their_keyword(spark, tmp_path):
+    # The credentials are made up for the test.
+    expected = {
+        "\U0001f600 my.API_Key' :  \"abc.ef\"": (1, 0, 0, "assign:5:24"),
+        "passwd=12345 apikey=123456": (1, 0, 0, "assign:13:26"),
+        "token=" + "f" * 24 + " token=AKIA" + "B" * 16: (2, 1, 1, "assign:0:30,hex:6:30,assign:31:57,access:37:57"),
+        "0" * 24 + "apikey=123456": (1, 0, 1, "hex:0:25,assign:24:37"),
+        None: (0, 0, 0, ""),
+    }
+    texts_frame(spark, expected).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row[1:6] for row in found] == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected.values()
+    ]
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, folders):
