@@ -17,6 +17,9 @@ from sunledger.layout import FEED_MEASURES, MONTH_KEY
 
 MINUTE_KEY = ("station", "ts")
 
+# A task that chooses among this many readings needs about 200 MB, and so does not spill.
+READINGS_PER_TASK = 200_000
+
 # Which rows supply each measure when the feeds are the two stored reading tables.
 STORED_SOURCES = {
     measure: f"feed = '{feed}'" for feed, measures in FEED_MEASURES.items() for measure in measures

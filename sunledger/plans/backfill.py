@@ -10,24 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.functions.sql import exprs
 from sunledger.layout import MONTH_KEY
-from sunledger.operators.archive_text import write_archives
+from sunledger.operators.archive_text import ARCHIVE_LINES, write_archives
 from sunledger.operators.jobs import rows_of_jobs
-from sunledger.operators.readings import merge_feeds
+from sunledger.operators.readings import MINUTE_KEY, READINGS_PER_TASK, merge_feeds
 from sunledger.plans.site import Site
 from sunledger.sources.folders import Folder
 from sunledger.sources.named_files import Receipts, list_files
 from sunledger.sources.text_files import read_texts
-from sunledger.workspace import stage
+from sunledger.workspace import stage, task_count
 
 _LEDGER_SCHEMA = "file_name string, n_bytes bigint, run_no int"
 _IS_LATE = "received_at > last_requested_at"
 
 
 def build_from_rows(
-    jobs: DataFrame, rows: DataFrame, site: Site, receipts: Receipts | None = None
+    jobs: DataFrame, rows: DataFrame, site: Site, receipts: Receipts | None = None, has_repeats: bool = True
 ) -> DataFrame:
-    """Write the jobs' archives from all their stored rows; return (file_name, n_bytes) of each."""
-    return write_archives(jobs, merge_feeds(rows_of_jobs(rows, jobs)), site.archives, receipts=receipts)
+    """Write the jobs' archives from all their stored rows; return (file_name, n_bytes) of each.
+
+    Rows without repeats would only grow by being aggregated before the shuffle. With ``has_repeats``
+    off they travel as they are, which changes no archive.
+    """
+    own, n_jobs = rows_of_jobs(rows, jobs), jobs.count()
+    if not has_repeats:
+        own = own.repartition(task_count(jobs.sparkSession, n_jobs * ARCHIVE_LINES / READINGS_PER_TASK), *MINUTE_KEY)
+    return write_archives(jobs, merge_feeds(own), site.archives, receipts=receipts, n_jobs=n_jobs)
 
 
 def build_as_requested(jobs: DataFrame, rows: DataFrame, site: Site) -> DataFrame:

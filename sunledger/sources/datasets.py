@@ -58,14 +58,16 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str], split_by: str | None = None
+    rows: DataFrame, path: str, partition_by: Sequence[str], split_by: str | None = None, gather: bool = True
 ) -> None:
     """Replace the partitions that occur in ``rows`` and leave all others as they are.
 
     A small partition is gathered into one file. A large one is shared among tasks by the expression
-    ``split_by`` or, without it, by its size in bytes.
+    ``split_by`` or, without it, by its size in bytes. Without ``gather`` the rows stay in their tasks.
     """
-    if split_by:
+    if not gather:
+        gathered = rows
+    elif split_by:
         gathered = rows.repartition(*partition_by, F.expr(split_by))
     else:
         gathered = rows.hint("rebalance", *partition_by)

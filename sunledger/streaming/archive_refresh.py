@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,20 +12,37 @@ from sunledger.layout import MEASURES, MONTH_KEY
 from sunledger.operators.feeds import FILE_KEY
 from sunledger.operators.jobs import jobs_from_stored_files, requested_jobs, rows_of_jobs
 from sunledger.operators.readings import first_copies, without_off_grid_times
+from sunledger.operators.skew import lookup
 from sunledger.plans.backfill import build_from_rows
 from sunledger.plans.site import Site
 from sunledger.sources.folders import Folder
 from sunledger.streaming.journal import fold_batch
 from sunledger.streaming.runner import start_batches
-from sunledger.workspace import save, stage
+from sunledger.workspace import StagedTable, stage
 
 # Years a century apart compete for one archive name, so they share a part of the table.
 _NAME_MONTH = "file_year % 100 * 100 + file_month"
 
+# A file with more rows than this in one batch consists mostly of repeats; a month has up to 44,640 minutes.
+SWOLLEN_ROWS = 90_000
+
 
 def _first_copies(rows: DataFrame) -> DataFrame:
-    firsts = first_copies(rows, MEASURES, (*FILE_KEY, "ts")).drop("n_copies")
-    return firsts.selectExpr("*", f"{_NAME_MONTH} AS part")
+    return first_copies(rows, MEASURES, ("part", *FILE_KEY, "ts")).drop("n_copies")
+
+
+def _summary(readings: DataFrame, sizes: StagedTable) -> DataFrame:
+    """A batch as rows of the table; ``sizes`` has the count of each file.
+
+    Merging drops the repeats of an ordinary file anyway. Only a swollen file, which could overload the
+    task that merges its month, is reduced to its first copies beforehand.
+    """
+    rows = readings.selectExpr(f"{_NAME_MONTH} AS part", *FILE_KEY, "ts", "line_no", *MEASURES)
+    swollen = sizes.where(f"count > {SWOLLEN_ROWS}")
+    if swollen.rows.isEmpty():
+        return rows
+    of_swollen_files = partial(lookup, rows, swollen, FILE_KEY, n_rows="count")
+    return of_swollen_files("anti").unionByName(_first_copies(of_swollen_files("semi")))
 
 
 @dataclass(frozen=True)
@@ -43,12 +61,12 @@ class ArchiveRefresh:
 
     def refresh(self, batch: DataFrame, batch_id: int) -> None:
         wanted = without_off_grid_times(rows_of_jobs(batch, requested_jobs(self.requests)))
-        summary = save(_first_copies(wanted))
-        history = fold_batch(summary, batch_id, self.folder, _first_copies)
+        sizes = stage(wanted.groupBy(*FILE_KEY).count())
+        history = fold_batch(_summary(wanted, sizes), batch_id, self.folder, _first_copies)
         if history is not None:
             jobs = jobs_from_stored_files(self.requests, history, self.templates)
-            touched = jobs.join(summary.select(*MONTH_KEY).distinct(), list(MONTH_KEY))
-            build_from_rows(stage(touched).rows, history, self.site)
+            touched = jobs.join(sizes.rows.select(*MONTH_KEY).distinct(), list(MONTH_KEY))
+            build_from_rows(stage(touched).rows, history, self.site, has_repeats=False)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         Folder(self.stream.sparkSession, self.site.archives).create()

@@ -12,9 +12,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sunledger.operators.readings import READINGS_PER_TASK
 from sunledger.sources.datasets import (
     STATION_BUCKET,
     overwrite_partitions,
@@ -24,7 +26,7 @@ from sunledger.sources.datasets import (
 )
 from sunledger.sources.folders import Folder
 from sunledger.streaming.runner import start_batches
-from sunledger.workspace import save
+from sunledger.workspace import save, task_count
 
 CELL = ("part", "bucket")
 _SEAL = "_batch_id"
@@ -32,21 +34,34 @@ _SEAL = "_batch_id"
 Step = Callable[[DataFrame], DataFrame]
 
 
+def _merged_by_cell(rows: DataFrame, n_rows: int, merge: Step) -> DataFrame:
+    """Merge rows in the same shuffle that gathers them for writing; a large cell is split between stations.
+
+    The whole cell stands in for ``part`` meanwhile, so ``merge`` finds each of its groups in one task.
+    """
+    n_tasks = task_count(rows.sparkSession, n_rows / READINGS_PER_TASK)
+    gathered = rows.withColumn("part", F.struct(*CELL)).drop("bucket").repartitionByRange(n_tasks, "part", "station")
+    return merge(gathered).selectExpr("* EXCEPT (part)", "part.*")
+
+
 def fold_batch(summary: DataFrame, batch_id: int, folder: str, merge: Step) -> DataFrame | None:
     """Merge a batch into the table below ``folder``; return the rows of the cells that it touched.
 
-    ``summary`` has the table's columns, among them station and the integer ``part``, and is read twice.
-    ``merge`` reduces such rows to one per key. Parts are days or months, so the list of cells is short.
-    An empty batch gives None.
+    ``summary`` has the table's columns, among them station and the integer ``part``, and is read three
+    times. Its rows of one part and station must be few enough for one task. ``merge`` reduces such rows to
+    one per key, grouping by part, station and any further columns. Parts are days or months, so the list
+    of cells is short. An empty batch gives None.
     """
     spark, journal, table = summary.sparkSession, f"{folder}/journal", f"{folder}/table"
     placed = summary.selectExpr("*", STATION_BUCKET)
-    cells = placed.select(*CELL).distinct().collect()
+    sizes = placed.groupBy(*CELL).count().collect()
+    cells = [Row(part=part, bucket=bucket) for part, bucket, _ in sizes]
     if not cells:
         return None
     if Folder(spark, journal).read_note(_SEAL) != str(batch_id):
-        stored = read_partitions(spark, table, placed.schema, cells).select(summary.columns)
-        replace_partitions(merge(stored.union(summary)).selectExpr("*", STATION_BUCKET), journal, CELL)
+        stored = read_partitions(spark, table, placed.schema, cells)
+        n_rows = stored.count() + sum(size["count"] for size in sizes)
+        replace_partitions(_merged_by_cell(stored.unionByName(placed), n_rows, merge), journal, CELL, gather=False)
         Folder(spark, journal).write_note(_SEAL, str(batch_id))
     current = read_partitions(spark, journal, placed.schema, cells)
     overwrite_partitions(current, table, CELL)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from sunledger.functions.clock import ON_GRID
 from sunledger.operators.intervals import merge_across_months, merge_within_months
 from sunledger.streaming.journal import LiveTable
+from sunledger.streaming.readings import BY_MONTH
 
 # Minutes of silence that a session survives.
 SESSION_GAP = 10
@@ -20,12 +21,14 @@ def reporting_sessions(solar: DataFrame, folder: str) -> LiveTable:
     """
 
     def merge(periods: DataFrame) -> DataFrame:
-        pieces = merge_within_months(periods, ["station"], SESSION_GAP, ["n_rows"])
-        return pieces.selectExpr("*", "year(first_minute) * 100 + month(first_minute) AS part")
+        return merge_within_months(periods, ["part", "station"], SESSION_GAP, ["n_rows"])
 
     def summarise(batch: DataFrame) -> DataFrame:
         minutes = batch.where(ON_GRID).groupBy("station", "ts").count()
-        return merge(minutes.selectExpr("station", "ts AS first_minute", "ts AS last_minute", "count AS n_rows"))
+        periods = minutes.selectExpr(
+            f"{BY_MONTH} AS part", "station", "ts AS first_minute", "ts AS last_minute", "count AS n_rows"
+        )
+        return merge(periods)
 
     def present(pieces: DataFrame) -> DataFrame:
         return merge_across_months(pieces, ["station"], SESSION_GAP, ["n_rows"])

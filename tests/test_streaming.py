@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sunledger.operators.rules import Limits
-from sunledger.streaming import journal, readings
+from sunledger.streaming import archive_refresh, journal, readings
 from sunledger.streaming.archive_refresh import ArchiveRefresh
 from sunledger.streaming.feed_ingest import FeedIngest
 from sunledger.streaming.runner import Inbox
@@ -169,3 +169,44 @@ def test_only_the_archives_of_touched_months_are_rewritten(spark, inbox, site):
     both = april | {"kxt0520.dat": archive_bytes(2020, 5, {may: {"glo_avg": 3, "press": 900}})}
     assert visible_files(site.archives) == both
     assert Path(site.archives, "kxt0420.dat").stat().st_mtime_ns == written_at
+
+
+def _refresh_of(inbox: Inbox, site, *months: int) -> ArchiveRefresh:
+    requests = table(inbox.spark, "archive_requests", [request(month, "KXT", 2020, month) for month in months])
+    templates = table(inbox.spark, "header_templates", [template("KXT")])
+    return ArchiveRefresh(inbox.both, requests, templates, site, site.datasets)
+
+
+def _rows_moved(spark, job) -> tuple[int, int]:
+    """Catch up; return how many rows Spark shuffled and how many it wrote to tables on the way."""
+    query = job.start()
+    query.awaitTermination()
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    # A long session forgets its skipped stages first. They moved no rows.
+    known = filter(tracker.getStageInfo, {at for done in jobs for at in done.stageIds})
+    stages = [context.statusStore().lastStageAttempt(at) for at in known]
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+
+
+def test_a_reading_is_shuffled_three_times_and_stored_twice_on_its_way_to_an_archive(spark, inbox, site):
+    minutes = {EVE - at * MINUTE: {"glo_avg": at % 900} for at in range(2000)}
+    solar = [reading("KXT", ts, at, glo_avg=float(minutes[ts]["glo_avg"])) for at, ts in enumerate(minutes)]
+    _land(inbox, solar, weather=[reading("KXT", EVE, 1)])
+    shuffled, written = _rows_moved(spark, _refresh_of(inbox, site, 4))
+    assert (shuffled // len(solar), written // len(solar)) == (3, 2)
+    assert visible_files(site.archives) == {"kxt0420.dat": archive_bytes(2020, 4, minutes)}
+
+
+def test_a_swollen_file_loses_its_repeats_before_they_meet_in_one_task(spark, inbox, site):
+    may, n_copies = EVE + 5 * MINUTE, archive_refresh.SWOLLEN_ROWS + 1
+    solar = [reading("KXT", EVE, line_no, glo_avg=float(line_no)) for line_no in range(n_copies, 0, -1)]
+    solar += [reading("KXT", may, line_no, glo_avg=float(line_no)) for line_no in (8, 7, 9)]
+    _land(inbox, solar, weather=[reading("KXT", ts, 1, press=900.0) for ts in (EVE, may)])
+    shuffled, _ = _rows_moved(spark, _refresh_of(inbox, site, 4, 5))
+    assert 0 < shuffled < 200
+    assert visible_files(site.archives) == {
+        "kxt0420.dat": archive_bytes(2020, 4, {EVE: {"glo_avg": 1, "press": 900}}),
+        "kxt0520.dat": archive_bytes(2020, 5, {may: {"glo_avg": 7, "press": 900}}),
+    }
