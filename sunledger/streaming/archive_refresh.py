@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.layout import MEASURES, MONTH_KEY
 from sunledger.operators.feeds import FILE_KEY
 from sunledger.operators.jobs import jobs_from_stored_files, requested_jobs, rows_of_jobs
-from sunledger.operators.readings import first_copies, without_off_grid_times
+from sunledger.operators.readings import MINUTE_KEY, first_copies, without_off_grid_times
 from sunledger.operators.skew import lookup
 from sunledger.plans.backfill import build_from_rows
 from sunledger.plans.site import Site
+from sunledger.sources.datasets import STATION_BUCKET
 from sunledger.sources.folders import Folder
-from sunledger.streaming.journal import fold_batch
+from sunledger.streaming.journal import cell_sizes, fold_batch, stored_rows
 from sunledger.streaming.runner import start_batches
 from sunledger.workspace import StagedTable, stage
 
@@ -27,8 +30,14 @@ _NAME_MONTH = "file_year % 100 * 100 + file_month"
 SWOLLEN_ROWS = 90_000
 
 
-def _first_copies(rows: DataFrame) -> DataFrame:
-    return first_copies(rows, MEASURES, ("part", *FILE_KEY, "ts")).drop("n_copies")
+def _first_copies(rows: DataFrame, by: Sequence[str] = ("part",)) -> DataFrame:
+    return first_copies(rows, MEASURES, (*by, *FILE_KEY, "ts")).drop("n_copies")
+
+
+def _per_cell(sizes: StagedTable) -> Counter[Row]:
+    """From the count of each file, the most rows that each cell has to merge."""
+    placed = sizes.rows.selectExpr(f"{_NAME_MONTH} AS part", STATION_BUCKET, "count")
+    return cell_sizes(placed, f"least(count, {SWOLLEN_ROWS})")
 
 
 def _summary(readings: DataFrame, sizes: StagedTable) -> DataFrame:
@@ -62,10 +71,15 @@ class ArchiveRefresh:
     def refresh(self, batch: DataFrame, batch_id: int) -> None:
         wanted = without_off_grid_times(rows_of_jobs(batch, requested_jobs(self.requests)))
         sizes = stage(wanted.groupBy(*FILE_KEY).count())
-        history = fold_batch(_summary(wanted, sizes), batch_id, self.folder, _first_copies)
+        summary = _summary(wanted, sizes).selectExpr("*", STATION_BUCKET)
+        stored = stored_rows(summary, _per_cell(sizes), batch_id, self.folder)
+        # The counts by file both size the merge and tell which months have both feeds.
+        files = stage(stored.groupBy(*FILE_KEY).count().unionByName(sizes.rows))
+        rows = stored.unionByName(summary)
+        history = fold_batch(rows, _per_cell(files), batch_id, self.folder, _first_copies, MINUTE_KEY)
         if history is not None:
-            jobs = jobs_from_stored_files(self.requests, history, self.templates)
-            touched = jobs.join(sizes.rows.select(*MONTH_KEY).distinct(), list(MONTH_KEY))
+            jobs = jobs_from_stored_files(self.requests, files.rows, self.templates)
+            touched = jobs.join(sizes.rows, list(MONTH_KEY), "semi")
             build_from_rows(stage(touched).rows, history, self.site, has_repeats=False)
 
     def start(self, every: str | None = None) -> StreamingQuery:

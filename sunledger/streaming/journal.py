@@ -9,13 +9,18 @@ untouched or the journal complete, and never counts twice. The journal keeps one
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sunledger.functions.sql import listed
 from sunledger.operators.readings import READINGS_PER_TASK
 from sunledger.sources.datasets import (
     STATION_BUCKET,
@@ -29,42 +34,68 @@ from sunledger.streaming.runner import start_batches
 from sunledger.workspace import save, task_count
 
 CELL = ("part", "bucket")
+# A small batch takes one task for this many rows, so that its cells are not cut into tiny files.
+LEAST_TASK_ROWS = 10_000
 _SEAL = "_batch_id"
+_Cell = Row(*CELL)
 
 Step = Callable[[DataFrame], DataFrame]
+# Reduces rows to one per key. It groups by the given columns, which include part, and by the rest of its key.
+Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def _merged_by_cell(rows: DataFrame, n_rows: int, merge: Step) -> DataFrame:
-    """Merge rows in the same shuffle that gathers them for writing; a large cell is split between stations.
+def cell_sizes(rows: DataFrame, weight: str = "1") -> Counter[Row]:
+    """The number of rows in each cell, where each of ``rows`` stands for ``weight`` of them."""
+    totals = rows.groupBy(*CELL).agg(F.expr(f"sum({weight})")).collect()
+    return Counter({_Cell(part, bucket): n_rows for part, bucket, n_rows in totals})
+
+
+def _is_sealed(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    return Folder(spark, f"{folder}/journal").read_note(_SEAL) == str(batch_id)
 
-    The whole cell stands in for ``part`` meanwhile, so ``merge`` finds each of its groups in one task.
-    """
-    n_tasks = task_count(rows.sparkSession, n_rows / READINGS_PER_TASK)
-    gathered = rows.withColumn("part", F.struct(*CELL)).drop("bucket").repartitionByRange(n_tasks, "part", "station")
-    return merge(gathered).selectExpr("* EXCEPT (part)", "part.*")
 
+def stored_rows(summary: DataFrame, cells: Iterable[Row], batch_id: int, folder: str) -> DataFrame:
+    """What the ``cells`` of a batch's ``summary`` hold so far. Once the batch is sealed, that is in the journal."""
+    spark = summary.sparkSession
+    source = "journal" if _is_sealed(spark, folder, batch_id) else "table"
+    return read_partitions(spark, f"{folder}/{source}", summary.schema, list(cells))
 
-def fold_batch(summary: DataFrame, batch_id: int, folder: str, merge: Step) -> DataFrame | None:
+
+def _merged_by_cell(rows: DataFrame, sizes: Counter[Row], merge: Merge, split_by: Sequence[str]) -> DataFrame:
+    """Merge rows in the same shuffle that gathers them for writing.
+
+    The cells are laid end to end and cut into tasks of equal size; a row's place within its cell is a hash
+    of ``split_by``. Partitioning by range would read all rows once more, only to estimate the ``sizes``.
+    """
+    spark, n_rows = rows.sparkSession, sizes.total()
+    n_tasks = min(task_count(spark, n_rows / READINGS_PER_TASK), math.ceil(n_rows / LEAST_TASK_ROWS))
+    cells = sorted(sizes)
+    starts = accumulate((sizes[cell] for cell in cells), initial=0)
+    spans = [cell.asDict() | {"cell_start": start, "cell_size": sizes[cell]} for cell, start in zip(cells, starts)]
+    spanned = rows.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(spans))), list(CELL), "left")
+    place = f"cell_start + pmod(xxhash64({listed(split_by)}), cell_size)"
+    dealt = spanned.selectExpr(*rows.columns, f"int(({place}) DIV {math.ceil(n_rows / n_tasks)}) AS task")
+    return merge(dealt.repartitionById(n_tasks, "task"), ("task", *CELL)).drop("task")
+
+
+def fold_batch(
+    rows: DataFrame, sizes: Counter[Row], batch_id: int, folder: str, merge: Merge, split_by: Sequence[str]
+) -> DataFrame | None:
     """Merge a batch into the table below ``folder``; return the rows of the cells that it touched.
 
-    ``summary`` has the table's columns, among them station and the integer ``part``, and is read three
-    times. Its rows of one part and station must be few enough for one task. ``merge`` reduces such rows to
-    one per key, grouping by part, station and any further columns. Parts are days or months, so the list
-    of cells is short. An empty batch gives None.
+    ``rows`` are the batch's summary and its :func:`stored_rows`, and are read once. They have the table's
+    columns, among them the integers ``part`` and ``bucket``, and ``sizes`` says roughly how many each cell has.
+    ``split_by`` are columns of the key; rows that agree in them must be few enough for one task. Parts are
+    days or months, so the list of cells is short. An empty batch gives None.
     """
-    spark, journal, table = summary.sparkSession, f"{folder}/journal", f"{folder}/table"
-    placed = summary.selectExpr("*", STATION_BUCKET)
-    sizes = placed.groupBy(*CELL).count().collect()
-    cells = [Row(part=part, bucket=bucket) for part, bucket, _ in sizes]
-    if not cells:
+    if not sizes:
         return None
-    if Folder(spark, journal).read_note(_SEAL) != str(batch_id):
-        stored = read_partitions(spark, table, placed.schema, cells)
-        n_rows = stored.count() + sum(size["count"] for size in sizes)
-        replace_partitions(_merged_by_cell(stored.unionByName(placed), n_rows, merge), journal, CELL, gather=False)
+    spark, journal = rows.sparkSession, f"{folder}/journal"
+    if not _is_sealed(spark, folder, batch_id):
+        replace_partitions(_merged_by_cell(rows, sizes, merge, split_by), journal, CELL, gather=False)
         Folder(spark, journal).write_note(_SEAL, str(batch_id))
-    current = read_partitions(spark, journal, placed.schema, cells)
-    overwrite_partitions(current, table, CELL)
+    current = read_partitions(spark, journal, rows.schema, list(sizes))
+    overwrite_partitions(current, f"{folder}/table", CELL)
     return current
 
 
@@ -73,17 +104,22 @@ class LiveTable:
     """A Parquet table below ``folder`` that follows a ``stream``.
 
     ``summarise`` turns a batch into rows of the table, ``merge`` combines such rows, and ``present``
-    is applied to the stored table whenever it is read.
+    is applied to the stored table whenever it is read. Tasks share a large cell by the keys in ``split_by``.
     """
 
     stream: DataFrame
     folder: str
     summarise: Step
-    merge: Step
+    merge: Merge
     present: Step = lambda rows: rows
+    split_by: Sequence[str] = ("station",)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        fold_batch(save(self.summarise(batch)), batch_id, self.folder, self.merge)
+        summary = save(self.summarise(batch)).selectExpr("*", STATION_BUCKET)
+        sizes = cell_sizes(summary)
+        stored = stored_rows(summary, sizes, batch_id, self.folder)
+        sizes += cell_sizes(stored)
+        fold_batch(stored.unionByName(summary), sizes, batch_id, self.folder, self.merge, self.split_by)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         return start_batches(self.stream, self.update, self.folder, every)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from sunledger.functions.clock import HOUR_START, ON_GRID
@@ -32,19 +34,19 @@ def clean_weather(weather: DataFrame, folder: str, part: str = BY_DAY) -> LiveTa
     def summarise(batch: DataFrame) -> DataFrame:
         return kept_rows(batch, WEATHER).selectExpr(*shown, f"{part} AS part")
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("part", *MINUTE_KEY).agg(
+    def merge(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*by, *MINUTE_KEY).agg(
             *exprs(*_lowest_line("line_no", WEATHER), "sum(n_copies) AS n_copies")
         )
 
-    return LiveTable(weather, folder, summarise, merge)
+    return LiveTable(weather, folder, summarise, merge, split_by=MINUTE_KEY)
 
 
 def joined_feeds(rows: DataFrame, folder: str, part: str = BY_DAY) -> LiveTable:
     """One row per station-minute of either feed, with the kept solar means and weather values."""
 
-    def merge(sides: DataFrame) -> DataFrame:
-        return sides.groupBy("part", *MINUTE_KEY).agg(
+    def merge(sides: DataFrame, by: Sequence[str]) -> DataFrame:
+        return sides.groupBy(*by, *MINUTE_KEY).agg(
             *exprs(*_lowest_line("solar_line_no", SOLAR_MEANS), *_lowest_line("weather_line_no", WEATHER))
         )
 
@@ -56,17 +58,17 @@ def joined_feeds(rows: DataFrame, folder: str, part: str = BY_DAY) -> LiveTable:
             "IF(feed = 'MD', line_no, NULL) AS weather_line_no",
             *(f"{nan_as_null(measure)} AS {measure}" for measure in SOLAR_MEANS + WEATHER),
         )
-        return merge(sides)
+        return merge(sides, ["part"])
 
-    return LiveTable(rows, folder, summarise, merge)
+    return LiveTable(rows, folder, summarise, merge, split_by=MINUTE_KEY)
 
 
 def hourly_quality(solar: DataFrame, limits: Limits, folder: str, part: str = BY_DAY) -> LiveTable:
     """Per station and hour: all rows with a time, the incomplete and invalid ones, and an alert."""
     incomplete = any_of(f"{measure} IS NULL OR isnan({measure})" for measure in SOLAR)
 
-    def merge(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("part", "station", "hour_start").agg(
+    def merge(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+        totals = counts.groupBy(*by, "station", "hour_start").agg(
             *exprs(*(f"sum({name}) AS {name}" for name in ("n_rows", "n_incomplete", "n_invalid")))
         )
         return totals.selectExpr("*", f"{ALERT_ONE_IN} * n_invalid > n_rows AS alert")
@@ -80,6 +82,6 @@ def hourly_quality(solar: DataFrame, limits: Limits, folder: str, part: str = BY
             f"IF({incomplete}, 1, 0) AS n_incomplete",
             f"IF({any_of(map(limits.broken, SOLAR))}, 1, 0) AS n_invalid",
         )
-        return merge(counts)
+        return merge(counts, ["part"])
 
     return LiveTable(solar, folder, summarise, merge)

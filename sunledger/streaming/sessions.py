@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from sunledger.functions.clock import ON_GRID
@@ -20,15 +22,15 @@ def reporting_sessions(solar: DataFrame, folder: str) -> LiveTable:
     Reading the table joins the pieces.
     """
 
-    def merge(periods: DataFrame) -> DataFrame:
-        return merge_within_months(periods, ["part", "station"], SESSION_GAP, ["n_rows"])
+    def merge(periods: DataFrame, by: Sequence[str]) -> DataFrame:
+        return merge_within_months(periods, [*by, "station"], SESSION_GAP, ["n_rows"])
 
     def summarise(batch: DataFrame) -> DataFrame:
         minutes = batch.where(ON_GRID).groupBy("station", "ts").count()
         periods = minutes.selectExpr(
             f"{BY_MONTH} AS part", "station", "ts AS first_minute", "ts AS last_minute", "count AS n_rows"
         )
-        return merge(periods)
+        return merge(periods, ["part"])
 
     def present(pieces: DataFrame) -> DataFrame:
         return merge_across_months(pieces, ["station"], SESSION_GAP, ["n_rows"])

@@ -177,8 +177,8 @@ def _refresh_of(inbox: Inbox, site, *months: int) -> ArchiveRefresh:
     return ArchiveRefresh(inbox.both, requests, templates, site, site.datasets)
 
 
-def _rows_moved(spark, job) -> tuple[int, int]:
-    """Catch up; return how many rows Spark shuffled and how many it wrote to tables on the way."""
+def _stages_run(spark, job) -> list:
+    """Catch up; return the metrics of the stages that this took."""
     query = job.start()
     query.awaitTermination()
     tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
@@ -186,7 +186,17 @@ def _rows_moved(spark, job) -> tuple[int, int]:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
     # A long session forgets its skipped stages first. They moved no rows.
     known = filter(tracker.getStageInfo, {at for done in jobs for at in done.stageIds})
-    stages = [context.statusStore().lastStageAttempt(at) for at in known]
+    return [context.statusStore().lastStageAttempt(at) for at in known]
+
+
+def _rows_read(spark, job) -> int:
+    """Catch up; return how many rows Spark read from files on the way."""
+    return sum(stage.inputRecords() for stage in _stages_run(spark, job))
+
+
+def _rows_moved(spark, job) -> tuple[int, int]:
+    """Catch up; return how many rows Spark shuffled and how many it wrote to tables on the way."""
+    stages = _stages_run(spark, job)
     return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
 
 
@@ -210,3 +220,38 @@ def test_a_swollen_file_loses_its_repeats_before_they_meet_in_one_task(spark, in
         "kxt0420.dat": archive_bytes(2020, 4, {EVE: {"glo_avg": 1, "press": 900}}),
         "kxt0520.dat": archive_bytes(2020, 5, {may: {"glo_avg": 7, "press": 900}}),
     }
+
+
+def test_a_reading_is_read_four_times_on_its_way_to_an_archive(spark, inbox, site):
+    solar = [reading("KXT", EVE - at * MINUTE, at, glo_avg=1.0) for at in range(2000)]
+    _land(inbox, solar, weather=[reading("KXT", EVE, 1)])
+    # It is counted, merged, copied from the journal and printed.
+    assert _rows_read(spark, _refresh_of(inbox, site, 4)) // len(solar) == 4
+
+
+def test_files_of_earlier_batches_still_complete_a_month_and_win_its_name(spark, inbox, site, monkeypatch):
+    old = EVE.replace(year=1920)
+    requests = table(spark, "archive_requests", [request(1, "KXT", 1920, 4), *[request(2, "KXT", 2020, 4)] * 2])
+    job = ArchiveRefresh(inbox.both, requests, table(spark, "header_templates", [template("KXT")]), site, site.datasets)
+    _land(inbox, solar=[reading("KXT", EVE, 1) | {key: None} for key in ("station", "file_year", "file_month")])
+    _catch_up(job)
+    _land(inbox, weather=[reading("KXT", EVE, 1) | {"ts": None}])
+    _catch_up(job)
+    assert visible_files(site.archives) == {}
+
+    _land(inbox, solar=[reading("KXT", EVE, 2, glo_avg=2.0)] * 2 + [reading("KXT", EVE, None, glo_avg=9.0)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(journal, "overwrite_partitions", None)
+        _catch_up(job)
+    _catch_up(job)
+    _land(inbox, solar=[reading("KXT", old, 1, glo_avg=5.0)], weather=[reading("KXT", old, 1)])
+    _catch_up(job)
+    assert visible_files(site.archives) == {"kxt0420.dat": archive_bytes(2020, 4, {EVE: {"glo_avg": 2}})}
+
+
+def test_a_large_cell_is_shared_evenly_between_tasks(spark, inbox, site):
+    n_minutes = 3 * journal.LEAST_TASK_ROWS
+    _land(inbox, weather=[reading("KXT", EVE - at * MINUTE, at) for at in range(n_minutes)])
+    _catch_up(readings.clean_weather(inbox.weather, site.datasets, readings.BY_MONTH))
+    files = spark.read.parquet(f"{site.datasets}/journal").groupBy("_metadata.file_path").count()
+    assert [size for (size,) in rows_of(files, "count")] == pytest.approx([n_minutes / 3] * 3, rel=0.05)
