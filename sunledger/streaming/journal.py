@@ -16,14 +16,15 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sunledger.functions.sql import listed
+from sunledger.functions.sql import exprs, listed
 from sunledger.operators.readings import READINGS_PER_TASK
 from sunledger.sources.datasets import (
     STATION_BUCKET,
+    STATION_BUCKETS,
     overwrite_partitions,
     read_dataset,
     read_partitions,
@@ -36,7 +37,10 @@ from sunledger.workspace import save, task_count
 CELL = ("part", "bucket")
 # A small batch takes one task for this many rows, so that its cells are not cut into tiny files.
 LEAST_TASK_ROWS = 10_000
+# The most values that approx_top_k can track. Up to this many distinct ones, its counts are exact.
+TRACKED_CELLS = 1_000_000
 _SEAL = "_batch_id"
+_SPANS = "part int, bucket int, cell_start bigint, cell_size bigint"
 _Cell = Row(*CELL)
 
 Step = Callable[[DataFrame], DataFrame]
@@ -50,6 +54,17 @@ def cell_sizes(rows: DataFrame, weight: str = "1") -> Counter[Row]:
     return Counter({_Cell(part, bucket): n_rows for part, bucket, n_rows in totals})
 
 
+def _saved_with_sizes(summary: DataFrame) -> tuple[DataFrame, Counter[Row]]:
+    """Save a batch's summary, and take its :func:`cell_sizes` on the way instead of reading it back."""
+    seen = Observation()
+    cells = f"approx_top_k(bigint(part) * {STATION_BUCKETS} + bucket, {TRACKED_CELLS}, {TRACKED_CELLS}) AS cells"
+    saved = save(summary.observe(seen, *exprs(cells, "size(collect_set(part)) AS n_parts")))
+    totals = seen.get
+    if totals["n_parts"] * STATION_BUCKETS > TRACKED_CELLS:
+        return saved, cell_sizes(saved)
+    return saved, Counter({_Cell(*divmod(number, STATION_BUCKETS)): n_rows for number, n_rows in totals["cells"]})
+
+
 def _is_sealed(spark: SparkSession, folder: str, batch_id: int) -> bool:
     return Folder(spark, f"{folder}/journal").read_note(_SEAL) == str(batch_id)
 
@@ -72,7 +87,7 @@ def _merged_by_cell(rows: DataFrame, sizes: Counter[Row], merge: Merge, split_by
     cells = sorted(sizes)
     starts = accumulate((sizes[cell] for cell in cells), initial=0)
     spans = [cell.asDict() | {"cell_start": start, "cell_size": sizes[cell]} for cell, start in zip(cells, starts)]
-    spanned = rows.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(spans))), list(CELL), "left")
+    spanned = rows.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(spans), _SPANS)), list(CELL), "left")
     place = f"cell_start + pmod(xxhash64({listed(split_by)}), cell_size)"
     dealt = spanned.selectExpr(*rows.columns, f"int(({place}) DIV {math.ceil(n_rows / n_tasks)}) AS task")
     return merge(dealt.repartitionById(n_tasks, "task"), ("task", *CELL)).drop("task")
@@ -115,8 +130,7 @@ class LiveTable:
     split_by: Sequence[str] = ("station",)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        summary = save(self.summarise(batch)).selectExpr("*", STATION_BUCKET)
-        sizes = cell_sizes(summary)
+        summary, sizes = _saved_with_sizes(self.summarise(batch).selectExpr("*", STATION_BUCKET))
         stored = stored_rows(summary, sizes, batch_id, self.folder)
         sizes += cell_sizes(stored)
         fold_batch(stored.unionByName(summary), sizes, batch_id, self.folder, self.merge, self.split_by)

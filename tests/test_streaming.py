@@ -255,3 +255,26 @@ def test_a_large_cell_is_shared_evenly_between_tasks(spark, inbox, site):
     _catch_up(readings.clean_weather(inbox.weather, site.datasets, readings.BY_MONTH))
     files = spark.read.parquet(f"{site.datasets}/journal").groupBy("_metadata.file_path").count()
     assert [size for (size,) in rows_of(files, "count")] == pytest.approx([n_minutes / 3] * 3, rel=0.05)
+
+
+def test_a_joined_minute_is_read_only_to_be_merged_and_copied(spark, inbox, site):
+    both = [reading("KXT", EVE - at * MINUTE, at) for at in range(2000)]
+    _land(inbox, solar=both, weather=both)
+    n_readings, n_minutes = 2 * len(both), len(both)
+    assert _rows_read(spark, readings.joined_feeds(inbox.both, site.datasets)) == n_readings + 2 * n_minutes
+
+
+@pytest.mark.parametrize("tracked_cells", [journal.TRACKED_CELLS, 1])
+def test_joined_feeds_take_empty_batches_repeats_and_null_keys(inbox, site, monkeypatch, tracked_cells):
+    monkeypatch.setattr(journal, "TRACKED_CELLS", tracked_cells)
+    live, may = readings.joined_feeds(inbox.both, site.datasets), EVE + 5 * MINUTE
+    _land(inbox, solar=[reading("KXT", EVE, 1) | {key: None} for key in ("ts", "file_year", "file_month")])
+    _catch_up(live)
+    assert live.read().isEmpty()
+
+    _land(inbox, solar=[reading(None, EVE, 5, glo_avg=5.0), reading("KXT", may, 6, glo_avg=float("nan"))] * 2)
+    _catch_up(live)
+    _land(inbox, weather=[reading(None, EVE, 7, press=7.0), reading("KXT", may, None, press=8.0)])
+    _catch_up(live)
+    shown = live.read().orderBy("ts").select("station", "ts", "solar_line_no", "glo_avg", "weather_line_no", "press")
+    assert shown.collect() == [(None, EVE, 5, 5.0, 7, 7.0), ("KXT", may, 6, None, None, None)]
