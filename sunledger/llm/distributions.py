secret_spans: grade tokens and decoys without a Python call for each

Symptom: The secret scan spent 93% of its CPU in Python workers.
Evidence: Over 0.51 GB it took 788 CPU seconds a GB. A profile shows a third in five erfc calls per decoy, and most of the rest in cutting tokens and their 20 decoys into strings and joining them again.
Fix: Tokens and decoys stay NumPy arrays from the word splitter to the result. Tails are interpolated, and worked out exactly wherever that could change a grade, so the evidence is the same.
Effect: at 0.6 GB of input CPU 1331 -> 662 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 101 -> 47 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 12001 -> 4552 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 8.29 GB, longest task 272 -> 95 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 316 -> 253 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,21 +3,44 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import cache
 from statistics import NormalDist
 
 import numpy as np
 from numpy.typing import ArrayLike
 
+Tail = Callable[[ArrayLike], np.ndarray]
+
+# The table of tails has this many steps per unit of z. At the end of its reach the tail is below 1e-299.
+_STEPS, _REACH = 512, 37
+
 
 def normal_tail(z: ArrayLike) -> np.ndarray:
     """The probability that a standard normal value exceeds ``z``."""
     return np.vectorize(math.erfc, otypes=[float])(np.asarray(z) / math.sqrt(2)) / 2
 
 
-def chi_squared_tail(value: ArrayLike, degrees: ArrayLike) -> np.ndarray:
-    """The probability that a chi-squared value exceeds ``value``."""
+@cache
+def _log_tails() -> np.ndarray:
+    return np.log(normal_tail(np.arange(-_REACH * _STEPS, _REACH * _STEPS + 2) / _STEPS))
+
+
+def rough_normal_tail(z: ArrayLike) -> np.ndarray:
+    """The :func:`normal_tail` to six digits, without a Python call for each value.
+
+    Its logarithm has a curvature below 1, so interpolating that errs by less than 1 / (8 * steps ** 2).
+    """
+    logs, places = _log_tails(), (np.clip(z, -_REACH, _REACH) + _REACH) * _STEPS
+    below = places.astype(np.int64)
+    lower, upper = logs.take(below), logs.take(below + 1)
+    return np.exp(lower + (upper - lower) * (places - below))
+
+
+def chi_squared_tail(value: ArrayLike, degrees: ArrayLike, tail: Tail = normal_tail) -> np.ndarray:
+    """The probability that a chi-squared value exceeds ``value``, by way of a normal ``tail``."""
     variance = 2 / (9 * np.asarray(degrees))
-    return normal_tail((np.cbrt(np.divide(value, degrees)) - 1 + variance) / np.sqrt(variance))
+    return tail((np.cbrt(np.divide(value, degrees)) - 1 + variance) / np.sqrt(variance))
 
 
 def chi_squared_limit(tail: float, degrees: int) -> float:

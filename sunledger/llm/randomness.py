@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 from string import ascii_lowercase, ascii_uppercase, digits
+from typing import NamedTuple
 
 import numpy as np
 
-from sunledger.llm.distributions import chi_squared_tail, normal_tail
-from sunledger.llm.words import ragged
+from sunledger.llm.distributions import Tail, chi_squared_tail, normal_tail
 
 _BASE62 = digits + ascii_uppercase + ascii_lowercase
 
@@ -25,77 +26,103 @@ ENCODINGS = {
     "mixed": _BASE62 + "+/-_",
 }
 
+# By ASCII code: a character's place in each alphabet, and one bit for each alphabet that has it.
+_SYMBOLS = {alphabet: np.array([alphabet.find(chr(code)) for code in range(128)]) for alphabet in ENCODINGS.values()}
+_FITS = sum((symbols >= 0) << at for at, symbols in enumerate(_SYMBOLS.values())).astype(np.int16)
+
+
+class Tokens(NamedTuple):
+    """Tokens laid end to end: the ASCII codes of all their characters, and the length of each."""
+
+    characters: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: Sequence[str]) -> Tokens:
+        return cls(np.frombuffer("".join(tokens).encode(), np.uint8), np.fromiter(map(len, tokens), np.int64))
+
+    def where(self, is_chosen: np.ndarray) -> Tokens:
+        return Tokens(self.characters[np.repeat(is_chosen, self.lengths)], self.lengths[is_chosen])
+
 
 def _character_class(character: str) -> int:
     return 0 if not character.isalpha() else 1 + character.isupper() + 2 * (character.lower() in "aeiou")
 
 
-def _symbol_uniformity(counts: np.ndarray) -> np.ndarray:
+@cache
+def _class_members(alphabet: str) -> np.ndarray:
+    """One row for each class of characters, with a 1 for each of its symbols."""
+    classes = [_character_class(character) for character in alphabet]
+    return np.equal.outer(np.unique(classes), classes).astype(float)
+
+
+def _symbol_uniformity(counts: np.ndarray, n: np.ndarray, tail: Tail) -> np.ndarray:
     """Pearson's test over the whole alphabet.
 
     Tokens are too short for the usual limit law, so the statistic is compared with a chi-squared
     distribution that is shifted and scaled to its exact first three moments at that length.
     """
-    n, k = counts.sum(axis=1).astype(float), counts.shape[1]
-    statistic = k / n * np.square(counts, dtype=float).sum(axis=1) - n
+    k = counts.shape[1]
+    statistic = k / n * np.vecdot(counts, counts) - n
     variance, third = 2 * (k - 1) * (n - 1) / n, 4 * (k - 1) * (n - 1) * (k + 2 * n - 6) / n**2
     scale, degrees = third / (4 * variance), 8 * variance**3 / third**2
-    return chi_squared_tail((statistic - (k - 1)) / scale + degrees, degrees)
+    return chi_squared_tail((statistic - (k - 1)) / scale + degrees, degrees, tail)
 
 
-def _class_uniformity(counts: np.ndarray, alphabet: str) -> np.ndarray:
+def _class_uniformity(counts: np.ndarray, n: np.ndarray, alphabet: str, tail: Tail) -> np.ndarray:
     """Pearson's test over digits, vowels and consonants by case, which tells words from keys sooner."""
-    _, classes = np.unique([_character_class(character) for character in alphabet], return_inverse=True)
-    members = np.eye(classes.max() + 1)[classes]
-    expected = np.outer(counts.sum(axis=1), members.mean(axis=0))
-    return chi_squared_tail(((counts @ members - expected) ** 2 / expected).sum(axis=1), classes.max())
+    members = _class_members(alphabet)
+    expected = np.outer(members.mean(axis=1), n)
+    return chi_squared_tail(((members @ counts.T - expected) ** 2 / expected).sum(axis=0), len(members) - 1, tail)
 
 
-def _runs(is_high: np.ndarray, owners: np.ndarray, n: np.ndarray) -> np.ndarray:
+def _runs(is_high: np.ndarray, starts: np.ndarray, n: np.ndarray, tail: Tail) -> np.ndarray:
     """The Wald-Wolfowitz test on runs of symbols from the lower and the upper half of the alphabet."""
-    opens_run = np.append(True, (is_high[1:] != is_high[:-1]) | (owners[1:] != owners[:-1]))
-    n_high = np.bincount(owners, is_high)
+    opens_run = np.append(True, is_high[1:] != is_high[:-1])
+    opens_run[starts] = True
+    n_high = np.add.reduceat(is_high, starts)
     mean = 1 + 2 * n_high * (n - n_high) / n
     deviation = np.sqrt(np.maximum((mean - 1) * (mean - 2) / (n - 1), 1e-9))
-    return 2 * normal_tail(np.maximum(abs(np.bincount(owners, opens_run) - mean) - 0.5, 0) / deviation)
+    return 2 * tail(np.maximum(abs(np.add.reduceat(opens_run, starts) - mean) - 0.5, 0) / deviation)
 
 
-def _serial_correlation(symbols: np.ndarray, owners: np.ndarray, n: np.ndarray) -> np.ndarray:
+def _serial_correlation(
+    symbols: np.ndarray, owners: np.ndarray, starts: np.ndarray, n: np.ndarray, tail: Tail
+) -> np.ndarray:
     """The correlation of each symbol with the next, which is near -1/n with variance 1/n."""
-    offsets = symbols - (np.bincount(owners, symbols) / n)[owners]
-    products = np.append(0, offsets[1:] * offsets[:-1] * (owners[1:] == owners[:-1]))
+    offsets = symbols - (np.add.reduceat(symbols, starts) / n).take(owners)
+    products = np.append(0, offsets[1:] * offsets[:-1])
+    products[starts] = 0
     correlation = np.bincount(owners, products) / np.maximum(np.bincount(owners, offsets**2), 1e-9)
-    return 2 * normal_tail(abs(correlation + 1 / n) * np.sqrt(n))
+    return 2 * tail(abs(correlation + 1 / n) * np.sqrt(n))
 
 
-def _combined(characters: np.ndarray, lengths: np.ndarray, alphabet: str) -> np.ndarray:
-    k, (owners, _) = len(alphabet), ragged(lengths)
-    symbols = np.array([alphabet.find(chr(code)) for code in range(128)])[characters]
-    counts = np.bincount(owners * k + symbols, minlength=len(lengths) * k).reshape(-1, k)
+def _combined(tokens: Tokens, alphabet: str, tail: Tail) -> np.ndarray:
+    characters, lengths = tokens
+    k, owners, starts = len(alphabet), np.repeat(np.arange(len(lengths)), lengths), np.cumsum(lengths) - lengths
+    symbols = _SYMBOLS[alphabet].take(characters)
+    counts = np.bincount(owners * k + symbols, np.ones(len(symbols)), len(lengths) * k).reshape(-1, k)
+    n = lengths.astype(float)
     tests = [
-        _symbol_uniformity(counts),
-        _class_uniformity(counts, alphabet),
-        _runs(symbols >= k / 2, owners, lengths),
-        _serial_correlation(symbols, owners, lengths),
+        _symbol_uniformity(counts, n, tail),
+        _class_uniformity(counts, n, alphabet, tail),
+        _runs(symbols >= k / 2, starts, n, tail),
+        _serial_correlation(symbols, owners, starts, n, tail),
     ]
-    return chi_squared_tail(-2 * np.log(np.maximum(tests, 1e-300)).sum(axis=0), 2 * len(tests))
+    return chi_squared_tail(-2 * np.log(np.maximum(tests, 1e-300)).sum(axis=0), 2 * len(tests), tail)
 
 
-def battery(tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def battery(tokens: Tokens | Sequence[str], tail: Tail = normal_tail) -> tuple[np.ndarray, np.ndarray]:
     """Each token's place in ``ENCODINGS``, and the p-value of its being uniformly random in it.
 
     The tests are combined by Fisher's method. Random tokens get p-values spread over 0 to 1; words,
     counters and repeats get tiny ones. Tokens have two or more characters of the last alphabet.
     """
-    lengths = np.array([len(token) for token in tokens], np.int64)
-    encodings, p_values = np.zeros(len(tokens), np.int64), np.zeros(len(tokens))
-    if tokens:
-        characters = np.frombuffer("".join(tokens).encode(), np.uint8)
-        alphabets = list(ENCODINGS.values())
-        fits = np.array([sum((chr(code) in a) << at for at, a in enumerate(alphabets)) for code in range(128)])
-        fitting = np.bitwise_and.reduceat(fits[characters], np.cumsum(lengths) - lengths)
-        encodings = np.log2(fitting & -fitting).astype(np.int64)
-        for encoding in set(encodings.tolist()):
-            own = encodings == encoding
-            p_values[own] = _combined(characters[np.repeat(own, lengths)], lengths[own], alphabets[encoding])
+    tokens = tokens if isinstance(tokens, Tokens) else Tokens.of(tokens)
+    characters, lengths = tokens
+    fitting = np.bitwise_and.reduceat(_FITS.take(characters), np.cumsum(lengths) - lengths).astype(np.int64)
+    encodings, p_values = np.log2(fitting & -fitting).astype(np.int64), np.zeros(len(lengths))
+    for encoding, alphabet in enumerate(ENCODINGS.values()):
+        if (own := encodings == encoding).any():
+            p_values[own] = _combined(tokens.where(own), alphabet, tail)
     return encodings, p_values

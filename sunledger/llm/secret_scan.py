@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.sql import constant, double, exprs, literal, over, string_array
 from sunledger.llm import packets
-from sunledger.llm.randomness import ENCODINGS, battery
+from sunledger.llm.distributions import rough_normal_tail
+from sunledger.llm.randomness import ENCODINGS, Tokens, battery
 from sunledger.llm.rows import unwrapped, wrapped
-from sunledger.llm.words import per_text, ragged
+from sunledger.llm.words import Words, per_text, ragged
 
 # Each known kind: its pattern, whose last group is the secret, and the secret's least length.
 PATTERNS = {
@@ -46,12 +47,13 @@ CLASSES_PER_OCTAVE = 3
 SHORT_CLASSES = math.ceil(CLASSES_PER_OCTAVE * math.log2(LONG_TOKEN / MIN_TOKEN))
 LENGTH_CLASSES = SHORT_CLASSES + 12
 
-_TOKEN_CHARACTERS = "A-Za-z0-9+/_-"
-_TOKEN = f"[{_TOKEN_CHARACTERS}]{{{MIN_TOKEN},}}"
-# Short dates and numbers would pass for hex keys, and no decoy made of words would show that.
-_NUMBER = re.compile(f"[^A-Za-z]{{1,{LONG_TOKEN - 1}}}")
-_NAME = re.compile(f"[^0-9]{{1,{LONG_TOKEN - 1}}}")
-_NOT_IN_TOKENS = bytes(code for code in range(128) if chr(code) not in ENCODINGS["mixed"])
+_TOKEN = f"[A-Za-z0-9+/_-]{{{MIN_TOKEN},}}"
+# Rough tails move a grade by less than a third of this.
+_GRADE_MARGIN = 1e-4
+# A token's span takes in up to this many "=" behind it.
+_MAX_PADDING = 2
+# The spelling in which every character that cannot be in a token separates words.
+_IN_TOKENS = bytes(code if chr(code) in ENCODINGS["mixed"] else ord(" ") for code in range(256))
 _GRADED = {"stratum": pa.int32(), "grade": pa.int32()}
 _RANGE = {"start": pa.int64(), "end": pa.int64()}
 _EVIDENCE = pa.struct(
@@ -69,81 +71,112 @@ def _matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
         yield at, texts[at].as_buffer().to_pybytes().decode(errors="replace")
 
 
-def _graded(tokens: list[str]) -> np.ndarray:
-    """The tokens that pass the battery, in three rows: place, stratum of encoding and length, and grade."""
-    encodings, p_values = battery(tokens)
+def _grades(p_values: np.ndarray) -> np.ndarray:
+    return GRADES_PER_DECADE * np.log10(p_values / MIN_P_VALUE)
+
+
+def _graded(tokens: Tokens) -> np.ndarray:
+    """The tokens that pass the battery, in three rows: place, stratum of encoding and length, and grade.
+
+    Only whole grades count, so exact tails are needed just for the few tokens at the border between two.
+    """
+    encodings, p_values = battery(tokens, rough_normal_tail)
+    rough = _grades(p_values)
+    if (at_border := abs(rough - rough.round()) < _GRADE_MARGIN).any():
+        _, p_values[at_border] = battery(tokens.where(at_border))
     at = np.flatnonzero(p_values >= MIN_P_VALUE)
-    steps = np.floor(CLASSES_PER_OCTAVE * np.log2(np.fromiter(map(len, tokens), np.int64)[at] / LONG_TOKEN))
+    steps = np.floor(CLASSES_PER_OCTAVE * np.log2(tokens.lengths[at] / LONG_TOKEN))
     length_classes = np.minimum(SHORT_CLASSES + steps, LENGTH_CLASSES - 1)
-    grades = GRADES_PER_DECADE * np.log10(p_values[at] / MIN_P_VALUE)
-    return np.vstack([at, encodings[at] * LENGTH_CLASSES + length_classes, grades]).astype(np.int64)
+    return np.vstack([at, encodings[at] * LENGTH_CLASSES + length_classes, _grades(p_values[at])]).astype(np.int64)
 
 
-def _ordinary(text: str, tokens: list[re.Match]) -> tuple[str, list[tuple[int, int]]]:
-    """A text's words run together without its long tokens, and each token's place and length in that."""
-    pieces, places, done, n_kept = [], [], 0, 0
+def _words(texts: pa.Array) -> Words:
+    """The stretches of token characters in the texts that have a token, with places that count code points."""
+    in_ascii = [b""] * len(texts)
+    for at, text in _matching(texts, _TOKEN):
+        in_ascii[at] = text.encode("ascii", "replace")
+    return Words(pa.array(in_ascii, pa.binary()), _IN_TOKENS)
+
 
-    def squeezed(gap: str) -> str:
-        return gap.encode("ascii", "ignore").translate(None, _NOT_IN_TOKENS).decode()
+def _spelled(words: Words, chosen: np.ndarray) -> Tokens:
+    """The characters of the words with the ``chosen`` numbers."""
+    lengths = words.ends[chosen] - words.starts[chosen]
+    owners, steps = ragged(lengths)
+    return Tokens(np.frombuffer(words.data, np.uint8)[words.starts[chosen][owners] + steps], lengths)
 
-    for token in tokens:
-        before, own = squeezed(text[done : token.start()]), token[1] if len(token[1]) < LONG_TOKEN else ""
-        pieces += [before, own]
-        places.append((n_kept + len(before), len(own)))
-        done, n_kept = token.end(), n_kept + len(before) + len(own)
-    return "".join([*pieces, squeezed(text[done:])]), places
 
+def _is_short_without(tokens: Tokens, is_of_kind: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Whether each token is short and has no character of some kind."""
+    characters, lengths = tokens
+    has_one = np.logical_or.reduceat(is_of_kind(characters.view("S1")), np.cumsum(lengths) - lengths)
+    return (lengths < LONG_TOKEN) & ~has_one
 
-def _decoys(words: str, tokens: list[str], sources: np.ndarray) -> Iterator[list[str]]:
-    """For each draw, a stretch of ``words`` as long as each token, which skips the token itself.
 
+def _ordinary(words: Words) -> tuple[bytes, np.ndarray]:
+    """The words run together without the long tokens. Word i covers ``bounds[i]:bounds[i + 1]`` in that."""
+    lengths = words.ends - words.starts
+    is_long = lengths >= LONG_TOKEN
+    gaps = map(slice, [0, *words.ends[is_long].tolist()], [*words.starts[is_long].tolist(), None])
+    bounds = np.cumsum(np.append(0, np.where(is_long, 0, lengths)), dtype=np.int32)
+    return b"".join(words.data[gap] for gap in gaps).translate(None, b" "), bounds
+
+
+def _decoys(words: Words, found: np.ndarray, texts: np.ndarray) -> Iterator[tuple[np.ndarray, Tokens]]:
+    """For each draw, the decoys' texts and the decoys of the words ``found`` in those ``texts``.
+
+    A decoy is a stretch of its text's ordinary words, as long as its token, which skips the token itself.
     The decoy of a short word or name takes its case and separators, so that both fall in one stratum.
     """
-    firsts, offsets, n_starts, places, n_own = sources
-    lengths = np.fromiter(map(len, tokens), np.int64)
+    ordinary, bounds = _ordinary(words)
+    text_bounds, n_own = bounds[words.first], bounds[found + 1] - bounds[found]
+    n_starts = np.diff(text_bounds)[texts] - n_own - (words.ends[found] - words.starts[found]) + 1
+    found, texts, n_own, n_starts = np.vstack([found, texts, n_own, n_starts])[:, n_starts > 0]
+    own, lengths = _spelled(words, found)
     owners, steps = ragged(lengths)
-    spans = [slice(end - len(token), end) for token, end in zip(tokens, np.cumsum(lengths).tolist())]
-    own = np.frombuffer("".join(tokens).encode(), "S1")
-    in_name = np.array([bool(_NAME.fullmatch(token)) for token in tokens], bool)[owners]
-    cases = in_name * (np.strings.islower(own) + 2 * np.strings.isupper(own))
-    spellings = np.frombuffer((words + words.lower() + words.upper()).encode(), "S1")
+    in_name = _is_short_without(Tokens(own, lengths), np.strings.isdigit)[owners]
+    cases = in_name * (np.strings.islower(own.view("S1")) + 2 * np.strings.isupper(own.view("S1")))
+    spellings = np.frombuffer(ordinary + ordinary.lower() + ordinary.upper(), np.uint8)
+    is_separator, offsets = in_name & (cases == 0), words.starts[found] - words.bounds[texts]
+    places, skipped = bounds[found][owners], n_own.astype(np.int8)[owners]
     for draw in range(DECOYS):
-        at = ((offsets + draw * n_starts // DECOYS) % n_starts)[owners] + steps
-        at += (at >= places[owners]) * n_own[owners] + firsts[owners] + cases * len(words)
-        drawn = np.where(in_name & (cases == 0), own, spellings[at]).tobytes().decode()
-        yield [drawn[span] for span in spans]
+        at = (text_bounds[texts] + (offsets + draw * n_starts // DECOYS) % n_starts).take(owners) + steps
+        at += (at >= places) * skipped + cases * len(ordinary)
+        yield texts, Tokens(np.where(is_separator, own, spellings.take(at)), lengths)
+
+
+def _by_text(field: str, n_texts: int, texts: np.ndarray, *columns: np.ndarray) -> pa.Array:
+    """A list of the evidence for each text, from the ``columns`` of entries that are sorted by their ``texts``."""
+    entry = _EVIDENCE[field].type.value_type
+    entries = pa.StructArray.from_arrays(columns, [column.name for column in entry]).cast(entry)
+    return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(n_texts + 1)), entries)
 
 
 def _examine(texts: pa.Array) -> pa.Array:
-    matches, passed = [[] for _ in texts], [[] for _ in texts]
+    matches = [[] for _ in range(len(texts))]
     for kind, (pattern, least) in PATTERNS.items():
         for at, text in _matching(texts, pattern):
             spans = ((match.start(), *match.span(match.re.groups)) for match in re.finditer(pattern, text, re.ASCII))
             matches[at] += [(kind, opening, start, end) for opening, start, end in spans if end - start >= least]
 
-    tokens, ordinary, imitable, sources, n_ordinary = [], [], [], [], 0
-    whole_token = re.compile(f"(?<![{_TOKEN_CHARACTERS}])({_TOKEN})={{0,2}}")
-    for at, text in _matching(texts, _TOKEN):
-        found = [token for token in whole_token.finditer(text) if not _NUMBER.fullmatch(token[1])]
-        tokens += [(at, token) for token in found]
-        words, places = _ordinary(text, found)
-        for token, (place, n_own) in zip(found, places):
-            if (n_starts := len(words) - n_own - len(token[1]) + 1) > 0:
-                imitable.append(token[1])
-                sources.append((at, n_ordinary, token.start(), n_starts, place, n_own))
-        ordinary.append(words)
-        n_ordinary += len(words)
-    for number, *graded in _graded([token[1] for _, token in tokens]).T.tolist():
-        at, token = tokens[number]
-        passed[at].append((*graded, *token.span()))
-
-    sources = np.array(sources, np.int64).reshape(-1, 6).T
-    numbers, *graded = np.hstack(list(map(_graded, _decoys("".join(ordinary), imitable, sources[1:]))))
-    totals = packets.summed(np.vstack([sources[0][numbers], *graded, np.ones_like(numbers)]), 3)
-    counted = [[] for _ in texts]
-    for at, stratum, grade, n_decoys in zip(*totals.tolist()):
-        counted[at].append((stratum, grade, n_decoys))
-    return pa.array(list(zip(matches, passed, counted)), _EVIDENCE)
+    words = _words(texts)
+    found = np.flatnonzero(words.ends - words.starts >= MIN_TOKEN)
+    # Short dates and numbers would pass for hex keys, and no decoy made of words would show that.
+    found = found[~_is_short_without(_spelled(words, found), np.strings.isalpha)]
+    in_text = np.searchsorted(words.first, found, "right") - 1
+
+    numbers, *graded = _graded(_spelled(words, found))
+    starts, ends, origins = words.starts[found[numbers]], words.ends[found[numbers]], words.bounds[in_text[numbers]]
+    for _ in range(_MAX_PADDING):
+        ends += np.frombuffer(words.raw, np.uint8)[ends] == ord("=")
+    passed = _by_text("tokens", len(texts), in_text[numbers], *graded, starts - origins, ends - origins)
+
+    draws = []
+    for sources, decoys in _decoys(words, found, in_text):
+        numbers, *graded = _graded(decoys)
+        draws.append(np.vstack([sources[numbers], *graded, np.ones_like(numbers)], dtype=np.int32))
+    counted = _by_text("decoys", len(texts), *packets.summed(np.hstack(draws), 3))
+    matched = pa.array(matches, _EVIDENCE["matches"].type)
+    return pa.StructArray.from_arrays([matched, passed, counted], fields=list(_EVIDENCE))
 
 
 def with_evidence(docs: DataFrame) -> DataFrame:

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from sunledger.llm.randomness import ENCODINGS, battery
+from sunledger.llm import secret_scan
+from sunledger.llm.distributions import normal_tail, rough_normal_tail
+from sunledger.llm.randomness import ENCODINGS, Tokens, battery
 from sunledger.llm.secret_scan import redact_secrets, with_evidence, with_secrets
 from tests.llm.support import ODD_TEXTS, assert_clashes_kept, frame, prose, random_words, texts_frame, with_clashes
 
@@ -95,3 +102,78 @@ def test_overlapping_secrets_are_masked_once(spark):
     docs = with_clashes(frame(spark, "doc_id long, text string", rows), "secrets", "evidence")
     redacted = assert_clashes_kept(redact_secrets(docs), docs)
     assert [row.text for row in redacted] == ["é token=[SECRET]; secret: [SECRET]!", None, "plain", "plain"]
+
+
+def made_up_tokens(rng: random.Random, n_tokens: int, shortest: int) -> list[str]:
+    alphabets = [*ENCODINGS.values(), "0123456789-", "abcdefghij_", "ABCdefgh-", "aeioutnsr", "a"]
+    return ["".join(rng.choices(rng.choice(alphabets), k=rng.randrange(shortest, 30))) for _ in range(n_tokens)]
+
+
+def exactly_graded(tokens: list[str]) -> dict[int, tuple[int, int]]:
+    """The stratum and grade of each token that passes the battery, by its place."""
+    graded = {}
+    for at, (token, encoding, p_value) in enumerate(zip(tokens, *battery(tokens))):
+        if p_value >= 0.001:
+            length_class = min(3 + math.floor(3 * math.log2(len(token) / 20)), 14)
+            graded[at] = (15 * encoding + length_class, int(20 * math.log10(p_value / 0.001)))
+    return graded
+
+
+def evidence_by_hand(text: str) -> tuple[list[tuple], list[tuple]]:
+    """A text's graded tokens and counted decoys, worked out on strings."""
+    words, tokens, decoys = "", [], []
+    for word in re.finditer("([A-Za-z0-9+/_-]+)={0,2}", text):
+        own = word[1] if len(word[1]) < 20 else ""
+        if not own or (len(own) >= 10 and re.search("[A-Za-z]", own)):
+            tokens.append((word, len(words), own))
+        words += own
+    for word, place, own in tokens:
+        others = words[:place] + words[place + len(own) :]
+        n_starts = len(others) - len(word[1]) + 1
+        for draw in range(20 if n_starts > 0 else 0):
+            decoy = others[(word.start() + draw * n_starts // 20) % n_starts :][: len(word[1])]
+            if own and not re.search("[0-9]", own):
+                pairs = zip(own, decoy)
+                decoy = "".join(b.lower() if a.islower() else b.upper() if a.isupper() else a for a, b in pairs)
+            decoys.append(decoy)
+    passed = exactly_graded([word[1] for word, _, _ in tokens])
+    counted = sorted((*graded, n) for graded, n in Counter(exactly_graded(decoys).values()).items())
+    return [(*graded, *tokens[at][0].span()) for at, graded in passed.items()], counted
+
+
+@pytest.mark.parametrize("n_texts", [0, 200])
+def test_evidence_equals_that_worked_out_on_strings(n_texts):
+    # The keys and the broken UTF-8 are made up for the test.
+    rng = random.Random(21)
+    gaps = [b"", b" ", b"=", b"===", b"\n", b"\x00", "é\U0001f600".encode(), b"\xff", b"\xe2\x82"]
+    texts = [
+        b"".join(token.encode() + rng.choice(gaps) for token in made_up_tokens(rng, rng.choice([1, 2, 3, 20]), 1))
+        for _ in range(n_texts)
+    ]
+    texts = [None, b"", *texts, None, b"2020-04-30 1234567890123456", *texts[:5]]
+    evidence = secret_scan._examine(pa.array(texts, pa.binary()).view(pa.string())).to_pylist()
+    found = [tuple([tuple(entry.values()) for entry in row[name]] for name in ("tokens", "decoys")) for row in evidence]
+    assert found == [evidence_by_hand((text or b"").decode(errors="replace")) for text in texts]
+
+
+def test_rough_tails_are_right_to_six_digits():
+    z = np.linspace(-40, 37, 100_001)
+    assert abs(rough_normal_tail(z) / normal_tail(z) - 1).max() < 5e-7
+
+
+def test_grades_are_exact_although_few_tokens_take_exact_tails(monkeypatch):
+    tokens = made_up_tokens(random.Random(22), 20_000, 10)
+    expected = [[at, *graded] for at, graded in exactly_graded(tokens).items()]
+    rough_normal_tail(0.0)
+    monkeypatch.setattr(math, "erfc", erfc := Mock(wraps=math.erfc))
+    assert secret_scan._graded(Tokens.of(tokens)).T.tolist() == expected
+    assert erfc.call_count < len(tokens) / 100
+
+
+def test_a_token_on_the_pass_mark_is_judged_by_its_exact_p_value(monkeypatch):
+    # The key is made up for the test.
+    key = Tokens.of(["q7Zx2LmP9vRt4KbW8nYc3HdJ"])
+    (p_value,) = battery(key)[1]
+    for pass_mark, n_passed in ((p_value, 1), (np.nextafter(p_value, 1), 0)):
+        monkeypatch.setattr(secret_scan, "MIN_P_VALUE", pass_mark)
+        assert secret_scan._graded(key).shape[1] == n_passed
